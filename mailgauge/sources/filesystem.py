@@ -1,0 +1,37 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path in the Hadoop file system that its scheme names."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._filesystem = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The path with its scheme and authority, as Spark's file sources report it."""
+        return self._filesystem.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._filesystem.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
+
+    def create_empty(self) -> None:
+        """Create an empty file and any missing folders above it. An existing file is an error."""
+        self._filesystem.create(self._path, False).close()
+
+
+def require_new(spark: SparkSession, *paths: str | None) -> None:
+    """Fail before any work is done if one of a job's output paths is taken."""
+    for path in filter(None, paths):
+        if Location(spark, path).exists():
+            raise FileExistsError(f"output path {path} already exists")
