@@ -34,15 +34,20 @@ def candidates_between(originals: DataFrame, replies: DataFrame, max_lag_ms: int
     over many tasks and messages far apart are never compared.
     """
     answers = mirrored(replies.withColumn("slice", time_slice(max_lag_ms)), "thread_key", "slice")
-    ordinary, crowded = split_crowded(
-        originals, [*_DIRECTION, time_slice(max_lag_ms)], MAX_ORIGINALS_PER_SLICE
-    )
+    ordinary, crowded = split_crowded_slices(originals, max_lag_ms, *_DIRECTION)
     pairs = as_pairs(_join_in_time(ordinary, answers, max_lag_ms))
     if crowded is None:
         return pairs
     return pairs.unionByName(as_pairs(_join_crowded(crowded, answers, max_lag_ms)))
 
 
+def split_crowded_slices(
+    originals: DataFrame, width_ms: int, *key: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Set apart the originals of which too many share a key and a slice of time."""
+    return split_crowded(originals, [*key, time_slice(width_ms)], MAX_ORIGINALS_PER_SLICE)
+
+
 def mirrored(deliveries: DataFrame, *columns: str) -> DataFrame:
     """Deliveries as possible replies, under the sender and recipient that an original would have."""
     return deliveries.select(

@@ -7,14 +7,13 @@ from mailgauge.functions.clock import MINUTE_MS
 from mailgauge.functions.subjects import subject_words, words_contained
 from mailgauge.operators.audience import per_recipient
 from mailgauge.operators.ordering import first_per_group
-from mailgauge.operators.replies.candidates import MAX_ORIGINALS_PER_SLICE, as_pairs, mirrored
+from mailgauge.operators.replies.candidates import as_pairs, mirrored, split_crowded_slices
 from mailgauge.operators.replies.dialogues import (
     PAIR_COLUMNS,
     in_slices,
     time_slice,
     with_last_original,
 )
-from mailgauge.operators.skew import split_crowded
 from mailgauge.workspace import materialize
 
 WORDS_LAG_MS = 30 * MINUTE_MS
@@ -37,9 +36,7 @@ def word_replies(messages: DataFrame, max_lag_ms: int = WORDS_LAG_MS) -> DataFra
         "slice",
         "reply_subject",
     )
-    ordinary, crowded = split_crowded(
-        deliveries, ["sender", "recipient", time_slice(max_lag_ms)], MAX_ORIGINALS_PER_SLICE
-    )
+    ordinary, crowded = split_crowded_slices(deliveries, max_lag_ms, "sender", "recipient")
     qualifying = _compare_directly(ordinary, answers, max_lag_ms)
     if crowded is not None:
         qualifying = qualifying.unionByName(_search_by_index(crowded, answers, max_lag_ms))
