@@ -14,10 +14,16 @@ def thread_key(subject: Column | str) -> Column:
 
 def subject_words(subject: Column | str) -> Column:
     """The distinct pieces between ASCII white space, with their case and punctuation."""
-    return F.array_distinct(F.regexp_extract_all(subject, F.lit(r"\S+"), 0))
+    return F.array_distinct(_pieces(subject))
 
 
-def words_contained(original_words: Column, reply_words: Column) -> Column:
-    """Whether the original has words and the reply repeats them all."""
-    missing = F.array_except(original_words, reply_words)
-    return (F.size(original_words) > 0) & (F.size(missing) == 0)
+def repeats_words(original: Column, reply: Column) -> Column:
+    """Whether the original subject has words and the reply's subject holds them all."""
+    # Most replies quote the whole subject, which shows without splitting either.
+    quotes_it = (reply == original) | reply.endswith(F.concat(F.lit(" "), original))
+    missing = F.array_except(_pieces(original), _pieces(reply))
+    return original.rlike(r"\S") & (quotes_it | (F.size(missing) == 0))
+
+
+def _pieces(subject: Column | str) -> Column:
+    return F.regexp_extract_all(subject, F.lit(r"\S+"), 0)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import HOUR_MS
 from mailgauge.operators.ordering import first_per_group
-from mailgauge.operators.replies.dialogues import dated_deliveries, with_last_original
+from mailgauge.operators.replies.dialogues import dated_deliveries
+from mailgauge.operators.replies.nearest import with_last_original
 from mailgauge.operators.skew import with_group_summary
 from mailgauge.workspace import materialize
 

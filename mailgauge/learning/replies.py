@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from mailgauge.functions.clock import DAY_MS, HOUR_MS
 from mailgauge.functions.subjects import thread_key
 from mailgauge.operators import audience
-from mailgauge.operators.replies.dialogues import dated_deliveries, with_first_answer
+from mailgauge.operators.replies.dialogues import dated_deliveries
+from mailgauge.operators.replies.nearest import with_first_answer
 from mailgauge.operators.replies.statistics import answered_within
 from mailgauge.workspace import materialize
 

@@ -1,79 +1,61 @@
 """Every pair of messages in one dialogue of which the later could answer the earlier."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import HOUR_MS
 from mailgauge.operators.replies.dialogues import (
-    PAIR_COLUMNS,
+    as_pairs,
     dated_deliveries,
+    from_dialogues,
     in_slices,
+    mirrored,
     time_slice,
 )
-from mailgauge.operators.skew import salt, split_crowded
+from mailgauge.operators.replies.followers import Stretches
+from mailgauge.operators.skew import join_widely, with_salt
 
 CANDIDATE_LAG_MS = HOUR_MS
 
-# A reply is compared one by one with about this many originals of a slice, at most.
-MAX_ORIGINALS_PER_SLICE = 256
-
-_N_SALTS = 32
-_DIRECTION = ("thread_key", "sender", "recipient")
-
 
 def reply_candidates(messages: DataFrame, max_lag_ms: int = CANDIDATE_LAG_MS) -> DataFrame:
     """All pairs whose lag is above 0 and under the limit."""
-    deliveries = dated_deliveries(messages)
-    return candidates_between(deliveries, deliveries, max_lag_ms)
-
-
-def candidates_between(originals: DataFrame, replies: DataFrame, max_lag_ms: int) -> DataFrame:
-    """The candidate pairs that take their two messages from the given dated deliveries.
-
-    Time is part of the join key, in slices as wide as the limit, so a long dialogue is spread
-    over many tasks and messages far apart are never compared.
-    """
-    answers = mirrored(replies.withColumn("slice", time_slice(max_lag_ms)), "thread_key", "slice")
-    ordinary, crowded = split_crowded_slices(originals, max_lag_ms, *_DIRECTION)
-    pairs = as_pairs(_join_in_time(ordinary, answers, max_lag_ms))
-    if crowded is None:
-        return pairs
-    return pairs.unionByName(as_pairs(_join_crowded(crowded, answers, max_lag_ms)))
+    return candidates_among(dated_deliveries(messages), max_lag_ms)
 
 
-def split_crowded_slices(
-    originals: DataFrame, width_ms: int, *key: str
-) -> tuple[DataFrame, DataFrame | None]:
-    """Set apart the originals of which too many share a key and a slice of time."""
-    return split_crowded(originals, [*key, time_slice(width_ms)], MAX_ORIGINALS_PER_SLICE)
+def candidates_among(
+    deliveries: DataFrame, max_lag_ms: int, known: DataFrame | None = None
+) -> DataFrame:
+    """The pairs that dated deliveries form with each other and with any ``known`` ones."""
+    rows = deliveries.withColumn("is_new", F.lit(True))
+    if known is not None:
+        rows = rows.unionByName(known.withColumn("is_new", F.lit(False)))
 
+    stretches = Stretches.of(rows, max_lag_ms)
+    matches = stretches.with_followers(_reply_is_new()).where(_in_time(max_lag_ms))
+    if stretches.crowded is not None:
+        joined = _join_in_time(from_dialogues(stretches.crowded), max_lag_ms)
+        matches = matches.unionByName(joined, allowMissingColumns=True)
+    return as_pairs(matches.where("is_new OR reply_is_new"))
 
-def mirrored(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """Deliveries as possible replies, under the sender and recipient that an original would have."""
-    return deliveries.select(
-        F.col("recipient").alias("sender"),
-        F.col("sender").alias("recipient"),
-        F.col("filename").alias("reply_file"),
-        F.col("sent_ms").alias("reply_ms"),
-        *columns,
-    )
 
+def _join_in_time(crowded: DataFrame, max_lag_ms: int) -> DataFrame:
+    """A salted join on slices of time that tests a lag once per instant, not once per copy."""
+    direction = ["stretch", "thread_key", "sender", "recipient"]
+    originals = with_salt(crowded.where(~F.col("guest")), "filename")
+    instants = originals.select("sent_ms", "salt", *direction).distinct()
+    reaching = in_slices(instants, max_lag_ms, 0, 1)
 
-def as_pairs(joined: DataFrame) -> DataFrame:
-    """The pair columns of originals that were joined with ``mirrored`` replies."""
-    lag_ms = F.col("reply_ms") - F.col("sent_ms")
-    return joined.select("filename", "reply_file", "sender", "recipient", lag_ms).toDF(*PAIR_COLUMNS)
+    own_slice = time_slice(max_lag_ms).alias("slice")
+    answers = mirrored(crowded, "stretch", "thread_key", own_slice, _reply_is_new())
+    salted_answers = answers.join(reaching.drop("sent_ms").distinct(), ["slice", *direction])
+    answered = join_widely(reaching, salted_answers, ["slice", "salt", *direction])
+    return join_widely(answered.where(_in_time(max_lag_ms)), originals, instants.columns)
 
 
-def _join_in_time(originals: DataFrame, answers: DataFrame, max_lag_ms: int, *on: str) -> DataFrame:
-    joined = in_slices(originals, max_lag_ms, 0, 1).join(answers, [*_DIRECTION, "slice", *on])
-    return joined.where((F.col("reply_ms") - F.col("sent_ms")).between(1, max_lag_ms - 1))
+def _in_time(max_lag_ms: int) -> Column:
+    return (F.col("reply_ms") - F.col("sent_ms")).between(1, max_lag_ms - 1)
 
 
-def _join_crowded(originals: DataFrame, answers: DataFrame, max_lag_ms: int) -> DataFrame:
-    """Salt the slices, and test the lag once per instant however many copies share it."""
-    salted = originals.withColumn("salt", salt("filename", _N_SALTS))
-    instants = salted.select(*_DIRECTION, "sent_ms", "salt").distinct()
-    salts = in_slices(instants, max_lag_ms, 0, 1).drop("sent_ms").distinct()
-    salted_answers = answers.join(salts, [*_DIRECTION, "slice"])
-    return _join_in_time(instants, salted_answers, max_lag_ms, "salt").join(salted, instants.columns)
+def _reply_is_new() -> Column:
+    return F.col("is_new").alias("reply_is_new")

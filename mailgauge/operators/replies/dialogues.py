@@ -1,28 +1,19 @@
-"""Dialogues, and the as-of search within them on which reply matching rests.
+"""Dialogues: the dated mail of one thread between two addresses, in which all replies are found."""
 
-A dialogue is the dated mail of one thread between two addresses. Almost all are short, and one
-sort settles them. A crowded one, such as two robots answering each other for a year, is reduced
-to one row per instant and cut into slices of time, which bounds the rows that any task sorts.
-"""
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from mailgauge.functions.clock import HOUR_MS, floor_div
+from mailgauge.functions.clock import floor_div
 from mailgauge.functions.subjects import thread_key
 from mailgauge.operators.audience import per_recipient
-from mailgauge.operators.skew import split_crowded
 from mailgauge.schemas import REPLY_PAIRS
 
 DIALOGUE = ("thread_key", "party_a", "party_b")
 PAIR_COLUMNS = tuple(REPLY_PAIRS.names)
 PAIR_KEY = ("original_file", "reply_file")
 
-# Dialogues much longer than this are not left to a single task.
-MAX_DIALOGUE_ROWS = 10_000
-
-_SLICE_MS = HOUR_MS
-
 
 def dated_deliveries(messages: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per dated message and recipient, with what matching needs and any ``columns``."""
@@ -61,6 +52,15 @@ def is_monologue() -> Column:
     return F.col("party_a") == F.col("party_b")
 
 
+def from_other_party(
+    aggregate: Callable[[Column], Column], value: Column, frame: WindowSpec
+) -> Column:
+    """An aggregate over those rows of a window frame that went the other way than the current."""
+    from_a = F.col("from_a")
+    of_a, of_b = (aggregate(F.when(side, value)).over(frame) for side in (from_a, ~from_a))
+    return F.when(from_a & ~is_monologue(), of_b).otherwise(of_a)
+
+
 def time_slice(width_ms: int) -> Column:
     """The number of the slice of time in which a row was sent."""
     return floor_div(F.col("sent_ms"), width_ms)
@@ -79,75 +79,19 @@ def surroundings(deliveries: DataFrame, changed: DataFrame, reach_ms: int) -> Da
     return from_dialogues(sliced.join(touched.distinct(), touched.columns, "left_semi")).drop("slice")
 
 
-def with_first_answer(deliveries: DataFrame) -> DataFrame:
-    """Add each delivery's earliest answer, however late, as ``reply_file`` and ``lag_ms``.
-
-    Ties go to the least filename. Both columns are null if the recipient never answers.
-    """
-    answer = {
-        "reply_file": F.col("nearest.filename"),
-        "lag_ms": F.col("nearest.sent_ms") - F.col("sent_ms"),
-    }
-    return _with_nearest(deliveries, later=True).withColumns(answer).drop("nearest")
-
-
-def with_last_original(deliveries: DataFrame) -> DataFrame:
-    """Add the latest message that each delivery answers, as ``original_file`` and ``lag_ms``.
-
-    Ties go to the greatest filename. A row without a filename finds originals but is never one.
-    """
-    original = {
-        "original_file": F.col("nearest.filename"),
-        "lag_ms": F.col("sent_ms") - F.col("nearest.sent_ms"),
-    }
-    return _with_nearest(deliveries, later=False).withColumns(original).drop("nearest")
-
-
-def _with_nearest(deliveries: DataFrame, later: bool) -> DataFrame:
-    """Add the ``nearest`` message that went the other way, strictly later or strictly earlier."""
-    ordinary, crowded = split_crowded(to_dialogues(deliveries), DIALOGUE, MAX_DIALOGUE_ROWS)
-    found = ordinary.withColumn("nearest", _nearest(later, "sent_ms"))
-    if crowded is not None:
-        found = found.unionByName(_search_in_slices(crowded, later))
-    return from_dialogues(found)
-
-
-def _search_in_slices(rows: DataFrame, later: bool) -> DataFrame:
-    """Look within a row's own slice of time, then among one representative per other slice."""
-    closest = F.min if later else F.max
-    direction = [*DIALOGUE, "from_a"]
-    instants = (
-        rows.groupBy(*direction, "sent_ms")
-        .agg(closest("filename").alias("filename"))
-        .withColumn("slice", time_slice(_SLICE_MS))
-    )
-    beyond = (
-        instants.groupBy(*direction, "slice")
-        .agg(closest(_message()).alias("edge"))
-        .select(*direction, "slice", "edge.*")
-        .select(*direction, "slice", _nearest(later, "slice").alias("beyond"))
-    )
-    found = (
-        instants.withColumn("within", _nearest(later, "sent_ms", "slice"))
-        .join(beyond, [*direction, "slice"])
-        .select(*direction, "sent_ms", F.coalesce("within", "beyond").alias("nearest"))
-    )
-    return rows.join(found, [*direction, "sent_ms"], "left")
-
-
-def _nearest(later: bool, position: str, *scope: str) -> Column:
-    # The frame grows from the far end towards the current row, which takes a single pass.
-    closest = F.min if later else F.max
-    farther = (
-        Window.partitionBy(*DIALOGUE, *scope)
-        .orderBy(F.desc(position) if later else F.asc(position))
-        .rangeBetween(Window.unboundedPreceding, -1)
+def mirrored(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
+    """Deliveries as possible replies, under the sender and recipient that an original has."""
+    return deliveries.select(
+        F.col("recipient").alias("sender"),
+        F.col("sender").alias("recipient"),
+        F.col("filename").alias("reply_file"),
+        F.col("sent_ms").alias("reply_ms"),
+        *columns,
     )
-    from_a, message = F.col("from_a"), _message()
-    nearest_from_a = closest(F.when(from_a, message)).over(farther)
-    nearest_from_b = closest(F.when(~from_a, message)).over(farther)
-    return F.when(from_a & ~is_monologue(), nearest_from_b).otherwise(nearest_from_a)
 
 
-def _message() -> Column:
-    return F.when(F.isnotnull("filename"), F.struct("sent_ms", "filename"))
+def as_pairs(matches: DataFrame) -> DataFrame:
+    """The pair columns of deliveries that were matched with a ``reply_file`` and ``reply_ms``."""
+    lag_ms = F.col("reply_ms") - F.col("sent_ms")
+    pairs = matches.select("filename", "reply_file", "sender", "recipient", lag_ms)
+    return pairs.toDF(*PAIR_COLUMNS)

@@ -4,34 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import HOUR_MS
-from mailgauge.operators.replies.candidates import as_pairs, mirrored
-from mailgauge.operators.replies.dialogues import dated_deliveries, with_first_answer
+from mailgauge.operators.replies.dialogues import (
+    as_pairs,
+    dated_deliveries,
+    from_dialogues,
+    mirrored,
+)
+from mailgauge.operators.replies.followers import Stretches
+from mailgauge.operators.replies.nearest import search_in_slices
+from mailgauge.operators.skew import join_widely, with_salt
 
 FIRST_LAG_MS = HOUR_MS
 
 
-def first_replies(messages: DataFrame, max_lag_ms: int = FIRST_LAG_MS) -> DataFrame:
+def first_replies(
+    messages: DataFrame, max_lag_ms: int = FIRST_LAG_MS, fastest: int | None = None
+) -> DataFrame:
     """The pairs with a lag under the limit. One reply may serve several originals.
 
-    An as-of search finds when each delivery was first answered and an equi-join on that instant
-    finds by which messages, so slower candidates are never formed.
+    A caller that wants only the ``fastest`` few can say so. It still gets those, but is spared
+    the slower pairs that masses of copies would form with each other.
     """
-    deliveries = dated_deliveries(messages)
-    return _with_tied_replies(_answered(deliveries, max_lag_ms), deliveries)
-
-
-def quickest_first_replies(messages: DataFrame, k: int, max_lag_ms: int = FIRST_LAG_MS) -> DataFrame:
-    """The pairs of the ``k`` deliveries answered soonest, which include the ``k`` fastest pairs."""
-    deliveries = dated_deliveries(messages)
-    soonest = _answered(deliveries, max_lag_ms).orderBy("lag_ms", "filename", "reply_file").limit(k)
-    return _with_tied_replies(soonest, deliveries)
-
-
-def _answered(deliveries: DataFrame, max_lag_ms: int) -> DataFrame:
-    return with_first_answer(deliveries).where(F.col("lag_ms") < max_lag_ms)
-
-
-def _with_tied_replies(answered: DataFrame, deliveries: DataFrame) -> DataFrame:
-    timed = answered.drop("reply_file").withColumn("reply_ms", F.col("sent_ms") + F.col("lag_ms"))
-    answers = mirrored(deliveries, "thread_key")
-    return as_pairs(timed.join(answers, ["reply_ms", "thread_key", "sender", "recipient"]))
+    stretches = Stretches.of(dated_deliveries(messages), max_lag_ms)
+    quickest = stretches.with_followers().where("reply_ms = first_reply_ms")
+    pairs = as_pairs(quickest).where(F.col("lag_ms") < max_lag_ms)
+    if stretches.crowded is None:
+        return pairs
+    return pairs.unionByName(_search_then_join(stretches.crowded, max_lag_ms, fastest))
+
+
+def _search_then_join(crowded: DataFrame, max_lag_ms: int, fastest: int | None) -> DataFrame:
+    """Find when each delivery was first answered, and only then by which messages."""
+    lag_ms = F.col("reply_ms") - F.col("sent_ms")
+    answered = (
+        from_dialogues(search_in_slices(crowded, later=True))
+        .withColumn("reply_ms", F.col("nearest.sent_ms"))
+        .where(~F.col("guest") & (lag_ms < max_lag_ms))
+    )
+    if fastest is not None:
+        answered = answered.orderBy(lag_ms, "filename", "nearest.filename").limit(fastest)
+
+    instant = ["reply_ms", "stretch", "thread_key", "sender", "recipient"]
+    answers = with_salt(mirrored(from_dialogues(crowded), "stretch", "thread_key"), "reply_file")
+    per_salt = answered.join(answers.drop("reply_file").distinct(), instant)
+    return as_pairs(join_widely(per_salt, answers, [*instant, "salt"]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.operators.ordering import top_k
-from mailgauge.operators.replies.first import FIRST_LAG_MS, first_replies, quickest_first_replies
+from mailgauge.operators.replies.first import FIRST_LAG_MS, first_replies
 from mailgauge.operators.replies.turn import TURN_LAG_MS, turn_replies
 from mailgauge.operators.replies.words import WORDS_LAG_MS, word_replies
 from mailgauge.schemas import MESSAGE_COLUMNS
@@ -40,7 +40,7 @@ def fastest_pairs(
 ) -> DataFrame:
     """The ``k`` pairs with the least lag and their ``rank``. Ties go by the two filenames."""
     if rule == "first":
-        pairs = quickest_first_replies(messages, k, _lag_limit(rule, max_lag_ms))
+        pairs = first_replies(messages, _lag_limit(rule, max_lag_ms), fastest=k)
     else:
         pairs = find_replies(messages, rule, max_lag_ms)
     return top_k(pairs, FASTEST_FIRST, k)

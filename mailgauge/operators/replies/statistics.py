@@ -10,7 +10,8 @@ from mailgauge.functions.clock import HOUR_MS, MINUTE_MS
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by
 from mailgauge.operators.ordering import exact_quantile, value_at_percent, with_running_count
-from mailgauge.operators.replies.dialogues import dated_deliveries, with_first_answer
+from mailgauge.operators.replies.dialogues import dated_deliveries
+from mailgauge.operators.replies.nearest import with_first_answer
 from mailgauge.operators.replies.rules import RULES, find_replies
 from mailgauge.workspace import materialize
 

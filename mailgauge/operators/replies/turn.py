@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailgauge.functions.clock import MINUTE_MS
 from mailgauge.operators.replies import dialogues
 from mailgauge.operators.replies.dialogues import DIALOGUE, PAIR_COLUMNS
-from mailgauge.operators.skew import split_crowded
+from mailgauge.operators.replies.nearest import split_long_dialogues
 
 TURN_LAG_MS = 20 * MINUTE_MS
 
@@ -21,9 +21,7 @@ def turn_replies(messages: DataFrame, max_lag_ms: int = TURN_LAG_MS) -> DataFram
 
 def turns_among(deliveries: DataFrame, max_lag_ms: int) -> DataFrame:
     """``turn_replies`` for dated deliveries."""
-    ordinary, crowded = split_crowded(
-        dialogues.to_dialogues(deliveries), DIALOGUE, dialogues.MAX_DIALOGUE_ROWS
-    )
+    ordinary, crowded = split_long_dialogues(deliveries)
     in_order = Window.partitionBy(*DIALOGUE).orderBy("sent_ms", "filename")
     pairs = _pairs(_with_previous(ordinary, _message(), in_order), max_lag_ms)
     if crowded is None:

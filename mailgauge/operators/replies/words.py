@@ -1,64 +1,56 @@
 """The ``words`` rule: a message answers the latest original whose subject words it all repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import MINUTE_MS
-from mailgauge.functions.subjects import subject_words, words_contained
-from mailgauge.operators.audience import per_recipient
+from mailgauge.functions.subjects import repeats_words, subject_words
 from mailgauge.operators.ordering import first_per_group
-from mailgauge.operators.replies.candidates import as_pairs, mirrored, split_crowded_slices
 from mailgauge.operators.replies.dialogues import (
     PAIR_COLUMNS,
-    in_slices,
-    time_slice,
-    with_last_original,
+    as_pairs,
+    dated_deliveries,
+    from_dialogues,
+    mirrored,
+    to_dialogues,
 )
+from mailgauge.operators.replies.followers import Stretches
+from mailgauge.operators.replies.nearest import search_in_slices
+from mailgauge.operators.skew import join_widely, with_salt
 from mailgauge.workspace import materialize
 
 WORDS_LAG_MS = 30 * MINUTE_MS
 
-# The mail from one address to another in one slice of time.
-_CELL = ("sender", "recipient", "slice")
+# The mail from one address to another in one stretch of time.
+_FLOW = ("stretch", "sender", "recipient")
 
 
 def word_replies(messages: DataFrame, max_lag_ms: int = WORDS_LAG_MS) -> DataFrame:
     """At most one pair per reply, with a lag up to and including the limit.
 
-    Ties between originals go to the greatest filename. Containment cannot be a join key, so
-    messages meet by their two addresses and a slice of time. Where too many would meet there,
+    Ties between originals go to the greatest filename. Containment cannot be a key, so all mail
+    between two addresses is one dialogue. Where too many messages would be compared there,
     subjects are matched through an index of their words instead.
     """
-    dated = messages.where(F.isnotnull("sent_ms"))
-    deliveries = per_recipient(dated, "filename", "sender", "sent_ms", "subject")
-    answers = mirrored(
-        deliveries.withColumns({"slice": time_slice(max_lag_ms), "reply_subject": F.col("subject")}),
-        "slice",
-        "reply_subject",
-    )
-    ordinary, crowded = split_crowded_slices(deliveries, max_lag_ms, "sender", "recipient")
-    qualifying = _compare_directly(ordinary, answers, max_lag_ms)
-    if crowded is not None:
-        qualifying = qualifying.unionByName(_search_by_index(crowded, answers, max_lag_ms))
+    deliveries = dated_deliveries(messages, "subject").withColumn("thread_key", F.lit(""))
+    stretches = Stretches.of(deliveries, max_lag_ms)
+    qualifying = as_pairs(stretches.with_followers(_reply_subject()).where(_repeats_words()))
+    if stretches.crowded is not None:
+        found = _search_by_index(from_dialogues(stretches.crowded))
+        qualifying = qualifying.unionByName(found.where(F.col("lag_ms") <= max_lag_ms))
     return first_per_group(qualifying, ["reply_file"], ["lag_ms", F.desc("original_file")])
 
 
-def _compare_directly(originals: DataFrame, answers: DataFrame, max_lag_ms: int) -> DataFrame:
-    in_time = (F.col("reply_ms") - F.col("sent_ms")).between(1, max_lag_ms)
-    contained = words_contained(subject_words("subject"), subject_words("reply_subject"))
-    met = in_slices(originals, max_lag_ms, 0, 1).join(answers, list(_CELL))
-    return as_pairs(met.where(in_time & contained))
-
-
-def _search_by_index(originals: DataFrame, answers: DataFrame, max_lag_ms: int) -> DataFrame:
+def _search_by_index(crowded: DataFrame) -> DataFrame:
     """Treat each set of words as a thread, and let a reply search every thread that it contains."""
-    originals = materialize(originals.withColumn("words", F.sort_array(subject_words("subject"))))
-    word_sets = in_slices(originals, max_lag_ms, 0, 1).select(*_CELL, "words").distinct()
-    answers = materialize(answers.join(word_sets.select(*_CELL).distinct(), list(_CELL), "left_semi"))
-    subjects = answers.select(*_CELL, "reply_subject").distinct()
+    word_set = F.array_join(F.sort_array(subject_words("subject")), " ")
+    originals = crowded.where(~F.col("guest")).withColumn("subject", word_set)
+    answers = with_salt(mirrored(crowded, "stretch", _reply_subject()), "reply_file")
+    subjects = answers.groupBy(*_FLOW, "reply_subject").agg(F.collect_set("salt").alias("salts"))
+    containments = _containments(originals.select(*_FLOW, "subject").distinct(), subjects)
 
-    thread = F.array_join("words", " ").alias("thread_key")
-    searches = answers.join(_containments(word_sets, subjects), subjects.columns).select(
+    thread = F.col("subject").alias("thread_key")
+    searches = join_widely(answers, containments, [*_FLOW, "reply_subject", "salt"]).select(
         thread,
         F.col("recipient").alias("sender"),
         F.col("sender").alias("recipient"),
@@ -66,23 +58,34 @@ def _search_by_index(originals: DataFrame, answers: DataFrame, max_lag_ms: int)
         "reply_file",
     )
     threads = originals.select(thread, "sender", "recipient", "sent_ms", "filename")
+    rows = materialize(to_dialogues(threads.unionByName(searches, allowMissingColumns=True)))
+    lag_ms = F.col("sent_ms") - F.col("nearest.sent_ms")
     return (
-        with_last_original(materialize(threads.unionByName(searches, allowMissingColumns=True)))
-        .where(F.isnotnull("reply_file") & (F.col("lag_ms") <= max_lag_ms))
-        .select("original_file", "reply_file", "recipient", "sender", "lag_ms")
+        from_dialogues(search_in_slices(rows, later=False))
+        .where(F.isnotnull("reply_file"))
+        .select("nearest.filename", "reply_file", "recipient", "sender", lag_ms)
         .toDF(*PAIR_COLUMNS)
     )
 
 
 def _containments(word_sets: DataFrame, subjects: DataFrame) -> DataFrame:
     """Which reply subjects hold which sets of words. A set is looked up by its rarest word."""
-    entry = [*_CELL, "word"]
+    entry = [*_FLOW, "word"]
     index = subjects.withColumn("word", F.explode(subject_words("reply_subject")))
     frequencies = index.groupBy(*entry).count()
-    weighed = word_sets.withColumn("word", F.explode("words")).join(frequencies, entry, "left")
+    wanted = word_sets.withColumn("word", F.explode(subject_words("subject")))
+    weighed = wanted.join(frequencies, entry, "left")
     rarest = first_per_group(weighed, word_sets.columns, [F.asc_nulls_first("count"), "word"])
     return (
         rarest.join(index, entry)
-        .where(words_contained(F.col("words"), subject_words("reply_subject")))
-        .select(*subjects.columns, "words")
+        .where(_repeats_words())
+        .select(*_FLOW, "reply_subject", "subject", F.explode("salts").alias("salt"))
     )
+
+
+def _reply_subject() -> Column:
+    return F.col("subject").alias("reply_subject")
+
+
+def _repeats_words() -> Column:
+    return repeats_words(F.col("subject"), F.col("reply_subject"))

@@ -14,6 +14,8 @@ _SAMPLED_ROWS_PER_KEY = 32
 # Crowded keys are listed as 64-bit hashes, so this many take a few megabytes.
 _MAX_BROADCAST_HASHES = 500_000
 
+_SALTS_PER_PARTITION = 4
+
 
 def split_crowded(
     rows: DataFrame, key: Sequence[Column | str], max_rows: int
@@ -49,9 +51,26 @@ def salt(value: Column | str, n_salts: Column | int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(n_salts)).cast("int")
 
 
+def with_salt(rows: DataFrame, by: Column | str) -> DataFrame:
+    """Add a ``salt`` with enough values to spread one key over all shuffle partitions."""
+    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("salt", salt(by, n_salts))
+
+
+def join_widely(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that keeps all shuffle partitions busy.
+
+    The rows of a hot key compress so well that adaptive execution, which goes by bytes, would
+    merge the partitions over which salting has just spread them.
+    """
+    n_partitions = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(n_partitions, *on) for side in (left, right))
+    return left.join(right.hint("merge"), list(on))
+
+
 def with_group_summary(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Add each row's ``group_size`` and ``least_member`` without bringing a group into one task."""
-    salted = rows.withColumn("salt", salt(member, shuffle_partitions(rows.sparkSession)))
+    salted = with_salt(rows, member)
     whole_group = Window.partitionBy(group)
     summaries = (
         salted.groupBy(group, "salt")

@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
 from mailgauge.functions.clock import HOUR_MS
-from mailgauge.operators.replies.candidates import CANDIDATE_LAG_MS, candidates_between
-from mailgauge.operators.replies.dialogues import (
-    PAIR_KEY,
-    dated_deliveries,
-    surroundings,
-    with_first_answer,
-)
+from mailgauge.operators.replies.candidates import CANDIDATE_LAG_MS, candidates_among
+from mailgauge.operators.replies.dialogues import PAIR_KEY, dated_deliveries, surroundings
+from mailgauge.operators.replies.nearest import with_first_answer
 from mailgauge.operators.replies.statistics import answered_within, expects_answer
 from mailgauge.operators.replies.turn import TURN_LAG_MS, turns_among
 from mailgauge.schemas import REPLY_PAIRS, schema_of
@@ -75,9 +71,7 @@ class ReplyCandidates(_DialogueJob):
     def save(self, batch: DataFrame, batch_no: int) -> None:
         arrived = self._remember(batch, batch_no)
         earlier = self._earlier_around(arrived, batch_no)
-        with_new_original = candidates_between(arrived, earlier.unionByName(arrived), self.limit_ms)
-        with_old_original = candidates_between(earlier, arrived, self.limit_ms)
-        self.pairs.write(batch_no, with_new_original.unionByName(with_old_original))
+        self.pairs.write(batch_no, candidates_among(arrived, self.limit_ms, known=earlier))
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from mailgauge.operators.replies import candidates, dialogues
+from mailgauge.operators.replies import followers, nearest
 from mailgauge.session import build_session
 from tests import awkward_mail
 
@@ -58,5 +58,5 @@ def empty_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def crowded(monkeypatch):
     """Treat all but the smallest groups as hot, so that small inputs take the path for skew."""
-    monkeypatch.setattr(dialogues, "MAX_DIALOGUE_ROWS", 3)
-    monkeypatch.setattr(candidates, "MAX_ORIGINALS_PER_SLICE", 1)
+    monkeypatch.setattr(nearest, "MAX_DIALOGUE_ROWS", 3)
+    monkeypatch.setattr(followers, "MAX_STRETCH_ROWS", 3)
