@@ -3,16 +3,15 @@
 import base64
 import binascii
 import re
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from mailgauge.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _WORD = r"=\?([^?\s]+)\?([BbQq])\?([^?\s]*)\?="
 _WORD_AND_GAP = re.compile(rf"{_WORD}(?:\s+(?={_WORD}))?", re.ASCII)

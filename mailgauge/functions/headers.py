@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 BLANKS = " \t"
 
 # A header name: printable ASCII other than space and colon.
-HEADER_NAME = "[!-9;-~]+"
+_NAME = "[!-9;-~]+"
 
 
 def header_block(raw_text: Column) -> Column:
@@ -37,7 +37,7 @@ def header_fields(raw_text: Column) -> Column:
             F.ltrim(value, F.lit(BLANKS)).alias("value"),
         )
 
-    return F.transform(F.regexp_extract_all(unfolded, F.lit(f"(?md)^{HEADER_NAME}:.*"), 0), field)
+    return F.transform(F.regexp_extract_all(unfolded, F.lit(f"(?md)^{_NAME}:.*"), 0), field)
 
 
 def header_values(fields: Column, name: str) -> Column:
@@ -48,3 +48,21 @@ def header_values(fields: Column, name: str) -> Column:
 def first_header_value(fields: Column, name: str) -> Column:
     """The first value of one header among ``header_fields``; null if the header is absent."""
     return F.get(header_values(fields, name), 0)
+
+
+def structural_faults(raw_text: Column) -> Column:
+    """Each kind of malformed header line as ``struct<defect, first_line>``, by name."""
+
+    def faults_of(lines: Column) -> Column:
+        tests = {
+            "bad_header_line": lambda line: ~line.rlike(rf"^(?:[ \t]|From |{_NAME}:|\z)"),
+            "leading_continuation": lambda line, index: (index == 0) & line.rlike(r"^[ \t]"),
+            "misplaced_envelope": lambda line, index: (index > 0) & line.startswith("From "),
+        }
+        first_lines = [F.array_position(F.transform(lines, test), True) for test in tests.values()]
+        faults = F.arrays_zip(F.lit(list(tests)), F.array(*first_lines))
+        return faults.cast("ARRAY<STRUCT<defect: STRING, first_line: INT>>")
+
+    # Going through an array of one block splits the block once for all the tests.
+    faults = F.transform(F.array(F.split(header_block(raw_text), "\n")), faults_of)[0]
+    return F.filter(faults, lambda fault: fault["first_line"] > 0)

@@ -1,17 +1,16 @@
 """Address lists in the full grammar of RFC 5322: groups, comments, routes and encoded names."""
 
 import re
-import sys
 from email import errors, policy
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from mailgauge.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _MAILBOXES = pa.list_(
     pa.struct(

@@ -20,7 +20,8 @@ def contact_communities(
     ``settled_share`` of them still want to. A group's pull is discounted by its size, which keeps
     a help desk that everyone writes to from swallowing the company.
     """
-    links = materialize(two_way_links(messages))
+    both_ways = F.stack(F.lit(2), "address_a", "address_b", "address_b", "address_a")
+    links = materialize(two_way_links(messages).select(both_ways.alias("address", "contact")))
     n_link_ends = links.count()
     people = materialize(
         links.groupBy("address").agg(F.count("*").alias("n_links"), F.col("address").alias("group"))

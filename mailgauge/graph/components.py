@@ -1,20 +1,27 @@
-"""Separate circles of contacts, found by randomised contraction (Bögeholz et al., 2020)."""
+"""Separate circles of contacts, found by randomised contraction (Bögeholz et al., 2020).
 
+In each step every address draws a number and takes the name of the lowest draw that it is known
+to be connected to. Addresses of one name then become one node. The graph shrinks geometrically,
+so the number of steps is logarithmic even for a long chain.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.graph.links import two_way_links
 from mailgauge.operators.skew import with_group_summary
+from mailgauge.session import ship_with_tasks
 from mailgauge.workspace import materialize
 
+ship_with_tasks(__name__)
 
-def contact_components(messages: DataFrame) -> DataFrame:
-    """Each linked ``address`` with its ``component``, named by its least address, and its size.
 
-    In each step everyone takes the name that hashes lowest among their own and their contacts',
-    and those of one name become one node. The graph shrinks geometrically, so the number of steps
-    is logarithmic even for a long chain.
-    """
+def contact_components(messages: DataFrame) -> DataFrame:
+    """Each linked ``address`` with its ``component``, named by its least address, and its size."""
     links = materialize(two_way_links(messages))
     renamings = []
     while not renamings or not links.isEmpty():
@@ -24,8 +31,8 @@ def contact_components(messages: DataFrame) -> DataFrame:
     labels = renamings.pop()
     for renaming in reversed(renamings):
         onward = renaming.join(labels.toDF("name", "final_name"), "name", "left")
-        labels = onward.select("address", F.coalesce("final_name", "name").alias("name"))
-    return with_group_summary(materialize(labels), "name", "address").select(
+        labels = materialize(onward.select("address", F.coalesce("final_name", "name").alias("name")))
+    return with_group_summary(labels, "name", "address").select(
         "address",
         F.col("least_member").alias("component"),
         F.col("group_size").alias("component_size"),
@@ -33,19 +40,41 @@ def contact_components(messages: DataFrame) -> DataFrame:
 
 
 def _lowest_names(links: DataFrame, seed: int) -> DataFrame:
-    own, contact = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name"))
-        for end in ("address", "contact")
-    )
-    return links.groupBy("address").agg(F.min(F.least(own, contact))["name"].alias("name"))
+    drawn = links.select("*", *(F.xxhash64(F.lit(seed), end) for end in links.columns))
+    offers = drawn.mapInArrow(_lowest_within_batches, "address STRING, draw BIGINT, name STRING")
+    return offers.groupBy("address").agg(F.min(F.struct("draw", "name"))["name"].alias("name"))
+
+
+def _lowest_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each address, the lowest draw that the links of its own batch connect it to."""
+    for batch in batches:
+        ends = pa.concat_arrays(batch.columns[:2]).dictionary_encode()
+        addresses, nodes = ends.dictionary, ends.indices.to_numpy()
+        draws = np.empty(len(addresses), np.int64)
+        draws[nodes] = np.concatenate(batch.columns[2:])
+        by_draw = np.argsort(draws)
+        place = np.argsort(by_draw)
+        lowest = by_draw[_least_connected(*np.split(place[nodes], 2), len(draws))[place]]
+        yield pa.record_batch(
+            {"address": addresses, "draw": draws[lowest], "name": addresses.take(lowest)}
+        )
+
+
+def _least_connected(ones: np.ndarray, others: np.ndarray, n_nodes: int) -> np.ndarray:
+    least = np.arange(n_nodes)
+    while ((a := least[ones]) != (b := least[others])).any():
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
 
 
 def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
     return (
-        links.join(renaming.toDF("address", "new_address"), "address")
-        .join(renaming.toDF("contact", "new_contact"), "contact")
-        .where(F.col("new_address") != F.col("new_contact"))
-        .select("new_address", "new_contact")
-        .toDF("address", "contact")
+        links.join(renaming.toDF("address_a", "name_a"), "address_a")
+        .join(renaming.toDF("address_b", "name_b"), "address_b")
+        .where(F.col("name_a") != F.col("name_b"))
+        .select(F.least("name_a", "name_b"), F.greatest("name_a", "name_b"))
+        .toDF(*links.columns)
         .distinct()
     )

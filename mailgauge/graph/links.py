@@ -1,13 +1,11 @@
 """The contact graph: two addresses are linked if each has written to the other."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mailgauge.operators.traffic import pair_traffic
 
 
 def two_way_links(messages: DataFrame) -> DataFrame:
-    """Every link once from each of its ends, as ``address`` and ``contact``."""
-    mutual = pair_traffic(messages).where((F.col("n_a_to_b") > 0) & (F.col("n_b_to_a") > 0))
-    ends = F.stack(F.lit(2), "address_a", "address_b", "address_b", "address_a")
-    return mutual.select(ends.alias("address", "contact"))
+    """Every link once, as ``address_a`` and the greater ``address_b``."""
+    mutual = pair_traffic(messages).where("n_a_to_b > 0 AND n_b_to_a > 0")
+    return mutual.select("address_a", "address_b")

@@ -1,6 +1,11 @@
-"""PageRank over who writes to whom (Brin and Page, 1998)."""
+"""PageRank over who writes to whom (Brin and Page, 1998).
 
-from pyspark.sql import DataFrame
+People who write to nobody spread their score over everyone. They are lumped into one extra node,
+the pool, which receives whatever they do and has an edge to everyone (Ipsen and Selee, 2007). An
+iteration is then one join and one sum, with no total to fetch in between.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.operators import audience
@@ -9,60 +14,66 @@ from mailgauge.operators.skew import salt
 from mailgauge.session import shuffle_partitions
 from mailgauge.workspace import checkpoint, materialize
 
-# A sender's edges are dealt into shards of about this many, so no one sender fills a task.
-EDGES_PER_SHARD = 10_000
+# A node's edges are dealt into shards of about this many, so that no one node fills a task.
+EDGES_PER_SHARD = 5_000
+
+_POOL = -1
 
 
 def address_rank(messages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of every ``address``; the scores sum to 1.
 
-    People hand on their score in proportion to the messages they send to others. Those who send
-    none spread it over everyone. The edges are partitioned once, and only scores move after that.
+    People hand on their score in proportion to the messages that they send to others. The edges
+    are partitioned once, and only scores move after that.
     """
     flows = messages.select("sender", F.explode_outer(audience.recipients()).alias("recipient"))
     weights = materialize(count_by(flows, "sender", "recipient"))
-    nodes = materialize(_nodes(weights))
-    even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.select("node", "n_shards", F.lit(even_share).alias("score"))
+    people = materialize(_people(weights))
+    n_people, n_silent = people.agg(F.count("*"), F.count_if(F.col("n_shards") == 0)).first()
+    even_share = 1 / max(n_people, 1)
+    pool = _node(F.lit(_POOL), _n_shards(F.lit(n_people)), n_silent)
 
-    n_partitions = shuffle_partitions(messages.sparkSession)
-    edges = _edges(weights, nodes).repartition(n_partitions, "node", "shard").persist()
+    nodes = people.select(_person()).union(messages.sparkSession.range(1).select(pool))
+    scores = nodes.toDF("n").select("n.*", (F.col("n.n_people") * even_share).alias("score"))
+    edges = _edges(weights, people, pool, even_share)
+    edges = edges.repartition(shuffle_partitions(edges.sparkSession), "node", "shard").persist()
     try:
         edges.count()
         for _ in range(iterations):
-            stranded = scores.where(F.col("n_shards") == 0).agg(F.sum("score")).first()[0] or 0.0
-            base = (1 - damping + damping * stranded) * even_share
-            scores = checkpoint(_hand_on(scores, edges, base, damping))
+            scores = checkpoint(_hand_on(scores, edges, (1 - damping) * even_share, damping))
     finally:
         edges.unpersist()
-    return nodes.join(scores, "node").select("address", "score")
+    return people.join(scores, "node").select("address", "score")
 
 
-def _nodes(weights: DataFrame) -> DataFrame:
+def _people(weights: DataFrame) -> DataFrame:
     outgoing = F.when(F.col("sender") != F.col("recipient"), F.col("n"))
     ends = F.stack(F.lit(2), "sender", outgoing, "recipient", F.lit(None))
     return (
         weights.select(ends.alias("address", "weight"))
         .where(F.isnotnull("address"))
         .groupBy("address")
-        .agg(
-            F.sum("weight").alias("out_weight"),
-            F.ceil(F.count("weight") / EDGES_PER_SHARD).cast("int").alias("n_shards"),
-        )
+        .agg(F.sum("weight").alias("out_weight"), _n_shards(F.count("weight")).alias("n_shards"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _edges(weights: DataFrame, nodes: DataFrame) -> DataFrame:
-    return (
+def _edges(weights: DataFrame, people: DataFrame, pool: Column, even_share: float) -> DataFrame:
+    targets = people.select(F.col("address").alias("recipient"), _person().alias("target"))
+    written = (
         weights.where(F.col("sender") != F.col("recipient"))
-        .join(nodes.withColumnRenamed("address", "sender"), "sender")
-        .join(nodes.select("address", "node").toDF("recipient", "target"), "recipient")
-        .select(
-            "node",
-            salt("target", F.col("n_shards")).alias("shard"),
-            "target",
-            (F.col("n") / F.col("out_weight")).alias("share"),
+        .join(people.withColumnRenamed("address", "sender"), "sender")
+        .join(targets, "recipient")
+        .select(_person(), "target", F.col("n") / F.col("out_weight"))
+    )
+    edges = written.union(targets.select(pool, "target", F.lit(even_share)))
+    and_pool = F.array_compact(F.array("target", F.when(F.col("target.n_shards") == 0, pool)))
+    return materialize(
+        edges.toDF("source", "target", "share").select(
+            "source.node",
+            salt("target.node", F.col("source.n_shards")).alias("shard"),
+            F.inline(and_pool).alias("target", "target_shards", "target_people"),
+            "share",
         )
     )
 
@@ -71,14 +82,23 @@ def _hand_on(scores: DataFrame, edges: DataFrame, base: float, damping: float) -
     per_shard = scores.where("n_shards > 0").selectExpr(
         "node", "explode(sequence(0, n_shards - 1)) AS shard", "score"
     )
-    received = edges.join(per_shard.hint("shuffle_hash"), ["node", "shard"]).selectExpr(
-        "target AS node", "0 AS n_shards", "score * share AS received"
-    )
+    received = F.sum(F.col("score") * F.col("share"))
     return (
-        received.unionByName(scores.selectExpr("node", "n_shards", "0D AS received"))
-        .groupBy("node")
-        .agg(
-            F.max("n_shards").alias("n_shards"),
-            (F.sum("received") * damping + base).alias("score"),
-        )
+        edges.join(per_shard.hint("shuffle_hash"), ["node", "shard"])
+        .groupBy("target", "target_shards", "target_people")
+        .agg(F.col("target_people") * base + received * damping)
+        .toDF(*scores.columns)
     )
+
+
+def _node(node: Column, n_shards: Column, n_people: int) -> Column:
+    fields = F.struct(node, n_shards, F.lit(n_people))
+    return fields.cast("STRUCT<node: BIGINT, n_shards: INT, n_people: BIGINT>")
+
+
+def _person() -> Column:
+    return _node(F.col("node"), F.col("n_shards"), 1)
+
+
+def _n_shards(n_edges: Column) -> Column:
+    return F.ceil(n_edges / EDGES_PER_SHARD).cast("int")

@@ -1,5 +1,15 @@
-"""Conversations as trees, in which each message hangs under the latest one that it answers."""
+"""Conversations as trees, in which each message hangs under the latest one that it answers.
 
+Roots are found by pointer doubling: each step replaces a reply's ancestor with that ancestor's
+own. A parent is usually a few rows away in its thread, so doubling within batches of sorted rows
+does most of the work, and joins are left with only the links that cross batches.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,46 +18,62 @@ from mailgauge.operators.ordering import first_per_group
 from mailgauge.operators.replies.dialogues import dated_deliveries
 from mailgauge.operators.replies.nearest import with_last_original
 from mailgauge.operators.skew import with_group_summary
+from mailgauge.session import ship_with_tasks
 from mailgauge.workspace import materialize
 
+ship_with_tasks(__name__)
+
+_PATHS = "filename STRING, parent_file STRING, ancestor STRING, depth BIGINT"
+
 
 def reply_trees(messages: DataFrame, max_lag_ms: int = HOUR_MS) -> DataFrame:
     """Every message with its ``parent_file``, ``root_file``, ``depth`` and ``tree_size``."""
     answers = with_last_original(dated_deliveries(messages)).where(F.col("lag_ms") < max_lag_ms)
-    latest = first_per_group(answers, ["filename"], ["lag_ms", F.desc("original_file")])
-    parents = materialize(latest.select("filename", F.col("original_file").alias("parent_file")))
-    placed = messages.join(_climb_to_roots(parents), "filename", "left").select(
+    parents = (
+        first_per_group(answers, ["filename"], ["lag_ms", F.desc("original_file")])
+        .orderBy(F.xxhash64("thread_key"), "sent_ms", "filename")
+        .select("filename", "original_file")
+    )
+    replies = _climb_across_batches(materialize(parents.mapInArrow(_climb_within_batches, _PATHS)))
+    roots = replies.select("ancestor").distinct().withColumn("filename", F.col("ancestor"))
+    members = replies.unionByName(roots, allowMissingColumns=True)
+    trees = with_group_summary(members, "ancestor", "filename")
+    return messages.join(trees, "filename", "left").select(
         "filename",
         "parent_file",
         F.coalesce("ancestor", "filename").alias("root_file"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
+        F.coalesce("group_size", F.lit(1)).alias("tree_size"),
     )
-    sized = with_group_summary(placed, "root_file", "filename")
-    return sized.select(*placed.columns, F.col("group_size").alias("tree_size"))
 
 
-def _climb_to_roots(parents: DataFrame) -> DataFrame:
-    """Give each reply its root as ``ancestor``, and its ``depth``, by pointer doubling.
+def _climb_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each reply its nearest ``ancestor`` that is no reply of the batch, and the ``depth``."""
+    for batch in batches:
+        files, parents = batch.columns
+        own = np.arange(len(batch))
+        parent = pc.index_in(parents, files).fill_null(-1).to_numpy()
+        top, steps = np.where(parent < 0, own, parent), (parent >= 0).astype(np.int64)
+        while steps[top].any():
+            top, steps = top[top], steps + steps[top]
+        yield pa.record_batch(
+            {"filename": files, "parent_file": parents, "ancestor": parents.take(top), "depth": steps + 1}
+        )
+
 
-    Each step adopts the ancestor's own ancestor, so a chain of a million replies takes twenty.
-    Only the replies that are still climbing are written again.
-    """
-    replies = parents.select(F.col("filename").alias("ancestor"), F.lit(False).alias("at_root"))
-    step = paths = materialize(
-        parents.withColumns({"ancestor": F.col("parent_file"), "depth": F.lit(1).cast("long")})
-        .join(replies, "ancestor", "left")
-        .fillna({"at_root": True})
-    )
+def _climb_across_batches(paths: DataFrame) -> DataFrame:
+    """Go on until every ``ancestor`` is a root. Only replies still climbing are written again."""
+    replies = paths.select(F.col("filename").alias("ancestor"), F.lit(False).alias("at_root"))
+    step = paths = materialize(paths.join(replies, "ancestor", "left").fillna({"at_root": True}))
     while not (climbing := step.where(~F.col("at_root"))).isEmpty():
         onward = paths.select("filename", F.struct("ancestor", "depth", "at_root"))
-        step = materialize(
-            climbing.join(onward.toDF("ancestor", "onward"), "ancestor").select(
-                "filename",
-                "parent_file",
-                "onward.ancestor",
-                (F.col("depth") + F.col("onward.depth")).alias("depth"),
-                "onward.at_root",
-            )
+        jumped = climbing.join(onward.toDF("ancestor", "onward"), "ancestor").select(
+            "filename",
+            "parent_file",
+            "onward.ancestor",
+            (F.col("depth") + F.col("onward.depth")).alias("depth"),
+            "onward.at_root",
         )
+        step = materialize(jumped.hint("rebalance"))
         paths = paths.where("at_root").unionByName(step)
-    return paths
+    return paths.drop("at_root")

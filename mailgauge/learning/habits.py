@@ -26,7 +26,7 @@ def mail_habits(messages: DataFrame) -> DataFrame:
     )
 
 
-def cluster_mail_habits(messages: DataFrame, k: int = 5, restarts: int = 3) -> DataFrame:
+def cluster_mail_habits(messages: DataFrame, k: int = 5, restarts: int = 2) -> DataFrame:
     """``mail_habits`` with a ``cluster_no`` from the tightest of several k-means runs."""
     habits = materialize(mail_habits(messages))
     if habits.isEmpty():

@@ -1,7 +1,7 @@
 """Whether a recipient will answer, and how soon.
 
 Both models are linear in the message's own traits and in the track record of its recipient, its
-sender and the two as a pair. Track records are tables, so the fitted model is a dozen numbers
+sender and the two as a pair. Track records are tables, so the fitted model is seven numbers
 however many people there are.
 """
 
@@ -24,11 +24,8 @@ from mailgauge.workspace import materialize
 
 # A track record is drawn towards the overall mean as if by this many average cases.
 _PRIOR_CASES = 4
-_TRACK_RECORDS = {
-    "of_recipient": ["recipient"],
-    "of_sender": ["sender"],
-    "of_pair": ["sender", "recipient"],
-}
+_TRACK_RECORDS = ("of_pair", "of_sender", "of_recipient")
+_GRID = 0.25
 _RIDGE = 1e-3
 
 
@@ -38,7 +35,7 @@ def predict_reply(messages: DataFrame, cutoff_ms: int, limit_ms: int = HOUR_MS)
     # An outcome is known only once the time for an answer has run out.
     settled = F.col("sent_ms") + limit_ms <= cutoff_ms
     labelled = cases.withColumn("label", F.when(settled, F.col("answered").cast("double")))
-    model = LogisticRegression(regParam=_RIDGE, maxIter=30, tol=1e-4)
+    model = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=30, tol=1e-4)
     scored = _score(labelled, cutoff_ms, model, link=_log_odds)
     probability = 1 / (1 + F.exp(-F.col("score")))
     return scored.select("filename", "recipient", "answered", probability.alias("probability"))
@@ -49,19 +46,19 @@ def predict_reply_lag(messages: DataFrame, cutoff_ms: int, limit_ms: int = DAY_M
     cases = _cases(messages).where(answered_within(limit_ms))
     settled = F.col("sent_ms") + F.col("lag_ms") < cutoff_ms
     labelled = cases.withColumn("label", F.when(settled, F.log("lag_ms")))
-    model = LinearRegression(regParam=_RIDGE, solver="normal")
+    model = LinearRegression(weightCol="count", regParam=_RIDGE, solver="normal")
     scored = _score(labelled, cutoff_ms, model, link=lambda mean: mean)
     return scored.select("filename", "recipient", "lag_ms", F.exp("score").alias("predicted_ms"))
 
 
 def _cases(messages: DataFrame) -> DataFrame:
-    traits = F.array(
-        F.log(audience.n_recipients()),
-        audience.is_direct().cast("double"),
-        (thread_key("subject") != F.col("subject")).cast("double"),
+    deliveries = dated_deliveries(
+        messages,
+        audience.n_recipients().alias("n_recipients"),
+        (thread_key("subject") != F.col("subject")).alias("is_reply"),
     )
-    answered = with_first_answer(dated_deliveries(messages, traits.alias("traits")))
-    return answered.where(F.col("sender") != F.col("recipient")).drop("thread_key", "reply_file")
+    cases = with_first_answer(deliveries).where(F.col("sender") != F.col("recipient"))
+    return cases.drop("thread_key", "reply_file")
 
 
 def _score(
@@ -74,26 +71,41 @@ def _score(
     if not variance:
         return cases.where(is_new).withColumn("score", link(F.lit(mean or 0.0)))
 
-    for name, key in _TRACK_RECORDS.items():
-        cases = _with_track_record(cases, name, key, mean)
-    records = F.array(*(link(F.col(name)) for name in _TRACK_RECORDS))
-    cases = cases.withColumn("inputs", F.concat("traits", records))
-
-    known = cases.where(F.isnotnull("label"))
-    fitted = model.fit(known.select("label", array_to_vector("inputs").alias("features")))
-    terms = (F.col("inputs")[i] * weight for i, weight in enumerate(fitted.coefficients.toArray()))
+    inputs = [
+        F.log("n_recipients"),
+        (F.col("n_recipients") == 1).cast("double"),
+        F.col("is_reply").cast("double"),
+        *(link(_mean_of_others(F.col(record), mean)) for record in _TRACK_RECORDS),
+    ]
+    cases = cases.join(_track_records(cases), ["sender", "recipient"])
+    fitted = model.fit(_condensed(cases.where(F.isnotnull("label")), inputs))
+    terms = (value * weight for value, weight in zip(inputs, fitted.coefficients, strict=True))
     return cases.where(is_new).withColumn("score", sum(terms, F.lit(fitted.intercept)))
 
 
-def _with_track_record(cases: DataFrame, name: str, key: Sequence[str], mean: float) -> DataFrame:
-    """Add the smoothed mean label of the key's other cases; a case never sees its own."""
-    known = cases.where(F.isnotnull("label"))
-    totals = known.groupBy(*key).agg(F.sum("label").alias("total"), F.count("*").alias("n"))
-    others_total = F.coalesce(F.col("total") - F.col("label"), "total", F.lit(0.0))
-    n_others = F.coalesce(F.col("n") - F.isnotnull("label").cast("int"), F.lit(0))
-    smoothed = (others_total + _PRIOR_CASES * mean) / (n_others + _PRIOR_CASES)
-    joined = cases.join(materialize(totals), list(key), "left")
-    return joined.withColumn(name, smoothed).drop("total", "n")
+def _track_records(cases: DataFrame) -> DataFrame:
+    """For every pair, the ``total`` and number ``n`` of the labels of it and of each of its ends."""
+    of_pair = F.struct(F.sum("label").alias("total"), F.count("label").alias("n"))
+    records = pairs = materialize(cases.groupBy("sender", "recipient").agg(of_pair.alias("of_pair")))
+    of_end = F.struct(F.sum("of_pair.total").alias("total"), F.sum("of_pair.n").alias("n"))
+    for end in ("sender", "recipient"):
+        records = records.join(materialize(pairs.groupBy(end).agg(of_end.alias(f"of_{end}"))), end)
+    return materialize(records)
+
+
+def _mean_of_others(record: Column, overall_mean: float) -> Column:
+    """The smoothed mean label of a track record, leaving out the case's own."""
+    total = F.coalesce(record["total"] - F.col("label"), record["total"], F.lit(0.0))
+    n_others = record["n"] - F.isnotnull("label").cast("int")
+    return (total + _PRIOR_CASES * overall_mean) / (n_others + _PRIOR_CASES)
+
+
+def _condensed(known: DataFrame, inputs: Sequence[Column]) -> DataFrame:
+    """The cases counted on a fine grid, so that the solver's passes do not grow with the mail."""
+    names = [f"input_{index}" for index in range(len(inputs))]
+    cells = known.select(*(F.rint(value / _GRID) * _GRID for value in [F.col("label"), *inputs]))
+    counted = cells.toDF("label", *names).groupBy("label", *names).count()
+    return materialize(counted).withColumn("features", array_to_vector(F.array(*names)))
 
 
 def _log_odds(share: Column) -> Column:

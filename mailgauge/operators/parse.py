@@ -14,7 +14,7 @@ from mailgauge.functions.addresses import recipients_of, sender_of
 from mailgauge.functions.clock import day_in_zone
 from mailgauge.functions.dates import parse_date
 from mailgauge.functions.encoded_words import decode_encoded_words
-from mailgauge.functions.headers import HEADER_NAME, first_header_value, header_block, header_fields
+from mailgauge.functions.headers import first_header_value, header_fields, structural_faults
 from mailgauge.functions.mailboxes import mailboxes
 
 MAIL_SUFFIX = ".txt"
@@ -98,24 +98,7 @@ def parse_messages(
 
 def find_structural_defects(raw: DataFrame) -> DataFrame:
     """One row per file and kind of malformed header line, with the ``first_line`` of that kind."""
-    lines = F.col("lines")
-    tests = {
-        "leading_continuation": lambda line, index: (index == 0) & line.rlike(r"^[ \t]"),
-        "misplaced_envelope": lambda line, index: (index > 0) & line.startswith("From "),
-        "bad_header_line": lambda line: ~line.rlike(rf"^(?:[ \t]|From |{HEADER_NAME}:|\z)"),
-    }
-    findings = [
-        F.struct(
-            F.lit(defect).alias("defect"),
-            F.array_position(F.transform(lines, test), True).cast("int").alias("first_line"),
-        )
-        for defect, test in tests.items()
-    ]
-    return (
-        raw.select("filename", F.split(header_block(F.col("raw_text")), "\n").alias("lines"))
-        .select("filename", F.inline(F.array(*findings)))
-        .where(F.col("first_line") > 0)
-    )
+    return raw.select("filename", F.inline(structural_faults(F.col("raw_text"))))
 
 
 def _written_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from mailgauge.functions.clock import floor_div
 from mailgauge.functions.subjects import thread_key
 from mailgauge.operators.audience import per_recipient
 from mailgauge.schemas import REPLY_PAIRS
+from mailgauge.workspace import materialize
 
 DIALOGUE = ("thread_key", "party_a", "party_b")
 PAIR_COLUMNS = tuple(REPLY_PAIRS.names)
@@ -73,10 +74,17 @@ def in_slices(rows: DataFrame, width_ms: int, *steps: int) -> DataFrame:
 
 
 def surroundings(deliveries: DataFrame, changed: DataFrame, reach_ms: int) -> DataFrame:
-    """The deliveries within ``reach_ms`` of a changed one in its dialogue, and a few beyond."""
-    touched = in_slices(to_dialogues(changed), reach_ms, -1, 0, 1).select(*DIALOGUE, "slice")
-    sliced = to_dialogues(deliveries).withColumn("slice", time_slice(reach_ms))
-    return from_dialogues(sliced.join(touched.distinct(), touched.columns, "left_semi")).drop("slice")
+    """The deliveries within ``reach_ms`` of a changed one in its dialogue, and some others.
+
+    The touched slices are listed as hashes. Where that list is small, the deliveries are only
+    filtered and not shuffled.
+    """
+    parties = F.least("sender", "recipient"), F.greatest("sender", "recipient")
+    touched = in_slices(changed, reach_ms, -1, 0, 1).select(
+        F.xxhash64("thread_key", *parties, "slice").alias("touched")
+    )
+    own = F.xxhash64("thread_key", *parties, time_slice(reach_ms))
+    return deliveries.join(materialize(touched.distinct()), own == F.col("touched"), "left_semi")
 
 
 def mirrored(deliveries: DataFrame, *columns: Column | str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.operators.ordering import top_k
+from mailgauge.operators.replies.dialogues import PAIR_KEY
 from mailgauge.operators.replies.first import FIRST_LAG_MS, first_replies
 from mailgauge.operators.replies.turn import TURN_LAG_MS, turn_replies
 from mailgauge.operators.replies.words import WORDS_LAG_MS, word_replies
 from mailgauge.schemas import MESSAGE_COLUMNS
 
-FASTEST_FIRST = ("lag_ms", "original_file", "reply_file")
+FASTEST_FIRST = ("lag_ms", *PAIR_KEY)
 
 
 class Rule(NamedTuple):
@@ -38,23 +39,32 @@ def find_replies(messages: DataFrame, rule: str, max_lag_ms: int | None = None)
 def fastest_pairs(
     messages: DataFrame, rule: str, k: int = 5, max_lag_ms: int | None = None
 ) -> DataFrame:
-    """The ``k`` pairs with the least lag and their ``rank``. Ties go by the two filenames."""
+    """The ``k`` pairs with the least lag, with their ``rank`` and both whole messages nested.
+
+    Ties go by the two filenames.
+    """
     if rule == "first":
         pairs = first_replies(messages, _lag_limit(rule, max_lag_ms), fastest=k)
     else:
         pairs = find_replies(messages, rule, max_lag_ms)
-    return top_k(pairs, FASTEST_FIRST, k)
+    fastest = top_k(pairs, FASTEST_FIRST, k)
+    # One pass over the messages, and no shuffle of them, picks out the at most 2k that are needed.
+    sides = fastest.withColumn("filename", F.explode(F.array(*PAIR_KEY)))
+    record = F.struct(*MESSAGE_COLUMNS)
+    return (
+        messages.join(F.broadcast(sides), "filename")
+        .groupBy(*fastest.columns)
+        .agg(F.min_by(record, "sent_ms").alias("original"), F.max_by(record, "sent_ms").alias("reply"))
+    )
 
 
 def fastest_replies(
     messages: DataFrame, rule: str, k: int = 5, max_lag_ms: int | None = None
 ) -> DataFrame:
-    """``fastest_pairs`` with both subjects and the original's time, in rank order."""
-    fastest = fastest_pairs(messages, rule, k, max_lag_ms)
-    described = with_messages(fastest, messages, ["subject", "sent_ms"]).select(
+    """``fastest_pairs`` in rank order, with just both subjects and the original's time."""
+    described = fastest_pairs(messages, rule, k, max_lag_ms).select(
         "rank",
-        "original_file",
-        "reply_file",
+        *PAIR_KEY,
         F.col("original.subject").alias("original_subject"),
         F.col("reply.subject").alias("reply_subject"),
         F.col("original.sent_ms").alias("original_ms"),
@@ -66,7 +76,7 @@ def fastest_replies(
 def reply_records(messages: DataFrame, rule: str, max_lag_ms: int | None = None) -> DataFrame:
     """The pairs of one rule with both whole messages nested in them."""
     nested = with_messages(find_replies(messages, rule, max_lag_ms), messages)
-    return nested.select("original_file", "reply_file", "original", "reply", "lag_ms")
+    return nested.select(*PAIR_KEY, "original", "reply", "lag_ms")
 
 
 def with_messages(

@@ -54,12 +54,14 @@ def mail_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def word_rule_report(messages: DataFrame, structural_defects: DataFrame) -> DataFrame:
-    """The count report, the fastest replies by subject words, and all malformed files."""
-    malformed = structural_defects.groupBy("filename").agg(
-        F.array_join(F.sort_array(F.collect_set("defect")), ", ").alias("defects")
-    )
-    malformed_line = F.format_string(MALFORMED_FILE_LINE, "filename", "defects")
+def word_rule_report(messages: DataFrame) -> DataFrame:
+    """The count report, the fastest replies by subject words, and all malformed files.
+
+    The messages carry the ``structural_faults`` of their raw text in the column ``faults``.
+    """
+    malformed = messages.where(F.size("faults") > 0)
+    defects = F.array_join("faults.defect", ", ")
+    malformed_line = F.format_string(MALFORMED_FILE_LINE, "filename", defects)
     return _assemble(
         [
             *_count_sections(messages),
@@ -89,9 +91,7 @@ def _count_sections(messages: DataFrame) -> list[tuple[str | None, DataFrame]]:
 
 
 def _fastest_lines(messages: DataFrame, rule: str, line: Column) -> DataFrame:
-    details = ["subject", "sent_ms", "tz_offset_min"]
-    fastest = with_messages(fastest_pairs(messages, rule), messages, details)
-    return _lines(fastest, line, number=F.col("rank"))
+    return _lines(fastest_pairs(messages, rule), line, number=F.col("rank"))
 
 
 def _reply_line() -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgauge.functions.headers import structural_faults
 from mailgauge.operators import reports
-from mailgauge.operators.parse import find_structural_defects, parse_messages
+from mailgauge.operators.parse import parse_messages
 from mailgauge.sources.files import Paths, read_mail_files
 from mailgauge.sources.filesystem import require_new
 from mailgauge.sources.tables import read_raw_mail, read_records, save_messages, write_lines
@@ -18,26 +19,31 @@ def mail_report(
 
     The mail is parsed once. With ``messages_path`` the parsed table is kept there as Parquet.
     """
-    return _mail_report(read_raw_mail(spark, data_dir), output, messages_path)
+    return _mail_report(parse_messages(read_raw_mail(spark, data_dir)), output, messages_path)
 
 
 def mail_report_from_paths(
-    spark: SparkSession, paths: Paths, output: str | None = None, messages_path: str | None = None
+    spark: SparkSession,
+    paths: Paths,
+    output: str | None = None,
+    messages_path: str | None = None,
+    day_zone: str | None = None,
 ) -> DataFrame:
-    """``mail_report`` for real files in a folder, a glob or a list."""
-    return _mail_report(read_mail_files(spark, paths), output, messages_path)
+    """``mail_report`` for real files in a folder, a glob or a list, each read whole."""
+    messages = parse_messages(read_mail_files(spark, paths), day_zone)
+    return _mail_report(messages, output, messages_path)
 
 
 def word_rule_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw mail to a report that finds replies by subject words and lists malformed files."""
-    return _word_rule_report(read_raw_mail(spark, data_dir), output)
+    return _word_rule_report(read_raw_mail(spark, data_dir), output, day_zone=None)
 
 
 def word_rule_report_from_paths(
-    spark: SparkSession, paths: Paths, output: str | None = None
+    spark: SparkSession, paths: Paths, output: str | None = None, day_zone: str | None = None
 ) -> DataFrame:
-    """``word_rule_report`` for real files in a folder, a glob or a list, each opened only once."""
-    return _word_rule_report(materialize(read_mail_files(spark, paths)), output)
+    """``word_rule_report`` for real files in a list, a folder or a glob."""
+    return _word_rule_report(read_mail_files(spark, paths), output, day_zone)
 
 
 def count_report_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,15 +64,16 @@ def reply_report_lines(spark: SparkSession, data_dir: str, output: str | None =
     return report("turn").unionByName(report("first"))
 
 
-def _mail_report(raw: DataFrame, output: str | None, messages_path: str | None) -> DataFrame:
-    spark = raw.sparkSession
+def _mail_report(parsed: DataFrame, output: str | None, messages_path: str | None) -> DataFrame:
+    spark = parsed.sparkSession
     require_new(spark, output, messages_path)
-    messages = save_messages(parse_messages(raw), messages_path or new_folder(spark, "messages"))
+    messages = save_messages(parsed, messages_path or new_folder(spark, "messages"))
     return write_lines(reports.mail_report(messages), output or new_folder(spark, "report"))
 
 
-def _word_rule_report(raw: DataFrame, output: str | None) -> DataFrame:
+def _word_rule_report(raw: DataFrame, output: str | None, day_zone: str | None) -> DataFrame:
     spark = raw.sparkSession
     require_new(spark, output)
-    lines = reports.word_rule_report(materialize(parse_messages(raw)), find_structural_defects(raw))
-    return write_lines(lines, output or new_folder(spark, "report"))
+    checked = raw.withColumn("faults", structural_faults(F.col("raw_text")))
+    messages = materialize(parse_messages(checked, day_zone, keep=["faults"]))
+    return write_lines(reports.word_rule_report(messages), output or new_folder(spark, "report"))

@@ -42,6 +42,8 @@ FEED_HEALTH = f"""
     FROM messages GROUP BY ALL
 """
 
+FEED_DEFECTS = "SELECT DISTINCT filename, unnest(list_distinct(defects)) AS defect FROM mail_feed"
+
 REPLY_CANDIDATES = f"{_WITH_FEED} SELECT original_file, reply_file, lag_ms FROM candidates"
 
 TURN_REPLIES = f"{_WITH_FEED} SELECT original_file, reply_file, lag_ms FROM turn_pairs"

@@ -1,8 +1,10 @@
 """Session settings that suit the jobs. No result depends on any of them."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -10,7 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Mail files are tiny. The default of 4 MB per file would give a task only 32 of them.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Iterative and streaming jobs come back to more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,3 +43,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Have tasks carry a module's functions with them, so executors need no copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

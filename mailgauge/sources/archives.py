@@ -2,25 +2,23 @@
 
 import gzip
 import io
-import sys
 import tarfile
 import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailgauge.operators.parse import MAIL_SUFFIX, parse_messages
 from mailgauge.schemas import MESSAGE_COLUMNS
+from mailgauge.session import ship_with_tasks
 from mailgauge.sources.filesystem import require_new
 from mailgauge.sources.tables import save_table
 from mailgauge.workspace import materialize
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _OPENED = pa.schema(
     {

@@ -16,6 +16,12 @@ _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 # Spark would start a task per folder to list, and a task per 32 files to read.
 _TASKS_PER_CORE = 4
 
+# On a local disk Hadoop looks for a checksum file beside each file, and fails on names with colons.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_mail_files(
     spark: SparkSession, paths: Paths, relative_to: str | None = None, suffix: str = MAIL_SUFFIX
@@ -68,7 +74,7 @@ def _filename(spark: SparkSession, relative_to: str | None) -> Column:
 
 
 def _listing_options(suffix: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}"}
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}", **_NO_LOCAL_CHECKSUMS}
 
 
 def _as_list(paths: Paths) -> list[str]:

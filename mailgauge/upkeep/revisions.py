@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.operators.ordering import first_per_group
-from mailgauge.schemas import MESSAGE_COLUMNS, REVISIONS
+from mailgauge.schemas import REVISIONS
 from mailgauge.sources.versioned import VersionedTable
 
+_PRECEDENCE = ("revised_at", "revision_id")
+
 
 class MessageStore:
     """One row per filename: the message as first saved, or else its winning revision.
@@ -22,12 +24,13 @@ class MessageStore:
     def create(cls, messages: DataFrame, path: str) -> "MessageStore":
         """Start a store with a copy of the messages, unless ``path`` already holds one."""
         store = cls(messages.sparkSession, path)
-        store.table.replace(0, messages.select(*MESSAGE_COLUMNS).to(REVISIONS))
+        unrevised = {name: F.lit(None).cast(REVISIONS[name].dataType) for name in _PRECEDENCE}
+        store.table.replace(0, messages.withColumns(unrevised))
         return store
 
     def apply(self, revisions: DataFrame) -> None:
         """Upsert, as one atomic step, the revisions that beat what is stored."""
-        precedence = F.struct("revised_at", "revision_id")
+        precedence = F.struct(*_PRECEDENCE)
         winners = first_per_group(revisions, ["filename"], [precedence.desc()])
         stored = self._revised().select("filename", precedence).toDF("stored_file", "stored")
         outdated = (F.col("filename") == F.col("stored_file")) & (precedence <= F.col("stored"))

@@ -19,7 +19,7 @@ from tests.support import arrow_table, message, tar_bytes
 PEOPLE = ["a@x.test", "b@x.test", "A@X.TEST", "C <c@Y.test>", "(no from)", "ｚ@É.test", "𝔷@y.test"]
 SUBJECTS = [
     *["x", "Re: x", "RE: re:\tx", "re:\x0bx"] * 3,
-    *["Fw: x", "Re : x", " Re: x", "Re: x", "x y", "y x", "Re: y  x x"],
+    *["Fw: x", "Re : x", " Re: x", "Re:\xa0x", "x y", "y x", "Re: y  x x"],
     *["", "Re:", " ", "(no subject)", "100% %s"],
 ]
 DEFECTS = [schemas.MISSING_SUBJECT, schemas.MISSING_SENDER, schemas.MISSING_DATE, None]

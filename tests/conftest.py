@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from mailgauge.operators.replies import followers, nearest
-from mailgauge.session import build_session
+from mailgauge.session import build_session, default_settings
 from tests import awkward_mail
 
 
@@ -57,6 +57,23 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def crowded(monkeypatch):
-    """Treat all but the smallest groups as hot, so that small inputs take the path for skew."""
-    monkeypatch.setattr(nearest, "MAX_DIALOGUE_ROWS", 3)
-    monkeypatch.setattr(followers, "MAX_STRETCH_ROWS", 3)
+    """Treat all but the smallest groups as hot, so that small inputs take both paths at once."""
+    _limit_groups(monkeypatch, 3)
+
+
+@pytest.fixture
+def all_crowded(monkeypatch):
+    """Treat every group of more than one message as hot."""
+    _limit_groups(monkeypatch, 1)
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    """Hand Python only a few rows at a time, so that small inputs span many batches."""
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+        yield
+
+
+def _limit_groups(monkeypatch, max_rows: int) -> None:
+    monkeypatch.setattr(nearest, "MAX_DIALOGUE_ROWS", max_rows)
+    monkeypatch.setattr(followers, "MAX_STRETCH_ROWS", max_rows)

@@ -3,16 +3,39 @@
 import io
 import tarfile
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailgauge import schemas
+from mailgauge.sources.filesystem import Location
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stopped_at_commit(number: int) -> Iterator[None]:
+    """Stop a job when it has written the data of its so-manyth commit, but not yet the marker."""
+    commits, create_empty = count(1), Location.create_empty
+
+    def commit_or_stop(location: Location) -> None:
+        if next(commits) == number:
+            raise Stopped
+        create_empty(location)
+
+    with mock.patch.object(Location, "create_empty", commit_or_stop):
+        yield
 
 
 def message(filename, sender, recipients, sent_ms, subject="x", **others) -> dict:
@@ -49,6 +72,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or rows.columns).collect()), key=_nulls_first)
 
 
+def roughly(values: Iterable, rel: float) -> tuple:
+    """The values for a comparison in which numbers may differ by ``rel``, and text may not."""
+    return tuple(value if isinstance(value, str) else pytest.approx(value, rel) for value in values)
+
+
 def write_files(folder: Path, texts: dict[str, str | bytes]) -> str:
     for name, text in texts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
