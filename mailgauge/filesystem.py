@@ -29,6 +29,10 @@ class Location:
         """Create an empty file and any missing folders above it. An existing file is an error."""
         self._filesystem.create(self._path, False).close()
 
+    def remove(self) -> None:
+        """Remove this folder with its content. Only for folders that the running job made."""
+        self._filesystem.delete(self._path, True)
+
 
 def require_new(spark: SparkSession, *paths: str | None) -> None:
     """Fail before any work is done if one of a job's output paths is taken."""

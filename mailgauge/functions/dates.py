@@ -24,7 +24,7 @@ NAMED_ZONES = {
 # Groups: day, month, year, hour, minute, second, zone.
 _DATE = (
     r"(?is)\A\s*(?:[a-z]+\s*,\s*)?"
-    rf"(\d\d?)\s+({'|'.join(MONTHS)})\s+(\d{{4}}|\d\d)\s+"
+    rf"(\d\d?)\s+({'|'.join(MONTHS)})\s+(?!0000)(\d{{4}}|\d\d)\s+"
     r"([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?\s+"
     rf"([+-](?:[01]\d|2[0-3])[0-5]\d|{'|'.join(NAMED_ZONES)})"
     r"\s*(?:\(.*\)\s*)?\z"

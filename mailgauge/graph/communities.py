@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.graph.links import two_way_links
-from mailgauge.operators.skew import salt, with_group_summary
+from mailgauge.operators.skew import salt, with_group_totals
 from mailgauge.workspace import materialize
 
 # One in so many people sits out each step. If all moved at once, neighbours would trade places.
@@ -31,14 +31,13 @@ def contact_communities(
         restless = people.agg(F.avg(F.col("restless").cast("int"))).first()[0]
         if restless is None or restless <= settled_share:
             break
-    named = with_group_summary(people, "group", "address")
-    return named.select("address", F.col("least_member").alias("community"), "n_links")
+    named = with_group_totals(people, "group", "address", community=(F.min, "address"))
+    return named.select("address", "community", "n_links")
 
 
 def _move(people: DataFrame, links: DataFrame, n_link_ends: int, step: int) -> DataFrame:
-    volumes = people.groupBy(F.col("group").alias("option")).agg(F.sum("n_links").alias("volume"))
-    offers = people.select("address", "group").toDF("contact", "option").join(volumes, "option")
-    options = links.join(offers, "contact").groupBy("address", "option", "volume").count()
+    sized = with_group_totals(people, "group", "address", volume=(F.sum, "n_links"))
+    offers = sized.select("address", "group", "volume").toDF("contact", "option", "volume")
 
     stays = F.col("option") == F.col("group")
     others = F.col("volume") - F.when(stays, F.col("n_links")).otherwise(0)
@@ -46,7 +45,10 @@ def _move(people: DataFrame, links: DataFrame, n_link_ends: int, step: int) -> D
     preference = F.struct(gain, stays, F.xxhash64("option"), "option")
     resting = salt(F.xxhash64("address", F.lit(step)), _RESTING_ONE_IN) == 0
     return (
-        options.join(people, "address")
+        links.join(people, "address")
+        .join(offers, "contact")
+        .groupBy("address", "n_links", "group", "option", "volume")
+        .count()
         .groupBy("address", "n_links", "group")
         .agg(F.max(preference)["option"].alias("option"))
         .select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.graph.links import two_way_links
-from mailgauge.operators.skew import with_group_summary
+from mailgauge.operators.skew import with_group_totals
 from mailgauge.session import ship_with_tasks
 from mailgauge.workspace import materialize
 
@@ -31,12 +31,10 @@ def contact_components(messages: DataFrame) -> DataFrame:
     labels = renamings.pop()
     for renaming in reversed(renamings):
         onward = renaming.join(labels.toDF("name", "final_name"), "name", "left")
-        labels = materialize(onward.select("address", F.coalesce("final_name", "name").alias("name")))
-    return with_group_summary(labels, "name", "address").select(
-        "address",
-        F.col("least_member").alias("component"),
-        F.col("group_size").alias("component_size"),
-    )
+        labels = materialize(onward.selectExpr("address", "coalesce(final_name, name) AS name"))
+    return with_group_totals(
+        labels, "name", "address", component=(F.min, "address"), component_size=(F.sum, F.lit(1))
+    ).drop("name")
 
 
 def _lowest_names(links: DataFrame, seed: int) -> DataFrame:

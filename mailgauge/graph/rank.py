@@ -8,8 +8,7 @@ iteration is then one join and one sum, with no total to fetch in between.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailgauge.operators import audience
-from mailgauge.operators.counts import count_by
+from mailgauge.operators.counts import flow_counts
 from mailgauge.operators.skew import salt
 from mailgauge.session import shuffle_partitions
 from mailgauge.workspace import checkpoint, materialize
@@ -26,8 +25,7 @@ def address_rank(messages: DataFrame, iterations: int = 20, damping: float = 0.8
     People hand on their score in proportion to the messages that they send to others. The edges
     are partitioned once, and only scores move after that.
     """
-    flows = messages.select("sender", F.explode_outer(audience.recipients()).alias("recipient"))
-    weights = materialize(count_by(flows, "sender", "recipient"))
+    weights = materialize(flow_counts(messages))
     people = materialize(_people(weights))
     n_people, n_silent = people.agg(F.count("*"), F.count_if(F.col("n_shards") == 0)).first()
     even_share = 1 / max(n_people, 1)

@@ -35,7 +35,7 @@ def earliest_reach(messages: DataFrame, start_ms: int, source: str | None = None
             deliveries = materialize(_not_too_late(deliveries, reached))
 
     arrivals = _carrying_news(_not_too_late(deliveries, reached), reached)
-    via = arrivals.groupBy(F.col("recipient").alias("address")).agg(F.min("filename").alias("via_file"))
+    via = arrivals.groupBy("recipient").agg(F.min("filename")).toDF("address", "via_file")
     return reached.drop("improved").join(via, "address", "left")
 
 

@@ -12,18 +12,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from mailgauge.functions.clock import HOUR_MS
 from mailgauge.operators.ordering import first_per_group
 from mailgauge.operators.replies.dialogues import dated_deliveries
 from mailgauge.operators.replies.nearest import with_last_original
-from mailgauge.operators.skew import with_group_summary
+from mailgauge.operators.skew import with_group_totals
+from mailgauge.schemas import schema_of
 from mailgauge.session import ship_with_tasks
 from mailgauge.workspace import materialize
 
 ship_with_tasks(__name__)
 
-_PATHS = "filename STRING, parent_file STRING, ancestor STRING, depth BIGINT"
+_PATHS = schema_of(
+    filename=StringType(), parent_file=StringType(), ancestor=StringType(), depth=LongType()
+)
 
 
 def reply_trees(messages: DataFrame, max_lag_ms: int = HOUR_MS) -> DataFrame:
@@ -37,13 +41,13 @@ def reply_trees(messages: DataFrame, max_lag_ms: int = HOUR_MS) -> DataFrame:
     replies = _climb_across_batches(materialize(parents.mapInArrow(_climb_within_batches, _PATHS)))
     roots = replies.select("ancestor").distinct().withColumn("filename", F.col("ancestor"))
     members = replies.unionByName(roots, allowMissingColumns=True)
-    trees = with_group_summary(members, "ancestor", "filename")
+    trees = with_group_totals(members, "ancestor", "filename", tree_size=(F.sum, F.lit(1)))
     return messages.join(trees, "filename", "left").select(
         "filename",
         "parent_file",
         F.coalesce("ancestor", "filename").alias("root_file"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
-        F.coalesce("group_size", F.lit(1)).alias("tree_size"),
+        F.coalesce("tree_size", F.lit(1)).alias("tree_size"),
     )
 
 
@@ -56,9 +60,7 @@ def _climb_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         top, steps = np.where(parent < 0, own, parent), (parent >= 0).astype(np.int64)
         while steps[top].any():
             top, steps = top[top], steps + steps[top]
-        yield pa.record_batch(
-            {"filename": files, "parent_file": parents, "ancestor": parents.take(top), "depth": steps + 1}
-        )
+        yield pa.record_batch([files, parents, parents.take(top), steps + 1], names=_PATHS.names)
 
 
 def _climb_across_batches(paths: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _HALF_LIFE_DAYS = 180
 def forecast_daily_counts(
     messages: DataFrame, first_day: datetime.date, n_days: int = 28
 ) -> DataFrame:
-    """The ``forecast`` and ``actual`` count for ``n_days`` from ``first_day``, silent days included.
+    """The ``forecast`` and ``actual`` count for each of ``n_days`` days from ``first_day``.
 
     It covers those who got mail in the ``n_days`` before. One person's days are too noisy to show
     a rhythm, so the forecast is their long-run share of all mail times the usual total for the

@@ -11,12 +11,11 @@ from mailgauge.workspace import materialize
 
 def mail_habits(messages: DataFrame) -> DataFrame:
     """Per ``sender``: messages sent and received, and the share of broadcasts among those sent."""
-    people = F.posexplode(F.array_prepend(audience.recipients(), F.col("sender")))
-    sends = F.col("position") == 0
-    n_broadcasts = F.count_if(sends & audience.is_broadcast())
+    sends = F.col("is_sender")
+    n_broadcasts = F.count_if(sends & F.col("is_broadcast"))
     return (
-        messages.select("recipients", people.alias("position", "sender"))
-        .groupBy("sender")
+        audience.per_participant(messages, audience.is_broadcast().alias("is_broadcast"))
+        .groupBy(F.col("address").alias("sender"))
         .agg(
             F.count_if(sends).alias("n_sent"),
             F.count_if(~sends).alias("n_received"),

@@ -30,7 +30,7 @@ _RIDGE = 1e-3
 
 
 def predict_reply(messages: DataFrame, cutoff_ms: int, limit_ms: int = HOUR_MS) -> DataFrame:
-    """For each delivery from the cut-off on: was it ``answered`` in time, and the ``probability``."""
+    """The ``probability`` that each delivery from the cut-off on is ``answered`` in time."""
     cases = _cases(messages).withColumn("answered", answered_within(limit_ms))
     # An outcome is known only once the time for an answer has run out.
     settled = F.col("sent_ms") + limit_ms <= cutoff_ms
@@ -42,7 +42,7 @@ def predict_reply(messages: DataFrame, cutoff_ms: int, limit_ms: int = HOUR_MS)
 
 
 def predict_reply_lag(messages: DataFrame, cutoff_ms: int, limit_ms: int = DAY_MS) -> DataFrame:
-    """For each delivery from the cut-off on that is answered in time: its lag and ``predicted_ms``."""
+    """The lag and ``predicted_ms`` of each delivery from the cut-off on with a timely answer."""
     cases = _cases(messages).where(answered_within(limit_ms))
     settled = F.col("sent_ms") + F.col("lag_ms") < cutoff_ms
     labelled = cases.withColumn("label", F.when(settled, F.log("lag_ms")))
@@ -64,7 +64,7 @@ def _cases(messages: DataFrame) -> DataFrame:
 def _score(
     cases: DataFrame, cutoff_ms: int, model: Estimator, link: Callable[[Column], Column]
 ) -> DataFrame:
-    """Fit the cases that have a ``label``, and give those from the cut-off on a linear ``score``."""
+    """Fit the cases with a ``label``, and give those from the cut-off on a linear ``score``."""
     cases = materialize(cases)
     is_new = F.col("sent_ms") >= cutoff_ms
     mean, variance = cases.agg(F.avg("label"), F.var_pop("label")).first()
@@ -84,10 +84,11 @@ def _score(
 
 
 def _track_records(cases: DataFrame) -> DataFrame:
-    """For every pair, the ``total`` and number ``n`` of the labels of it and of each of its ends."""
+    """The ``total`` and number ``n`` of the labels of every pair, and of each of its ends."""
     of_pair = F.struct(F.sum("label").alias("total"), F.count("label").alias("n"))
-    records = pairs = materialize(cases.groupBy("sender", "recipient").agg(of_pair.alias("of_pair")))
+    pairs = materialize(cases.groupBy("sender", "recipient").agg(of_pair.alias("of_pair")))
     of_end = F.struct(F.sum("of_pair.total").alias("total"), F.sum("of_pair.n").alias("n"))
+    records = pairs
     for end in ("sender", "recipient"):
         records = records.join(materialize(pairs.groupBy(end).agg(of_end.alias(f"of_{end}"))), end)
     return materialize(records)

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by
 from mailgauge.operators.ordering import number_rows, top_k_per_group
+from mailgauge.session import shuffle_partitions
 from mailgauge.workspace import materialize
 
 # A contact is close if it holds this share of a person's ties. Nobody can have more than the
 # inverse of it, so a walk does not fan out through an address that writes to everyone.
 _CLOSE_SHARE = 0.02
 
+_PLACES_PER_BLOCK = 1000
+
 
 def suggest_recipients(messages: DataFrame, cutoff_ms: int, k: int = 5) -> DataFrame:
     """Each earlier sender's ``k`` best new recipients, as ``suggested`` with a ``rank``.
@@ -31,13 +34,9 @@ def suggest_recipients(messages: DataFrame, cutoff_ms: int, k: int = 5) -> DataF
         number_rows(count_by(written, "suggested"), [F.desc("n"), "suggested"], "popularity")
     )
     senders = materialize(count_by(written, "sender"))
-    # Past itself and those it wrote to, this many of the most popular leave a sender k new ones.
-    fallback = senders.select("sender", F.explode(F.sequence(F.lit(1), F.col("n") + k + 1)))
-    fallback = fallback.toDF("sender", "popularity").join(popular, "popularity")
-
     nearby = _walks(written).join(popular, "suggested").join(senders, "sender", "left_semi")
     scored = (
-        nearby.unionByName(fallback, allowMissingColumns=True)
+        nearby.unionByName(_most_popular(senders, popular, k), allowMissingColumns=True)
         .where(F.col("sender") != F.col("suggested"))
         .groupBy("sender", "suggested")
         .agg(F.sum("chance").alias("chance"), F.min("popularity").alias("popularity"))
@@ -47,6 +46,22 @@ def suggest_recipients(messages: DataFrame, cutoff_ms: int, k: int = 5) -> DataF
     return best.select("sender", "rank", "suggested")
 
 
+def _most_popular(senders: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """For each sender, enough of the most popular to leave ``k`` besides itself and its ``n``.
+
+    A sender who wrote to everyone needs the whole list, so places are dealt out in blocks.
+    """
+    needed, first = F.col("n") + k + 1, F.col("first")
+    blocks = F.sequence(F.lit(1), needed, F.lit(_PLACES_PER_BLOCK))
+    last = F.least(first + _PLACES_PER_BLOCK - 1, needed)
+    return (
+        senders.withColumn("first", F.explode(blocks))
+        .repartition(shuffle_partitions(senders.sparkSession), "sender", "first")
+        .select("sender", F.explode(F.sequence(first, last)).alias("popularity"))
+        .join(popular, "popularity")
+    )
+
+
 def _walks(written: DataFrame) -> DataFrame:
     """One row per walk. Its ``chance`` is a whole number, so that sums do not depend on order."""
     ends = F.stack(F.lit(2), "sender", "suggested", "suggested", "sender")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mailgauge.functions.addresses import bare_address, sender_of
 from mailgauge.functions.headers import first_header_value, header_fields
 from mailgauge.operators import audience
-from mailgauge.operators.counts import count_by
+from mailgauge.operators.counts import count_by, flow_counts
 from mailgauge.operators.ordering import first_per_group
 from mailgauge.workspace import materialize
 
@@ -32,10 +32,9 @@ def resolve_aliases(messages: DataFrame, raw: DataFrame, min_familiar: float = 0
 
     A person is named by their busiest mailbox. The raw mail supplies the senders' written names.
     """
-    flows = messages.select("sender", F.explode_outer(audience.recipients()).alias("recipient"))
     ends = F.stack(F.lit(2), "sender", "recipient", "recipient", "sender")
     traffic = materialize(
-        count_by(flows, "sender", "recipient")
+        flow_counts(messages)
         .select(ends.alias("address", "contact"), "n")
         .where(F.isnotnull("address"))
         .withColumn("mailbox", bare_address(F.col("address")))
@@ -64,13 +63,8 @@ def resolve_aliases(messages: DataFrame, raw: DataFrame, min_familiar: float = 0
 
 def person_roles(messages: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
     """One row per message, ``person`` and role (``is_sender``), however many aliases it lists."""
-    people = F.posexplode(F.array_prepend(audience.recipients(), F.col("sender")))
-    return (
-        messages.select("filename", *columns, people.alias("position", "address"))
-        .join(aliases, "address")
-        .select("filename", *columns, "person", (F.col("position") == 0).alias("is_sender"))
-        .distinct()
-    )
+    roles = audience.per_participant(messages, "filename", *columns).join(aliases, "address")
+    return roles.select("filename", *columns, "person", "is_sender").distinct()
 
 
 def person_totals(messages: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -128,7 +122,7 @@ def _second_addresses(mailboxes: DataFrame, traffic: DataFrame, min_familiar: fl
         .where(F.col("mailbox") != F.col("main_mailbox"))
         .select("mailbox", "main_mailbox")
     )
-    known = traffic.select(F.col("mailbox").alias("main_mailbox"), "contact", F.lit(1).alias("known"))
+    known = traffic.select("mailbox", "contact", F.lit(1)).toDF("main_mailbox", "contact", "known")
     return (
         traffic.join(namesakes, "mailbox")
         .join(known.distinct(), ["main_mailbox", "contact"], "left")

@@ -71,6 +71,17 @@ def per_recipient(messages: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def per_participant(messages: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per message and ``address``: its sender, marked ``is_sender``, and each recipient."""
+    everyone = F.array_prepend(recipients(), F.col("sender"))
+    return (
+        messages.select(*columns, everyone.alias("everyone"))
+        .select("*", F.posexplode_outer("everyone").alias("position", "address"))
+        .withColumn("is_sender", F.col("position") == 0)
+        .drop("everyone", "position")
+    )
+
+
 def deliveries(messages: DataFrame) -> DataFrame:
     """Messages as directed, timed edges: one row per message and recipient."""
     carried = ("sender", "sent_ms", "sent_day", "subject")

@@ -58,6 +58,12 @@ def broadcast_counts(messages: DataFrame) -> DataFrame:
     return count_by(audience.broadcasts(messages), "sender")
 
 
+def flow_counts(messages: DataFrame) -> DataFrame:
+    """Messages per ``sender`` and ``recipient``; those addressed to nobody have a null one."""
+    flows = messages.select("sender", F.explode_outer(audience.recipients()).alias("recipient"))
+    return count_by(flows, "sender", "recipient")
+
+
 def leader_counts(messages: DataFrame, *within: Column) -> DataFrame:
     """Direct messages received and broadcasts sent, in one pass: ``kind``, ``address``, ``n``."""
     return count_by(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailgauge import schemas
 from mailgauge.functions.addresses import distinct_entries
 from mailgauge.operators import audience
-from mailgauge.operators.skew import with_group_summary
+from mailgauge.operators.skew import with_group_totals
 
 _DEFECT_COUNTS = {
     "n_no_subject": schemas.MISSING_SUBJECT,
@@ -70,15 +70,12 @@ def refiled_copies(messages: DataFrame) -> DataFrame:
 
 
 def surplus_copies(messages: DataFrame) -> DataFrame:
-    """Every copy but the first of its group, with that ``first_file`` and the group's ``n_files``."""
+    """Every copy but its group's first, with the group's ``first_file`` and ``n_files``."""
     keyed = _with_copy_key(messages).select("filename", F.struct(*_COPY_KEY).alias("message"))
-    return (
-        with_group_summary(keyed, "message", "filename")
-        .where(F.col("group_size") > 1)
-        .where(F.col("filename") != F.col("least_member"))
-        .select("filename", "least_member", "group_size")
-        .toDF("filename", "first_file", "n_files")
+    grouped = with_group_totals(
+        keyed, "message", "filename", first_file=(F.min, "filename"), n_files=(F.sum, F.lit(1))
     )
+    return grouped.where("n_files > 1 AND filename <> first_file").drop("message")
 
 
 def _with_copy_key(messages: DataFrame) -> DataFrame:

@@ -51,10 +51,11 @@ def fastest_pairs(
     # One pass over the messages, and no shuffle of them, picks out the at most 2k that are needed.
     sides = fastest.withColumn("filename", F.explode(F.array(*PAIR_KEY)))
     record = F.struct(*MESSAGE_COLUMNS)
+    earlier, later = F.min_by(record, "sent_ms"), F.max_by(record, "sent_ms")
     return (
         messages.join(F.broadcast(sides), "filename")
         .groupBy(*fastest.columns)
-        .agg(F.min_by(record, "sent_ms").alias("original"), F.max_by(record, "sent_ms").alias("reply"))
+        .agg(earlier.alias("original"), later.alias("reply"))
     )
 
 

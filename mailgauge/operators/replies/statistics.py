@@ -59,7 +59,8 @@ def lag_histogram(messages: DataFrame, bands: Sequence[int] = LAG_BANDS_MINUTES)
 
     n_from, n_beyond = (F.col("at_least")[F.col("band") + step] for step in (0, 1))
     n_lags = F.col("at_least")[0]
-    return counts.select("*", F.posexplode(F.lit(list(bands))).alias("band", "from_minutes")).select(
+    each_band = F.posexplode(F.lit(list(bands))).alias("band", "from_minutes")
+    return counts.select("*", each_band).select(
         "from_minutes",
         (n_from - n_beyond).alias("n"),
         F.try_divide(n_lags - n_beyond, n_lags).alias("cumulative_share"),

@@ -13,6 +13,8 @@ from mailgauge.operators.counts import count_by
 from mailgauge.operators.ordering import with_running_count
 from mailgauge.workspace import materialize
 
+_ROUNDING = 1e-9
+
 
 def similar_correspondents(
     messages: DataFrame, min_similarity: float = 0.6, min_audience: int = 5
@@ -36,34 +38,43 @@ def similar_correspondents(
 
 def _candidates(members: DataFrame, min_similarity: float, min_audience: int) -> DataFrame:
     """The pairs that would be similar enough if all their famous members agreed."""
-    # An audience's rare part ends where the famous rest alone could not reach the similarity.
-    n_famous = F.col("n_total") - F.col("n_up_to")
-    profiles = (
-        with_running_count(count_by(members, "sender", "fame"), "sender", "fame")
-        .where((F.col("n_total") >= min_audience) & (n_famous / F.col("n_total") < min_similarity))
-        .groupBy("sender", F.col("n_total").alias("size"))
-        .agg(F.min("fame").alias("max_fame"), F.max(n_famous).alias("n_famous"))
-    )
-    rare = (
-        members.join(materialize(profiles), "sender")
-        .where(F.col("fame").between(2, F.col("max_fame")))
-        .select("recipient", F.struct("sender", "size", "max_fame", "n_famous").alias("a"))
-    )
-    alike_in_size = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_similarity
+    tally = with_running_count(count_by(members, "sender", "fame"), "sender", "fame")
+    tally = materialize(tally.where(F.col("n_total") >= min_audience))
+    # The smaller audience of a pair must share more of itself, so less of it needs looking at.
+    share_of_smaller = 2 * min_similarity / (1 + min_similarity)
+    smaller = _rare_members(members, tally, share_of_smaller).toDF("recipient", "a")
+    larger = _rare_members(members, tally, min_similarity).toDF("recipient", "b")
+
+    in_order = F.struct("a.size", "a.sender") < F.struct("b.size", "b.sender")
     first_cut = F.least(*(F.struct(f"{side}.max_fame", f"{side}.n_famous") for side in "ab"))
     return (
-        rare.join(rare.withColumnRenamed("a", "b"), "recipient")
-        .where((F.col("a.sender") < F.col("b.sender")) & alike_in_size)
+        smaller.join(larger, "recipient")
+        .where(in_order & (F.col("a.size") / F.col("b.size") >= min_similarity))
         .groupBy(
-            F.col("a.sender").alias("sender_a"),
-            F.col("b.sender").alias("sender_b"),
+            F.least("a.sender", "b.sender").alias("sender_a"),
+            F.greatest("a.sender", "b.sender").alias("sender_b"),
             (F.col("a.size") + F.col("b.size")).alias("sizes"),
         )
-        .agg((F.count("*") + F.max(first_cut["n_famous"])).alias("at_most"))
-        .where(_jaccard(F.least("at_most", F.col("sizes") / 2)) >= min_similarity)
+        .agg(F.least(F.count("*") + F.max(first_cut["n_famous"]), F.max("a.size")).alias("at_most"))
+        .where(_jaccard(F.col("at_most")) >= min_similarity)
         .drop("at_most")
     )
 
 
+def _rare_members(members: DataFrame, tally: DataFrame, needed_share: float) -> DataFrame:
+    """Each audience's rarest members, up to where the famous rest is less than the needed share."""
+    n_famous = F.col("n_total") - F.col("n_up_to")
+    cuts = (
+        tally.where(n_famous / F.col("n_total") < needed_share - _ROUNDING)
+        .groupBy("sender", F.col("n_total").alias("size"))
+        .agg(F.min("fame").alias("max_fame"), F.max(n_famous).alias("n_famous"))
+    )
+    return (
+        members.join(materialize(cuts), "sender")
+        .where(F.col("fame").between(2, F.col("max_fame")))
+        .select("recipient", F.struct(*cuts.columns))
+    )
+
+
 def _jaccard(n_shared: Column) -> Column:
     return n_shared / (F.col("sizes") - n_shared)

@@ -41,18 +41,13 @@ def distinct_correspondents(messages: DataFrame) -> DataFrame:
 
 def daily_summaries(messages: DataFrame) -> DataFrame:
     """Per day: the exact message count, and sketches of its addresses and its directed pairs."""
-    people = F.posexplode(F.array_prepend(audience.recipients(), F.col("sender")))
-    is_sender = F.col("position") == 0
-    pair = F.when(~is_sender, F.xxhash64("sender", "address"))
-    return (
-        messages.where(F.isnotnull("sent_day"))
-        .select("sent_day", "sender", people.alias("position", "address"))
-        .groupBy("sent_day")
-        .agg(
-            F.count_if(is_sender).alias("n_messages"),
-            F.hll_sketch_agg(F.xxhash64("address"), _DAY_SKETCH_BITS).alias("addresses"),
-            F.hll_sketch_agg(pair, _DAY_SKETCH_BITS).alias("pairs"),
-        )
+    dated = messages.where(F.isnotnull("sent_day"))
+    people = audience.per_participant(dated, "sent_day", "sender")
+    pair = F.when(~F.col("is_sender"), F.xxhash64("sender", "address"))
+    return people.groupBy("sent_day").agg(
+        F.count_if("is_sender").alias("n_messages"),
+        F.hll_sketch_agg(F.xxhash64("address"), _DAY_SKETCH_BITS).alias("addresses"),
+        F.hll_sketch_agg(pair, _DAY_SKETCH_BITS).alias("pairs"),
     )
 
 

@@ -1,19 +1,16 @@
 """Tools for inputs in which a single key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgauge.session import shuffle_partitions
-from mailgauge.workspace import checkpoint
+from mailgauge.workspace import materialize
 
 # A key is crowded once its sampled rows outnumber this. The sampling rate is set to match.
 _SAMPLED_ROWS_PER_KEY = 32
 
-# Crowded keys are listed as 64-bit hashes, so this many take a few megabytes.
-_MAX_BROADCAST_HASHES = 500_000
-
 _SALTS_PER_PARTITION = 4
 
 
@@ -28,18 +25,15 @@ def split_crowded(
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
     sampled_limit = min(max_rows, _SAMPLED_ROWS_PER_KEY)
-    crowded = checkpoint(
+    crowded = materialize(
         hashed.sample(sampled_limit / max_rows, seed=0)
         .groupBy("key_hash")
         .count()
         .where(F.col("count") > sampled_limit)
         .select("key_hash")
     )
-    n_crowded = crowded.count()
-    if n_crowded == 0:
+    if crowded.isEmpty():
         return rows, None
-    if n_crowded <= _MAX_BROADCAST_HASHES:
-        crowded = F.broadcast(crowded)
     return (
         hashed.join(crowded, "key_hash", "left_anti").drop("key_hash"),
         hashed.join(crowded, "key_hash", "left_semi").drop("key_hash"),
@@ -68,27 +62,28 @@ def join_widely(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return left.join(right.hint("merge"), list(on))
 
 
-def with_group_summary(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """Add each row's ``group_size`` and ``least_member`` without bringing a group into one task."""
+def with_group_totals(
+    rows: DataFrame, group: str, member: str, **totals: tuple[Callable, Column | str]
+) -> DataFrame:
+    """Add totals over each row's group, without bringing a group into one task as a window would.
+
+    A total is a function that can merge its own results, such as ``F.sum`` or ``F.min``, with the
+    value to apply it to. ``member`` tells the rows of a group apart.
+    """
     salted = with_salt(rows, member)
     whole_group = Window.partitionBy(group)
-    summaries = (
+    per_salt = (
         salted.groupBy(group, "salt")
-        .agg(F.count("*").alias("n"), F.min(member).alias("least"))
-        .select(
-            group,
-            "salt",
-            F.sum("n").over(whole_group).alias("group_size"),
-            F.min("least").over(whole_group).alias("least_member"),
-        )
+        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+        .withColumns({name: total(name).over(whole_group) for name, (total, _) in totals.items()})
     )
-    return salted.join(summaries, [group, "salt"]).drop("salt")
+    return salted.join(per_salt, [group, "salt"]).drop("salt")
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core a share of a scan that may have too few row groups to keep them busy.
 
-    Meant for work that costs far more per row than a shuffle does. Larger scans are left alone.
+    Meant for work that costs far more per row than a shuffle does. Large scans are left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows

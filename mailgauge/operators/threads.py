@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailgauge.functions.addresses import distinct_entries
 from mailgauge.functions.clock import HOUR_MS, floor_div
 from mailgauge.functions.subjects import thread_key
+from mailgauge.operators.audience import per_participant
 
 SESSION_GAP_MS = HOUR_MS
 
@@ -15,18 +15,13 @@ def thread_summary(messages: DataFrame) -> DataFrame:
 
     Rows are grouped by thread and person first, which spreads a very common subject.
     """
-    people = distinct_entries(F.array_prepend("recipients", F.col("sender")))
-    is_sender = F.col("position") == 0
-    dated_own = is_sender & F.isnotnull("sent_ms")
-    per_person = (
-        messages.withColumn("thread_key", thread_key("subject"))
-        .select("thread_key", "filename", "sent_ms", F.posexplode(people).alias("position", "person"))
-        .groupBy("thread_key", "person")
-        .agg(
-            F.count_if(is_sender).alias("n_sent"),
-            F.min(F.when(dated_own, F.struct("sent_ms", "filename", "person"))).alias("opening"),
-            F.max("sent_ms").alias("last_ms"),
-        )
+    thread = thread_key("subject").alias("thread_key")
+    people = per_participant(messages, thread, "filename", "sent_ms")
+    dated_own = F.col("is_sender") & F.isnotnull("sent_ms")
+    per_person = people.groupBy("thread_key", "address").agg(
+        F.count_if("is_sender").alias("n_sent"),
+        F.min(F.when(dated_own, F.struct("sent_ms", "filename", "address"))).alias("opening"),
+        F.max("sent_ms").alias("last_ms"),
     )
     opening = F.min("opening")
     return per_person.groupBy("thread_key").agg(
@@ -36,7 +31,7 @@ def thread_summary(messages: DataFrame) -> DataFrame:
         opening["sent_ms"].alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
         opening["filename"].alias("first_file"),
-        opening["person"].alias("starter"),
+        opening["address"].alias("starter"),
     )
 
 

@@ -15,10 +15,10 @@ from mailgauge.operators import audience
 def person_activity(messages: DataFrame) -> DataFrame:
     """Per ``address``: mail sent and received, distinct contacts, and first and last activity."""
     position, size = F.col("position"), F.col("n_recipients")
-    # A message counts for its sender on its first row, which is its only one if it has no recipient.
+    # A message counts for its sender on its first row. It has one even without a recipient.
     opens_message = F.coalesce(position, F.lit(0)) == 0
     flows = (
-        messages.select("sender", "sent_ms", "recipients", audience.n_recipients().alias("n_recipients"))
+        messages.withColumn("n_recipients", audience.n_recipients())
         .select("*", F.posexplode_outer(audience.recipients()).alias("position", "recipient"))
         .groupBy("sender", "recipient")
         .agg(
@@ -29,7 +29,7 @@ def person_activity(messages: DataFrame) -> DataFrame:
             *_span("sent_ms", "sent_ms"),
         )
     )
-    ends = F.stack(F.lit(2), "sender", "recipient", F.lit(True), "recipient", "sender", F.lit(False))
+    ends = F.expr("stack(2, sender, recipient, true, recipient, sender, false)")
     outgoing = F.col("outgoing")
     sides = {
         "n_sent": outgoing,

@@ -27,19 +27,17 @@ def ingest_from_paths(
 def unpack_mail_archives(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Unpack tar archives into ``<output>/mail``, listing damaged ones in ``<output>/unreadable``."""
-    output = output or new_folder(spark, "unpacked")
+    """Unpack tar archives into a saved table of raw mail, listing damaged archives beside it."""
     uploads = spread(tables.read_table(spark, data_dir, "mail_archives"))
-    return archives.unpack_archives(uploads, f"{output}/mail", f"{output}/unreadable")
+    return archives.unpack_archives(uploads, output or new_folder(spark, "unpacked")).mail
 
 
 def ingest_mail_archives(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Parse tar archives into ``<output>/messages``, listing damaged ones beside it."""
-    output = output or new_folder(spark, "ingested")
+    """Go from tar archives straight to saved messages, listing damaged archives beside them."""
     uploads = spread(tables.read_table(spark, data_dir, "mail_archives"))
-    return archives.ingest_archives(uploads, f"{output}/messages", f"{output}/unreadable")
+    return archives.ingest_archives(uploads, output or new_folder(spark, "ingested")).mail
 
 
 def pack_mail_files(

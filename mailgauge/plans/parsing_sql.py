@@ -26,7 +26,8 @@ _HEADERS = r"""
 _ADDRESSES = r"""
     address_values AS (
         SELECT filename, [h.value FOR h IN headers IF h.name = 'from'] AS authors,
-               if(authors = [], [h.value FOR h IN headers IF h.name = 'sender'], authors) AS senders,
+               if(authors = [], [h.value FOR h IN headers IF h.name = 'sender'], authors)
+                   AS senders,
                flatten([
                    [h.value FOR h IN headers IF h.name = wanted]
                    FOR wanted IN ['to', 'cc', 'bcc', 'newsgroups']
@@ -178,7 +179,8 @@ STRUCTURAL_DEFECTS = rf"""
         FROM (SELECT filename, string_split_regex(block, '\r?\n') AS pieces FROM mail)
     )
     SELECT filename,
-           CASE WHEN regexp_matches(line, '^[ \t]') THEN if(line_no = 1, 'leading_continuation', NULL)
+           CASE WHEN regexp_matches(line, '^[ \t]')
+                THEN if(line_no = 1, 'leading_continuation', NULL)
                 WHEN starts_with(line, 'From ') THEN if(line_no > 1, 'misplaced_envelope', NULL)
                 WHEN NOT regexp_matches(line, '^[!-9;-~]+:|^$') THEN 'bad_header_line'
            END AS defect,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgauge.filesystem import require_new
 from mailgauge.functions.headers import structural_faults
 from mailgauge.operators import reports
 from mailgauge.operators.parse import parse_messages
 from mailgauge.sources.files import Paths, read_mail_files
-from mailgauge.sources.filesystem import require_new
 from mailgauge.sources.tables import read_raw_mail, read_records, save_messages, write_lines
 from mailgauge.workspace import materialize, new_folder
 

@@ -34,7 +34,8 @@ def incremental_ingest(
 
 def merge_revisions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the revisions into a saved copy of the message table, and read that back."""
-    store = MessageStore.create(read_records(spark, data_dir), folder or new_folder(spark, "merged"))
+    folder = folder or new_folder(spark, "merged")
+    store = MessageStore.create(read_records(spark, data_dir), folder)
     store.apply(read_table(spark, data_dir, "mail_revisions"))
     return store.messages()
 

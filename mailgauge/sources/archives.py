@@ -4,7 +4,8 @@ import gzip
 import io
 import tarfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mailgauge.operators.parse import MAIL_SUFFIX, parse_messages
 from mailgauge.schemas import MESSAGE_COLUMNS
 from mailgauge.session import ship_with_tasks
-from mailgauge.sources.filesystem import require_new
-from mailgauge.sources.tables import save_table
-from mailgauge.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -33,6 +31,13 @@ _DAMAGE = (tarfile.TarError, zlib.error, EOFError, OSError, ValueError, Overflow
 _BATCH_BYTES = 16 << 20
 
 
+class Unpacked(NamedTuple):
+    """The tables saved in ``<path>/output=mail`` and ``<path>/output=unreadable``."""
+
+    mail: DataFrame
+    unreadable: DataFrame
+
+
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``.tar.gz`` files under a folder or glob as a table of archives."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.tar.gz")
@@ -49,32 +54,29 @@ def open_archives(archives: DataFrame) -> DataFrame:
     return columns.mapInArrow(_open_batches, from_arrow_schema(_OPENED))
 
 
-def unreadable(opened: DataFrame) -> DataFrame:
-    """The damaged archives among ``open_archives``, each with its ``problem``."""
-    return opened.where(F.isnotnull("problem")).select("archive_name", "problem")
-
-
-def unpack_archives(archives: DataFrame, path: str, rejects_path: str) -> DataFrame:
-    """Save the archives' mail files as a table and return it; list the damaged archives aside."""
+def unpack_archives(archives: DataFrame, path: str) -> Unpacked:
+    """Save the archives' mail files as a table, with the damaged archives listed beside it."""
     columns = ("archive_name", "member_name", "n_bytes", "raw_text")
-    return _save_with_rejects(open_archives(archives), columns, path, rejects_path)
+    return _save(open_archives(archives), columns, path)
 
 
-def ingest_archives(archives: DataFrame, path: str, rejects_path: str) -> DataFrame:
+def ingest_archives(archives: DataFrame, path: str) -> Unpacked:
     """Like ``unpack_archives``, but save parsed messages named ``<archive>/<member>``."""
     filename = F.concat_ws("/", "archive_name", "member_name")
     raw = open_archives(archives).withColumn("filename", filename)
-    parsed = parse_messages(raw, keep=("archive_name", "problem"))
-    return _save_with_rejects(parsed, MESSAGE_COLUMNS, path, rejects_path)
-
-
-def _save_with_rejects(
-    rows: DataFrame, columns: Iterable[str], path: str, rejects_path: str
-) -> DataFrame:
-    require_new(rows.sparkSession, path, rejects_path)
-    opened_once = materialize(rows)
-    save_table(unreadable(opened_once), rejects_path)
-    return save_table(opened_once.where(F.isnull("problem")).select(*columns), path)
+    return _save(parse_messages(raw, keep=("archive_name", "problem")), MESSAGE_COLUMNS, path)
+
+
+def _save(opened: DataFrame, mail_columns: Sequence[str], path: str) -> Unpacked:
+    """Write both outputs as partitions of one job, so that every archive is opened only once."""
+    output = F.when(F.isnull("problem"), "mail").otherwise("unreadable")
+    marked = opened.withColumn("output", output)
+    marked.write.mode("errorifexists").partitionBy("output").parquet(path)
+    saved = opened.sparkSession.read.schema(marked.schema).parquet(path)
+    return Unpacked(
+        mail=saved.where("output = 'mail'").select(*mail_columns),
+        unreadable=saved.where("output = 'unreadable'").select("archive_name", "problem"),
+    )
 
 
 def _open_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,9 @@ BUNDLE_BYTES = 1 << 20
 # So many small files that lie across a boundary share one bundle.
 _FILES_PER_SEAM = 16
 
+# A task packs at least about this many bundles, so that few are shared between two tasks.
+_BUNDLES_PER_LOT = 2
+
 
 def assign_bundles(raw: DataFrame, max_bytes: int = BUNDLE_BYTES) -> DataFrame:
     """Give each file a ``bundle`` that holds at most ``max_bytes`` of text, or only that file.
@@ -21,7 +24,7 @@ def assign_bundles(raw: DataFrame, max_bytes: int = BUNDLE_BYTES) -> DataFrame:
     bundle, and those across a cut are set apart. That makes fewer than twice as many bundles as
     the total size demands, and usually only a few more.
     """
-    laid_out = _laid_end_to_end(raw)
+    laid_out = _laid_end_to_end(raw, max_bytes)
     first = floor_div(F.col("end") - F.col("n_bytes"), max_bytes)
     last = floor_div(F.col("end") - 1, max_bytes)
     bundle = (
@@ -55,10 +58,15 @@ def bundle_manifest(bundled: DataFrame) -> DataFrame:
     )
 
 
-def _laid_end_to_end(raw: DataFrame) -> DataFrame:
-    """Add each file's ``end`` offset: a running sum within hashed lots, plus the lots before."""
-    lot = salt("filename", shuffle_partitions(raw.sparkSession))
-    sized = raw.withColumns({"n_bytes": F.octet_length("raw_text"), "lot": lot})
-    lot_bytes = dict(sized.groupBy("lot").sum("n_bytes").collect())
-    within_lot = F.sum("n_bytes").over(Window.partitionBy("lot").orderBy("filename"))
-    return sized.withColumn("end", total_before(F.col("lot"), lot_bytes) + within_lot)
+def _laid_end_to_end(raw: DataFrame, max_bytes: int) -> DataFrame:
+    """Add each file's ``end`` offset: a running sum within its hashed share, plus those before."""
+    n_partitions = shuffle_partitions(raw.sparkSession)
+    share = salt("filename", n_partitions)
+    sized = raw.withColumns({"n_bytes": F.octet_length("raw_text"), "share": share})
+    share_bytes = dict(sized.groupBy("share").sum("n_bytes").collect())
+
+    n_lots = min(n_partitions, 1 + sum(share_bytes.values()) // (_BUNDLES_PER_LOT * max_bytes))
+    lots = sized.withColumn("lot", (F.col("share") / n_partitions * n_lots).cast("int"))
+    within_share = F.sum("n_bytes").over(Window.partitionBy("lot", "share").orderBy("filename"))
+    end = total_before(F.col("share"), share_bytes) + within_share
+    return lots.repartitionById(n_lots, "lot").withColumn("end", end)

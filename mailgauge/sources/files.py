@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailgauge.filesystem import Location
 from mailgauge.operators.parse import MAIL_SUFFIX
 from mailgauge.session import default_settings
-from mailgauge.sources.filesystem import Location
 
 Paths = str | Sequence[str]
 
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-# Spark would start a task per folder to list, and a task per 32 files to read.
+# Left to itself, Spark starts a task per folder to list and a task per 32 small files to read.
 _TASKS_PER_CORE = 4
+_SPLITS_PER_TASK = 32
 
 # On a local disk Hadoop looks for a checksum file beside each file, and fails on names with colons.
 _NO_LOCAL_CHECKSUMS = {
@@ -36,7 +37,9 @@ def read_mail_files(
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}
     with default_settings(spark, listing):
         files = spark.read.load(_as_list(paths), "binaryFile", **_listing_options(suffix))
-    return _as_raw_mail(files.coalesce(n_tasks), relative_to)
+    if spark.conf.get("spark.sql.files.openCostInBytes", None) is None:
+        files = files.coalesce(max(n_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    return _as_raw_mail(files, relative_to)
 
 
 def watch_mail_files(

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
+from mailgauge.filesystem import Location
 from mailgauge.operators.ordering import first_per_group
 from mailgauge.schemas import schema_of
-from mailgauge.sources.filesystem import Location
 
 # Every so many parts of like age are merged, which keeps the parts to read logarithmic in number.
 _MERGE_EVERY = 8
@@ -71,7 +71,7 @@ class VersionedTable:
         self.write(version, rows, deleted=F.isnull("after"))
 
     def unused_folders(self, oldest_needed: int) -> list[str]:
-        """Folders that no version from ``oldest_needed`` on reads, for a retention job to remove."""
+        """Folders that no version from ``oldest_needed`` on reads, for a retention job."""
         live = self._live_parts(oldest_needed)
         old = [part for part in self._parts() if part.last < oldest_needed and part not in live]
         return [self._folder(part.name) for part in old]

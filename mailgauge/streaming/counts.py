@@ -9,7 +9,7 @@ from mailgauge.operators import audience
 from mailgauge.operators.counts import daily_counts, leader_counts, rank_leaders
 from mailgauge.operators.quality import defect_rows
 from mailgauge.schemas import DAILY_COUNTS, schema_of
-from mailgauge.streaming.job import StreamingJob, first_arrivals
+from mailgauge.streaming.job import SingleTableJob, StreamingJob, first_arrivals
 
 BURST_WINDOW_MS = HOUR_MS
 BURST_SLIDE_MS = 15 * MINUTE_MS
@@ -32,24 +32,16 @@ _FEED_HEALTH = schema_of(
 )
 
 
-class DailyCounts(StreamingJob):
+class DailyCounts(SingleTableJob):
     """Messages received per recipient and day."""
 
     output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.counts = self._table("counts", DAILY_COUNTS, key=["recipient", "sent_day"])
+    schema = DAILY_COUNTS
+    key = ("recipient", "sent_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return daily_counts(first_arrivals(stream, "recipients", "sent_day"))
 
-    def save(self, batch: DataFrame, batch_no: int) -> None:
-        self.counts.write(batch_no, batch)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
-
 
 class Leaders(StreamingJob):
     """A board of the top ``k`` direct recipients and broadcasters."""
@@ -66,7 +58,7 @@ class Leaders(StreamingJob):
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
         # Counts only grow, so a leader either led before or was counted again in this batch.
-        contenders = batch.unionByName(self.board.read(batch_no - 1).drop("rank"))
+        contenders = self._staged(batch).unionByName(self.board.read(batch_no - 1).drop("rank"))
         latest = contenders.groupBy("kind", "address").agg(F.max("n").alias("n"))
         self.board.replace(batch_no, rank_leaders(latest, self.k))
 
@@ -74,15 +66,16 @@ class Leaders(StreamingJob):
         return self.board.read()
 
 
-class BroadcastBursts(StreamingJob):
+class BroadcastBursts(SingleTableJob):
     """Senders with at least ``min_broadcasts`` in an hour that starts on a quarter of an hour."""
 
     output_mode = "update"
+    schema = _BURSTS
+    key = ("sender", "window_start_ms")
 
     def __init__(self, spark: SparkSession, folder: str, min_broadcasts: int = 3):
         super().__init__(spark, folder)
         self.min_broadcasts = min_broadcasts
-        self.bursts = self._table("bursts", _BURSTS, key=["sender", "window_start_ms"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = audience.broadcasts(stream).where(F.isnotnull("sent_ms"))
@@ -101,12 +94,6 @@ class BroadcastBursts(StreamingJob):
             .drop("window")
         )
 
-    def save(self, batch: DataFrame, batch_no: int) -> None:
-        self.bursts.write(batch_no, batch)
-
-    def result(self) -> DataFrame:
-        return self.bursts.read()
-
 
 class DefectMonitor(StreamingJob):
     """Defective, late, future-dated and undated messages per UTC day of arrival.
@@ -124,6 +111,7 @@ class DefectMonitor(StreamingJob):
         return first_arrivals(stream, "sent_ms", "defects", "arrived_at")
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
+        batch = self._staged(batch)
         arrived_ms = F.unix_millis("arrived_at")
         delay = arrived_ms - F.col("sent_ms")
         added = batch.groupBy(utc_day(arrived_ms).alias("arrival_day")).agg(

@@ -1,35 +1,25 @@
 """Streams that fill the message table itself: raw files as they land, and revisions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from mailgauge.functions.clock import utc_day
 from mailgauge.operators.parse import only_mail, parse_messages
 from mailgauge.schemas import MESSAGES, schema_of
-from mailgauge.streaming.job import StreamingJob
+from mailgauge.streaming.job import SingleTableJob, StreamingJob
 from mailgauge.upkeep.revisions import MessageStore
 
-_LANDED_MESSAGES = schema_of(*MESSAGES, landed_day=DateType())
 
-
-class MailIngest(StreamingJob):
+class MailIngest(SingleTableJob):
     """Parse raw mail and append each file once, with the UTC day on which it landed."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.messages = self._table("messages", _LANDED_MESSAGES)
+    schema = schema_of(*MESSAGES, landed_day=DateType())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         landed = only_mail(stream).withColumn("landed_day", utc_day(F.unix_millis("modified_at")))
         return parse_messages(landed, keep=["landed_day"])
 
-    def save(self, batch: DataFrame, batch_no: int) -> None:
-        self.messages.write(batch_no, batch)
-
-    def result(self) -> DataFrame:
-        return self.messages.read()
-
 
 class RevisionUpserts(StreamingJob):
     """Upsert revisions into a store. Old and replayed ones lose to what it already holds."""

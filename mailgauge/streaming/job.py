@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from mailgauge.session import default_settings
 from mailgauge.sources.versioned import VersionedTable
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, temporary_steps
 
 # State without a watermark grows with the feed, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -64,14 +64,45 @@ class StreamingJob(ABC):
         """The result as of the last finished batch, read from the saved tables."""
 
     def _table(
-        self, name: str, schema: StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
 
+    def _staged(self, batch: DataFrame) -> DataFrame:
+        """A copy of the batch that can be read many times without running its state again.
+
+        The job's own session reads it, in which adaptive execution is on, unlike in the stream's.
+        """
+        return materialize(batch, self.spark)
+
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
-        # Stateful operators must run exactly once per batch, even where a replay writes nothing.
-        # The copy is read by the job's own session, in which adaptive execution handles skew.
-        self.save(materialize(batch, self.spark), batch_no)
+        with temporary_steps():
+            self.save(batch, batch_no)
+
+
+class SingleTableJob(StreamingJob):
+    """A job that writes its batches as they are: upserts if it has a ``key``, else appends."""
+
+    schema: StructType
+    key: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = self._table("table", self.schema, self.key)
+
+    def save(self, batch: DataFrame, batch_no: int) -> None:
+        if batch_no > self.table.version():
+            self.table.write(batch_no, batch)
+        else:
+            # A replayed batch adds nothing, but Spark's state advances only if it is computed.
+            batch.write.format("noop").mode("append").save()
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 def first_arrivals(feed: DataFrame, *columns: str) -> DataFrame:

@@ -56,6 +56,8 @@ class _DialogueJob(StreamingJob):
 
     def _earlier_around(self, changed: DataFrame, batch_no: int) -> DataFrame:
         """The deliveries of earlier batches that lie within the limit of the changed ones."""
+        if batch_no == 0:
+            return changed.limit(0)
         shelves = shelves_near(changed, "sent_ms", self.limit_ms)
         earlier = self.history.read(batch_no - 1, on_shelves(shelves))
         return materialize(surroundings(earlier, changed, self.limit_ms))
@@ -69,7 +71,7 @@ class ReplyCandidates(_DialogueJob):
         self.pairs = self._table("pairs", REPLY_PAIRS)
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._remember(batch, batch_no)
+        arrived = self._remember(self._staged(batch), batch_no)
         earlier = self._earlier_around(arrived, batch_no)
         self.pairs.write(batch_no, candidates_among(arrived, self.limit_ms, known=earlier))
 
@@ -85,7 +87,7 @@ class TurnReplies(_DialogueJob):
         self.pairs = self._table("pairs", REPLY_PAIRS, PAIR_KEY)
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._remember(batch, batch_no)
+        arrived = self._remember(self._staged(batch), batch_no)
         earlier = self._earlier_around(arrived, batch_no)
         before = turns_among(earlier, self.limit_ms)
         after = turns_among(earlier.unionByName(arrived), self.limit_ms)
@@ -107,6 +109,7 @@ class UnansweredMail(_DialogueJob):
         self.overdue = self._table("overdue", _OVERDUE, key=["filename"])
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
+        batch = self._staged(batch)
         then_ms, now_ms = self._advance_clock(batch, batch_no)
         changed = arrived = self._remember(batch, batch_no)
         if then_ms is not None:

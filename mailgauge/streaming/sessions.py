@@ -42,6 +42,7 @@ class ThreadSessions(StreamingJob):
         return message_spans(first_arrivals(stream, "sender", "sent_ms", "subject"))
 
     def save(self, batch: DataFrame, batch_no: int) -> None:
+        batch = self._staged(batch)
         shelves = shelves_near(batch, "start_ms", DAY_MS + self.gap_ms) | {_LONG_SESSIONS}
         nearby = self.spans.read(batch_no - 1, on_shelves(shelves))
         before = materialize(nearby.join(batch.select("thread_key").distinct(), "thread_key"))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from mailgauge.operators.parse import only_mail, parse_messages
-from mailgauge.operators.skew import spread
 from mailgauge.schemas import MESSAGES, schema_of
 from mailgauge.sources.versioned import VersionedTable
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, temporary_steps
 
 LOADED_MESSAGES = schema_of(*MESSAGES, run_no=IntegerType())
 
@@ -18,6 +17,7 @@ def loaded_messages(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path, LOADED_MESSAGES).read()
 
 
+@temporary_steps()
 def load_new_mail(files: DataFrame, path: str) -> int:
     """Add the messages that the table at ``path`` lacks, by filename, and return the run's number.
 
@@ -28,10 +28,8 @@ def load_new_mail(files: DataFrame, path: str) -> int:
     mail = only_mail(files)
     if version > 0:
         # Names alone are compared. The few new ones then pick out texts that need no shuffle.
-        new_names = materialize(files.select("filename").join(table.read(), "filename", "left_anti"))
-        mail = mail.join(new_names, "filename", "left_semi")
-    else:
-        mail = spread(mail)
+        new_names = files.select("filename").join(table.read(), "filename", "left_anti")
+        mail = mail.join(materialize(new_names), "filename", "left_semi")
     run_no = version + 1
     table.write(version, parse_messages(mail).withColumn("run_no", F.lit(run_no)))
     return run_no

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailgauge.filesystem import Location
+
+_steps_of_block: ContextVar[list[Location]] = ContextVar("steps_of_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -38,5 +45,23 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    if (steps := _steps_of_block.get(None)) is not None:
+        steps.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove, at the end of a block, the tables that ``materialize`` itself created within it.
+
+    For work that saves all its results, such as one batch of a stream.
+    """
+    steps = []
+    token = _steps_of_block.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_block.reset(token)
+        for step in steps:
+            step.remove()

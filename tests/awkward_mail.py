@@ -44,8 +44,8 @@ def messages(n_rows: int, seed: int = 1, folder: str = "store") -> list[dict]:
     rows = []
     for number in numbers:
         filename = f"{chance.choice([folder + '/a/', folder + '/b c/', ''])}{number}.txt"
-        is_copy = rows and chance.random() < 0.1
-        rows.append({**(chance.choice(rows) if is_copy else _message(chance)), "filename": filename})
+        content = chance.choice(rows) if rows and chance.random() < 0.1 else _message(chance)
+        rows.append({**content, "filename": filename})
     return rows
 
 

@@ -67,7 +67,8 @@ _HABIT_POINTS = """
     ),
     points AS (
         SELECT cluster_no,
-               [x / stddev_pop(x) OVER (), y / stddev_pop(y) OVER (), z / stddev_pop(z) OVER ()] AS p
+               [x / stddev_pop(x) OVER (), y / stddev_pop(y) OVER (), z / stddev_pop(z) OVER ()]
+                   AS p
         FROM axes
     ),
     centres AS (SELECT cluster_no, [avg(p[1]), avg(p[2]), avg(p[3])] AS c FROM points GROUP BY 1)

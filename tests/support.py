@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailgauge import schemas
-from mailgauge.sources.filesystem import Location
+from mailgauge.filesystem import Location
 
 
 class Stopped(Exception):

@@ -59,7 +59,8 @@ def test_lag_percentiles(spark, tables):
 def test_any_range_of_days_is_answered_from_summaries_of_bounded_size(spark):
     days = [datetime.date(2024, 1, day) for day in (1, 2, 3, 4)]
     rows = [
-        message(f"{day}", "s", [f"{day} {n}" for n in range(50_000)], 0, sent_day=day) for day in days
+        message(f"{day}", "s", [f"{day} {n}" for n in range(50_000)], 0, sent_day=day)
+        for day in days
     ]
     summaries = sketches.daily_summaries(frame(spark, rows))
     assert all(len(row.addresses) + len(row.pairs) < 40_000 for row in summaries.collect())

@@ -149,7 +149,10 @@ def test_structural_defects(spark):
 
 def test_full_address_lists(spark):
     cases = {
-        "a@x.test,\tb.c@x.test,": [(None, None, "a@x.test", False), (None, None, "b.c@x.test", False)],
+        "a@x.test,\tb.c@x.test,": [
+            (None, None, "a@x.test", False),
+            (None, None, "b.c@x.test", False),
+        ],
         'Team: "Doe, J" <j@x.test>, k@x.test; , z@x.test': [
             ("Team", "Doe, J", "j@x.test", False),
             ("Team", None, "k@x.test", False),
@@ -160,7 +163,10 @@ def test_full_address_lists(spark):
         "Mary <@relay.test,@hop.test:m@x.test>": [(None, "Mary", "m@x.test", False)],
         "=?utf-8?Q?Zo=C3=AB?= <z@x.test>": [(None, "Zoë", "z@x.test", False)],
         r'"Al \"Ace\"" <"a b"@x.test>': [(None, 'Al "Ace"', '"a b"@x.test', False)],
-        '"Doe, J <j@x.test>, k@x.test': [(None, None, "j@x.test", True), (None, None, "k@x.test", True)],
+        '"Doe, J <j@x.test>, k@x.test': [
+            (None, None, "j@x.test", True),
+            (None, None, "k@x.test", True),
+        ],
         "(" * 5000 + " d@x.test": [(None, None, "d@x.test", True)],
         " , ": [],
     }

@@ -86,7 +86,8 @@ def test_aliases(spark):
     }
     namesakes = [f"{name}@work.test" for name in ("al.roe", "amy.roe", "bea.poe", "bob.poe")]
     rows = [message(address, address, [case[0]], None) for address, case in cases.items()]
-    messages = frame(spark, [*rows, message("all", "boss", [*namesakes, jane, "JDoe@work.test"], 0)])
+    rows.append(message("all", "boss", [*namesakes, jane, "JDoe@work.test"], 0))
+    messages = frame(spark, rows)
     raw = raw_mail(spark, {"1.txt": "From: bpoe@work.test\nX-From:\n\t Bea Poe"})
 
     resolved = aliases.resolve_aliases(messages, raw)
@@ -96,7 +97,8 @@ def test_aliases(spark):
 
 
 def test_counts_per_person_add_up(spark, small_tables):
-    person_of = dict(tuples(people.resolve_address_aliases(spark, small_tables), "address", "person"))
+    resolved = people.resolve_address_aliases(spark, small_tables)
+    person_of = dict(tuples(resolved, "address", "person"))
     expected = Counter(
         (person, row.sent_day)
         for row in read_records(spark, small_tables).collect()

@@ -55,9 +55,9 @@ CASES = {
 
 def case_messages() -> list[dict]:
     return [
-        message(f"{case}/{number}", case + sender, [case + r for r in to], minute * MINUTE_MS, subject)
+        message(f"{case}/{n}", case + sender, [case + r for r in to], minute * MINUTE_MS, subject)
         for case, (mails, _) in CASES.items()
-        for number, (sender, to, minute, subject) in enumerate(mails, 1)
+        for n, (sender, to, minute, subject) in enumerate(mails, 1)
     ]
 
 
@@ -80,7 +80,13 @@ def test_cases(spark, rule):
 
 @pytest.mark.parametrize(
     ("rule", "max_lag_ms", "lags"),
-    [("turn", 5, [4]), ("turn", 4, []), ("first", 9, [4, 8]), ("first", 1, []), ("words", 5, [4, 5])],
+    [
+        ("turn", 5, [4]),
+        ("turn", 4, []),
+        ("first", 9, [4, 8]),
+        ("first", 1, []),
+        ("words", 5, [4, 5]),
+    ],
 )
 def test_lag_limits_count_single_milliseconds(spark, rule, max_lag_ms, lags):
     rows = [

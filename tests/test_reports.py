@@ -16,7 +16,7 @@ def mail(date: str, sender: str, to: str, subject: str, more: str = "") -> str:
 
 FILES = {
     # One message filed twice. The second copy's day in UTC is not the day on the sender's clock.
-    "1/a.txt": mail("5 Mar 2001 08:23 -0800 (PST)", "ann", "bo,\n\tcy", "Sale", "Cc: bo\nBcc: bo\n"),
+    "1/a.txt": mail("5 Mar 2001 08:23 -0800", "ann", "bo,\n\tcy", "Sale", "Cc: bo\nBcc: bo\n"),
     "2/b.txt": mail("5 Mar 2001 19:23 -0800 (PST)", "ann", "bo,\n\tcy", "Sale"),
     "2/b.cat": "1,2,2\n",
     "1/d.txt": mail("26 Oct 2001 09:18:58 -0700", "bo", "cy", "RE: Leave"),

@@ -1,4 +1,4 @@
-"""What keeps the jobs working at scale: the tools for skew and order, and the shape of the plans."""
+"""What keeps the jobs working at scale: tools for skew and order, and the shape of plans."""
 
 import math
 import random
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge import workspace
+from mailgauge.filesystem import Location
 from mailgauge.operators import ordering, skew
 from mailgauge.operators.counts import count_by
 from mailgauge.operators.replies.dialogues import dated_deliveries
@@ -43,10 +44,10 @@ def test_a_crowded_key_is_split_off_whole(spark):
     assert skew.split_crowded(rows, ["key"], max_rows=100_000)[1] is None
 
 
-def test_group_summaries(spark):
+def test_group_totals(spark):
     rows = spark.range(1000).selectExpr("id", "least(id div 10, 3) AS group")
-    summaries = skew.with_group_summary(rows, "group", "id")
-    assert tuples(count_by(summaries, "group", "group_size", "least_member")) == [
+    totals = skew.with_group_totals(rows, "group", "id", size=(F.sum, F.lit(1)), low=(F.min, "id"))
+    assert tuples(count_by(totals, "group", "size", "low")) == [
         (0, 10, 0, 10),
         (1, 10, 10, 10),
         (2, 10, 20, 10),
@@ -98,6 +99,16 @@ def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in part
 
 
+def test_a_block_removes_its_own_steps_and_no_others(spark):
+    def step() -> Location:
+        return Location(spark, workspace.materialize(spark.range(1)).inputFiles()[0])
+
+    before = step()
+    with workspace.temporary_steps():
+        within = step()
+    assert (before.exists(), within.exists(), step().exists()) == (True, False, True)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -64,7 +64,9 @@ def test_compaction_keeps_every_row_in_few_files(spark, tmp_path):
     assert len(list((tmp_path / "t").glob("*.parquet"))) == 3
 
 
-@pytest.mark.parametrize("job", [ingest.ingest_mail_files, ingest.compact_messages, ingest.pack_mail_files])
+@pytest.mark.parametrize(
+    "job", [ingest.ingest_mail_files, ingest.compact_messages, ingest.pack_mail_files]
+)
 def test_a_taken_output_path_is_an_error_and_stays(spark, small_tables, tmp_path, job):
     write_files(tmp_path, {"keep": "me"})
     with pytest.raises(AnalysisException, match="already exists"):
@@ -95,10 +97,12 @@ def test_damaged_archives_are_set_aside_whole(spark, tmp_path):
         "header overwritten": gzip.compress(plain[:1536] + b"x" * 512 + plain[2048:]),
     }
     uploads = spark.createDataFrame([("sound", sound), *damaged.items()], schemas.ARCHIVES)
-    mail = archives.unpack_archives(uploads, f"{tmp_path}/mail", f"{tmp_path}/rejects")
-    assert tuples(mail) == [("sound", "2.txt", 6, "caf�\r\n"), ("sound", "d.txt/1.txt", 6, "latest")]
-    rejects = spark.read.parquet(f"{tmp_path}/rejects")
-    assert tuples(rejects, "archive_name") == [(name,) for name in sorted(damaged)]
+    mail, unreadable = archives.unpack_archives(uploads, f"{tmp_path}/unpacked")
+    assert tuples(mail) == [
+        ("sound", "2.txt", 6, "caf�\r\n"),
+        ("sound", "d.txt/1.txt", 6, "latest"),
+    ]
+    assert tuples(unreadable, "archive_name") == [(name,) for name in sorted(damaged)]
 
 
 def test_an_archive_file_larger_than_a_batch(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Streams over several batches, with late rows, repeated rows and stops in the middle of a batch."""
+"""Streams over several batches, with late rows, repeated rows and stops within a batch."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
