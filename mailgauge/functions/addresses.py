@@ -48,4 +48,5 @@ def domain_of(address: Column) -> Column:
 
 def bare_address(address: Column) -> Column:
     """An address without its display name and angle brackets, in lower case."""
-    return F.lower(F.trim(F.regexp_replace(address, r"(?s)\A.*<([^<>]+)>\s*\z", "$1")))
+    bracketed = F.substring_index(F.substring_index(address, "<", -1), ">", 1)
+    return F.lower(F.trim(F.when(bracketed.contains("@"), bracketed).otherwise(address)))

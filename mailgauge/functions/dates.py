@@ -36,13 +36,10 @@ def parse_date(value: Column) -> Column:
 
     ``sent_day`` is the day as written. An absent, impossible or otherwise shaped date gives null.
     """
-    # Going through an array of at most one match runs the pattern once for all the parts.
-    matches = F.regexp_extract_all(value, F.lit(_DATE), 0)
-    parts = F.transform(
-        matches,
-        lambda date: F.split(F.upper(F.regexp_replace(date, _DATE, "$1 $2 $3 $4 $5 0$6 $7")), " "),
-    )
-    return F.get(F.transform(parts, _sent_time), 0)
+    # Any other text matches the second branch and leaves all parts empty.
+    parts = F.upper(F.regexp_replace(value, rf"{_DATE}|\A.*", "$1 $2 $3 $4 $5 0$6 $7"))
+    # Going through an array of one runs the pattern once, and not once per part.
+    return F.transform(F.array(F.split(parts, " ")), _sent_time)[0]
 
 
 def _sent_time(parts: Column) -> Column:

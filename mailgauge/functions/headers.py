@@ -1,5 +1,7 @@
 """The header block of a raw message and the fields in it."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,23 +23,24 @@ def header_block(raw_text: Column) -> Column:
     return F.btrim(lines, F.lit("\n"))
 
 
-def header_fields(raw_text: Column) -> Column:
+def header_fields(raw_text: Column, *only: str) -> Column:
     """Every header as ``struct<name, value>``, unfolded, in file order, names in lower case.
 
     Lines that are no header are skipped. Values lose their leading blanks and are not decoded.
+    Naming the ``only`` headers that are needed saves most of the work.
     """
-    unfolded = header_block(raw_text)
-    for blank in BLANKS:
-        unfolded = F.replace(unfolded, F.lit("\n" + blank), F.lit(blank))
 
-    def field(line: Column) -> Column:
-        value = F.substr(line, F.instr(line, ":") + 1)
+    def field(folded: Column) -> Column:
+        value = F.replace(F.substr(folded, F.instr(folded, ":") + 1), F.lit("\n"))
         return F.struct(
-            F.lower(F.substring_index(line, ":", 1)).alias("name"),
+            F.lower(F.substring_index(folded, ":", 1)).alias("name"),
             F.ltrim(value, F.lit(BLANKS)).alias("value"),
         )
 
-    return F.transform(F.regexp_extract_all(unfolded, F.lit(f"(?md)^{_NAME}:.*"), 0), field)
+    names = "|".join(map(re.escape, only)) or _NAME
+    header_with_continuations = rf"(?id)\n((?:{names}):.*+(?:\n[ \t].*+)*+)"
+    block = F.concat(F.lit("\n"), header_block(raw_text))
+    return F.transform(F.regexp_extract_all(block, F.lit(header_with_continuations), 1), field)
 
 
 def header_values(fields: Column, name: str) -> Column:

@@ -16,6 +16,9 @@ from mailgauge.workspace import checkpoint, materialize
 # A node's edges are dealt into shards of about this many, so that no one node fills a task.
 EDGES_PER_SHARD = 5_000
 
+# A task with fewer edges than this would cost more to start than to run.
+_EDGES_PER_TASK = 20_000
+
 _POOL = -1
 
 
@@ -34,7 +37,8 @@ def address_rank(messages: DataFrame, iterations: int = 20, damping: float = 0.8
     nodes = people.select(_person()).union(messages.sparkSession.range(1).select(pool))
     scores = nodes.toDF("n").select("n.*", (F.col("n.n_people") * even_share).alias("score"))
     edges = _edges(weights, people, pool, even_share)
-    edges = edges.repartition(shuffle_partitions(edges.sparkSession), "node", "shard").persist()
+    n_partitions = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // _EDGES_PER_TASK)
+    edges = edges.repartition(n_partitions, "node", "shard").persist()
     try:
         edges.count()
         for _ in range(iterations):

@@ -61,28 +61,30 @@ def resolve_aliases(messages: DataFrame, raw: DataFrame, min_familiar: float = 0
     )
 
 
-def person_roles(messages: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
-    """One row per message, ``person`` and role (``is_sender``), however many aliases it lists."""
-    roles = audience.per_participant(messages, "filename", *columns).join(aliases, "address")
-    return roles.select("filename", *columns, "person", "is_sender").distinct()
+def person_totals(messages: DataFrame, aliases: DataFrame, *within: str) -> DataFrame:
+    """The messages that each ``person`` sent and received under all their addresses.
 
-
-def person_totals(messages: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The messages that each ``person`` sent and received under all their addresses."""
+    A message that lists several aliases of one person counts once.
+    """
+    # Only a broadcast can list someone twice, so all other rows are summed up before the shuffle.
+    broadcast = F.when(audience.is_broadcast(), F.col("filename")).alias("broadcast")
+    listed_in = F.when(~F.col("is_sender"), F.col("broadcast")).alias("listed_in")
+    roles = audience.per_participant(messages, broadcast, *within).join(aliases, "address")
+    n_messages = F.when(F.isnull("listed_in"), F.col("n")).otherwise(1)
     return (
-        person_roles(messages, aliases)
-        .groupBy("person")
+        count_by(roles, "person", *within, "is_sender", listed_in)
+        .groupBy("person", *within)
         .agg(
-            F.count_if("is_sender").alias("person_n_sent"),
-            F.count_if(~F.col("is_sender")).alias("person_n_received"),
+            F.sum(F.when(F.col("is_sender"), n_messages).otherwise(0)).alias("person_n_sent"),
+            F.sum(F.when(F.col("is_sender"), 0).otherwise(n_messages)).alias("person_n_received"),
         )
     )
 
 
 def daily_counts_by_person(messages: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Messages received per ``person`` and ``sent_day``."""
-    received = person_roles(messages, aliases, "sent_day").where(~F.col("is_sender"))
-    return count_by(received, "person", "sent_day")
+    """Messages received, ``n``, per ``person`` and ``sent_day``."""
+    totals = person_totals(messages, aliases, "sent_day")
+    return totals.select("person", "sent_day", F.col("person_n_received").alias("n")).where("n > 0")
 
 
 def _short_forms(mailboxes: DataFrame, raw: DataFrame) -> DataFrame:
@@ -102,7 +104,8 @@ def _short_forms(mailboxes: DataFrame, raw: DataFrame) -> DataFrame:
 def _signatures(raw: DataFrame) -> DataFrame:
     """The full form that each sender's written name suggests."""
     fields = F.col("fields")
-    names = raw.select(header_fields(F.col("raw_text")).alias("fields")).select(
+    needed = header_fields(F.col("raw_text"), "from", "sender", "x-from")
+    names = raw.select(needed.alias("fields")).select(
         bare_address(sender_of(fields)).alias("mailbox"),
         F.split(F.lower(F.trim(first_header_value(fields, "x-from"))), r"\s+").alias("names"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge import schemas
-from mailgauge.functions.addresses import recipients_of, sender_of
+from mailgauge.functions.addresses import RECIPIENT_HEADERS, recipients_of, sender_of
 from mailgauge.functions.clock import day_in_zone
 from mailgauge.functions.dates import parse_date
 from mailgauge.functions.encoded_words import decode_encoded_words
@@ -104,8 +104,9 @@ def find_structural_defects(raw: DataFrame) -> DataFrame:
 def _written_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The fields as the headers give them, null where they are absent."""
     fields = F.col("fields")
+    needed = ("from", "sender", *RECIPIENT_HEADERS, "date", "subject")
     return (
-        raw.select("filename", header_fields(F.col("raw_text")).alias("fields"), *keep)
+        raw.select("filename", header_fields(F.col("raw_text"), *needed).alias("fields"), *keep)
         .select(
             "filename",
             sender_of(fields).alias("sender"),

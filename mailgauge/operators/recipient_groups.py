@@ -36,7 +36,7 @@ def frequent_recipient_groups(messages: DataFrame, min_messages: int = 10) -> Da
             seats.withColumnRenamed("address", "partner"), ["list_id", "partner"], "left_semi"
         )
     )
-    pairs = _frequent(meetings, min_messages, "address", "partner")
+    pairs = materialize(_frequent(meetings, min_messages, "address", "partner"))
 
     regular = meetings.join(pairs, ["address", "partner"], "left_semi")
     thirds = regular.select("list_id", "address", F.col("partner").alias("third"))

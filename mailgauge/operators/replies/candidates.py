@@ -1,22 +1,26 @@
 """Every pair of messages in one dialogue of which the later could answer the earlier."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import HOUR_MS
 from mailgauge.operators.replies.dialogues import (
+    DIALOGUE,
     as_pairs,
     dated_deliveries,
-    from_dialogues,
     in_slices,
-    mirrored,
+    is_monologue,
     time_slice,
 )
 from mailgauge.operators.replies.followers import Stretches
-from mailgauge.operators.skew import join_widely, with_salt
+from mailgauge.operators.replies.instants import Instants
+from mailgauge.operators.skew import join_widely, salt
 
 CANDIDATE_LAG_MS = HOUR_MS
 
+# The instants of one crowded slice of time are compared in this many tasks.
+_N_LANES = 32
+
 
 def reply_candidates(messages: DataFrame, max_lag_ms: int = CANDIDATE_LAG_MS) -> DataFrame:
     """All pairs whose lag is above 0 and under the limit."""
@@ -32,30 +36,32 @@ def candidates_among(
         rows = rows.unionByName(known.withColumn("is_new", F.lit(False)))
 
     stretches = Stretches.of(rows, max_lag_ms)
-    matches = stretches.with_followers(_reply_is_new()).where(_in_time(max_lag_ms))
-    if stretches.crowded is not None:
-        joined = _join_in_time(from_dialogues(stretches.crowded), max_lag_ms)
-        matches = matches.unionByName(joined, allowMissingColumns=True)
-    return as_pairs(matches.where("is_new OR reply_is_new"))
-
-
-def _join_in_time(crowded: DataFrame, max_lag_ms: int) -> DataFrame:
-    """A salted join on slices of time that tests a lag once per instant, not once per copy."""
-    direction = ["stretch", "thread_key", "sender", "recipient"]
-    originals = with_salt(crowded.where(~F.col("guest")), "filename")
-    instants = originals.select("sent_ms", "salt", *direction).distinct()
-    reaching = in_slices(instants, max_lag_ms, 0, 1)
-
-    own_slice = time_slice(max_lag_ms).alias("slice")
-    answers = mirrored(crowded, "stretch", "thread_key", own_slice, _reply_is_new())
-    salted_answers = answers.join(reaching.drop("sent_ms").distinct(), ["slice", *direction])
-    answered = join_widely(reaching, salted_answers, ["slice", "salt", *direction])
-    return join_widely(answered.where(_in_time(max_lag_ms)), originals, instants.columns)
-
-
-def _in_time(max_lag_ms: int) -> Column:
-    return (F.col("reply_ms") - F.col("sent_ms")).between(1, max_lag_ms - 1)
+    matches = stretches.with_followers(F.col("is_new").alias("reply_is_new"))
+    pairs = as_pairs(matches.where("is_new OR reply_is_new")).where(F.col("lag_ms") < max_lag_ms)
+    if stretches.crowded is None:
+        return pairs
+    instants = Instants(stretches.crowded)
+    return pairs.unionByName(instants.pair_up(_links_in_time(instants.rows, max_lag_ms)))
 
 
-def _reply_is_new() -> Column:
-    return F.col("is_new").alias("reply_is_new")
+def _links_in_time(instants: DataFrame, max_lag_ms: int) -> DataFrame:
+    """A join with time in its key, in slices as wide as the limit."""
+    key = ["slice", "lane", "stretch", "from_a", *DIALOGUE]
+    originals = in_slices(instants.where(~F.col("guest")), max_lag_ms, 0, 1).withColumns(
+        {"lane": salt("sent_ms", _N_LANES), "original": F.col("instant")}
+    )
+    replies = instants.withColumns(
+        {
+            "slice": time_slice(max_lag_ms),
+            "lane": F.explode(F.lit(list(range(_N_LANES)))),
+            "from_a": ~F.col("from_a") | is_monologue(),
+            "reply": F.col("instant"),
+        }
+    )
+    lag_ms = F.col("reply.key.sent_ms") - F.col("original.key.sent_ms")
+    return (
+        join_widely(originals.select(*key, "original"), replies.select(*key, "reply"), key)
+        .where(lag_ms.between(1, max_lag_ms - 1))
+        .where("original.key.is_new OR reply.key.is_new")
+        .select("original", "reply")
+    )

@@ -87,17 +87,6 @@ def surroundings(deliveries: DataFrame, changed: DataFrame, reach_ms: int) -> Da
     return deliveries.join(materialize(touched.distinct()), own == F.col("touched"), "left_semi")
 
 
-def mirrored(deliveries: DataFrame, *columns: Column | str) -> DataFrame:
-    """Deliveries as possible replies, under the sender and recipient that an original has."""
-    return deliveries.select(
-        F.col("recipient").alias("sender"),
-        F.col("sender").alias("recipient"),
-        F.col("filename").alias("reply_file"),
-        F.col("sent_ms").alias("reply_ms"),
-        *columns,
-    )
-
-
 def as_pairs(matches: DataFrame) -> DataFrame:
     """The pair columns of deliveries that were matched with a ``reply_file`` and ``reply_ms``."""
     lag_ms = F.col("reply_ms") - F.col("sent_ms")

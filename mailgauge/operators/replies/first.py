@@ -1,18 +1,18 @@
 """The ``first`` rule: each responder's quickest answer to each original, with all ties."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import HOUR_MS
+from mailgauge.operators.ordering import top_k_per_group
 from mailgauge.operators.replies.dialogues import (
+    DIALOGUE,
     as_pairs,
     dated_deliveries,
-    from_dialogues,
-    mirrored,
+    from_other_party,
 )
 from mailgauge.operators.replies.followers import Stretches
-from mailgauge.operators.replies.nearest import search_in_slices
-from mailgauge.operators.skew import join_widely, with_salt
+from mailgauge.operators.replies.instants import Instants
 
 FIRST_LAG_MS = HOUR_MS
 
@@ -22,29 +22,31 @@ def first_replies(
 ) -> DataFrame:
     """The pairs with a lag under the limit. One reply may serve several originals.
 
-    A caller that wants only the ``fastest`` few can say so. It still gets those, but is spared
-    the slower pairs that masses of copies would form with each other.
+    A caller that wants only the ``fastest`` few, with ties broken by filename, can say so. It
+    still gets exactly those, but is spared pairing up whole masses of copies.
     """
     stretches = Stretches.of(dated_deliveries(messages), max_lag_ms)
     quickest = stretches.with_followers().where("reply_ms = first_reply_ms")
     pairs = as_pairs(quickest).where(F.col("lag_ms") < max_lag_ms)
-    if stretches.crowded is None:
+    crowded = stretches.crowded
+    if crowded is None:
         return pairs
-    return pairs.unionByName(_search_then_join(stretches.crowded, max_lag_ms, fastest))
-
-
-def _search_then_join(crowded: DataFrame, max_lag_ms: int, fastest: int | None) -> DataFrame:
-    """Find when each delivery was first answered, and only then by which messages."""
-    lag_ms = F.col("reply_ms") - F.col("sent_ms")
-    answered = (
-        from_dialogues(search_in_slices(crowded, later=True))
-        .withColumn("reply_ms", F.col("nearest.sent_ms"))
-        .where(~F.col("guest") & (lag_ms < max_lag_ms))
-    )
     if fastest is not None:
-        answered = answered.orderBy(lag_ms, "filename", "nearest.filename").limit(fastest)
-
-    instant = ["reply_ms", "stretch", "thread_key", "sender", "recipient"]
-    answers = with_salt(mirrored(from_dialogues(crowded), "stretch", "thread_key"), "reply_file")
-    per_salt = answered.join(answers.drop("reply_file").distinct(), instant)
-    return as_pairs(join_widely(per_salt, answers, [*instant, "salt"]))
+        copies = crowded.drop("filename").columns
+        crowded = top_k_per_group(crowded, copies, ["filename"], fastest).drop("rank")
+    instants = Instants(crowded)
+    return pairs.unionByName(instants.pair_up(_links_to_next(instants.rows, max_lag_ms)))
+
+
+def _links_to_next(instants: DataFrame, max_lag_ms: int) -> DataFrame:
+    """Link each instant to the next one that went the other way, in a single backward pass."""
+    later = (
+        Window.partitionBy("stretch", *DIALOGUE)
+        .orderBy(F.desc("sent_ms"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        instants.withColumn("reply", from_other_party(F.min, F.col("instant"), later))
+        .where(~F.col("guest") & (F.col("reply.key.sent_ms") - F.col("sent_ms") < max_lag_ms))
+        .select(F.col("instant").alias("original"), "reply")
+    )

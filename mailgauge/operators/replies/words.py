@@ -11,7 +11,6 @@ from mailgauge.operators.replies.dialogues import (
     as_pairs,
     dated_deliveries,
     from_dialogues,
-    mirrored,
     to_dialogues,
 )
 from mailgauge.operators.replies.followers import Stretches
@@ -45,7 +44,15 @@ def _search_by_index(crowded: DataFrame) -> DataFrame:
     """Treat each set of words as a thread, and let a reply search every thread that it contains."""
     word_set = F.array_join(F.sort_array(subject_words("subject")), " ")
     originals = crowded.where(~F.col("guest")).withColumn("subject", word_set)
-    answers = with_salt(mirrored(crowded, "stretch", _reply_subject()), "reply_file")
+    answers = with_salt(crowded, "filename").select(
+        "stretch",
+        F.col("recipient").alias("sender"),
+        F.col("sender").alias("recipient"),
+        F.col("filename").alias("reply_file"),
+        _reply_subject(),
+        "sent_ms",
+        "salt",
+    )
     subjects = answers.groupBy(*_FLOW, "reply_subject").agg(F.collect_set("salt").alias("salts"))
     containments = _containments(originals.select(*_FLOW, "subject").distinct(), subjects)
 
@@ -54,7 +61,7 @@ def _search_by_index(crowded: DataFrame) -> DataFrame:
         thread,
         F.col("recipient").alias("sender"),
         F.col("sender").alias("recipient"),
-        F.col("reply_ms").alias("sent_ms"),
+        "sent_ms",
         "reply_file",
     )
     threads = originals.select(thread, "sender", "recipient", "sent_ms", "filename")

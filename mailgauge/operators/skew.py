@@ -11,7 +11,8 @@ from mailgauge.workspace import materialize
 # A key is crowded once its sampled rows outnumber this. The sampling rate is set to match.
 _SAMPLED_ROWS_PER_KEY = 32
 
-_SALTS_PER_PARTITION = 4
+# Salts are hashed onto partitions, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 16
 
 
 def split_crowded(

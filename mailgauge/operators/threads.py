@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from mailgauge.functions.clock import HOUR_MS, floor_div
 from mailgauge.functions.subjects import thread_key
 from mailgauge.operators.audience import per_participant
+from mailgauge.operators.skew import join_widely, split_crowded, with_salt
+from mailgauge.workspace import materialize
 
 SESSION_GAP_MS = HOUR_MS
 
+# Threads much longer than this are not left to a single task.
+MAX_THREAD_ROWS = 20_000
+
 
 def thread_summary(messages: DataFrame) -> DataFrame:
     """Per thread: its size, its senders and people, its span and its opening message.
@@ -61,32 +66,13 @@ def message_spans(messages: DataFrame) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, gap_ms: int) -> DataFrame:
-    """Merge spans that lie less than the gap apart, giving one span per session and sender.
-
-    Spans that start within one slice as wide as the gap must share a session. Boundaries are
-    therefore found among one row per slice, however busy a thread is.
-    """
-    sliced = spans.withColumn("slice", floor_div(F.col("start_ms"), gap_ms))
-    in_order = Window.partitionBy("thread_key").orderBy("slice")
-    silent_since = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    session = Window.partitionBy("thread_key", "session_no")
-    bounds = (
-        sliced.groupBy("thread_key", "slice")
-        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"))
-        .withColumn("breaks", F.col("start_ms") - silent_since >= gap_ms)
-        .withColumn("session_no", F.count_if("breaks").over(in_order))
-        .select(
-            "thread_key",
-            "slice",
-            F.min("start_ms").over(session).alias("start_ms"),
-            F.max("end_ms").over(session).alias("end_ms"),
-        )
-    )
-    return (
-        sliced.drop("start_ms", "end_ms")
-        .join(bounds, ["thread_key", "slice"])
-        .groupBy("thread_key", "start_ms", "end_ms", "sender")
-        .agg(F.sum("n_messages").alias("n_messages"))
+    """Merge spans that lie less than the gap apart, giving one span per session and sender."""
+    ordinary, crowded = split_crowded(spans, ["thread_key"], MAX_THREAD_ROWS)
+    widened = _widen_to_sessions(ordinary, gap_ms)
+    if crowded is not None:
+        widened = widened.unionByName(_widen_by_slice(crowded, gap_ms))
+    return widened.groupBy("thread_key", "start_ms", "end_ms", "sender").agg(
+        F.sum("n_messages").alias("n_messages")
     )
 
 
@@ -95,3 +81,34 @@ def summarize_sessions(merged_spans: DataFrame) -> DataFrame:
     return merged_spans.groupBy("thread_key", "start_ms", "end_ms").agg(
         F.sum("n_messages").alias("n_messages"), F.count("*").alias("n_senders")
     )
+
+
+def _widen_to_sessions(spans: DataFrame, gap_ms: int) -> DataFrame:
+    """Give each span the start and the end of its whole session."""
+    in_order = Window.partitionBy("thread_key").orderBy("start_ms")
+    silent_since = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    session = Window.partitionBy("thread_key", "session_no")
+    bounds = {"start_ms": F.min("start_ms").over(session), "end_ms": F.max("end_ms").over(session)}
+    return (
+        spans.withColumn("breaks", F.col("start_ms") - silent_since >= gap_ms)
+        .withColumn("session_no", F.count_if("breaks").over(in_order))
+        .withColumns(bounds)
+        .drop("breaks", "session_no")
+    )
+
+
+def _widen_by_slice(spans: DataFrame, gap_ms: int) -> DataFrame:
+    """The same for very busy threads, by sorting only one row per slice as wide as the gap.
+
+    All spans that start within such a slice belong to one session.
+    """
+    sliced = spans.withColumn("slice", floor_div(F.col("start_ms"), gap_ms))
+    bounds = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
+    per_sender = sliced.groupBy("thread_key", "slice", "sender").agg(
+        *bounds, F.sum("n_messages").alias("n_messages")
+    )
+    salted = materialize(with_salt(per_sender, "sender"))
+    slices = salted.groupBy("thread_key", "slice").agg(*bounds, F.collect_set("salt").alias("salt"))
+    sessions = _widen_to_sessions(slices, gap_ms).withColumn("salt", F.explode("salt"))
+    key = ["slice", "salt", "thread_key"]
+    return join_widely(salted.drop("start_ms", "end_ms"), sessions, key).select(*spans.columns)

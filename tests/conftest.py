@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from mailgauge.operators import threads
 from mailgauge.operators.replies import followers, nearest
 from mailgauge.session import build_session, default_settings
 from tests import awkward_mail
@@ -76,4 +77,5 @@ def tiny_batches(spark):
 
 def _limit_groups(monkeypatch, max_rows: int) -> None:
     monkeypatch.setattr(nearest, "MAX_DIALOGUE_ROWS", max_rows)
+    monkeypatch.setattr(threads, "MAX_THREAD_ROWS", max_rows)
     monkeypatch.setattr(followers, "MAX_STRETCH_ROWS", max_rows)

@@ -117,6 +117,7 @@ SKEW_AWARE_JOBS = [
     replies.replies_words,
     replies.replies_without_limit,
     replies.unanswered_direct_mail,
+    threads.thread_sessions,
     graphs.reply_trees,
     upkeep.refresh_replies,
 ]

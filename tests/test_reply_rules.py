@@ -3,7 +3,6 @@
 import pytest
 
 from mailgauge.functions.clock import MINUTE_MS
-from mailgauge.operators.replies.candidates import reply_candidates
 from mailgauge.operators.replies.rules import RULES, fastest_replies, find_replies
 from tests.support import frame, message, tuples
 
@@ -113,13 +112,6 @@ def test_the_fastest_among_tied_copies_go_by_filename(spark):
     ]
 
 
-def test_a_mass_of_copies_is_not_compared_with_itself(spark):
-    n_copies = 60_000
-    copies = [message(f"copy{number}", "a", ["a"], 0) for number in range(n_copies)]
-    pairs = reply_candidates(frame(spark, [*copies, message("answer", "a", ["a"], 1)]))
-    assert tuples(pairs.groupBy("reply_file", "lag_ms").count()) == [("answer", 1, n_copies)]
-
-
 @pytest.mark.parametrize(("rule", "max_lag_ms"), [("latest", None), ("turn", 0)])
 def test_bad_arguments_are_refused(spark, rule, max_lag_ms):
     with pytest.raises(ValueError, match="rule|positive"):

@@ -13,6 +13,7 @@ from mailgauge import workspace
 from mailgauge.filesystem import Location
 from mailgauge.operators import ordering, skew
 from mailgauge.operators.counts import count_by
+from mailgauge.operators.replies.candidates import reply_candidates
 from mailgauge.operators.replies.dialogues import dated_deliveries
 from mailgauge.operators.replies.first import first_replies
 from mailgauge.operators.replies.nearest import with_first_answer
@@ -65,10 +66,12 @@ def test_one_huge_dialogue_is_answered_by_many_tasks(spark, step_ms):
     assert largest_share(answered) < 0.3
 
 
-def test_a_mass_of_tied_replies_is_paired_by_many_tasks(spark):
-    rows = [message(f"{n}", "b", ["a"], 1) for n in range(20_000)]
-    pairs = first_replies(frame(spark, [message("original", "a", ["b"], 0), *rows]))
-    assert pairs.count() == len(rows)
+@pytest.mark.parametrize("match", [first_replies, reply_candidates])
+@pytest.mark.parametrize("copies_ms", [-1, 1], ids=["of the original", "of the reply"])
+def test_a_mass_of_copies_is_paired_by_many_tasks(spark, match, copies_ms):
+    copies = [message(f"{n}", "a", ["a"], copies_ms) for n in range(50_000)]
+    pairs = workspace.checkpoint(match(frame(spark, [message("single", "a", ["a"], 0), *copies])))
+    assert pairs.distinct().count() == pairs.count() == len(copies)
     assert largest_share(pairs) < 0.3
 
 
