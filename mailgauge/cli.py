@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge.plans import ingest, reports
@@ -16,7 +17,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. No output path may exist yet."""
     options = vars(_parser().parse_args(argv))
     command = options.pop("command")
-    command(build_session("mailgauge"), **options)
+    try:
+        command(build_session("mailgauge"), **options)
+    except (FileExistsError, AnalysisException) as error:
+        raise SystemExit(f"mailgauge: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = context._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._filesystem = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -19,11 +22,15 @@ class Location:
         """Whether a file or folder is there."""
         return self._filesystem.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a regular expression; none if there is no folder."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
+        # The JVM renders them as "{path,path}". Fetching each would take several calls per name.
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._filesystem.listStatus(self._path))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return re.findall(rf"/({pattern})[,}}]", listing)
 
     def create_empty(self) -> None:
         """Create an empty file and any missing folders above it. An existing file is an error."""

@@ -40,7 +40,12 @@ def resolve_aliases(messages: DataFrame, raw: DataFrame, min_familiar: float = 0
         .withColumn("mailbox", bare_address(F.col("address")))
         .withColumn("contact", bare_address(F.col("contact")))
     )
-    mailboxes = materialize(traffic.groupBy("mailbox").agg(F.sum("n").alias("n")))
+    spellings = materialize(traffic.groupBy("address", "mailbox").agg(F.sum("n").alias("n")))
+    full_forms = materialize(
+        spellings.where(F.col("mailbox").rlike(_FULL_FORM))
+        .groupBy("mailbox")
+        .agg(F.sum("n").alias("n"))
+    )
     matched_by = (
         F.when(F.isnotnull("main_mailbox"), "second_address")
         .when(F.col("full_form") != F.col("mailbox"), "short_form")
@@ -48,11 +53,9 @@ def resolve_aliases(messages: DataFrame, raw: DataFrame, min_familiar: float = 0
         .otherwise("itself")
     )
     return (
-        traffic.select("address", "mailbox")
-        .distinct()
-        .join(_short_forms(mailboxes, raw), "mailbox", "left")
+        spellings.join(_short_forms(full_forms, raw), "mailbox", "left")
         .withColumn("full_form", F.coalesce("full_form", "mailbox"))
-        .join(_second_addresses(mailboxes, traffic, min_familiar), "full_form", "left")
+        .join(_second_addresses(full_forms, traffic, min_familiar), "full_form", "left")
         .select(
             "address",
             F.coalesce("main_mailbox", "full_form").alias("person"),
@@ -87,9 +90,9 @@ def daily_counts_by_person(messages: DataFrame, aliases: DataFrame) -> DataFrame
     return totals.select("person", "sent_day", F.col("person_n_received").alias("n")).where("n > 0")
 
 
-def _short_forms(mailboxes: DataFrame, raw: DataFrame) -> DataFrame:
+def _short_forms(full_forms: DataFrame, raw: DataFrame) -> DataFrame:
     """The ``full_form`` that each short ``mailbox`` stands for, where that is beyond doubt."""
-    fitting = mailboxes.where(F.col("mailbox").rlike(_FULL_FORM)).select(
+    fitting = full_forms.select(
         F.regexp_replace("mailbox", _FULL_FORM, "$1$2").alias("mailbox"),
         F.col("mailbox").alias("full_form"),
     )
@@ -114,21 +117,20 @@ def _signatures(raw: DataFrame) -> DataFrame:
     return materialize(signatures.distinct())
 
 
-def _second_addresses(mailboxes: DataFrame, traffic: DataFrame, min_familiar: float) -> DataFrame:
+def _second_addresses(full_forms: DataFrame, traffic: DataFrame, min_familiar: float) -> DataFrame:
     """The ``main_mailbox`` of each ``full_form`` that is another one's second address."""
-    named = mailboxes.where(F.col("mailbox").rlike(_FULL_FORM)).withColumn(
-        "name", F.substring_index("mailbox", "@", 1)
-    )
+    named = full_forms.withColumn("name", F.substring_index("mailbox", "@", 1))
     busiest = first_per_group(named, ["name"], [F.desc("n"), "mailbox"])
-    namesakes = (
+    namesakes = materialize(
         named.join(busiest.select("name", F.col("mailbox").alias("main_mailbox")), "name")
         .where(F.col("mailbox") != F.col("main_mailbox"))
         .select("mailbox", "main_mailbox")
     )
     known = traffic.select("mailbox", "contact", F.lit(1)).toDF("main_mailbox", "contact", "known")
+    known = known.join(namesakes, "main_mailbox", "left_semi").distinct()
     return (
         traffic.join(namesakes, "mailbox")
-        .join(known.distinct(), ["main_mailbox", "contact"], "left")
+        .join(known, ["main_mailbox", "contact"], "left")
         .groupBy(F.col("mailbox").alias("full_form"), "main_mailbox")
         .agg((F.sum(F.col("n") * F.col("known")) / F.sum("n")).alias("familiar"))
         .where(F.col("familiar") >= min_familiar)

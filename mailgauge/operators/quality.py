@@ -1,10 +1,11 @@
 """What is wrong with a message table: parse defects and messages filed more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgauge import schemas
 from mailgauge.functions.addresses import distinct_entries
+from mailgauge.functions.clock import HOUR_MS, floor_div
 from mailgauge.operators import audience
 from mailgauge.operators.skew import with_group_totals
 
@@ -78,6 +79,28 @@ def surplus_copies(messages: DataFrame) -> DataFrame:
     return grouped.where("n_files > 1 AND filename <> first_file").drop("message")
 
 
+def shifted_copies(messages: DataFrame, max_hours: int = 14) -> DataFrame:
+    """Messages that repeat an earlier one a whole number of hours later, to the millisecond.
+
+    That is the trace of one message exported twice under different time zones. Each distinct time
+    gives one row: its least ``filename`` and ``n_files``, and the ``earlier_file`` that it follows
+    by ``shift_hours``.
+    """
+    content = [name for name in _COPY_KEY if name != "sent_ms"]
+    within_hour = F.pmod("sent_ms", F.lit(HOUR_MS))
+    # A partition has at most one row per hour, however many copies there are.
+    hourly = Window.partitionBy(within_hour, *content).orderBy("sent_ms")
+    shift_hours = floor_div(F.col("sent_ms") - F.lag("sent_ms").over(hourly), HOUR_MS)
+    return (
+        _with_copy_key(messages)
+        .groupBy(*_COPY_KEY)
+        .agg(F.min("filename").alias("filename"), F.count("*").alias("n_files"))
+        .withColumns({"earlier_file": F.lag("filename").over(hourly), "shift_hours": shift_hours})
+        .where(F.col("shift_hours") <= max_hours)
+        .drop(*_COPY_KEY)
+    )
+
+
 def _with_copy_key(messages: DataFrame) -> DataFrame:
     return (
         messages.where(F.isnotnull("sent_ms"))

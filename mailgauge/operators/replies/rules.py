@@ -1,6 +1,6 @@
 """The three reply rules behind one interface, and the fastest replies under each."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -75,19 +75,12 @@ def fastest_replies(
 
 
 def reply_records(messages: DataFrame, rule: str, max_lag_ms: int | None = None) -> DataFrame:
-    """The pairs of one rule with both whole messages nested in them."""
-    nested = with_messages(find_replies(messages, rule, max_lag_ms), messages)
-    return nested.select(*PAIR_KEY, "original", "reply", "lag_ms")
-
-
-def with_messages(
-    pairs: DataFrame, messages: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS
-) -> DataFrame:
-    """Add the structs ``original`` and ``reply``. Matching itself shuffles only what it needs."""
-    records = messages.select("filename", F.struct(*columns))
+    """The pairs of one rule with both whole messages, which are joined in after the matching."""
+    pairs = find_replies(messages, rule, max_lag_ms)
+    records = messages.select("filename", F.struct(*MESSAGE_COLUMNS))
     for side in ("original", "reply"):
         pairs = pairs.join(records.toDF(f"{side}_file", side), f"{side}_file")
-    return pairs
+    return pairs.select(*PAIR_KEY, "original", "reply", "lag_ms")
 
 
 def _lag_limit(rule: str, max_lag_ms: int | None) -> int:

@@ -25,6 +25,11 @@ def first_answers(messages: DataFrame) -> DataFrame:
     return answered.select("filename", "recipient", "reply_file", "lag_ms")
 
 
+def answer_lags(messages: DataFrame) -> DataFrame:
+    """Only the ``lag_ms`` of ``first_answers``, for which no filename is read or shuffled."""
+    return first_answers(messages.withColumn("filename", F.lit(0))).select("lag_ms")
+
+
 def answered_within(limit_ms: int) -> Column:
     """Whether a delivery's first answer took less than the limit; never null."""
     return F.coalesce(F.col("lag_ms") < limit_ms, F.lit(False))
@@ -55,7 +60,7 @@ def lag_histogram(messages: DataFrame, bands: Sequence[int] = LAG_BANDS_MINUTES)
     """First-answer lags per band, given by ascending lower bounds in minutes from 0."""
     lag = F.col("lag_ms")
     at_least = [F.count_if(lag >= minutes * MINUTE_MS) for minutes in bands] + [F.lit(0)]
-    counts = first_answers(messages).agg(F.array(*at_least).alias("at_least"))
+    counts = answer_lags(messages).agg(F.array(*at_least).alias("at_least"))
 
     n_from, n_beyond = (F.col("at_least")[F.col("band") + step] for step in (0, 1))
     n_lags = F.col("at_least")[0]

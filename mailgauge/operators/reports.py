@@ -15,12 +15,8 @@ from mailgauge.operators import audience
 from mailgauge.operators.counts import daily_counts, top_direct_and_broadcast
 from mailgauge.operators.ordering import number_rows
 from mailgauge.operators.quality import defect_sample
-from mailgauge.operators.replies.rules import (
-    FASTEST_FIRST,
-    fastest_pairs,
-    find_replies,
-    with_messages,
-)
+from mailgauge.operators.replies.rules import FASTEST_FIRST, fastest_pairs, find_replies
+from mailgauge.workspace import materialize
 
 # The headings and line layouts of the reports.
 COUNTS_HEADING = "Daily Counts:"
@@ -73,8 +69,11 @@ def word_rule_report(messages: DataFrame) -> DataFrame:
 
 def reply_report(messages: DataFrame, rule: str) -> DataFrame:
     """Every pair of one rule as a ``line``, in order of ``rank``, fastest first."""
-    pairs = with_messages(find_replies(messages, rule), messages, ["subject", "sent_ms"])
-    ranked = number_rows(pairs.select(*FASTEST_FIRST, "original", "reply"), FASTEST_FIRST, "rank")
+    # Matching only compares and orders filenames, so a struct that starts with one can stand in for
+    # it. That brings along what the line needs, and spares two joins back to the messages.
+    described = messages.withColumn("filename", F.struct("filename", "subject", "sent_ms"))
+    pairs = find_replies(described, rule).select(*FASTEST_FIRST).toDF("lag_ms", "original", "reply")
+    ranked = number_rows(materialize(pairs), pairs.columns, "rank")
     return ranked.select("rank", _reply_line().alias("line"))
 
 
@@ -101,10 +100,10 @@ def _reply_line() -> Column:
         iso_instant(F.col("original.sent_ms")),
         iso_duration(F.col("lag_ms")),
         "original.subject",
-        "original_file",
+        "original.filename",
         "reply.subject",
         iso_instant(F.col("reply.sent_ms")),
-        "reply_file",
+        "reply.filename",
     )
 
 
@@ -115,9 +114,9 @@ def _word_reply_line() -> Column:
         local_instant(F.col("reply.sent_ms"), F.col("reply.tz_offset_min")),
         clock_duration(F.col("lag_ms")),
         "reply.subject",
-        "reply_file",
+        "reply.filename",
         "original.subject",
-        "original_file",
+        "original.filename",
     )
 
 

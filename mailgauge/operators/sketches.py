@@ -10,7 +10,7 @@ from mailgauge.functions.clock import month_of
 from mailgauge.functions.subjects import thread_key
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by
-from mailgauge.operators.replies.statistics import first_answers
+from mailgauge.operators.replies.statistics import answer_lags
 
 LAG_PERCENTILES = (1, 5, 25, 50, 75, 90, 95, 99)
 
@@ -76,7 +76,7 @@ def active_addresses(
 def lag_percentiles(messages: DataFrame, percents: Sequence[int] = LAG_PERCENTILES) -> DataFrame:
     """Estimated percentiles of the time to a delivery's first answer; no rows without answers."""
     fractions = [percent / 100 for percent in percents]
-    summary = first_answers(messages).agg(
+    summary = answer_lags(messages).agg(
         F.lit(list(percents)).alias("pct"),
         F.percentile_approx("lag_ms", fractions, _RANK_ACCURACY).alias("lag_ms"),
         F.count("lag_ms").alias("n_lags"),

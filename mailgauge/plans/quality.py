@@ -34,3 +34,8 @@ def refiled_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def surplus_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that could be left out as copies, each with the file that would stay."""
     return quality.surplus_copies(read_records(spark, data_dir))
+
+
+def shifted_copies(spark: SparkSession, data_dir: str, max_hours: int = 14) -> DataFrame:
+    """Copies that an exact comparison misses, because a wrong time zone moved them by hours."""
+    return quality.shifted_copies(read_records(spark, data_dir), max_hours)

@@ -31,3 +31,17 @@ REFILED_COPIES = """
 SURPLUS_COPIES = f"""
     SELECT unnest(other_files) AS filename, first_file, n_files FROM ({REFILED_COPIES})
 """
+
+SHIFTED_COPIES = """
+    WITH filed AS (
+        SELECT sender, subject, list_sort(list_distinct(recipients)) AS audience, sent_ms,
+               min(filename) AS filename, count(*) AS n_files
+        FROM mail_records GROUP BY ALL
+    )
+    SELECT later.filename, later.n_files, max_by(earlier.filename, earlier.sent_ms) AS earlier_file,
+           min(later.sent_ms - earlier.sent_ms) // 3600000 AS shift_hours
+    FROM filed later JOIN filed earlier USING (sender, subject, audience)
+    WHERE later.sent_ms - earlier.sent_ms BETWEEN 1 AND 14 * 3600000
+      AND (later.sent_ms - earlier.sent_ms) % 3600000 = 0
+    GROUP BY ALL
+"""

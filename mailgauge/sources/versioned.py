@@ -96,7 +96,7 @@ class VersionedTable:
             self._commit(merged, first, version)
 
     def _parts(self) -> list[_Part]:
-        names = Location(self.spark, f"{self.path}/_commits").names()
+        names = Location(self.spark, f"{self.path}/_commits").names(r"\d+-\d+-[0-9a-f]{32}")
         return [_Part(*map(int, name.split("-")[:2]), name) for name in names]
 
     def _live_parts(self, version: int) -> list[_Part]:

@@ -62,6 +62,7 @@ JOBS = {
     quality.defect_rates_by_folder: quality_sql.DEFECT_RATES_BY_FOLDER,
     quality.refiled_copies: quality_sql.REFILED_COPIES,
     quality.surplus_copies: quality_sql.SURPLUS_COPIES,
+    quality.shifted_copies: quality_sql.SHIFTED_COPIES,
     replies.reply_candidates: replies_sql.REPLY_CANDIDATES,
     replies.replies_turn: replies_sql.REPLIES_TURN,
     replies.replies_first: replies_sql.REPLIES_FIRST,

@@ -100,6 +100,11 @@ def test_an_unknown_job_is_a_usage_error(capsys):
     assert "no job 'counts.nothing'" in capsys.readouterr().err
 
 
+def test_a_missing_input_ends_the_command_with_a_message(inbox, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        cli.main(["report", f"{inbox}/nowhere", "--output", f"{tmp_path}/report"])
+
+
 def test_a_taken_output_path_stops_the_report_and_stays(spark, inbox, tmp_path):
     taken = write_files(tmp_path / "taken", {"keep": "me"})
     with pytest.raises(FileExistsError):
