@@ -1,11 +1,9 @@
 """Senders, recipients and the parts of an address."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailgauge.functions.headers import BLANKS, header_values
+from mailgauge.functions.headers import BLANKS, ascii_lower, header_values
 
 # The headers that name recipients, in the order in which their entries are listed.
 RECIPIENT_HEADERS = ("to", "cc", "bcc", "newsgroups")
@@ -42,8 +40,7 @@ def distinct_entries(entries: Column | str) -> Column:
 def domain_of(address: Column) -> Column:
     """The text after the last ``@`` without a closing ``>``, in lower case, else ``(none)``."""
     written = F.regexp_replace(F.substring_index(address, "@", -1), r">\z", "")
-    lowered = F.translate(written, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(address.contains("@"), lowered).otherwise("(none)")
+    return F.when(address.contains("@"), ascii_lower(written)).otherwise("(none)")
 
 
 def bare_address(address: Column) -> Column:

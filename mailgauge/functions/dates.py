@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
+from mailgauge.functions.headers import ascii_lower
 
-MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # The zone names of RFC 5322 and their offsets from UTC.
 NAMED_ZONES = {
@@ -37,7 +38,7 @@ def parse_date(value: Column) -> Column:
     ``sent_day`` is the day as written. An absent, impossible or otherwise shaped date gives null.
     """
     # Any other text matches the second branch and leaves all parts empty.
-    parts = F.upper(F.regexp_replace(value, rf"{_DATE}|\A.*", "$1 $2 $3 $4 $5 0$6 $7"))
+    parts = ascii_lower(F.regexp_replace(value, rf"{_DATE}|\A.*", "$1 $2 $3 $4 $5 0$6 $7"))
     # Going through an array of one runs the pattern once, and not once per part.
     return F.transform(F.array(F.split(parts, " ")), _sent_time)[0]
 
@@ -65,6 +66,7 @@ def _four_digit_year(year: Column) -> Column:
 
 
 def _offset_minutes(zone: Column) -> Column:
-    named = F.map_from_arrays(F.lit(list(NAMED_ZONES)), F.lit(list(NAMED_ZONES.values())))
+    names = [name.lower() for name in NAMED_ZONES]
+    named = F.map_from_arrays(F.lit(names), F.lit(list(NAMED_ZONES.values())))
     hhmm = F.coalesce(F.try_element_at(named, zone), zone).cast("int")
     return (hhmm / 100).cast("int") * 60 + hhmm % 100

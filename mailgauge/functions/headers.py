@@ -1,6 +1,7 @@
 """The header block of a raw message and the fields in it."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ BLANKS = " \t"
 _NAME = "[!-9;-~]+"
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with only its ASCII letters in lower case, which is how mail ignores case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def header_block(raw_text: Column) -> Column:
     """The lines before the first empty one, joined by LF.
 
@@ -33,7 +39,7 @@ def header_fields(raw_text: Column, *only: str) -> Column:
     def field(folded: Column) -> Column:
         value = F.replace(F.substr(folded, F.instr(folded, ":") + 1), F.lit("\n"))
         return F.struct(
-            F.lower(F.substring_index(folded, ":", 1)).alias("name"),
+            ascii_lower(F.substring_index(folded, ":", 1)).alias("name"),
             F.ltrim(value, F.lit(BLANKS)).alias("value"),
         )
 

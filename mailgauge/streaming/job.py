@@ -32,6 +32,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[VersionedTable] = []
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or else catch up and stop."""
@@ -70,7 +71,9 @@ class StreamingJob(ABC):
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
+        self._tables.append(table)
+        return table
 
     def _staged(self, batch: DataFrame) -> DataFrame:
         """A copy of the batch that can be read many times without running its state again.
@@ -80,6 +83,9 @@ class StreamingJob(ABC):
         return materialize(batch, self.spark)
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # With a lost checkpoint, new batches would pass for replays and be dropped without a word.
+        if any(table.version() > batch_no for table in self._tables):
+            raise RuntimeError(f"the tables in {self.folder} are ahead of its checkpoint")
         with temporary_steps():
             self.save(batch, batch_no)
 

@@ -101,6 +101,13 @@ def test_a_batch_that_was_saved_but_not_acknowledged_is_not_counted_again(
     assert_matches_sql(job.defects.read(), streams_sql.FEED_DEFECTS, awkward_tables)
 
 
+def test_tables_without_their_checkpoint_are_not_written_to(spark, awkward_tables, tmp_path):
+    job = Leaders(spark, str(tmp_path))
+    job.board.replace(5, job.result())
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        job.catch_up(stream_table(spark, awkward_tables, "mail_feed"))
+
+
 def test_streamed_revisions_keep_the_unrevised_rows(spark, awkward_tables, tmp_path):
     streams.stream_apply_revisions(spark, awkward_tables, str(tmp_path))
     store = MessageStore(spark, f"{tmp_path}/messages")

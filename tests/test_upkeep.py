@@ -39,6 +39,14 @@ def test_a_keyed_table_behaves_like_a_dictionary_at_every_version(spark, tmp_pat
     assert unused == {path.name for path in tmp_path.glob("part=*")} - in_use
 
 
+def test_a_partitioned_table_keeps_every_row_when_its_parts_are_merged(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), KEY_AND_VALUE, partition_by=["value"])
+    for version in range(9):
+        table.write(version, frame(spark, [{"key": "a", "value": version % 2}], KEY_AND_VALUE))
+    assert tuples(table.read(where=F.col("value") == 0)) == [("a", 0)] * 5
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_repeating_a_version_changes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), KEY_AND_VALUE)
     for value in (1, 2):
