@@ -1,11 +1,8 @@
-"""How good a model's output is, measured in DuckDB against what really happened."""
-
-from pyspark.sql import DataFrame
+"""How good a model is, in DuckDB SQL. Each measure reads the job's output as ``result``."""
 
 from mailgauge.functions.clock import epoch_ms
 from mailgauge.plans.common_sql import WITH_DELIVERIES, WITH_REPLIES
 from mailgauge.plans.models import CUTOFF
-from tests.support import database
 
 CUTOFF_MS = epoch_ms(CUTOFF)
 
@@ -101,7 +98,3 @@ MODULARITY = f"""
         GROUP BY a.community
     )
 """
-
-
-def score(measure: str, result: DataFrame, data_dir: str) -> float:
-    return database(data_dir, result=result).sql(measure).fetchall()[0][0]

@@ -103,7 +103,8 @@ def tar_bytes(members: Iterable[tuple[str, bytes | None]]) -> bytes:
 
 def database(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder and each given result."""
-    connection = duckdb.connect()
+    # Without a temporary folder DuckDB cannot spill into the folder from which the tests run.
+    connection = duckdb.connect(config={"temp_directory": ""})
     for name in schemas.TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
@@ -114,6 +115,11 @@ def database(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def score(measure: str, result: DataFrame, data_dir: str) -> float:
+    """The one value of a measure of ``scores_sql``."""
+    return database(data_dir, result=result).sql(measure).fetchall()[0][0]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Both give the same columns and the same rows, each as often, in any order."""
     expected = database(data_dir).sql(sql).to_arrow_table()

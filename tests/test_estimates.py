@@ -5,28 +5,9 @@ import datetime
 import pytest
 
 from mailgauge.operators import sketches
-from mailgauge.plans import estimates
-from mailgauge.plans.common_sql import WITH_DELIVERIES, WITH_REPLIES
+from mailgauge.plans import estimates, estimates_sql
 from tests.support import database, frame, message, roughly, tuples
 
-EXACT_CORRESPONDENTS = f"""
-    {WITH_DELIVERIES}
-    SELECT address,
-           (SELECT count(DISTINCT sender) FROM deliveries WHERE recipient = address),
-           (SELECT count(DISTINCT recipient) FROM deliveries WHERE sender = address)
-    FROM (SELECT sender AS address FROM messages UNION SELECT recipient FROM deliveries) ORDER BY 1
-"""
-
-EXACT_ACTIVITY = f"""
-    {WITH_DELIVERIES}
-    SELECT period, count(*), list_unique(list(sender) || flatten(list(audience))),
-           list_unique(flatten(list([[sender, recipient] FOR recipient IN audience])))
-    FROM (SELECT *, unnest([strftime(sent_day, '%Y-%m'), 'all']) AS period FROM keyed)
-    WHERE sent_day IS NOT NULL GROUP BY ALL ORDER BY 1
-"""
-
-EXACT_LAGS = f"{WITH_REPLIES} SELECT lag_ms FROM first_answers WHERE lag_ms NOT NULL ORDER BY 1"
-
 
 @pytest.fixture(params=["medium_tables", "awkward_tables", "empty_tables"])
 def tables(request) -> str:
@@ -34,20 +15,20 @@ def tables(request) -> str:
 
 
 def test_distinct_correspondents(spark, tables):
-    exact = database(tables).sql(EXACT_CORRESPONDENTS).fetchall()
+    exact = database(tables).sql(estimates_sql.EXACT_CORRESPONDENTS).fetchall()
     found = tuples(estimates.approx_distinct_correspondents(spark, tables))
     assert found == [roughly(row, rel=0.05) for row in exact]
 
 
 def test_active_addresses(spark, tables):
-    exact = database(tables).sql(EXACT_ACTIVITY).fetchall()
+    exact = database(tables).sql(estimates_sql.EXACT_ACTIVITY).fetchall()
     found = tuples(estimates.approx_active_addresses(spark, tables))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert found == [roughly(row, rel=0.03) for row in exact]
 
 
 def test_lag_percentiles(spark, tables):
-    lags = [lag for (lag,) in database(tables).sql(EXACT_LAGS).fetchall()]
+    lags = [lag for (lag,) in database(tables).sql(estimates_sql.EXACT_LAGS).fetchall()]
     found = tuples(estimates.approx_reply_lag_quantiles(spark, tables))
     assert [row[0] for row in found] == (list(sketches.LAG_PERCENTILES) if lags else [])
     for percent, lag_ms, n_lags in found:

@@ -10,9 +10,8 @@ from mailgauge.graph.communities import contact_communities
 from mailgauge.graph.components import contact_components
 from mailgauge.graph.reach import earliest_reach
 from mailgauge.graph.trees import reply_trees
-from mailgauge.plans import graphs, graphs_sql
-from tests import scores
-from tests.support import assert_matches_sql, frame, message, tuples
+from mailgauge.plans import graphs, graphs_sql, scores_sql
+from tests.support import assert_matches_sql, frame, message, score, tuples
 
 
 def both_ways(spark, links):
@@ -65,8 +64,8 @@ def test_news_takes_a_long_quick_way_over_a_short_slow_one(spark):
 
 def test_communities_follow_the_teams(spark, medium_tables):
     communities = graphs.contact_communities(spark, medium_tables)
-    assert scores.score(scores.MODULARITY, communities, medium_tables) >= 0.7
-    degrees = f"SELECT sender AS address, count(*) AS n_links FROM ({scores.LINKS}) GROUP BY ALL"
+    assert score(scores_sql.MODULARITY, communities, medium_tables) >= 0.7
+    degrees = f"SELECT sender AS address, count(*) AS n_links FROM ({scores_sql.LINKS}) GROUP BY 1"
     assert_matches_sql(communities.drop("community"), degrees, medium_tables)
 
 

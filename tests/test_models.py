@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailgauge.learning.suggestions import suggest_recipients
-from mailgauge.plans import models, models_sql
-from tests import awkward_mail, scores
-from tests.support import assert_matches_sql, frame, message, roughly, tuples
+from mailgauge.plans import models, models_sql, scores_sql
+from tests import awkward_mail
+from tests.support import assert_matches_sql, frame, message, roughly, score, tuples
 
 # Each job with SQL for the columns that are facts, and the range of the one that is a prediction.
 JOBS = {
@@ -32,18 +32,18 @@ def test_every_case_gets_a_prediction(spark, request, job, tables):
 @pytest.mark.parametrize(
     ("job", "measure", "lowest", "highest"),
     [
-        (models.predict_reply, scores.AREA_UNDER_ROC, 0.82, 1),
-        (models.predict_reply_lag, scores.LAG_ERROR_AGAINST_MEDIAN, 0, 0.87),
-        (models.classify_category, scores.ACCURACY_ABOVE_COMMONEST_LABEL, 0.35, 1),
-        (models.suggest_recipients, scores.HITS_AGAINST_MOST_POPULAR, 4, float("inf")),
-        (models.forecast_daily_counts, scores.FORECAST_ERROR_AGAINST_RECENT_MEAN, 0, 0.97),
-        (models.cluster_mail_habits, scores.VARIANCE_WITHIN_CLUSTERS, 0, 0.25),
-        (models.cluster_mail_habits, scores.SHARE_NEAREST_TO_OWN_CLUSTER, 0.98, 1),
+        (models.predict_reply, scores_sql.AREA_UNDER_ROC, 0.82, 1),
+        (models.predict_reply_lag, scores_sql.LAG_ERROR_AGAINST_MEDIAN, 0, 0.87),
+        (models.classify_category, scores_sql.ACCURACY_ABOVE_COMMONEST_LABEL, 0.35, 1),
+        (models.suggest_recipients, scores_sql.HITS_AGAINST_MOST_POPULAR, 4, float("inf")),
+        (models.forecast_daily_counts, scores_sql.FORECAST_ERROR_AGAINST_RECENT_MEAN, 0, 0.97),
+        (models.cluster_mail_habits, scores_sql.VARIANCE_WITHIN_CLUSTERS, 0, 0.25),
+        (models.cluster_mail_habits, scores_sql.SHARE_NEAREST_TO_OWN_CLUSTER, 0.98, 1),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_accuracy(spark, medium_tables, job, measure, lowest, highest):
-    assert lowest <= scores.score(measure, job(spark, medium_tables), medium_tables) <= highest
+    assert lowest <= score(measure, job(spark, medium_tables), medium_tables) <= highest
 
 
 @pytest.mark.parametrize(
@@ -59,7 +59,8 @@ def test_predictions_do_not_depend_on_other_mail_after_the_cutoff(
     spark, small_tables, tmp_path, job
 ):
     def is_later(row: dict) -> bool:
-        return (row["sent_ms"] or 0) >= scores.CUTOFF_MS and str(row["sent_day"]) >= models.CUTOFF
+        by_time = (row["sent_ms"] or 0) >= scores_sql.CUTOFF_MS
+        return by_time and str(row["sent_day"]) >= models.CUTOFF
 
     def predictions(data_dir: str) -> dict:
         return {row[:2]: row[-1] for row in tuples(job(spark, data_dir))}
