@@ -13,6 +13,9 @@ from mailgauge.workspace import materialize
 # inverse of it, so a walk does not fan out through an address that writes to everyone.
 _CLOSE_SHARE = 0.02
 
+# Weights are counted in whole parts of this, so that their sums do not depend on row order.
+_WHOLE = 1_000_000
+
 _PLACES_PER_BLOCK = 1000
 
 
@@ -24,23 +27,30 @@ def suggest_recipients(messages: DataFrame, cutoff_ms: int, k: int = 5) -> DataF
     order of popularity, so a sender gets fewer than ``k`` only if no candidates are left.
     """
     earlier = messages.where(F.col("sent_ms") < cutoff_ms)
+    # A message's attention is shared among its recipients.
     written = materialize(
         audience.per_recipient(earlier, "sender", audience.n_recipients().alias("size"))
         .where(F.col("sender") != F.col("recipient"))
         .groupBy("sender", F.col("recipient").alias("suggested"))
-        .agg(F.sum(F.ceil(1000 / F.col("size"))).alias("attention"))
+        .agg(F.sum(F.ceil(_WHOLE / F.col("size"))).alias("attention"))
     )
     popular = materialize(
         number_rows(count_by(written, "suggested"), [F.desc("n"), "suggested"], "popularity")
     )
     senders = materialize(count_by(written, "sender"))
-    nearby = _walks(written).join(popular, "suggested").join(senders, "sender", "left_semi")
+    nearby = _walks(written, senders).join(popular, "suggested")
+    seen = written.withColumn("is_known", F.lit(True))
     scored = (
         nearby.unionByName(_most_popular(senders, popular, k), allowMissingColumns=True)
+        .unionByName(seen, allowMissingColumns=True)
         .where(F.col("sender") != F.col("suggested"))
         .groupBy("sender", "suggested")
-        .agg(F.sum("chance").alias("chance"), F.min("popularity").alias("popularity"))
-        .join(written, ["sender", "suggested"], "left_anti")
+        .agg(
+            F.sum("chance").alias("chance"),
+            F.min("popularity").alias("popularity"),
+            F.count("is_known").alias("n_known"),
+        )
+        .where(F.col("n_known") == 0)
     )
     best = top_k_per_group(scored, ["sender"], [F.desc_nulls_last("chance"), "popularity"], k)
     return best.select("sender", "rank", "suggested")
@@ -62,23 +72,30 @@ def _most_popular(senders: DataFrame, popular: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _walks(written: DataFrame) -> DataFrame:
-    """One row per walk. Its ``chance`` is a whole number, so that sums do not depend on order."""
+def _walks(written: DataFrame, senders: DataFrame) -> DataFrame:
+    """One row per walk from a sender, with the ``chance`` of taking it."""
     ends = F.stack(F.lit(2), "sender", "suggested", "suggested", "sender")
     ties = materialize(
         written.select(ends.alias("sender", "suggested"), "attention")
         .groupBy("sender", "suggested")
         .agg(F.ceil(F.sqrt(F.sum("attention"))).alias("strength"))
     )
-    totals = materialize(ties.groupBy("sender").agg(F.sum("strength").alias("total")))
-    steps = ties.join(totals, "sender").select(
-        "sender", "suggested", (F.col("strength") / F.col("total")).alias("share")
+    totals = ties.groupBy("sender").agg(F.sum("strength").alias("total"))
+    people = materialize(totals.join(senders, "sender", "left"))
+    share = F.col("strength") / F.col("total")
+    steps = materialize(
+        ties.join(people, "sender").select(
+            "sender", "suggested", share.alias("share"), F.isnotnull("n").alias("has_written")
+        )
     )
-    close = steps.where(F.col("share") >= _CLOSE_SHARE)
+    is_close = F.col("share") >= _CLOSE_SHARE
+    one_step = steps.where("has_written").drop("has_written")
+    onward = steps.where(is_close).drop("has_written").toDF("via", "suggested", "onward")
     two_steps = (
-        close.toDF("sender", "via", "there")
-        .join(close.toDF("via", "suggested", "onward"), "via")
-        .select("sender", "suggested", (F.col("there") * F.col("onward")).alias("share"))
+        one_step.where(is_close)
+        .withColumnRenamed("suggested", "via")
+        .join(onward, "via")
+        .select("sender", "suggested", (F.col("share") * F.col("onward")).alias("share"))
     )
-    chance = F.ceil(F.col("share") * 1e9).alias("chance")
-    return steps.unionByName(two_steps).select("sender", "suggested", chance)
+    chance = F.ceil(F.col("share") * _WHOLE).alias("chance")
+    return one_step.unionByName(two_steps).select("sender", "suggested", chance)

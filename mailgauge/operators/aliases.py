@@ -126,8 +126,9 @@ def _second_addresses(full_forms: DataFrame, traffic: DataFrame, min_familiar: f
         .where(F.col("mailbox") != F.col("main_mailbox"))
         .select("mailbox", "main_mailbox")
     )
-    known = traffic.select("mailbox", "contact", F.lit(1)).toDF("main_mailbox", "contact", "known")
-    known = known.join(namesakes, "main_mailbox", "left_semi").distinct()
+    mains = namesakes.select(F.col("main_mailbox").alias("mailbox"))
+    of_mains = traffic.join(mains, "mailbox", "left_semi").select("mailbox", "contact", F.lit(1))
+    known = materialize(of_mains.toDF("main_mailbox", "contact", "known")).distinct()
     return (
         traffic.join(namesakes, "mailbox")
         .join(known, ["main_mailbox", "contact"], "left")

@@ -2,13 +2,13 @@
 
 Almost all dialogues are short, and one shuffle and sort settles them. A very long one, such as
 two robots answering each other for a year, is reduced to one row per instant and cut into slices
-of time. No task then sorts more rows than a slice has milliseconds.
+of time. A task then sorts only the instants of one slice, or one row per slice and direction.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailgauge.functions.clock import HOUR_MS
+from mailgauge.functions.clock import MINUTE_MS
 from mailgauge.operators.replies.dialogues import (
     DIALOGUE,
     from_dialogues,
@@ -21,7 +21,7 @@ from mailgauge.operators.skew import join_widely, split_crowded, with_salt
 # Dialogues much longer than this are not left to a single task.
 MAX_DIALOGUE_ROWS = 10_000
 
-_SLICE_MS = HOUR_MS
+_SLICE_MS = 15 * MINUTE_MS
 
 
 def with_first_answer(deliveries: DataFrame) -> DataFrame:

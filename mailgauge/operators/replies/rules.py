@@ -39,9 +39,9 @@ def find_replies(messages: DataFrame, rule: str, max_lag_ms: int | None = None)
 def fastest_pairs(
     messages: DataFrame, rule: str, k: int = 5, max_lag_ms: int | None = None
 ) -> DataFrame:
-    """The ``k`` pairs with the least lag, with their ``rank`` and both whole messages nested.
+    """The ``k`` pairs with the least lag, and their ``rank``. Ties go by the two filenames.
 
-    Ties go by the two filenames.
+    The structs ``original`` and ``reply`` give each message's filename, subject, time and offset.
     """
     if rule == "first":
         pairs = first_replies(messages, _lag_limit(rule, max_lag_ms), fastest=k)
@@ -50,7 +50,7 @@ def fastest_pairs(
     fastest = top_k(pairs, FASTEST_FIRST, k)
     # One pass over the messages, and no shuffle of them, picks out the at most 2k that are needed.
     sides = fastest.withColumn("filename", F.explode(F.array(*PAIR_KEY)))
-    record = F.struct(*MESSAGE_COLUMNS)
+    record = F.struct("filename", "subject", "sent_ms", "tz_offset_min")
     earlier, later = F.min_by(record, "sent_ms"), F.max_by(record, "sent_ms")
     return (
         messages.join(F.broadcast(sides), "filename")
@@ -78,7 +78,8 @@ def reply_records(messages: DataFrame, rule: str, max_lag_ms: int | None = None)
     """The pairs of one rule with both whole messages, which are joined in after the matching."""
     pairs = find_replies(messages, rule, max_lag_ms)
     records = messages.select("filename", F.struct(*MESSAGE_COLUMNS))
-    for side in ("original", "reply"):
+    # Originals come last, as a broadcast's long list would be shuffled once per reply to it.
+    for side in ("reply", "original"):
         pairs = pairs.join(records.toDF(f"{side}_file", side), f"{side}_file")
     return pairs.select(*PAIR_KEY, "original", "reply", "lag_ms")
 

@@ -5,7 +5,6 @@ section is a DataFrame of lines, and one distributed sort puts them in order.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,13 +130,10 @@ def _lines(rows: DataFrame, line: Column, *texts: str, number: Column | int = 0)
 
 def _assemble(sections: Sequence[tuple[str | None, DataFrame]]) -> DataFrame:
     """Number the lines of all sections, each of which opens with an empty line and any heading."""
-    parts = [part for heading, body in sections for part in ("", heading, body) if part is not None]
-    fixed = [part if isinstance(part, str) else None for part in parts]
-    bodies = [
-        part.withColumn("part", F.lit(index))
-        for index, part in enumerate(parts)
-        if isinstance(part, DataFrame)
-    ]
-    fixed_lines = bodies[0].sparkSession.tvf.posexplode(F.lit(fixed)).toDF("part", "line").dropna()
-    lines = reduce(DataFrame.unionByName, bodies).unionByName(fixed_lines, allowMissingColumns=True)
+    openings = [line for heading, _ in sections for line in ("", heading)]
+    # Section n has the parts 2n and 2n + 1. Its opening lines have no texts, and so sort first.
+    bodies = [body.withColumn("part", F.lit(2 * n + 1)) for n, (_, body) in enumerate(sections)]
+    lines = bodies[0].sparkSession.tvf.posexplode(F.lit(openings)).toDF("part", "line").dropna()
+    for body in bodies:
+        lines = lines.unionByName(body, allowMissingColumns=True)
     return number_rows(lines, ["part", "texts", "number"], "line_no").select("line_no", "line")

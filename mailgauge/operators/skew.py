@@ -11,6 +11,9 @@ from mailgauge.workspace import materialize
 # A key is crowded once its sampled rows outnumber this. The sampling rate is set to match.
 _SAMPLED_ROWS_PER_KEY = 32
 
+# Crowded keys are listed as 64-bit hashes, so this many take a few megabytes.
+_MAX_BROADCAST_HASHES = 500_000
+
 # Salts are hashed onto partitions, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 16
 
@@ -35,6 +38,8 @@ def split_crowded(
     )
     if crowded.isEmpty():
         return rows, None
+    if crowded.count() <= _MAX_BROADCAST_HASHES:
+        crowded = F.broadcast(crowded)
     return (
         hashed.join(crowded, "key_hash", "left_anti").drop("key_hash"),
         hashed.join(crowded, "key_hash", "left_semi").drop("key_hash"),

@@ -41,7 +41,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute the rows once into a Parquet table, which their session or ``reader`` then reads.
 
     Unlike a checkpoint, the table can be pruned by column and tells the planner its true size,
-    so that later joins broadcast it if, and only if, it is small.
+    so that later joins broadcast it if, and only if, it is small. A join that ends here can also
+    be split where it is skewed, because no later operator counts on its partitioning.
     """
     spark = reader or rows.sparkSession
     path = new_folder(spark, "step")

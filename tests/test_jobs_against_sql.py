@@ -112,6 +112,7 @@ JOBS = {
 }
 
 SKEW_AWARE_JOBS = [
+    reports.reply_report_lines,
     replies.reply_candidates,
     replies.replies_turn,
     replies.replies_first,

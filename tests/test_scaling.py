@@ -3,14 +3,19 @@
 import math
 import random
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge import workspace
 from mailgauge.filesystem import Location
+from mailgauge.functions import encoded_words, mailboxes
+from mailgauge.graph import components, trees
 from mailgauge.operators import ordering, skew
 from mailgauge.operators.counts import count_by
 from mailgauge.operators.replies.candidates import reply_candidates
@@ -19,6 +24,7 @@ from mailgauge.operators.replies.first import first_replies
 from mailgauge.operators.replies.nearest import with_first_answer
 from mailgauge.plans import counts, parsing, quality, replies
 from mailgauge.session import default_settings
+from mailgauge.sources import archives
 from tests.support import frame, message, tuples
 
 
@@ -118,6 +124,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_the_code_that_tasks_run_loads_without_the_package():
+    task_code = [
+        archives._open_batches,
+        components._lowest_within_batches,
+        encoded_words._decode_batch,
+        mailboxes._parse_batch,
+        trees._climb_within_batches,
+    ]
+    load = "import pickle, sys; sys.modules['mailgauge'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(task_code), check=True)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -42,9 +42,10 @@ def test_a_folder_tree_gives_each_mail_file_whole(spark, tmp_path):
     ]
 
 
-def test_globs_and_lists_of_paths(spark, tmp_path):
+def test_globs_and_lists_of_paths_give_each_file_once(spark, tmp_path):
     root = write_files(tmp_path, TREE)
-    files = read_mail_files(spark, [f"{root}/a/1.txt", f"{root}/b/[l3]*"], relative_to=root)
+    paths = [f"{root}/a/1.txt", f"{root}/b/[l3]*", f"{root}/*/1.txt"]
+    files = read_mail_files(spark, paths, relative_to=root)
     assert tuples(files, "filename") == [("a/1.txt",), ("b/latin.txt",)]
 
 
