@@ -1,22 +1,30 @@
 """How soon news could have spread along chains of mail that respect time."""
 
+import math
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.operators.audience import per_recipient
 from mailgauge.operators.counts import top_broadcaster
+from mailgauge.session import ship_with_tasks
 from mailgauge.workspace import materialize
 
-# Deliveries that can no longer bring anyone news are discarded every so many hops.
-_PRUNE_EVERY = 4
+ship_with_tasks(__name__)
+
+# One step in so many discards the deliveries that come too late, and sweeps through the rest.
+_SWEEP_EVERY = 4
 
 
 def earliest_reach(messages: DataFrame, start_ms: int, source: str | None = None) -> DataFrame:
     """When each ``address`` could first have heard, as ``reached_ms``, and ``via_file`` which.
 
     The source, by default the top broadcaster, holds the news from ``start_ms``. A message passes
-    it on if its sender held it strictly earlier. Each hop follows only those people whose time
-    improved in the hop before, until nobody's does.
+    it on if its sender held it strictly earlier. A step follows the mail of those whose time
+    improved in the step before, until nobody's does. Some steps sweep along whole chains, so that
+    a long one does not take a step per message.
     """
     if source is None:
         origin = top_broadcaster(messages).select(F.col("sender").alias("address"))
@@ -27,12 +35,15 @@ def earliest_reach(messages: DataFrame, start_ms: int, source: str | None = None
 
     later = messages.where(F.col("sent_ms") > start_ms)
     deliveries = per_recipient(later, "filename", "sender", "sent_ms")
-    hops = 0
+    n_steps = 0
     while not (frontier := reached.where("improved")).isEmpty():
-        reached = materialize(_relax(reached, _carrying_news(deliveries, frontier)))
-        hops += 1
-        if hops % _PRUNE_EVERY == 0:
+        n_steps += 1
+        if n_steps % _SWEEP_EVERY:
+            news = _carrying_news(deliveries, frontier)
+        else:
             deliveries = materialize(_not_too_late(deliveries, reached))
+            news = _swept(deliveries, reached)
+        reached = materialize(_relax(reached, news))
 
     arrivals = _carrying_news(_not_too_late(deliveries, reached), reached)
     via = arrivals.groupBy("recipient").agg(F.min("filename")).toDF("address", "via_file")
@@ -49,6 +60,29 @@ def _not_too_late(deliveries: DataFrame, reached: DataFrame) -> DataFrame:
     return deliveries.join(reached, knew_before, "left_anti")
 
 
+def _swept(deliveries: DataFrame, reached: DataFrame) -> DataFrame:
+    """The deliveries that bring news, following chains as far as a batch in time order goes."""
+    return (
+        deliveries.join(reached.withColumnRenamed("address", "sender"), "sender", "left")
+        .select("sender", "recipient", "sent_ms", "reached_ms")
+        .distinct()
+        .orderBy("sent_ms", "sender", "recipient")
+        .mapInArrow(_sweep_batches, "recipient STRING, sent_ms BIGINT")
+    )
+
+
+def _sweep_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        heard_ms, bringing = {}, []
+        rows = zip(*batch.to_pydict().values(), strict=True)
+        for index, (sender, recipient, sent_ms, reached_ms) in enumerate(rows):
+            knew = reached_ms is not None and reached_ms < sent_ms
+            if recipient not in heard_ms and (knew or heard_ms.get(sender, math.inf) < sent_ms):
+                heard_ms[recipient] = sent_ms
+                bringing.append(index)
+        yield batch.select(["recipient", "sent_ms"]).take(pa.array(bringing, pa.int64()))
+
+
 def _relax(reached: DataFrame, news: DataFrame) -> DataFrame:
     known = reached.selectExpr("address", "reached_ms", "reached_ms AS known_ms")
     offered = news.selectExpr("recipient AS address", "sent_ms AS reached_ms")

@@ -43,6 +43,7 @@ def test_sharded_edges_give_the_same_ranks(spark, awkward_tables, monkeypatch):
     assert_matches_sql(ranks, graphs_sql.ADDRESS_RANK, awkward_tables)
 
 
+@pytest.mark.usefixtures("tiny_batches")
 def test_news_takes_a_long_quick_way_over_a_short_slow_one(spark):
     people = [f"p{number:02d}" for number in range(12)]
     relay = [message(f"relay{n}", a, [b], 101 + n) for n, (a, b) in enumerate(pairwise(people))]
@@ -62,6 +63,13 @@ def test_news_takes_a_long_quick_way_over_a_short_slow_one(spark):
     ]
 
 
+def test_news_is_followed_along_a_very_long_chain(spark):
+    rows = [message(f"{n}.txt", f"p{n - 1}", [f"p{n}"], n) for n in range(1, 25_000)]
+    reached = tuples(earliest_reach(frame(spark, rows), 0, source="p0"))
+    relayed = [(*row["recipients"], row["sent_ms"], row["filename"]) for row in rows]
+    assert reached == sorted([("p0", 0, None), *relayed])
+
+
 def test_communities_follow_the_teams(spark, medium_tables):
     communities = graphs.contact_communities(spark, medium_tables)
     assert score(scores_sql.MODULARITY, communities, medium_tables) >= 0.7

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mailgauge import workspace
 from mailgauge.filesystem import Location
 from mailgauge.functions import encoded_words, mailboxes
-from mailgauge.graph import components, trees
+from mailgauge.graph import components, reach, trees
 from mailgauge.operators import ordering, skew
 from mailgauge.operators.counts import count_by
 from mailgauge.operators.replies.candidates import reply_candidates
@@ -130,6 +130,7 @@ def test_the_code_that_tasks_run_loads_without_the_package():
         components._lowest_within_batches,
         encoded_words._decode_batch,
         mailboxes._parse_batch,
+        reach._sweep_batches,
         trees._climb_within_batches,
     ]
     load = "import pickle, sys; sys.modules['mailgauge'] = None; pickle.load(sys.stdin.buffer)"
