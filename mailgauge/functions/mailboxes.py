@@ -27,6 +27,9 @@ _PLAIN_ADDRESS = r"[\w+-]++(?:\.[\w+-]++)*+@[\w-]++(?:\.[\w-]++)*+"
 _PLAIN_LIST = rf"\A[\s,]*+(?:{_PLAIN_ADDRESS}\s*+(?:,[\s,]*+|\z))*+\z"
 _ADDRESS_IN_DEBRIS = re.compile(rf"(?<![\w.+-]){_PLAIN_ADDRESS}")
 
+# Text up to a comma outside quotes. A quote that is left open ends where its address begins.
+_PIECE = re.compile(r'(?:"[^"<]*+"?|[^,])++')
+
 # What the standard parser is known to raise on hostile input, besides its own errors.
 _PARSER_FAILURES = (
     errors.MessageError,
@@ -42,9 +45,9 @@ _PARSER_FAILURES = (
 def mailboxes(value: Column) -> Column:
     """An address list as ``array<struct<group_name, display_name, address, salvaged>>``.
 
-    A group without members gives one entry without an address. Of a list that breaks the grammar,
-    whatever looks like an address is ``salvaged``. Lists of plain addresses, the great majority,
-    never reach Python.
+    A group without members gives one entry without an address. A list that breaks the grammar is
+    read piece by piece, and whatever looks like an address in a broken piece is ``salvaged``. Lists
+    of plain addresses, the great majority, never reach Python.
     """
     unnamed = F.lit(None).cast("string")
     plain = F.transform(
@@ -64,7 +67,14 @@ def _parse(value: str) -> list[tuple]:
     try:
         return _parse_strictly(value)
     except _PARSER_FAILURES:
-        return [(None, None, address, True) for address in _ADDRESS_IN_DEBRIS.findall(value)]
+        return [entry for piece in _PIECE.findall(value) for entry in _parse_or_salvage(piece)]
+
+
+def _parse_or_salvage(piece: str) -> list[tuple]:
+    try:
+        return _parse_strictly(piece)
+    except _PARSER_FAILURES:
+        return [(None, None, address, True) for address in _ADDRESS_IN_DEBRIS.findall(piece)]
 
 
 def _parse_strictly(value: str) -> list[tuple]:
@@ -76,4 +86,4 @@ def _parse_strictly(value: str) -> list[tuple]:
     for group in header.groups:
         members = [(member.display_name or None, member.addr_spec) for member in group.addresses]
         entries += [(group.display_name, *member, False) for member in members or [(None, None)]]
-    return entries
+    return [entry for entry in entries if any(entry)]

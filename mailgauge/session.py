@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop the checkpoints of earlier iterations once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Mail files are tiny. The default of 4 MB per file would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "128k",
     # Iterative and streaming jobs come back to more generated classes than the default 100.

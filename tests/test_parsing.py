@@ -1,6 +1,7 @@
 """Raw mail to fields, case by case. All messages here are made up for the tests."""
 
 import datetime
+import random
 
 import pytest
 
@@ -165,7 +166,16 @@ def test_full_address_lists(spark):
         r'"Al \"Ace\"" <"a b"@x.test>': [(None, 'Al "Ace"', '"a b"@x.test', False)],
         '"Doe, J <j@x.test>, k@x.test': [
             (None, None, "j@x.test", True),
-            (None, None, "k@x.test", True),
+            (None, None, "k@x.test", False),
+        ],
+        '"Open <o@x.test>, , "Roe, A" <a@x.test>, <<b@x.test': [
+            (None, None, "o@x.test", True),
+            (None, "Roe, A", "a@x.test", False),
+            (None, None, "b@x.test", True),
+        ],
+        "Al <a@x.test>, , b@x.test": [
+            (None, "Al", "a@x.test", False),
+            (None, None, "b@x.test", False),
         ],
         "(" * 5000 + " d@x.test": [(None, None, "d@x.test", True)],
         " , ": [],
@@ -175,3 +185,15 @@ def test_full_address_lists(spark):
     for row in entries.orderBy("entry_no").collect():
         found[row.filename].append((row.group_name, row.display_name, row.address, row.salvaged))
     assert found == cases
+
+
+def test_no_garbage_in_a_header_stops_a_job(spark):
+    # Random fragments of header syntax, made up for the test.
+    fragments = [*'"(),:;<>@[]\\. \t\r\0é', "a@x.test", "=?", "?=", "=?utf-7?q?+2AA-?="]
+    fragments += ["=?utf-8?Q?", "=FF", "=0A", "=?idna?B?", "1 Jan 2024 ", "10:00 ", "+0000", "99"]
+    chance = random.Random(0)
+    values = ["".join(chance.choices(fragments, k=chance.randrange(12))) for _ in range(5000)]
+    texts = {f"{n}": f"To: {v}\nSubject: {v}\nDate: {v}\nFrom:{v}" for n, v in enumerate(values)}
+    raw = raw_mail(spark, texts)
+    assert len(parse.parse_messages(raw).collect()) == len(texts)
+    assert all(row.address or row.group_name for row in parse.list_mailboxes(raw).collect())
