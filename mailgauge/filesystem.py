@@ -18,6 +18,10 @@ class Location:
         """The path with its scheme and authority, as Spark's file sources report it."""
         return self._filesystem.makeQualified(self._path).toString()
 
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._filesystem.exists(self._path)

@@ -1,11 +1,12 @@
-"""Separate circles of contacts, found by randomised contraction (Bögeholz et al., 2020).
+"""Connected components by randomised contraction (Bögeholz et al., 2020).
 
-In each step every address draws a number and takes the name of the lowest draw that it is known
-to be connected to. Addresses of one name then become one node. The graph shrinks geometrically,
-so the number of steps is logarithmic even for a long chain.
+In each step every node draws a number and takes the name of the lowest draw that it is known to
+be connected to. Nodes of one name then become one node. The graph shrinks geometrically, so the
+number of steps is logarithmic even for a long chain.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,51 +16,46 @@ from pyspark.sql import functions as F
 from mailgauge.graph.links import two_way_links
 from mailgauge.operators.skew import with_group_totals
 from mailgauge.session import ship_with_tasks
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 ship_with_tasks(__name__)
 
+# A task connects this many links at a time. A graph that has shrunk to it needs one last step.
+MAX_TASK_LINKS = 500_000
 
+
+@releases_steps
 def contact_components(messages: DataFrame) -> DataFrame:
     """Each linked ``address`` with its ``component``, named by its least address, and its size."""
-    links = materialize(two_way_links(messages))
-    renamings = []
-    while not renamings or not links.isEmpty():
-        renamings.append(materialize(_lowest_names(links, seed=len(renamings))))
-        links = materialize(_contract(links, renamings[-1]))
-
-    labels = renamings.pop()
-    for renaming in reversed(renamings):
-        onward = renaming.join(labels.toDF("name", "final_name"), "name", "left")
-        labels = materialize(onward.selectExpr("address", "coalesce(final_name, name) AS name"))
+    names = component_names(two_way_links(messages)).withColumnRenamed("node", "address")
     return with_group_totals(
-        labels, "name", "address", component=(F.min, "address"), component_size=(F.sum, F.lit(1))
+        names, "name", "address", component=(F.min, "address"), component_size=(F.sum, F.lit(1))
     ).drop("name")
 
 
-def _lowest_names(links: DataFrame, seed: int) -> DataFrame:
-    drawn = links.select("*", *(F.xxhash64(F.lit(seed), end) for end in links.columns))
-    offers = drawn.mapInArrow(_lowest_within_batches, "address STRING, draw BIGINT, name STRING")
-    return offers.groupBy("address").agg(F.min(F.struct("draw", "name"))["name"].alias("name"))
+@releases_steps
+def component_names(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``name``: one node of its component, the same for all of them.
 
+    ``links`` has two columns of one type, without nulls.
+    """
+    links = materialize(links.toDF("node_a", "node_b"))
+    renamings = []
+    while links.count() > MAX_TASK_LINKS:
+        lowest = F.min(F.struct("draw", "name"))["name"].alias("name")
+        renamings.append(materialize(_offers(links, len(renamings)).groupBy("node").agg(lowest)))
+        links = materialize(_contract(links, renamings[-1]))
 
-def _lowest_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each address, the lowest draw that the links of its own batch connect it to."""
-    for batch in batches:
-        ends = pa.concat_arrays(batch.columns[:2]).dictionary_encode()
-        addresses, nodes = ends.dictionary, ends.indices.to_numpy()
-        draws = np.empty(len(addresses), np.int64)
-        draws[nodes] = np.concatenate(batch.columns[2:])
-        by_draw = np.argsort(draws)
-        place = np.argsort(by_draw)
-        lowest = by_draw[_least_connected(*np.split(place[nodes], 2), len(draws))[place]]
-        yield pa.record_batch(
-            {"address": addresses, "draw": draws[lowest], "name": addresses.take(lowest)}
-        )
-
-
-def _least_connected(ones: np.ndarray, others: np.ndarray, n_nodes: int) -> np.ndarray:
-    least = np.arange(n_nodes)
+    names = materialize(_offers(links.coalesce(1), len(renamings)).drop("draw"))
+    for renaming in reversed(renamings):
+        onward = renaming.join(names.toDF("name", "final_name"), "name", "left")
+        names = materialize(onward.selectExpr("node", "coalesce(final_name, name) AS name"))
+    return names
+
+
+def connect(least: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Given the least node that each numbered node is connected to, the same after more links."""
+    least = least.copy()
     while ((a := least[ones]) != (b := least[others])).any():
         np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
         while (least != least[least]).any():
@@ -67,10 +63,44 @@ def _least_connected(ones: np.ndarray, others: np.ndarray, n_nodes: int) -> np.n
     return least
 
 
+def _offers(links: DataFrame, seed: int) -> DataFrame:
+    kind = links.dtypes[0][1]
+    drawn = links.select("*", *(F.xxhash64(F.lit(seed), end) for end in links.columns))
+    return drawn.mapInArrow(
+        partial(_lowest_within_loads, load_links=MAX_TASK_LINKS),
+        f"node {kind}, draw BIGINT, name {kind}",
+    )
+
+
+def _lowest_within_loads(
+    batches: Iterable[pa.RecordBatch], load_links: int
+) -> Iterator[pa.RecordBatch]:
+    load = []
+    for batch in batches:
+        load.append(batch)
+        if sum(map(len, load)) >= load_links:
+            yield _lowest_draws(pa.concat_batches(load))
+            load = []
+    if load:
+        yield _lowest_draws(pa.concat_batches(load))
+
+
+def _lowest_draws(links: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node, the lowest draw that these links connect it to."""
+    ends = pa.concat_arrays(links.columns[:2]).dictionary_encode()
+    nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+    draws = np.empty(len(nodes), np.int64)
+    draws[numbers] = np.concatenate(links.columns[2:])
+    by_draw = np.argsort(draws)
+    place = np.argsort(by_draw)
+    lowest = by_draw[connect(np.arange(len(nodes)), *np.split(place[numbers], 2))[place]]
+    return pa.record_batch({"node": nodes, "draw": draws[lowest], "name": nodes.take(lowest)})
+
+
 def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
     return (
-        links.join(renaming.toDF("address_a", "name_a"), "address_a")
-        .join(renaming.toDF("address_b", "name_b"), "address_b")
+        links.join(renaming.toDF("node_a", "name_a"), "node_a")
+        .join(renaming.toDF("node_b", "name_b"), "node_b")
         .where(F.col("name_a") != F.col("name_b"))
         .select(F.least("name_a", "name_b"), F.greatest("name_a", "name_b"))
         .toDF(*links.columns)

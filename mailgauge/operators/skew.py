@@ -68,6 +68,19 @@ def join_widely(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return left.join(right.hint("merge"), list(on))
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, member: Column | str, how: str = "left"
+) -> DataFrame:
+    """Join rows with the one row that ``table`` has for their key, a hot key in many tasks.
+
+    ``member`` tells the rows of a key apart. An entry of the table is copied only for the salts
+    that ask for it, so ``rows`` is read twice.
+    """
+    salted = with_salt(rows, member)
+    answers = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(answers, [key, "salt"], how).drop("salt")
+
+
 def with_group_totals(
     rows: DataFrame, group: str, member: str, **totals: tuple[Callable, Column | str]
 ) -> DataFrame:

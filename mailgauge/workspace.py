@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,3 +67,28 @@ def temporary_steps() -> Iterator[None]:
         _steps_of_block.reset(token)
         for step in steps:
             step.remove()
+
+
+def releases_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job remove the tables that it materialized and that its result no longer reads.
+
+    Those that the result does read pass to the calling job, which may release them in turn.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        steps = []
+        token = _steps_of_block.set(steps)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _steps_of_block.reset(token)
+        still_read = {file.split("/")[-2] for file in result.inputFiles()} if steps else set()
+        for step in steps:
+            if step.name() in still_read:
+                _steps_of_block.get([]).append(step)
+            else:
+                step.remove()
+        return result
+
+    return run
