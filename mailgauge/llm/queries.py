@@ -5,24 +5,47 @@ reports on every row of its table, with digests in place of bulky outputs, so th
 be compared.
 """
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailgauge.llm import sharding, simhash
+from mailgauge.llm import embedding_dedup, sharding, simhash
 from mailgauge.llm.html.main_text import extract_main_text
 from mailgauge.llm.quality.rules import judge_documents, learn_rules
+from mailgauge.llm.repeats.dedup import find_repeats, kept_bytes
 from mailgauge.llm.rows import utf8
 from mailgauge.llm.secrets.markov import train_model
 from mailgauge.llm.secrets.samples import labelled_samples
 from mailgauge.llm.secrets.scan import KNOWN_SHAPES, find_secrets
+from mailgauge.llm.tokens.bpe import encode_texts, read_ranks
+from mailgauge.llm.tokens.packing import pack_documents
+from mailgauge.llm.tokens.tokenizer_file import read_tokenizer
+from mailgauge.llm.tokens.words import PACKED_ID
+from mailgauge.llm.warc.collection import fetch_urls, write_collection
 from mailgauge.workspace import new_folder
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 1
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, with whatever columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary on the machine that starts the job, by default in ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, its group, and whether it is kept."""
+    return embedding_dedup.near_copy_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def shuffled_shards(
     spark: SparkSession, data_dir: str, output: str | None = None, n_shards: int = 40
 ) -> DataFrame:
@@ -40,6 +63,20 @@ def shuffled_shards(
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as an indexed web archive, and fetch every one back through its index."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    collection = output or new_folder(spark, "collection")
+    write_collection(pages, collection, captured_at=datetime.now(UTC))
+    return fetch_urls(pages, collection).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the fixed and the learned rules keep it."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -50,6 +87,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_removed = F.aggregate(
+        "repeats", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]
+    )
+    return find_repeats(docs).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes("text", "repeats"), 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return training_pieces(docs, tokenizer_dir).drop("ids")
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``pack_documents`` with the production vocabulary, and a checksum of each piece's ids."""
+    tokenizer = read_tokenizer(tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "ids",
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the known kinds."""
 
@@ -80,3 +153,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near copies."""
     groups = simhash.near_copy_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = read_ranks(tokenizer_path(MULTILINGUAL_RANKS, tokenizer_dir))
+    return encode_texts(docs, vocabulary, decode=True).select(
+        "doc_id",
+        (F.length("ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
