@@ -21,15 +21,20 @@ _COPIES_PER_TASK = 4096
 
 @dataclass(frozen=True)
 class Scattered:
-    """Rows (``row``, ``draw``, ``bucket``) with one bucket in each partition, and their number."""
+    """Rows (``row``, ``draw``, ``bucket``) before their shuffle, and the ``n`` of each bucket."""
 
     rows: DataFrame
     bucket_sizes: DataFrame
     n_rows: int
+    n_buckets: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that have a ``bucket`` so that each bucket is a partition of its own."""
+        return rows.repartitionById(self.n_buckets, "bucket")
 
 
 def scatter(rows: DataFrame, seed: int, bucket_bytes: int) -> Scattered:
-    """Deal rows into buckets of about ``bucket_bytes``, with built-in functions only.
+    """Assign rows to buckets of about ``bucket_bytes``, with built-in functions only.
 
     A row's ``draw`` is a hash of the seed and all its values. So the buckets depend neither on the
     order nor on the partitions of the input, and a task that is run again deals alike.
@@ -41,7 +46,8 @@ def scatter(rows: DataFrame, seed: int, bucket_bytes: int) -> Scattered:
         drawn.groupBy("draw").agg(F.count("*").alias("n"), F.sum(size).alias("n_bytes"))
     )
     is_heavy = (F.col("n") > 1) & (F.col("n_bytes") > bucket_bytes * _HEAVY_SHARE)
-    n_rows, n_bytes, n_heavy = census.agg(F.sum("n"), F.sum("n_bytes"), F.count_if(is_heavy)).first()
+    totals = census.agg(F.sum("n"), F.sum("n_bytes"), F.count_if(is_heavy))
+    n_rows, n_bytes, n_heavy = totals.first()
     counts = census.where(~is_heavy).select("draw", "n")
     if n_heavy:
         heavy = materialize(census.where(is_heavy).select("draw"))
@@ -52,9 +58,10 @@ def scatter(rows: DataFrame, seed: int, bucket_bytes: int) -> Scattered:
     n_buckets = max(1, ceil((n_bytes or 0) / bucket_bytes))
     bucket = F.pmod("draw", F.lit(n_buckets)).cast("int")
     return Scattered(
-        rows=drawn.withColumn("bucket", bucket).repartitionById(n_buckets, "bucket"),
+        rows=drawn.withColumn("bucket", bucket),
         bucket_sizes=counts.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("n")),
         n_rows=n_rows or 0,
+        n_buckets=n_buckets,
     )
 
 

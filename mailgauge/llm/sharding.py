@@ -33,10 +33,12 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     scattered = scatter(rows, seed, bucket_bytes)
-    buckets = (
-        scattered.rows.join(_first_positions(scattered.bucket_sizes).hint("shuffle_hash"), "bucket")
-        .groupBy("bucket", "first_position")
-        .agg(F.collect_list(F.struct("draw", "row")).alias("members"))
+    # A bucket's position travels with it as one more row. A join would shuffle the rows again.
+    positions = _first_positions(scattered.bucket_sizes)
+    dealt = scattered.deal(scattered.rows.unionByName(positions, allowMissingColumns=True))
+    member = F.when(F.col("draw").isNotNull(), F.struct("draw", "row"))
+    buckets = dealt.groupBy("bucket").agg(
+        F.max("first_position").alias("first_position"), F.collect_list(member).alias("members")
     )
     shuffled = let(F.col("members"), lambda members: _shuffled(members, seed))
     placed = buckets.select("first_position", F.posexplode(shuffled).alias("place", "row"))

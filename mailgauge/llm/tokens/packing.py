@@ -61,8 +61,10 @@ def pack_documents(
             ids = [text_ids + end for some in encoded for text_ids in some.to_pylist()]
             yield from _pieces(pool, ids, capacity, max_slack)
 
-    pools = scatter(docs.select("doc_id", "text"), seed, pool_bytes).rows
-    pools = pools.select("row.doc_id", utf8("row.text").alias("text"), "draw", "bucket")
+    scattered = scatter(docs.select("doc_id", "text"), seed, pool_bytes)
+    pools = scattered.deal(
+        scattered.rows.select("row.doc_id", utf8("row.text").alias("text"), "draw", "bucket")
+    )
     schema = StructType([pools.schema["doc_id"]])
     for name in _NUMBERS:
         schema.add(name, "long")
