@@ -8,6 +8,8 @@ An element whose name suggests furniture, such as comments or a sidebar, keeps i
 itself. It is taken only where a page has no other prose, as when the name was on a mere wrapper.
 """
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +24,12 @@ _COMMAS = ",،、，"
 _CHARS_PER_POINT = 100
 _MIN_PARAGRAPH_CHARS = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_TITLE_POINTS = 5
 _ARTICLE_POINTS = 25
 
-_SIBLING_SCORE_SHARE = 0.2
-_MIN_SIBLING_SCORE = 10
+_SUBSTANTIAL_POINTS = 10
+_SIBLING_POINTS_SHARE = 0.2
+_MIN_SIBLING_CHARS = 80
 _MAX_PROSE_LINK_DENSITY = 0.25
 _MIN_MENU_LINK_DENSITY = 0.7
 _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "figure", "hgroup", "ol", "section", "ul"}
@@ -59,18 +63,22 @@ def article_blocks(page: Outline) -> list[Block]:
     kept = set()
     for container in page.containers:
         inherits = container.parent in kept and not container.is_suspect and not _is_menu(container)
-        if inherits or container is best or _continues(container, best):
+        if inherits or container is best or _belongs_with(container, best, follows=best in kept):
             kept.add(container)
     return [block for block in page.blocks if block.container in kept]
 
 
 def _pass_points_up(page: Outline) -> None:
+    n_blocks = Counter(block.container for block in page.blocks)
     for container, text, n_link_chars in page.blocks:
         container.n_chars += len(text)
         container.n_link_chars += n_link_chars
         points = min(1, len(text) / _MIN_PARAGRAPH_CHARS) + len(text) / _CHARS_PER_POINT
-        points += sum(map(text.count, _COMMAS))
-        shares = (0, *_ANCESTOR_SHARES) if container.tag in PARAGRAPHS else _ANCESTOR_SHARES
+        container.has_title |= container.tag == "h1"
+        points += sum(map(text.count, _COMMAS)) + _TITLE_POINTS * container.has_title
+        is_plain_box = container.tag == "div" and container.is_leaf and n_blocks[container] == 1
+        is_paragraph = container.tag in PARAGRAPHS or (is_plain_box and not container.is_article)
+        shares = (0, *_ANCESTOR_SHARES) if is_paragraph else _ANCESTOR_SHARES
         for share in shares:
             container.points += share * points
             if container.is_suspect or container.parent is None:
@@ -80,6 +88,7 @@ def _pass_points_up(page: Outline) -> None:
         if not container.is_suspect:
             container.parent.n_chars += container.n_chars
             container.parent.n_link_chars += container.n_link_chars
+            container.parent.has_title |= container.has_title
 
 
 def _best_container(page: Outline) -> Container | None:
@@ -88,7 +97,8 @@ def _best_container(page: Outline) -> Container | None:
     for container in page.containers:
         parent = container.parent
         n_suspects[container] = n_suspects[parent] + container.is_suspect
-        is_marked[container] = container.is_article or is_marked[parent] and not container.is_suspect
+        inherits_mark = is_marked[parent] and not container.is_suspect
+        is_marked[container] = container.is_article or inherits_mark
 
     def is_candidate(container: Container) -> bool:
         if container.points == 0 or _link_density(container) >= _MIN_MENU_LINK_DENSITY:
@@ -96,7 +106,7 @@ def _best_container(page: Outline) -> Container | None:
         return not n_suspects[container] or is_substantial(container)
 
     def is_substantial(container: Container) -> bool:
-        return is_marked[container] or _score(container) >= _MIN_SIBLING_SCORE
+        return is_marked[container] or _score(container) >= _SUBSTANTIAL_POINTS
 
     def merit(container: Container) -> tuple:
         is_long = container.n_chars - container.n_link_chars >= _CHARS_PER_POINT
@@ -122,14 +132,21 @@ def _whole_article(best: Container) -> Container:
     return best
 
 
-def _continues(sibling: Container, best: Container) -> bool:
-    """Whether a container is a sibling of the best one that holds more of the article."""
-    if sibling.parent is not best.parent or sibling.is_suspect or not sibling.n_chars:
+def _belongs_with(sibling: Container, best: Container, follows: bool) -> bool:
+    """Whether a container is a sibling of the best one that holds its title or more of its text."""
+    if sibling.parent is not best.parent or sibling.is_suspect:
+        return False
+    if _link_density(sibling) > _MAX_PROSE_LINK_DENSITY:
+        return False
+    if sibling.has_title or sibling.tag in HEADINGS:
+        return not follows and not best.has_title
+    if best.tag in ("article", "main") or sibling.n_chars < _MIN_SIBLING_CHARS:
         return False
-    if _score(sibling) >= max(_MIN_SIBLING_SCORE, _SIBLING_SCORE_SHARE * _score(best)):
+    is_alike = (sibling.tag, sibling.style_class) == (best.tag, best.style_class)
+    if sibling.tag in PARAGRAPHS or (is_alike and best.style_class):
         return True
-    is_prose = sibling.tag in (HEADINGS if best.tag in ("article", "main") else _PROSE_TAGS)
-    return is_prose and _link_density(sibling) <= _MAX_PROSE_LINK_DENSITY
+    is_rival = sibling.is_article >= best.is_article and sibling.points >= _SUBSTANTIAL_POINTS
+    return (is_alike or is_rival) and sibling.points >= _SIBLING_POINTS_SHARE * best.points
 
 
 def _is_menu(container: Container) -> bool:

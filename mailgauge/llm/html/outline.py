@@ -36,7 +36,8 @@ _FURNITURE_TAGS = set(
     "select style svg template textarea title video".split()
 )
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 
 # Words in a class or id that speak against an element, and for it.
@@ -49,6 +50,7 @@ _FURNITURE_WORDS = set(
 _ARTICLE_WORDS = set("article body content entry main post story text".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,8 +60,11 @@ class Container:
 
     tag: str
     parent: "Container | None"
+    style_class: str = ""
     is_article: bool = False
     is_suspect: bool = False
+    is_leaf: bool = True
+    has_title: bool = False
     points: float = 0.0
     n_chars: int = 0
     n_link_chars: int = 0
@@ -95,8 +100,8 @@ class Outline(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._n_link_chars, self._link_depth, self._after_break = 0, 0, False
-        # Browsers read "<![" as a comment, where the standard parser may refuse the page.
-        self.feed(html.replace("<![", "<!_["))
+        # The standard parser refuses endless numbers, and a "<![" that browsers read as a comment.
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
         self.close()
         self._end_block()
 
@@ -128,7 +133,8 @@ class Outline(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         _, container, is_hidden, is_in_article = self._open[-1]
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        style_class = attributes.get("class", "")
+        names = f"{style_class} {attributes.get('id', '')}"
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         is_header = (tag == "header" or "header" in words) and not is_in_article
         is_marked = tag in ("article", "main") or attributes.get("role") == "main"
@@ -136,7 +142,8 @@ class Outline(HTMLParser):
         is_article = not is_suspect and (is_marked or not words.isdisjoint(_ARTICLE_WORDS))
         is_hidden |= _is_furniture(tag, attributes) or (is_suspect and tag not in _BLOCKS)
         if tag in _BLOCKS and not is_hidden:
-            container = Container(tag, container, is_article, is_suspect)
+            container.is_leaf = False
+            container = Container(tag, container, style_class, is_article, is_suspect)
             self.containers.append(container)
         if tag == "a" and "href" in attributes:
             self._link_depth = len(self._open)
