@@ -83,7 +83,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
 
 def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Verified links that connect the distinct fingerprints ``node`` just as all close pairs do."""
+    """Links that connect the distinct fingerprints ``node`` just as all close pairs would.
+
+    A task reports no pairs, only one link per fingerprint into what its verified pairs connect.
+    """
     radius = (max_distance + 1) // 2
     n_buckets = fingerprints.count() * _ball_size(_BITS, radius) // MAX_BUCKET_VARIANTS
     n_keyed = max(_BITS_PER_SPLIT, n_buckets.bit_length() + 1)
