@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailgauge.functions.arrays import let
 from mailgauge.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from mailgauge.functions.headers import ascii_lower
 
@@ -24,11 +25,11 @@ NAMED_ZONES = {
 
 # Groups: day, month, year, hour, minute, second, zone.
 _DATE = (
-    r"(?is)\A\s*(?:[a-z]+\s*,\s*)?"
+    r"(?is)\A\s*(?:[a-z]+,\s+)?"
     rf"(\d\d?)\s+({'|'.join(MONTHS)})\s+(?!0000)(\d{{4}}|\d\d)\s+"
-    r"([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?\s+"
+    r"([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d))?\s+"
     rf"([+-](?:[01]\d|2[0-3])[0-5]\d|{'|'.join(NAMED_ZONES)})"
-    r"\s*(?:\(.*\)\s*)?\z"
+    r"(?:\s+\((?:[^()]++|\([^()]*+\))*+\))?\s*\z"
 )
 
 
@@ -39,8 +40,7 @@ def parse_date(value: Column) -> Column:
     """
     # Any other text matches the second branch and leaves all parts empty.
     parts = ascii_lower(F.regexp_replace(value, rf"{_DATE}|\A.*", "$1 $2 $3 $4 $5 0$6 $7"))
-    # Going through an array of one runs the pattern once, and not once per part.
-    return F.transform(F.array(F.split(parts, " ")), _sent_time)[0]
+    return let(F.split(parts, " "), _sent_time)
 
 
 def _sent_time(parts: Column) -> Column:

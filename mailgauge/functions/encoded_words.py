@@ -2,6 +2,7 @@
 
 import base64
 import binascii
+import codecs
 import re
 
 import pyarrow as pa
@@ -17,6 +18,22 @@ _WORD = r"=\?([^?\s]+)\?([BbQq])\?([^?\s]*)\?="
 _WORD_AND_GAP = re.compile(rf"{_WORD}(?:\s+(?={_WORD}))?", re.ASCII)
 _BAD_ESCAPE = re.compile(r"=(?![0-9A-Fa-f]{2})")
 
+# Registered charsets that Python knows only by another name.
+_CODEC_OF_CHARSET = {
+    "windows-874": "cp874",
+    "windows-31j": "cp932",
+    "iso-8859-6-e": "iso-8859-6",
+    "iso-8859-6-i": "iso-8859-6",
+    "iso-8859-8-e": "iso-8859-8",
+    "iso-8859-8-i": "iso-8859-8",
+}
+
+# Python's own text codecs, which are no charsets.
+_PSEUDO_CODECS = set(
+    "charmap idna mbcs oem palmos punycode raw-unicode-escape undefined unicode-escape "
+    "utf-8-sig".split()
+)
+
 
 def decode_text(text: str) -> str:
     """Decode all encoded words, or none if one is broken or has an unknown charset."""
@@ -36,7 +53,14 @@ def _decode_word(word: re.Match[str]) -> str:
         raise ValueError(f"incomplete escape in {payload!r}")
     else:
         data = binascii.a2b_qp(payload, header=True)
-    return data.decode(charset.partition("*")[0])
+    return data.decode(_codec(charset.partition("*")[0].lower()))
+
+
+def _codec(charset: str) -> str:
+    name = codecs.lookup(_CODEC_OF_CHARSET.get(charset, charset)).name
+    if name in _PSEUDO_CODECS:
+        raise LookupError(f"{charset} is not a charset")
+    return name
 
 
 def _decode_batch(texts: pa.Array) -> pa.Array:

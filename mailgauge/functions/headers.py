@@ -6,6 +6,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailgauge.functions.arrays import let
+
 BLANKS = " \t"
 
 # A header name: printable ASCII other than space and colon.
@@ -17,6 +19,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def without_body(raw_text: Column) -> Column:
+    """The text up to its first empty line after the start. It has the same ``header_block``."""
+    head = F.substring_index(F.substring_index(raw_text, "\n\r\n", 1), "\n\n", 1)
+    return F.left(raw_text, F.length(head) + 1)
+
+
 def header_block(raw_text: Column) -> Column:
     """The lines before the first empty one, joined by LF.
 
@@ -72,6 +80,5 @@ def structural_faults(raw_text: Column) -> Column:
         faults = F.arrays_zip(F.lit(list(tests)), F.array(*first_lines))
         return faults.cast("ARRAY<STRUCT<defect: STRING, first_line: INT>>")
 
-    # Going through an array of one block splits the block once for all the tests.
-    faults = F.transform(F.array(F.split(header_block(raw_text), "\n")), faults_of)[0]
+    faults = let(F.split(header_block(raw_text), "\n"), faults_of)
     return F.filter(faults, lambda fault: fault["first_line"] > 0)

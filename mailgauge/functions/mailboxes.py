@@ -1,89 +1,112 @@
-"""Address lists in the full grammar of RFC 5322: groups, comments, routes and encoded names."""
+"""Address lists in the full grammar of RFC 5322: groups, comments, routes and broken entries."""
 
-import re
-from email import errors, policy
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from mailgauge.session import ship_with_tasks
+from mailgauge.functions.arrays import let, running
 
-ship_with_tasks(__name__)
+# A comment that nests deeper than this makes its entry a broken one.
+_COMMENT_DEPTH = 6
 
-_MAILBOXES = pa.list_(
-    pa.struct(
-        {
-            "group_name": pa.string(),
-            "display_name": pa.string(),
-            "address": pa.string(),
-            "salvaged": pa.bool_(),
-        }
-    )
+# The lexical tokens. A closing quote that a word follows at once is taken for an opening one.
+# Possessive repeats keep the matcher's stack flat however long a token is.
+_LETTER = r'[^\x00-\x20()<>\[\]:;@\\,."]'
+_ATOM = f"{_LETTER}++"
+_QUOTED = rf'"(?:[^"\\]++|\\.)*+"(?!{_LETTER})'
+_LITERAL = r"\[[^\[\]]*+\]"
+_COMMENT = reduce(
+    lambda inner, _: rf"\((?:[^()\\]++|\\.|{inner})*+\)", range(_COMMENT_DEPTH), "(?!)"
+)
+_SPACE = rf"(?:\s++|{_COMMENT})*+"
+
+_PHRASE = rf"(?:{_ATOM}|{_QUOTED}|{_COMMENT}|[\s.]++)*+"
+_WORD = f"{_SPACE}(?:{_ATOM}|{_QUOTED}){_SPACE}"
+_DOMAIN = rf"@{_SPACE}(?:{_LITERAL}|{_ATOM}(?:{_SPACE}\.{_SPACE}{_ATOM})*+){_SPACE}"
+_ADDRESS = rf"{_WORD}(?:\.{_WORD})*+{_DOMAIN}"
+_ROUTE = rf"(?:{_SPACE}(?:,|{_DOMAIN}))++:"
+
+# One item of a list. Its groups: a name and its address, or a bare address, and what wrongly
+# follows either; a group's opening or its end; or the rest of a broken entry after any sound name.
+# A quote that is left open ends where its address begins.
+_ITEM = (
+    rf"(?s)(?:({_PHRASE})<(?:{_ROUTE})?({_ADDRESS})>{_SPACE}|({_ADDRESS}))(?=([^,;]?))"
+    rf"|({_PHRASE}:|;)"
+    rf'|(?=[^,])(?:{_PHRASE}(?![^<,;])|\s*+"[^"<@]*+(?=<))?+([^,;]*+)'
 )
+_ITEM_PARTS = ("name", "named_address", "bare_address", "excess", "group_mark", "debris")
 
-_PLAIN_ADDRESS = r"[\w+-]++(?:\.[\w+-]++)*+@[\w-]++(?:\.[\w-]++)*+"
+_PLAIN_ADDRESS = rf"{_ATOM}(?:\.{_ATOM})*+@{_ATOM}(?:\.{_ATOM})*+"
 _PLAIN_LIST = rf"\A[\s,]*+(?:{_PLAIN_ADDRESS}\s*+(?:,[\s,]*+|\z))*+\z"
-_ADDRESS_IN_DEBRIS = re.compile(rf"(?<![\w.+-]){_PLAIN_ADDRESS}")
-
-# Text up to a comma outside quotes. A quote that is left open ends where its address begins.
-_PIECE = re.compile(r'(?:"[^"<]*+"?|[^,])++')
-
-# What the standard parser is known to raise on hostile input, besides its own errors.
-_PARSER_FAILURES = (
-    errors.MessageError,
-    AttributeError,
-    LookupError,
-    RecursionError,
-    TypeError,
-    UnboundLocalError,
-    ValueError,
-)
+
+# Whole comments and quoted names are passed over, as they may hold other people's addresses.
+_ADDRESS_IN_DEBRIS = rf"(?s)(?<!{_LETTER}|[.@])({_ADDRESS})|{_COMMENT}|{_QUOTED}"
 
 
 def mailboxes(value: Column) -> Column:
     """An address list as ``array<struct<group_name, display_name, address, salvaged>>``.
 
-    A group without members gives one entry without an address. A list that breaks the grammar is
-    read piece by piece, and whatever looks like an address in a broken piece is ``salvaged``. Lists
-    of plain addresses, the great majority, never reach Python.
+    A group without members gives one entry without an address, and one that is never closed runs
+    to the next group. An address in an entry that breaks the grammar is ``salvaged``; the entries
+    and groups around it are read as usual. Names are unquoted, but not decoded.
     """
-    unnamed = F.lit(None).cast("string")
+    absent = F.lit(None).cast("string")
     plain = F.transform(
         F.regexp_extract_all(value, F.lit(r"[^\s,]+"), 0),
-        lambda address: F.struct(unnamed, unnamed, address, F.lit(False)),
+        lambda address: _mailbox(absent, absent, address, F.lit(False)),
+    )
+    parts = (
+        F.regexp_extract_all(value, F.lit(_ITEM), number).alias(part)
+        for number, part in enumerate(_ITEM_PARTS, 1)
+    )
+    items = F.filter(
+        F.transform(F.arrays_zip(*parts), _read_item),
+        lambda item: item["group"].isNotNull() | (F.size(item["addresses"]) > 0),
+    )
+    return F.when(value.rlike(_PLAIN_LIST), plain).otherwise(let(items, _in_their_groups))
+
+
+def _read_item(item: Column) -> Column:
+    """Its name and addresses, and the ``group`` that it opens; empty for one that it closes."""
+    sound = F.array(item["named_address"], item["bare_address"])
+    salvaged = F.regexp_extract_all(item["debris"], F.lit(_ADDRESS_IN_DEBRIS), 1)
+    addresses = F.transform(F.array_remove(F.concat(sound, salvaged), ""), _without_padding)
+    mark = item["group_mark"]
+    return F.struct(
+        _unquoted(item["name"]).alias("name"),
+        addresses.alias("addresses"),
+        (F.concat(item["excess"], item["debris"]) != "").alias("salvaged"),
+        F.when(mark != "", _unquoted(F.left(mark, F.length(mark) - 1))).alias("group"),
     )
-    entries = from_arrow_type(_MAILBOXES)
-    parse = F.arrow_udf(_parse_batch, entries)
-    return F.coalesce(parse(F.when(~value.rlike(_PLAIN_LIST), value)), plain.cast(entries))
 
 
-def _parse_batch(values: pa.Array) -> pa.Array:
-    return pa.array([value and _parse(value) for value in values.to_pylist()], _MAILBOXES)
+def _in_their_groups(items: Column) -> Column:
+    def entries(group: Column, index: Column) -> Column:
+        item, following = items[index], F.get(items, index + 1)
+        is_empty_group = (item["group"] != "") & (following.isNull() | following["group"].isNotNull())
+        addresses = F.when(is_empty_group, F.array(F.lit(None))).otherwise(item["addresses"])
+        names = [F.when(name != "", name) for name in (group, item["name"])]
+        return F.transform(addresses, lambda address: _mailbox(*names, address, item["salvaged"]))
 
+    groups = running(items["group"], lambda earlier, own: F.coalesce(own, earlier))
+    return F.flatten(F.transform(groups, entries))
 
-def _parse(value: str) -> list[tuple]:
-    try:
-        return _parse_strictly(value)
-    except _PARSER_FAILURES:
-        return [entry for piece in _PIECE.findall(value) for entry in _parse_or_salvage(piece)]
+
+def _mailbox(group: Column, name: Column, address: Column, salvaged: Column) -> Column:
+    return F.struct(
+        group.alias("group_name"),
+        name.alias("display_name"),
+        address.alias("address"),
+        salvaged.alias("salvaged"),
+    )
 
 
-def _parse_or_salvage(piece: str) -> list[tuple]:
-    try:
-        return _parse_strictly(piece)
-    except _PARSER_FAILURES:
-        return [(None, None, address, True) for address in _ADDRESS_IN_DEBRIS.findall(piece)]
+def _without_padding(address: Column) -> Column:
+    return F.regexp_replace(address, rf"(?s)({_QUOTED}|{_LITERAL})|{_COMMENT}|\s++", "$1")
 
 
-def _parse_strictly(value: str) -> list[tuple]:
-    header = policy.default.header_factory("to", value)
-    for defect in header.defects:
-        if isinstance(defect, errors.InvalidHeaderDefect | errors.UndecodableBytesDefect):
-            raise defect
-    entries = []
-    for group in header.groups:
-        members = [(member.display_name or None, member.addr_spec) for member in group.addresses]
-        entries += [(group.display_name, *member, False) for member in members or [(None, None)]]
-    return [entry for entry in entries if any(entry)]
+def _unquoted(phrase: Column) -> Column:
+    """A name without its comments, quotes and escapes, and with single spaces."""
+    uncommented = F.regexp_replace(phrase, f"(?s)({_QUOTED})|{_COMMENT}", "$1")
+    return F.trim(F.regexp_replace(F.regexp_replace(uncommented, r'(?s)\\(.)|"', "$1"), r"\s+", " "))

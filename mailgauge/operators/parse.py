@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge import schemas
+from mailgauge.functions import mime
 from mailgauge.functions.addresses import RECIPIENT_HEADERS, recipients_of, sender_of
 from mailgauge.functions.clock import day_in_zone
 from mailgauge.functions.dates import parse_date
@@ -54,12 +55,32 @@ def list_headers(raw: DataFrame) -> DataFrame:
 def list_mailboxes(raw: DataFrame) -> DataFrame:
     """One row per entry of every address header, split into group, display name and address."""
     entries = F.posexplode(mailboxes(F.col("header_value"))).alias("position", "mailbox")
-    header = ("filename", "header_no", "header_name")
+    header, names = ("filename", "header_no", "header_name"), ("group_name", "display_name")
     return (
         list_headers(raw)
         .where(F.col("header_name").isin(*ADDRESS_HEADERS))
         .select(*header, entries)
         .select(*header, (F.col("position") + 1).alias("entry_no"), "mailbox.*")
+        .withColumns({name: decode_encoded_words(F.col(name)) for name in names})
+    )
+
+
+def list_parts(raw: DataFrame) -> DataFrame:
+    """One row per body or attachment at any depth, with its type, name, size, digest and content.
+
+    The last three are null where a part's transfer encoding is broken.
+    """
+    part = F.col("part")
+    leaves = F.posexplode(mime.leaf_parts(F.col("raw_text"))).alias("position", "part")
+    described = raw.select("filename", leaves).select(
+        "filename",
+        (F.col("position") + 1).alias("part_no"),
+        mime.content_type(part).alias("content_type"),
+        mime.attachment_name(part).alias("attachment_name"),
+        mime.content(part).alias("content"),
+    )
+    return described.withColumns(
+        {"n_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
     )
 
 

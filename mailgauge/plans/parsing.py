@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge.operators import parse
-from mailgauge.sources.tables import read_raw_mail
+from mailgauge.sources.tables import read_raw_mail, read_table, save_table
+from mailgauge.workspace import new_folder
 
 
 def extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +41,15 @@ def structural_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_full_address_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every address header, read with groups, comments, routes and encoded names."""
     return parse.list_mailboxes(read_raw_mail(spark, data_dir))
+
+
+def parse_imported_address_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``parse_full_address_lists`` for the untidied mail that was taken over from other systems."""
+    raw = read_table(spark, data_dir, "mail_imports").withColumnRenamed("import_id", "filename")
+    return parse.list_mailboxes(raw).withColumnRenamed("filename", "import_id")
+
+
+def extract_mail_parts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the bodies and attachments of all messages as a table, and list what it holds."""
+    parts = parse.list_parts(read_raw_mail(spark, data_dir))
+    return save_table(parts, output or new_folder(spark, "parts")).drop("content")

@@ -61,8 +61,9 @@ _DATES = r"""
         SELECT filename,
                regexp_extract(
                    upper([h.value FOR h IN headers IF h.name = 'date'][1]),
-                   '^(?:[A-Z]+\s*,)?\s*(\d\d?)\s+([A-Z]{3})\s+(\d{4}|\d\d)\s+(\d\d?:\d\d)(:\d\d)?'
-                   || '\s+([+-](?:[01]\d|2[0-3])[0-5]\d|UT|GMT|[ECMP][SD]T)\s*(?:\(.*\)\s*)?$',
+                   '^\s*(?:[A-Z]+,\s+)?(\d\d?)\s+([A-Z]{3})\s+(\d{4}|\d\d)\s+(\d\d:\d\d)(:\d\d)?'
+                   || '\s+([+-](?:[01]\d|2[0-3])[0-5]\d|UT|GMT|[ECMP][SD]T)'
+                   || '(?:\s+\((?:[^()]|\([^()]*\))*\))?\s*$',
                    ['d', 'mon', 'y', 'hm', 's', 'zone']
                ) AS p
         FROM unfolded

@@ -30,6 +30,7 @@ def schema_of(*inherited: StructField, **columns: DataType) -> StructType:
 
 
 RAW_MAIL = schema_of(filename=StringType(), raw_text=StringType(), modified_at=TimestampType())
+IMPORTS = schema_of(import_id=LongType(), raw_text=StringType())
 ARCHIVES = schema_of(archive_name=StringType(), archive_bytes=BinaryType())
 MESSAGES = schema_of(
     filename=StringType(),
@@ -59,6 +60,7 @@ MESSAGE_COLUMNS = tuple(MESSAGES.names)
 
 TABLES = {
     "mail_files": RAW_MAIL,
+    "mail_imports": IMPORTS,
     "mail_archives": ARCHIVES,
     "mail_records": MESSAGES,
     "mail_feed": FEED,

@@ -2,11 +2,15 @@
 
 import datetime
 import random
+from collections import defaultdict
+from email import policy
 
 import pytest
 
 from mailgauge.functions.clock import epoch_ms
 from mailgauge.operators import parse
+from mailgauge.plans.parsing import parse_imported_address_lists
+from mailgauge.sources.tables import read_table
 from tests.support import raw_mail, tuples
 
 
@@ -94,6 +98,10 @@ def test_unreadable_dates_are_null_and_flagged(spark):
         "4 Jul 124 09:00:00 -0500",
         "4 Jul 2024 09:00:00 +0160",
         "4 Jul 2024 09:00:00 CEST",
+        "5 Mar 2024 9:05:00 +0000",
+        "Tue,5 Mar 2024 09:05:00 +0000",
+        "5 Mar 2024 09:05:00 +0000(x)",
+        "5 Mar 2024 09:05:00 +0000 (a) junk (b)",
     ]
     texts = {value: f"From: a\nTo: b\nSubject:\nDate: {value}" for value in values}
     messages = parse.parse_messages(raw_mail(spark, texts))
@@ -113,6 +121,7 @@ def test_subjects(spark):
         "Subject: \t one\r\n two \r\nSubject: later": "one two ",
         "Subject: =?utf-8?q?caf=C3=A9_?= \t=?ISO-8859-1?B?6Q==?= x": "café é x",
         "Subject: a =?koi8-r?B?8NLJ18XU?= b =?windows-1252*en?Q?=80?=": "a Привет b €",
+        "Subject: =?Windows-874?Q?=A1?= =?iso-8859-8-i?Q?=E0?=": "\u0e01\u05d0",
         "Subject: 1 =? 2": "1 =? 2",
     }
     assert parsed(spark, cases, "subject") == cases
@@ -121,6 +130,7 @@ def test_subjects(spark):
 def test_one_bad_encoded_word_leaves_the_whole_subject_undecoded(spark):
     # Deliberately corrupted words, made up for the test.
     broken = ["x-none?Q?a", "utf-8?B?!!", "utf-8?B?YQ", "utf-8?Q?=Z", "utf-8?Q?=FF", "hex?Q?41"]
+    broken += ["punycode?Q?bcher-kva", "unicode_escape?Q?a", "IDNA?Q?a"]
     subjects = [f"=?utf-8?Q?fine?= =?{word}?=" for word in [*broken, "utf-7?Q?+2AA-"]]
     cases = {f"Subject: {subject}": subject for subject in subjects}
     assert parsed(spark, cases, "subject") == cases
@@ -179,6 +189,25 @@ def test_full_address_lists(spark):
         ],
         "(" * 5000 + " d@x.test": [(None, None, "d@x.test", True)],
         " , ": [],
+        "\"Pat <o'brien@x.test>": [(None, None, "o'brien@x.test", True)],
+        'Team: a@x.test, b@x.test;, "Open <o@x.test>': [
+            ("Team", None, "a@x.test", False),
+            ("Team", None, "b@x.test", False),
+            (None, None, "o@x.test", True),
+        ],
+        'None (yet):; "a, b": é @ [10.0.0.1], Next: "Al <no@x.test>" <al@x.test> (1\\); 9" x)': [
+            ("None", None, None, False),
+            ("a, b", None, "é@[10.0.0.1]", False),
+            ("Next", "Al <no@x.test>", "al@x.test", False),
+        ],
+        "a@x.test; Al <b@x.test> c@x.test": [
+            (None, None, "a@x.test", False),
+            (None, "Al", "b@x.test", True),
+            (None, None, "c@x.test", False),
+        ],
+        'Just A Name, half@, @half.test, "not@x.test" <>, (not@x.test), Al (open <a@x.test>': [
+            (None, None, "a@x.test", True)
+        ],
     }
     entries = parse.list_mailboxes(raw_mail(spark, {value: f"To: {value}" for value in cases}))
     found = {value: [] for value in cases}
@@ -187,6 +216,29 @@ def test_full_address_lists(spark):
     assert found == cases
 
 
+def test_sound_imported_lists_are_read_as_the_standard_parser_reads_them(spark, medium_tables):
+    found = defaultdict(list)
+    for row in parse_imported_address_lists(spark, medium_tables).orderBy("entry_no").collect():
+        address = row.address and row.address.replace('"', "")
+        found[row.import_id, row.header_no].append((row.group_name, address, row.salvaged))
+    raw = read_table(spark, medium_tables, "mail_imports").toDF("filename", "raw_text")
+    headers = parse.list_headers(raw).where("header_name IN ('from', 'to', 'cc')").collect()
+    n_compared = 0
+    for import_id, header_no, _, value in headers:
+        try:
+            header = policy.default.header_factory("to", value)
+        except (AttributeError, IndexError):
+            continue
+        if not header.defects:
+            n_compared += 1
+            assert found[import_id, header_no] == [
+                (group.display_name, member and member.addr_spec.replace('"', ""), False)
+                for group in header.groups
+                for member in group.addresses or [None]
+            ], value
+    assert n_compared > 0.6 * len(headers)
+
+
 def test_no_garbage_in_a_header_stops_a_job(spark):
     # Random fragments of header syntax, made up for the test.
     fragments = [*'"(),:;<>@[]\\. \t\r\0é', "a@x.test", "=?", "?=", "=?utf-7?q?+2AA-?="]
