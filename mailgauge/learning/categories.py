@@ -1,18 +1,17 @@
 """Categories for all messages, learnt from the few that readers have labelled."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.functions.addresses import bare_address
 from mailgauge.functions.subjects import subject_words, thread_key
 from mailgauge.operators.ordering import first_per_group
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
-# The model keeps a weight per category for at most this many of the commonest clues.
-_VOCABULARY_SIZE = 1 << 18
+# Log-probabilities are summed in whole parts of this, so that the order of rows cannot matter.
+_WHOLE = 1_000_000_000
 
 
 def consensus_labels(categories: DataFrame) -> DataFrame:
@@ -25,10 +24,12 @@ def consensus_labels(categories: DataFrame) -> DataFrame:
     return first_per_group(votes, ["filename"], [F.desc("votes"), "label"]).drop("votes")
 
 
+@releases_steps
 def classify_messages(messages: DataFrame, categories: DataFrame, held_out: Column) -> DataFrame:
     """Every message with its ``label``, if any, and the category ``predicted`` by naive Bayes.
 
-    The labels of ``held_out`` messages are not learnt from, so they measure the accuracy.
+    The model is a table with a row for every clue, however rare. The labels of ``held_out``
+    messages are not learnt from, so they measure the accuracy.
     """
     sender = F.concat(F.lit("from "), bare_address(F.col("sender")))
     clues = F.array_append(subject_words(F.lower(thread_key("subject"))), sender)
@@ -36,16 +37,35 @@ def classify_messages(messages: DataFrame, categories: DataFrame, held_out: Colu
         "filename", "label", held_out.alias("held_out"), clues.alias("clues")
     )
     training = materialize(examples.where(F.isnotnull("label") & ~F.col("held_out")))
-    if training.isEmpty():
+    totals = sorted(training.groupBy("label").agg(F.count("*"), F.sum(F.size("clues"))).collect())
+    if not totals:
         return examples.drop("clues").withColumn("predicted", F.lit(None).cast("string"))
 
-    numbering = StringIndexer(inputCol="label", outputCol="label_no").fit(training)
-    stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(labelCol="label_no", probabilityCol="", rawPredictionCol=""),
-    ]
-    model = Pipeline(stages=stages).fit(numbering.transform(training))
-    predicted = F.lit(list(numbering.labels))[F.col("prediction").cast("int")]
-    return model.transform(examples).select(
-        "filename", "label", "held_out", predicted.alias("predicted")
+    weights = _clue_weights(training, {label: n_clues for label, _, n_clues in totals})
+    verdicts = (
+        F.struct(
+            (F.zeroifnull(F.sum(F.col("weights")[n])) + round(_WHOLE * log(n_files))).alias("score"),
+            F.lit(label).alias("label"),
+        )
+        for n, (label, n_files, _) in enumerate(totals)
+    )
+    return (
+        examples.withColumn("clue", F.explode_outer("clues"))
+        .join(weights, "clue", "left")
+        .groupBy("filename", "label", "held_out")
+        .agg(F.array_max(F.array(*verdicts))["label"].alias("predicted"))
+    )
+
+
+def _clue_weights(training: DataFrame, n_clues: dict[str, int]) -> DataFrame:
+    """Each ``clue`` with its smoothed log-probability under each label, in their given order."""
+    per_label = F.array(*(F.count_if(F.col("label") == label) for label in n_clues))
+    exploded = training.select("label", F.explode("clues").alias("clue"))
+    counts = materialize(exploded.groupBy("clue").agg(per_label.alias("counts")))
+    n_distinct = counts.count()
+    weights = F.zip_with(
+        "counts",
+        F.lit([total + n_distinct for total in n_clues.values()]),
+        lambda count, total: F.round(_WHOLE * F.log((count + 1) / total)).cast("long"),
     )
+    return counts.select("clue", weights.alias("weights"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from mailgauge.operators.counts import daily_counts
 from mailgauge.workspace import materialize
 
-# How far back the forecast looks, and the age at which a day counts half.
-_HISTORY_DAYS = 364
+# The age at which a day counts half.
 _HALF_LIFE_DAYS = 180
 
 
@@ -20,10 +19,12 @@ def forecast_daily_counts(
 
     It covers those who got mail in the ``n_days`` before. One person's days are too noisy to show
     a rhythm, so the forecast is their long-run share of all mail times the usual total for the
-    weekday. Recent days weigh more in both.
+    weekday. All earlier mail counts, and recent days weigh more in both.
     """
     age = F.date_diff(F.lit(first_day), "sent_day")
-    counts = materialize(daily_counts(messages.where(age.between(1 - n_days, _HISTORY_DAYS))))
+    # Days are saved as numbers, because Parquet refuses the ancient dates of some wrong clocks.
+    numbered = daily_counts(messages.where(age > -n_days)).withColumn("sent_day", F.unix_date("sent_day"))
+    counts = materialize(numbered).withColumn("sent_day", F.date_from_unix_date("sent_day"))
     past = counts.where(age > 0).withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS))
     volume = F.sum(F.col("n") * F.col("weight")).alias("volume")
 
@@ -31,7 +32,7 @@ def forecast_daily_counts(
     days = past.groupBy("sent_day", "weight").agg(F.sum("n").alias("n"))
     week = days.groupBy(weekday.alias("day")).agg(volume, F.sum("weight").alias("weight")).collect()
     all_volume = sum(row.volume for row in week)
-    rates = {row.day: row.volume / row.weight / all_volume for row in week}
+    rates = {row.day: row.volume / row.weight / all_volume for row in week if row.weight}
     rate = F.lit([rates.get(day, 0.0) for day in range(7)])[weekday]
 
     coming_days = F.lit([first_day + datetime.timedelta(days=ahead) for ahead in range(n_days)])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.operators import audience
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 
 def mail_habits(messages: DataFrame) -> DataFrame:
@@ -25,6 +25,7 @@ def mail_habits(messages: DataFrame) -> DataFrame:
     )
 
 
+@releases_steps
 def cluster_mail_habits(messages: DataFrame, k: int = 5, restarts: int = 2) -> DataFrame:
     """``mail_habits`` with a ``cluster_no`` from the tightest of several k-means runs."""
     habits = materialize(mail_habits(messages))

@@ -5,7 +5,7 @@ sender and the two as a pair. Track records are tables, so the fitted model is s
 however many people there are.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -20,33 +20,34 @@ from mailgauge.operators import audience
 from mailgauge.operators.replies.dialogues import dated_deliveries
 from mailgauge.operators.replies.nearest import with_first_answer
 from mailgauge.operators.replies.statistics import answered_within
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 # A track record is drawn towards the overall mean as if by this many average cases.
 _PRIOR_CASES = 4
 _TRACK_RECORDS = ("of_pair", "of_sender", "of_recipient")
-_GRID = 0.25
 _RIDGE = 1e-3
 
 
+@releases_steps
 def predict_reply(messages: DataFrame, cutoff_ms: int, limit_ms: int = HOUR_MS) -> DataFrame:
     """The ``probability`` that each delivery from the cut-off on is ``answered`` in time."""
     cases = _cases(messages).withColumn("answered", answered_within(limit_ms))
     # An outcome is known only once the time for an answer has run out.
     settled = F.col("sent_ms") + limit_ms <= cutoff_ms
     labelled = cases.withColumn("label", F.when(settled, F.col("answered").cast("double")))
-    model = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=30, tol=1e-4)
+    model = LogisticRegression(regParam=_RIDGE, maxIter=30, tol=1e-4)
     scored = _score(labelled, cutoff_ms, model, link=_log_odds)
     probability = 1 / (1 + F.exp(-F.col("score")))
     return scored.select("filename", "recipient", "answered", probability.alias("probability"))
 
 
+@releases_steps
 def predict_reply_lag(messages: DataFrame, cutoff_ms: int, limit_ms: int = DAY_MS) -> DataFrame:
     """The lag and ``predicted_ms`` of each delivery from the cut-off on with a timely answer."""
     cases = _cases(messages).where(answered_within(limit_ms))
     settled = F.col("sent_ms") + F.col("lag_ms") < cutoff_ms
     labelled = cases.withColumn("label", F.when(settled, F.log("lag_ms")))
-    model = LinearRegression(weightCol="count", regParam=_RIDGE, solver="normal")
+    model = LinearRegression(regParam=_RIDGE, solver="normal")
     scored = _score(labelled, cutoff_ms, model, link=lambda mean: mean)
     return scored.select("filename", "recipient", "lag_ms", F.exp("score").alias("predicted_ms"))
 
@@ -78,7 +79,8 @@ def _score(
         *(link(_mean_of_others(F.col(record), mean)) for record in _TRACK_RECORDS),
     ]
     cases = cases.join(_track_records(cases), ["sender", "recipient"])
-    fitted = model.fit(_condensed(cases.where(F.isnotnull("label")), inputs))
+    known = materialize(cases.where(F.isnotnull("label")).select("label", F.array(*inputs).alias("x")))
+    fitted = model.fit(known.select("label", array_to_vector("x").alias("features")))
     terms = (value * weight for value, weight in zip(inputs, fitted.coefficients, strict=True))
     return cases.where(is_new).withColumn("score", sum(terms, F.lit(fitted.intercept)))
 
@@ -101,14 +103,6 @@ def _mean_of_others(record: Column, overall_mean: float) -> Column:
     return (total + _PRIOR_CASES * overall_mean) / (n_others + _PRIOR_CASES)
 
 
-def _condensed(known: DataFrame, inputs: Sequence[Column]) -> DataFrame:
-    """The cases counted on a fine grid, so that the solver's passes do not grow with the mail."""
-    names = [f"input_{index}" for index in range(len(inputs))]
-    cells = known.select(*(F.rint(value / _GRID) * _GRID for value in [F.col("label"), *inputs]))
-    counted = cells.toDF("label", *names).groupBy("label", *names).count()
-    return materialize(counted).withColumn("features", array_to_vector(F.array(*names)))
-
-
 def _log_odds(share: Column) -> Column:
     margin = 1e-6
     return F.log((share + margin) / (1 - share + margin))

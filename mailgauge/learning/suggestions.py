@@ -1,30 +1,35 @@
-"""To whom each sender is likely to write for the first time."""
+"""To whom each sender is likely to write for the first time.
+
+People are gathered into circles, and a circle scores each address by the ties of all its members.
+So every tie counts, at a cost that is linear in their number even where someone knows everyone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailgauge.graph.components import component_names
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by
-from mailgauge.operators.ordering import number_rows, top_k_per_group
+from mailgauge.operators.ordering import first_per_group, number_rows, top_k_per_group
 from mailgauge.session import shuffle_partitions
-from mailgauge.workspace import materialize
-
-# A contact is close if it holds this share of a person's ties. Nobody can have more than the
-# inverse of it, so a walk does not fan out through an address that writes to everyone.
-_CLOSE_SHARE = 0.02
+from mailgauge.workspace import materialize, releases_steps
 
 # Weights are counted in whole parts of this, so that their sums do not depend on row order.
-_WHOLE = 1_000_000
+_WHOLE = 1_000_000_000
+
+# In each round every circle joins its closest one. Two rounds give circles of about a team's size.
+_JOINING_ROUNDS = 2
 
 _PLACES_PER_BLOCK = 1000
 
 
+@releases_steps
 def suggest_recipients(messages: DataFrame, cutoff_ms: int, k: int = 5) -> DataFrame:
     """Each earlier sender's ``k`` best new recipients, as ``suggested`` with a ``rank``.
 
-    Any recipient from before the cut-off is a candidate. Candidates rank by the chance that a walk
-    of one step, or of two along close ties, ends at them. Those that no walk reaches follow in
-    order of popularity, so a sender gets fewer than ``k`` only if no candidates are left.
+    Any recipient from before the cut-off is a candidate. Candidates rank by their share of the
+    sender's own ties plus their mean share among the sender's circle. Those without either follow
+    in order of popularity, so a sender gets fewer than ``k`` only if no candidates are left.
     """
     earlier = messages.where(F.col("sent_ms") < cutoff_ms)
     # A message's attention is shared among its recipients.
@@ -36,44 +41,40 @@ def suggest_recipients(messages: DataFrame, cutoff_ms: int, k: int = 5) -> DataF
     )
     popular = materialize(
         number_rows(count_by(written, "suggested"), [F.desc("n"), "suggested"], "popularity")
-    )
-    senders = materialize(count_by(written, "sender"))
-    nearby = _walks(written, senders).join(popular, "suggested")
-    seen = written.withColumn("is_known", F.lit(True))
+    ).drop("n")
+    ties = _ties(written)
+    circles = _circles(ties)
+    favourites = _favourites(ties, circles, popular)
+
+    # Enough of each list to leave k candidates besides the sender and those it already knows.
+    senders = materialize(count_by(written, "sender").join(circles, "sender"))
+    lists = favourites.groupBy("circle").agg(F.min("place").alias("first"), F.max("place").alias("end"))
+    in_circle = senders.join(lists, "circle").withColumn("last", F.expr(f"least(end, first + n + {k})"))
+    overall = senders.withColumns({"first": F.lit(1), "last": F.col("n") + k + 1})
+    candidates = [
+        ties.join(senders, "sender").join(favourites, ["circle", "suggested"]),
+        _places(in_circle).join(favourites, "place"),
+        _places(overall).join(popular, F.col("place") == F.col("popularity")),
+    ]
+    offers = written
+    for more in candidates:
+        offers = offers.unionByName(more, allowMissingColumns=True)
     scored = (
-        nearby.unionByName(_most_popular(senders, popular, k), allowMissingColumns=True)
-        .unionByName(seen, allowMissingColumns=True)
-        .where(F.col("sender") != F.col("suggested"))
+        offers.where(F.col("sender") != F.col("suggested"))
         .groupBy("sender", "suggested")
         .agg(
-            F.sum("chance").alias("chance"),
+            F.expr("max(mean_share) + coalesce(max(share), 0) AS score"),
             F.min("popularity").alias("popularity"),
-            F.count("is_known").alias("n_known"),
+            F.count("attention").alias("n_known"),
         )
         .where(F.col("n_known") == 0)
     )
-    best = top_k_per_group(scored, ["sender"], [F.desc_nulls_last("chance"), "popularity"], k)
+    best = top_k_per_group(scored, ["sender"], [F.desc_nulls_last("score"), "popularity"], k)
     return best.select("sender", "rank", "suggested")
 
 
-def _most_popular(senders: DataFrame, popular: DataFrame, k: int) -> DataFrame:
-    """For each sender, enough of the most popular to leave ``k`` besides itself and its ``n``.
-
-    A sender who wrote to everyone needs the whole list, so places are dealt out in blocks.
-    """
-    needed, first = F.col("n") + k + 1, F.col("first")
-    blocks = F.sequence(F.lit(1), needed, F.lit(_PLACES_PER_BLOCK))
-    last = F.least(first + _PLACES_PER_BLOCK - 1, needed)
-    return (
-        senders.withColumn("first", F.explode(blocks))
-        .repartition(shuffle_partitions(senders.sparkSession), "sender", "first")
-        .select("sender", F.explode(F.sequence(first, last)).alias("popularity"))
-        .join(popular, "popularity")
-    )
-
-
-def _walks(written: DataFrame, senders: DataFrame) -> DataFrame:
-    """One row per walk from a sender, with the ``chance`` of taking it."""
+def _ties(written: DataFrame) -> DataFrame:
+    """Both directions of every tie, with its ``strength`` and ``share`` of the sender's ties."""
     ends = F.stack(F.lit(2), "sender", "suggested", "suggested", "sender")
     ties = materialize(
         written.select(ends.alias("sender", "suggested"), "attention")
@@ -81,21 +82,50 @@ def _walks(written: DataFrame, senders: DataFrame) -> DataFrame:
         .agg(F.ceil(F.sqrt(F.sum("attention"))).alias("strength"))
     )
     totals = ties.groupBy("sender").agg(F.sum("strength").alias("total"))
-    people = materialize(totals.join(senders, "sender", "left"))
-    share = F.col("strength") / F.col("total")
-    steps = materialize(
-        ties.join(people, "sender").select(
-            "sender", "suggested", share.alias("share"), F.isnotnull("n").alias("has_written")
+    share = F.ceil(F.col("strength") / F.col("total") * _WHOLE)
+    return materialize(ties.join(materialize(totals), "sender").withColumn("share", share))
+
+
+def _circles(ties: DataFrame) -> DataFrame:
+    """Each person's ``circle``. A pull is discounted by size, so a help desk draws no crowd."""
+    circles = ties.select("sender", F.col("sender").alias("circle")).distinct()
+    pulls = ties.select("sender", "suggested", "strength").toDF("circle", "other", "strength")
+    for _ in range(_JOINING_ROUNDS):
+        sizes = materialize(pulls.groupBy("other").agg(F.sum("strength").alias("size")))
+        closeness = F.col("strength") / F.sqrt("size")
+        order = [F.col("circle") == F.col("other"), closeness.desc(), "other"]
+        closest = first_per_group(pulls.join(sizes, "other"), ["circle"], order)
+        joined = component_names(closest.select("circle", "other")).toDF("circle", "name")
+        circles = circles.join(joined, "circle").select("sender", F.col("name").alias("circle"))
+        pulls = (
+            pulls.join(joined, "circle")
+            .join(joined.toDF("other", "other_name"), "other")
+            .groupBy("name", "other_name")
+            .agg(F.sum("strength"))
+            .toDF(*pulls.columns)
         )
+    return materialize(circles)
+
+
+def _favourites(ties: DataFrame, circles: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each circle's candidates by ``mean_share``. One sequence of places runs through all lists."""
+    scores = materialize(
+        ties.join(circles, "sender")
+        .groupBy("circle", "suggested")
+        .agg(F.sum("share").alias("shares"))
+        .join(count_by(circles, "circle"), "circle")
+        .join(popular, "suggested")
+        .selectExpr("circle", "suggested", "popularity", "shares / n AS mean_share")
     )
-    is_close = F.col("share") >= _CLOSE_SHARE
-    one_step = steps.where("has_written").drop("has_written")
-    onward = steps.where(is_close).drop("has_written").toDF("via", "suggested", "onward")
-    two_steps = (
-        one_step.where(is_close)
-        .withColumnRenamed("suggested", "via")
-        .join(onward, "via")
-        .select("sender", "suggested", (F.col("share") * F.col("onward")).alias("share"))
+    return materialize(number_rows(scores, ["circle", F.desc("mean_share"), "popularity"], "place"))
+
+
+def _places(senders: DataFrame) -> DataFrame:
+    """Each sender's places from ``first`` to ``last``, dealt in blocks as one may need them all."""
+    blocks = F.sequence("first", "last", F.lit(_PLACES_PER_BLOCK))
+    block_end = F.least(F.col("block") + _PLACES_PER_BLOCK - 1, "last")
+    return (
+        senders.withColumn("block", F.explode(blocks))
+        .repartition(shuffle_partitions(senders.sparkSession), "sender", "block")
+        .select("sender", F.explode(F.sequence("block", block_end)).alias("place"))
     )
-    chance = F.ceil(F.col("share") * _WHOLE).alias("chance")
-    return one_step.unionByName(two_steps).select("sender", "suggested", chance)

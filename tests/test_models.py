@@ -1,10 +1,12 @@
 """The models: accuracy on held-out mail, no learning from it, and inputs with nothing to learn."""
 
 from collections import Counter
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from mailgauge.learning.forecast import forecast_daily_counts
 from mailgauge.learning.suggestions import suggest_recipients
 from mailgauge.plans import models, models_sql, scores_sql
 from tests import awkward_mail
@@ -98,6 +100,27 @@ def test_suggestions_run_out_only_with_the_candidates(spark):
         assert suggested in set(everyone) - {sender, *audiences[sender]}
 
 
+def test_a_sender_with_many_even_contacts_is_led_to_their_common_friend(spark):
+    contacts = [f"c{number}" for number in range(200)]
+    rows = [message(f"to {contact}", "wide", [contact], 0) for contact in contacts]
+    rows += [message(f"from {contact}", contact, ["wide", "friend"], 0) for contact in contacts]
+    rows += [message(f"fan{number}", f"fan{number}", ["celebrity"], 0) for number in range(300)]
+    best = suggest_recipients(frame(spark, rows), cutoff_ms=1).where("sender = 'wide'")
+    assert tuples(best, "rank", "suggested") == [(1, "friend"), (2, "celebrity")]
+
+
+def test_mail_that_is_over_a_year_old_counts_in_the_forecast(spark):
+    start = date(2024, 10, 1)
+    rows = [
+        message("recent", "a", ["old hand", "newcomer"], 0, sent_day=start - timedelta(7)),
+        message("old", "a", ["old hand"], 0, sent_day=start - timedelta(7 * 60)),
+        message("wrong clock", "a", ["old hand"], 0, sent_day=date(1, 1, 3)),
+    ]
+    forecast = forecast_daily_counts(frame(spark, rows), start).where("sent_day = '2024-10-01'")
+    expected = dict(tuples(forecast, "recipient", "forecast"))
+    assert expected["old hand"] / expected["newcomer"] == pytest.approx(1 + 0.5 ** (7 * 59 / 180))
+
+
 def test_senders_who_are_all_alike_share_a_cluster(spark, tmp_path):
     rows = [message(sender, sender, ["reader"], 0) for sender in "abc"]
     data_dir = awkward_mail.write_tables(tmp_path, {"mail_records": rows})
