@@ -1,60 +1,93 @@
 """Working groups, found by the local moves of the Louvain method (Blondel et al., 2008)."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailgauge.graph.components import component_names
 from mailgauge.graph.links import two_way_links
 from mailgauge.operators.skew import salt, with_group_totals
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
+
+# Of those who want to move, at most this share does so at once, or neighbours would trade places.
+_MOVING_SHARE = 0.75
+
+_N_TURNS = 1 << 30
+
 
-# One in so many people sits out each step. If all moved at once, neighbours would trade places.
-_RESTING_ONE_IN = 4
+class _Grouping(NamedTuple):
+    """People with their ``group`` and best ``option``, and how good the groups are."""
 
+    people: DataFrame
+    modularity: int
+    n_restless: int
 
-def contact_communities(
-    messages: DataFrame, settled_share: float = 0.05, max_steps: int = 20
-) -> DataFrame:
+
+@releases_steps
+def contact_communities(messages: DataFrame, max_steps: int = 500) -> DataFrame:
     """Each linked ``address`` with its ``community``, named by its least address, and ``n_links``.
 
-    People move to the neighbouring group that raises modularity most, until no more than
-    ``settled_share`` of them still want to. A group's pull is discounted by its size, which keeps
-    a help desk that everyone writes to from swallowing the company.
+    People move to the neighbouring group that raises modularity most, until no move would raise
+    it. A step that does not raise it is undone, and tried again with fewer people moving at once.
+    Not to have settled after ``max_steps`` is an error. Every community is connected.
     """
     both_ways = F.stack(F.lit(2), "address_a", "address_b", "address_b", "address_a")
     links = materialize(two_way_links(messages).select(both_ways.alias("address", "contact")))
     n_link_ends = links.count()
-    people = materialize(
-        links.groupBy("address").agg(F.count("*").alias("n_links"), F.col("address").alias("group"))
-    )
-    for step in range(max_steps):
-        people = materialize(_move(people, links, n_link_ends, step))
-        restless = people.agg(F.avg(F.col("restless").cast("int"))).first()[0]
-        if restless is None or restless <= settled_share:
-            break
-    named = with_group_totals(people, "group", "address", community=(F.min, "address"))
-    return named.select("address", "community", "n_links")
+    alone = links.groupBy("address").agg(F.count("*").alias("n_links"), F.col("address").alias("group"))
+    best, share, step = _assess(materialize(alone), links, n_link_ends), _MOVING_SHARE, 0
+    while best.n_restless:
+        if (step := step + 1) > max_steps:
+            raise RuntimeError(f"{best.n_restless} people still want to move after {max_steps} steps")
+        moves = salt(F.xxhash64("address", F.lit(step)), _N_TURNS) < share * _N_TURNS
+        moved = best.people.withColumn("group", F.when(moves, F.col("option")).otherwise(F.col("group")))
+        tried = _assess(moved.select(*alone.columns), links, n_link_ends)
+        if tried.modularity > best.modularity:
+            best, share = tried, min(_MOVING_SHARE, 2 * share)
+        else:
+            share = max(share / 2, 1 / best.n_restless)
+    return _named(best.people, links)
 
 
-def _move(people: DataFrame, links: DataFrame, n_link_ends: int, step: int) -> DataFrame:
-    sized = with_group_totals(people, "group", "address", volume=(F.sum, "n_links"))
-    offers = sized.select("address", "group", "volume").toDF("contact", "option", "volume")
+def _assess(people: DataFrame, links: DataFrame, n_link_ends: int) -> _Grouping:
+    """Modularity and gains are scaled to whole numbers, so that rounding never decides a step."""
+    volumes = materialize(people.groupBy("group").agg(F.sum("n_links")).toDF("option", "volume"))
+    offers = people.select("address", "group").toDF("contact", "option")
+    pulls = (
+        links.join(offers, "contact")
+        .select("address", "option", F.lit(1).alias("n_inside"))
+        .union(offers.withColumn("n_inside", F.lit(0)))
+        .groupBy("address", "option")
+        .agg(F.sum("n_inside").alias("n_inside"))
+    )
+
+    def worth(volume: Column) -> Column:
+        return _exact("n_inside") * n_link_ends - _exact("n_links") * volume
 
     stays = F.col("option") == F.col("group")
-    others = F.col("volume") - F.when(stays, F.col("n_links")).otherwise(0)
-    gain = F.col("count") - others / n_link_ends * F.col("n_links")
-    preference = F.struct(gain, stays, F.xxhash64("option"), "option")
-    resting = salt(F.xxhash64("address", F.lit(step)), _RESTING_ONE_IN) == 0
-    return (
-        links.join(people, "address")
-        .join(offers, "contact")
-        .groupBy("address", "n_links", "group", "option", "volume")
-        .count()
+    gain = worth(F.col("volume") - F.when(stays, F.col("n_links")).otherwise(0))
+    assessed = materialize(
+        pulls.join(volumes, "option")
+        .join(people, "address")
         .groupBy("address", "n_links", "group")
-        .agg(F.max(preference)["option"].alias("option"))
-        .select(
-            "address",
-            "n_links",
-            F.when(resting, F.col("group")).otherwise(F.col("option")).alias("group"),
-            (~stays).alias("restless"),
+        .agg(
+            F.max(F.struct(gain, stays, F.xxhash64("option"), "option"))["option"].alias("option"),
+            F.max(F.when(stays, worth(F.col("volume")))).alias("worth"),
         )
     )
+    return _Grouping(assessed, *assessed.agg(F.sum("worth"), F.count_if(~stays)).first())
+
+
+def _named(people: DataFrame, links: DataFrame) -> DataFrame:
+    """Split any group that departures have left in pieces, which only raises modularity."""
+    groups = people.select("address", "group")
+    inside = links.join(groups, "address").join(groups.toDF("contact", "group"), ["contact", "group"])
+    pieces = component_names(inside.select("address", "contact")).toDF("address", "piece")
+    placed = people.join(pieces, "address", "left").withColumn("piece", F.coalesce("piece", "address"))
+    named = with_group_totals(placed, "piece", "address", community=(F.min, "address"))
+    return named.select("address", "community", "n_links")
+
+
+def _exact(count: str) -> Column:
+    return F.col(count).cast("decimal(17, 0)")

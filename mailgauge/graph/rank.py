@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mailgauge.operators.counts import flow_counts
 from mailgauge.operators.skew import salt
 from mailgauge.session import shuffle_partitions
-from mailgauge.workspace import checkpoint, materialize
+from mailgauge.workspace import checkpoint, materialize, releases_steps
 
 # A node's edges are dealt into shards of about this many, so that no one node fills a task.
 EDGES_PER_SHARD = 5_000
@@ -22,6 +22,7 @@ _EDGES_PER_TASK = 20_000
 _POOL = -1
 
 
+@releases_steps
 def address_rank(messages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of every ``address``; the scores sum to 1.
 

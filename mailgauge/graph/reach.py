@@ -1,8 +1,8 @@
 """How soon news could have spread along chains of mail that respect time."""
 
-import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from mailgauge.operators.audience import per_recipient
 from mailgauge.operators.counts import top_broadcaster
 from mailgauge.session import ship_with_tasks
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 ship_with_tasks(__name__)
 
 # One step in so many discards the deliveries that come too late, and sweeps through the rest.
 _SWEEP_EVERY = 4
 
+_NEVER = np.iinfo(np.int64).max
 
+
+@releases_steps
 def earliest_reach(messages: DataFrame, start_ms: int, source: str | None = None) -> DataFrame:
     """When each ``address`` could first have heard, as ``reached_ms``, and ``via_file`` which.
 
@@ -34,7 +37,8 @@ def earliest_reach(messages: DataFrame, start_ms: int, source: str | None = None
     reached = materialize(origin.withColumns(start))
 
     later = messages.where(F.col("sent_ms") > start_ms)
-    deliveries = per_recipient(later, "filename", "sender", "sent_ms")
+    edges = per_recipient(later, "filename", "sender", "sent_ms")
+    deliveries = materialize(edges.hint("rebalance", "sender").sortWithinPartitions("sender"))
     n_steps = 0
     while not (frontier := reached.where("improved")).isEmpty():
         n_steps += 1
@@ -73,14 +77,34 @@ def _swept(deliveries: DataFrame, reached: DataFrame) -> DataFrame:
 
 def _sweep_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        heard_ms, bringing = {}, []
-        rows = zip(*batch.to_pydict().values(), strict=True)
-        for index, (sender, recipient, sent_ms, reached_ms) in enumerate(rows):
-            knew = reached_ms is not None and reached_ms < sent_ms
-            if recipient not in heard_ms and (knew or heard_ms.get(sender, math.inf) < sent_ms):
-                heard_ms[recipient] = sent_ms
-                bringing.append(index)
-        yield batch.select(["recipient", "sent_ms"]).take(pa.array(bringing, pa.int64()))
+        people = pa.concat_arrays([batch["sender"], batch["recipient"]]).dictionary_encode()
+        senders, recipients = np.split(people.indices.to_numpy().astype(np.int64), 2)
+        sent_ms = batch["sent_ms"].to_numpy()
+        bringing = batch["reached_ms"].fill_null(_NEVER).to_numpy() < sent_ms
+        jumps = _jumps_back(senders, recipients, sent_ms)
+        heard_ms = np.full(len(people.dictionary), _NEVER)
+        while (sent_ms[bringing] < heard_ms[recipients[bringing]]).any():
+            for earlier in jumps:
+                bringing |= bringing[earlier]
+            np.minimum.at(heard_ms, recipients[bringing], sent_ms[bringing])
+            bringing |= heard_ms[senders] < sent_ms
+        heard = pa.record_batch({"recipient": people.dictionary, "sent_ms": heard_ms})
+        yield heard.filter(heard_ms < _NEVER)
+
+
+def _jumps_back(senders: np.ndarray, recipients: np.ndarray, sent_ms: np.ndarray) -> list[np.ndarray]:
+    """For deliveries in time order, those 1, 2, 4 and so on steps back along a chain.
+
+    A step leads to the last one that the sender received strictly earlier, or stays if none did.
+    """
+    places = np.arange(len(sent_ms))
+    inboxes = np.sort(recipients * len(places) + places)
+    before = inboxes.searchsorted(senders * len(places) + sent_ms.searchsorted(sent_ms)) - 1
+    recipient, place = np.divmod(inboxes[before], len(places))
+    jumps = [np.where((before >= 0) & (recipient == senders), place, places)]
+    while ((further := jumps[-1][jumps[-1]]) != jumps[-1]).any():
+        jumps.append(further)
+    return jumps
 
 
 def _relax(reached: DataFrame, news: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from mailgauge.operators.replies.nearest import with_last_original
 from mailgauge.operators.skew import with_group_totals
 from mailgauge.schemas import schema_of
 from mailgauge.session import ship_with_tasks
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 ship_with_tasks(__name__)
 
@@ -30,6 +30,7 @@ _PATHS = schema_of(
 )
 
 
+@releases_steps
 def reply_trees(messages: DataFrame, max_lag_ms: int = HOUR_MS) -> DataFrame:
     """Every message with its ``parent_file``, ``root_file``, ``depth`` and ``tree_size``."""
     answers = with_last_original(dated_deliveries(messages)).where(F.col("lag_ms") < max_lag_ms)

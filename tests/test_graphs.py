@@ -1,11 +1,12 @@
 """The iterative jobs on the shapes that strain them: long chains and stars."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 
-from mailgauge.graph import rank
+from mailgauge.graph import components, rank
 from mailgauge.graph.communities import contact_communities
 from mailgauge.graph.components import contact_components
 from mailgauge.graph.reach import earliest_reach
@@ -29,11 +30,12 @@ def test_a_long_chain_of_replies_is_followed_to_its_root(spark):
 
 
 @pytest.mark.usefixtures("tiny_batches")
-def test_components_of_a_chain_a_star_and_a_pair(spark):
+def test_components_of_a_chain_a_star_and_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_TASK_LINKS", 8)
     chain = [f"c{number:03d}" for number in range(200)]
     star = [("hub", f"s{number}") for number in range(50)]
-    components = contact_components(both_ways(spark, [*pairwise(chain), *star, ("y", "x")]))
-    sizes = components.groupBy("component", "component_size").count()
+    circles = contact_components(both_ways(spark, [*pairwise(chain), *star, ("y", "x")]))
+    sizes = circles.groupBy("component", "component_size").count()
     assert tuples(sizes) == [("c000", 200, 200), ("hub", 51, 51), ("x", 2, 2)]
 
 
@@ -81,3 +83,20 @@ def test_unconnected_people_share_no_community(spark):
     links = [("b", "a"), ("b", "c"), ("a", "c"), ("y", "x")]
     communities = tuples(contact_communities(both_ways(spark, links)), "address", "community")
     assert communities == list(zip("abcxy", "aaaxx", strict=True))
+
+
+def test_communities_settle_where_no_move_raises_modularity(spark):
+    chance = random.Random(0)
+    pairs = [(a, b) for a in range(40) for b in range(a)]
+    links = [(f"{a}", f"{b}") for a, b in pairs if chance.random() < (0.6 if a % 4 == b % 4 else 0.05)]
+    group = dict(tuples(contact_communities(both_ways(spark, links)), "address", "community"))
+
+    def modularity(groups: dict[str, str]) -> int:
+        volumes = Counter(groups[end] for link in links for end in link)
+        n_inside = sum(groups[a] == groups[b] for a, b in links)
+        return 4 * len(links) * n_inside - sum(volume**2 for volume in volumes.values())
+
+    moves = ({**group, a: group[b]} for link in links for a, b in (link, link[::-1]))
+    assert max(map(modularity, moves)) == modularity(group)
+    with pytest.raises(RuntimeError, match="still want to move"):
+        contact_communities(both_ways(spark, links), max_steps=1)
