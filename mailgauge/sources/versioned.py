@@ -46,8 +46,7 @@ class VersionedTable:
 
     def read(self, version: int | None = None, where: Column | bool = True) -> DataFrame:
         """The table now or as of a version. ``where`` must hold for a row's later versions too."""
-        live = self._live_parts(self.version() if version is None else version)
-        return self._visible(self._combine(live, where))
+        return self._visible(self._combine(_live(self._parts(), version), where))
 
     def written(self, first: int, last: int) -> DataFrame:
         """The rows that the versions ``first`` to ``last`` added or changed."""
@@ -61,9 +60,10 @@ class VersionedTable:
 
     def write(self, version: int, rows: DataFrame, deleted: Column | bool = False) -> None:
         """Add the rows, replacing those with the same key, or deleting them where ``deleted``."""
-        if version > self.version():
-            self._commit(rows.withColumn("deleted", F.lit(deleted)), version, version)
-            self._merge_recent_parts(version)
+        live = _live(self._parts())
+        if not live or version > live[-1].last:
+            part = self._commit(rows.withColumn("deleted", F.lit(deleted)), version, version)
+            self._merge_recent_parts([*live, part], version)
 
     def write_difference(self, version: int, changes: DataFrame) -> None:
         """Apply a ``difference``."""
@@ -72,23 +72,28 @@ class VersionedTable:
 
     def unused_folders(self, oldest_needed: int) -> list[str]:
         """Folders that no version from ``oldest_needed`` on reads, for a retention job."""
-        live = self._live_parts(oldest_needed)
-        old = [part for part in self._parts() if part.last < oldest_needed and part not in live]
+        parts = self._parts()
+        live = _live(parts, oldest_needed)
+        old = [part for part in parts if part.last < oldest_needed and part not in live]
         return [self._folder(part.name) for part in old]
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+    def _commit(self, rows: DataFrame, first: int, last: int) -> _Part:
         name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names, "deleted")
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self._folder(name))
         Location(self.spark, f"{self.path}/_commits/{name}").create_empty()
+        return _Part(first, last, name)
 
-    def _merge_recent_parts(self, version: int) -> None:
+    def _merge_recent_parts(self, live: Sequence[_Part], version: int) -> None:
         span = 1
         while (version + 1) % (span * _MERGE_EVERY) == 0:
             span *= _MERGE_EVERY
-        recent = [part for part in self._live_parts(version) if part.last > version - span]
+        recent = [part for part in live if part.last > version - span]
+        # A large part, above all the base, is rewritten only once the changes have grown to match.
+        while len(recent) > 1 and self._n_rows(recent[:1]) > self._n_rows(recent[1:]):
+            recent = recent[1:]
         if len(recent) > 1:
             first = recent[0].first
             # A deletion is kept for as long as an older part may still hold its row.
@@ -99,14 +104,8 @@ class VersionedTable:
         names = Location(self.spark, f"{self.path}/_commits").names(r"\d+-\d+-[0-9a-f]{32}")
         return [_Part(*map(int, name.split("-")[:2]), name) for name in names]
 
-    def _live_parts(self, version: int) -> list[_Part]:
-        """The fewest parts that make up a version, oldest first."""
-        live = []
-        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first, part.name)):
-            if part.last <= version:
-                live.append(part)
-                version = part.first - 1
-        return live[::-1]
+    def _n_rows(self, parts: Sequence[_Part]) -> int:
+        return self._scan(parts, where=True).count()
 
     def _combine(self, parts: Sequence[_Part], where: Column | bool = True) -> DataFrame:
         if not self.key or len(parts) < 2:
@@ -137,6 +136,16 @@ class VersionedTable:
         return f"{self.path}/part={name}"
 
 
+def _live(parts: Sequence[_Part], version: int | None = None) -> list[_Part]:
+    """The fewest parts that make up a version, by default the latest, oldest first."""
+    live = []
+    for part in sorted(parts, key=lambda part: (-part.last, part.first, part.name)):
+        if version is None or part.last <= version:
+            live.append(part)
+            version = part.first - 1
+    return live[::-1]
+
+
 def difference(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The non-null keys whose row differs, with the structs ``before`` and ``after`` or nulls."""
     row = F.struct(*before.columns)

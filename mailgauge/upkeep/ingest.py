@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from mailgauge.operators.parse import only_mail, parse_messages
-from mailgauge.schemas import MESSAGES, schema_of
+from mailgauge.functions.headers import without_body
+from mailgauge.operators.parse import MAIL_SUFFIX, only_mail, parse_messages
+from mailgauge.schemas import MESSAGES, RAW_MAIL, schema_of
 from mailgauge.sources.versioned import VersionedTable
 from mailgauge.workspace import materialize, temporary_steps
 
 LOADED_MESSAGES = schema_of(*MESSAGES, run_no=IntegerType())
 
+_LISTING = schema_of(RAW_MAIL["filename"], RAW_MAIL["modified_at"])
+
 
 def loaded_messages(spark: SparkSession, path: str) -> DataFrame:
     """The messages loaded so far, each with the ``run_no`` that added it."""
@@ -22,14 +25,36 @@ def load_new_mail(files: DataFrame, path: str) -> int:
     """Add the messages that the table at ``path`` lacks, by filename, and return the run's number.
 
     A run takes effect wholly or not at all, so one that was stopped is simply started again.
+    Empty files are noted beside the table, and looked at again only once they are modified.
     """
     table = VersionedTable(files.sparkSession, path, LOADED_MESSAGES)
+    empty_files = VersionedTable(files.sparkSession, f"{path}/empty_files", _LISTING)
     version = table.version() + 1
-    mail = only_mail(files)
+    files = files.where(F.col("filename").endswith(MAIL_SUFFIX))
     if version > 0:
-        # Names alone are compared. The few new ones then pick out texts that need no shuffle.
-        new_names = files.select("filename").join(table.read(), "filename", "left_anti")
-        mail = mail.join(materialize(new_names), "filename", "left_semi")
+        files = materialize(unseen_files(files, table.read(), empty_files.read()))
     run_no = version + 1
-    table.write(version, parse_messages(mail).withColumn("run_no", F.lit(run_no)))
+    table.write(version, parse_messages(only_mail(files)).withColumn("run_no", F.lit(run_no)))
+    empty_files.write(version, files.where(F.col("raw_text") == ""))
     return run_no
+
+
+def unseen_files(files: DataFrame, loaded: DataFrame, empty_files: DataFrame) -> DataFrame:
+    """The files that no earlier run has dealt with, without their bodies.
+
+    Names alone are compared. Texts are then read only for the span of time in which the new files
+    landed, and cut to their headers before they could be shuffled.
+    """
+    entry = F.struct(*_LISTING.names)
+    names = materialize(
+        files.select(*_LISTING.names)
+        .join(loaded, "filename", "left_anti")
+        .join(empty_files.select(entry.alias("seen")), entry == F.col("seen"), "left_anti")
+    )
+    landed = F.unix_micros("modified_at")
+    first, last = names.agg(F.min(landed), F.max(landed)).first()
+    in_span = F.col("modified_at").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
+    heads = files.where(in_span | F.isnull("modified_at")).select(
+        "filename", without_body(F.col("raw_text")).alias("head")
+    )
+    return heads.join(names, "filename").withColumnRenamed("head", "raw_text")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.operators.ordering import first_per_group
-from mailgauge.schemas import REVISIONS
+from mailgauge.schemas import REVISIONS, schema_of
 from mailgauge.sources.versioned import VersionedTable
 
 _PRECEDENCE = ("revised_at", "revision_id")
+_NAMES = schema_of(REVISIONS["filename"])
 
 
 class MessageStore:
@@ -19,6 +20,8 @@ class MessageStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, REVISIONS, key=["filename"])
+        # Kept apart from the table, whose first version a retention job may remove.
+        self._first_saved = VersionedTable(spark, f"{path}/first_saved", _NAMES)
 
     @classmethod
     def create(cls, messages: DataFrame, path: str) -> "MessageStore":
@@ -26,6 +29,8 @@ class MessageStore:
         store = cls(messages.sparkSession, path)
         unrevised = {name: F.lit(None).cast(REVISIONS[name].dataType) for name in _PRECEDENCE}
         store.table.replace(0, messages.withColumns(unrevised))
+        if store._first_saved.version() < 0:
+            store._first_saved.replace(0, store.table.read(0))
         return store
 
     def apply(self, revisions: DataFrame) -> None:
@@ -42,7 +47,7 @@ class MessageStore:
 
     def revised_messages(self) -> DataFrame:
         """The messages that have a revision, and whether revisions ``inserted`` them."""
-        first_saved = self.table.read(0).select("filename", F.lit(False).alias("inserted"))
+        first_saved = self._first_saved.read().select("filename", F.lit(False).alias("inserted"))
         revised = self._revised().drop("revised_at")
         return revised.join(first_saved, "filename", "left").fillna({"inserted": True})
 

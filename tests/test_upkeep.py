@@ -1,6 +1,7 @@
 """Saved tables under updates, reruns and stops in the middle."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from mailgauge import schemas
 from mailgauge.operators.counts import daily_counts
 from mailgauge.operators.replies.turn import turn_replies
 from mailgauge.plans import upkeep
+from mailgauge.session import default_settings
+from mailgauge.sources.tables import read_table
 from mailgauge.sources.versioned import VersionedTable
-from mailgauge.upkeep.ingest import load_new_mail, loaded_messages
+from mailgauge.upkeep.ingest import load_new_mail, loaded_messages, unseen_files
 from mailgauge.upkeep.refresh import SavedDailyCounts, SavedTurnReplies
 from mailgauge.upkeep.revisions import MessageStore
 from tests import awkward_mail
@@ -47,6 +50,49 @@ def test_a_partitioned_table_keeps_every_row_when_its_parts_are_merged(spark, tm
     assert len(table.read().inputFiles()) == 3
 
 
+def test_seventy_small_changes_never_rewrite_the_base(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), KEY_AND_VALUE, key=["key"])
+    table.replace(0, spark.range(1000).selectExpr("string(id) AS key", "0 AS value"))
+    base = set(table.read().inputFiles())
+    for version in range(1, 71):
+        table.write(version, frame(spark, [{"key": str(version), "value": 1}], KEY_AND_VALUE))
+    assert base < set(table.read().inputFiles())
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 10
+    assert tuples(table.read().groupBy("value").count()) == [(0, 930), (1, 70)]
+
+
+def test_no_result_reads_a_folder_that_is_listed_as_unused(spark, tmp_path):
+    stored = awkward_mail.messages(35)
+    store = MessageStore.create(frame(spark, stored[:3]), str(tmp_path))
+    revisions = awkward_mail.revisions(stored, 70)
+    for batch in range(7):
+        store.apply(frame(spark, revisions[batch::7], schemas.REVISIONS))
+    unused = store.table.unused_folders(7)
+    assert len(unused) == 7
+    assert not [f for f in store.revised_messages().inputFiles() if any(u in f for u in unused)]
+    first_saved = {row["filename"] for row in stored[:3]}
+    for filename, inserted in tuples(store.revised_messages(), "filename", "inserted"):
+        assert inserted == (filename not in first_saved)
+
+
+def test_a_later_load_reads_only_new_files_and_shuffles_no_text(spark, small_tables, capsys):
+    files = read_table(spark, small_tables, "mail_files")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loaded = files.where("modified_at < '2024-07-01'")
+        unseen_files(files, loaded, files.limit(0)).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\n(Input.*)", plan)
+    assert shuffled and "raw_text" not in str(shuffled)
+    assert "GreaterThanOrEqual(modified_at,2024-0" in plan
+
+
+def test_an_empty_file_is_loaded_once_it_is_filled(spark, tmp_path):
+    for text, landed in (("", 1), ("", 1), ("From: a", 2)):
+        row = {"filename": "1.txt", "raw_text": text, "modified_at": landed}
+        load_new_mail(frame(spark, [row], schemas.RAW_MAIL), str(tmp_path))
+    assert tuples(loaded_messages(spark, str(tmp_path)), "sender", "run_no") == [("a", 3)]
+
+
 def test_repeating_a_version_changes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), KEY_AND_VALUE)
     for value in (1, 2):
