@@ -1,6 +1,7 @@
-"""The command line: the two reports and ingest for real files, and any job on a data folder."""
+"""The command line: reports and loads for real files, and any job on a data folder."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge.plans import ingest, reports
 from mailgauge.session import build_session
+from mailgauge.sources.bundles import BUNDLE_BYTES
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,21 +31,37 @@ def _parser() -> argparse.ArgumentParser:
 
     def on_files(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("paths", nargs="+", help="folders, globs or files of .txt messages")
+        sub.add_argument("paths", nargs="+", help="folders, globs or files")
         sub.add_argument("--output", required=True, help="the folder to create")
-        sub.add_argument("--day-zone", help="take days in this zone, not on each sender's clock")
         sub.set_defaults(command=command)
         return sub
 
     report = on_files("report", reports.mail_report_from_paths, "write the full text report")
     report.add_argument("--messages", dest="messages_path", help="also save the parsed messages")
-    on_files("word-report", reports.word_rule_report_from_paths, "report by the subject-word rule")
-    on_files("ingest", ingest.ingest_from_paths, "save the parsed messages as Parquet")
+    for sub in (
+        report,
+        on_files("word-report", reports.word_rule_report_from_paths, "report by subject words"),
+        on_files("ingest", ingest.ingest_from_paths, "save the parsed messages as Parquet"),
+    ):
+        sub.add_argument("--day-zone", help="take days in this zone, not on each sender's clock")
+    on_files("load-archives", ingest.load_archives_from_paths, "save the messages of .tar.gz files")
+    pack = on_files("pack", _pack, "pack small files into bundles, and save their messages")
+    pack.add_argument("--bundles", dest="bundles_path", required=True, help="a folder to create")
+    pack.add_argument("--max-bytes", type=int, default=BUNDLE_BYTES, help="the size of a bundle")
 
     run = commands.add_parser("run", help="run a job on a folder of tables")
     run.add_argument("job", type=_find_job, help="a job of mailgauge.plans: counts.daily_counts")
     run.add_argument("data_dir", help="the folder that holds mail_records.parquet and the rest")
     run.add_argument("--output", help="save the result as Parquet instead of showing its top")
+    run.add_argument(
+        "--set",
+        dest="settings",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an argument of the job, as JSON or plain text: max_lag_ms=60000",
+    )
     run.set_defaults(command=_run)
     return parser
 
@@ -56,8 +74,22 @@ def _find_job(name: str) -> Job:
         raise argparse.ArgumentTypeError(f"there is no job {name!r}") from None
 
 
-def _run(spark: SparkSession, job: Job, data_dir: str, output: str | None) -> None:
-    result = job(spark, data_dir)
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+def _pack(spark: SparkSession, **options) -> None:
+    ingest.load_packed_from_paths(spark, **options).groupBy().sum().show()
+
+
+def _run(
+    spark: SparkSession, job: Job, data_dir: str, output: str | None, settings: list[tuple]
+) -> None:
+    result = job(spark, data_dir, **dict(settings))
     if output:
         result.write.parquet(output)
     else:

@@ -10,6 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
+        self._spark = spark
         self._jvm = context._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._filesystem = self._path.getFileSystem(context._jsc.hadoopConfiguration())
@@ -26,6 +27,14 @@ class Location:
         """Whether a file or folder is there."""
         return self._filesystem.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._filesystem.isDirectory(self._path)
+
+    def parent(self) -> "Location":
+        """The folder above this path."""
+        return Location(self._spark, self._filesystem.makeQualified(self._path).getParent().toString())
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a regular expression; none if there is no folder."""
         if not self.exists():

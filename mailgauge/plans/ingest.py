@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailgauge.filesystem import require_new
 from mailgauge.operators.parse import parse_messages
 from mailgauge.operators.skew import spread
 from mailgauge.sources import archives, bundles, tables
-from mailgauge.sources.files import Paths, read_mail_files
+from mailgauge.sources.files import Paths, common_folder, read_mail_files
+from mailgauge.upkeep import loads
 from mailgauge.workspace import new_folder
 
 
@@ -40,6 +42,35 @@ def ingest_mail_archives(
     return archives.ingest_archives(uploads, output or new_folder(spark, "ingested")).mail
 
 
+def load_archives_from_paths(spark: SparkSession, paths: Paths, output: str) -> DataFrame:
+    """Load real ``.tar.gz`` files, and account for each as loaded, repeated or damaged.
+
+    ``<output>`` becomes a data folder with ``mail_records`` and the returned ``load_record``.
+    Archives are named from the innermost folder that holds all the paths.
+    """
+    require_new(spark, output)
+    uploads = archives.read_archive_files(spark, paths, common_folder(spark, paths))
+    return loads.load_archives(
+        uploads, f"{output}/mail_records.parquet", f"{output}/load_record.parquet"
+    )
+
+
+def load_packed_from_paths(
+    spark: SparkSession,
+    paths: Paths,
+    bundles_path: str,
+    output: str,
+    max_bytes: int = bundles.BUNDLE_BYTES,
+) -> DataFrame:
+    """Pack real mail files, save their messages from the bundles, and reconcile each folder.
+
+    Files are named from the innermost folder that holds all the paths, and are left as they are.
+    """
+    require_new(spark, bundles_path, output)
+    raw = read_mail_files(spark, paths, common_folder(spark, paths))
+    return loads.load_through_bundles(raw, bundles_path, output, max_bytes)
+
+
 def pack_mail_files(
     spark: SparkSession,
     data_dir: str,
@@ -53,8 +84,12 @@ def pack_mail_files(
 
 
 def compact_messages(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_files: int = 20,
+    cache: bool = False,
 ) -> DataFrame:
-    """Rewrite the message table into a few files and read it back."""
+    """Rewrite the message table into a few files and read it back, with ``cache`` into memory."""
     output = output or new_folder(spark, "compacted")
-    return tables.compact_messages(tables.read_records(spark, data_dir), output, max_files)
+    return tables.compact_messages(tables.read_records(spark, data_dir), output, max_files, cache)

@@ -3,7 +3,6 @@
 import gzip
 import io
 import tarfile
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mailgauge.operators.parse import MAIL_SUFFIX, parse_messages
 from mailgauge.schemas import MESSAGE_COLUMNS
 from mailgauge.session import ship_with_tasks
+from mailgauge.sources.files import Paths, read_whole_files
 
 ship_with_tasks(__name__)
 
@@ -27,9 +27,13 @@ _OPENED = pa.schema(
         "problem": pa.string(),
     }
 )
-_DAMAGE = (tarfile.TarError, zlib.error, EOFError, OSError, ValueError, OverflowError)
 _BATCH_BYTES = 16 << 20
 
+ARCHIVE_SUFFIX = ".tar.gz"
+
+# A mail file becomes one row. An archive that claims a larger one is set aside as unreadable.
+MAX_MEMBER_BYTES = 256 << 20
+
 
 class Unpacked(NamedTuple):
     """The tables saved in ``<path>/output=mail`` and ``<path>/output=unreadable``."""
@@ -38,10 +42,12 @@ class Unpacked(NamedTuple):
     unreadable: DataFrame
 
 
-def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``.tar.gz`` files under a folder or glob as a table of archives."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.tar.gz")
-    return files.select("path", "content").toDF("archive_name", "archive_bytes")
+def read_archive_files(
+    spark: SparkSession, paths: Paths, relative_to: str | None = None
+) -> DataFrame:
+    """The ``.tar.gz`` files of a folder, a glob or a list as a table of archives."""
+    files = read_whole_files(spark, paths, ARCHIVE_SUFFIX, relative_to)
+    return files.toDF("archive_name", "archive_bytes")
 
 
 def open_archives(archives: DataFrame) -> DataFrame:
@@ -62,9 +68,14 @@ def unpack_archives(archives: DataFrame, path: str) -> Unpacked:
 
 def ingest_archives(archives: DataFrame, path: str) -> Unpacked:
     """Like ``unpack_archives``, but save parsed messages named ``<archive>/<member>``."""
+    return _save(parse_archives(archives), MESSAGE_COLUMNS, path)
+
+
+def parse_archives(archives: DataFrame) -> DataFrame:
+    """``open_archives`` with parsed messages in place of the mail files."""
     filename = F.concat_ws("/", "archive_name", "member_name")
     raw = open_archives(archives).withColumn("filename", filename)
-    return _save(parse_messages(raw, keep=("archive_name", "problem")), MESSAGE_COLUMNS, path)
+    return parse_messages(raw, keep=("archive_name", "problem"))
 
 
 def _save(opened: DataFrame, mail_columns: Sequence[str], path: str) -> Unpacked:
@@ -94,19 +105,33 @@ def _open_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _open_archive(content: bytes) -> Iterator[dict]:
-    """Check the archive to its last byte, then go through it again for the texts."""
+    """Prove the archive and all its mail readable, then go through it again for the texts."""
     with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
         try:
             archive = tarfile.TarFile(fileobj=stream, encoding="utf-8", errors="replace")
-            latest = {member.name: member for member in archive}
+            latest = {member.name: _proven(archive, member) for member in archive}
             _require_proper_end(stream, archive.offset)
-        except _DAMAGE as error:
+        # Hostile headers make the standard parser fail in many ways, even by endless recursion.
+        except Exception as error:
             yield {"problem": f"{type(error).__name__}: {error}"}
             return
-        for member in sorted(latest.values(), key=lambda member: member.offset):
-            if member.isreg() and member.size and member.name.endswith(MAIL_SUFFIX):
-                text = archive.extractfile(member).read().decode(errors="replace")
-                yield {"member_name": member.name, "n_bytes": member.size, "raw_text": text}
+        for member in sorted(filter(_is_mail, latest.values()), key=lambda member: member.offset):
+            text = archive.extractfile(member).read().decode(errors="replace")
+            yield {"member_name": member.name, "n_bytes": member.size, "raw_text": text}
+
+
+def _is_mail(member: tarfile.TarInfo) -> bool:
+    return member.isreg() and member.size > 0 and member.name.endswith(MAIL_SUFFIX)
+
+
+def _proven(archive: tarfile.TarFile, member: tarfile.TarInfo) -> tarfile.TarInfo:
+    if member.size < 0 or archive.offset < member.offset_data:
+        raise tarfile.ReadError("a member has a negative size")
+    if _is_mail(member):
+        if member.size > MAX_MEMBER_BYTES:
+            raise tarfile.ReadError(f"a mail file has {member.size} bytes")
+        archive.extractfile(member).read()
+    return member
 
 
 def _require_proper_end(stream: gzip.GzipFile, end_of_members: int) -> None:

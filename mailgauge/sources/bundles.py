@@ -1,4 +1,4 @@
-"""Bundles: very many small mail files packed into a few Parquet folders of bounded size."""
+"""Bundles: very many small mail files packed into groups of bounded size in large Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,8 +39,11 @@ def assign_bundles(raw: DataFrame, max_bytes: int = BUNDLE_BYTES) -> DataFrame:
 
 
 def write_bundles(raw: DataFrame, path: str, max_bytes: int = BUNDLE_BYTES) -> None:
-    """Pack raw mail into one folder per bundle. An existing path is an error and stays."""
-    assign_bundles(raw, max_bytes).write.partitionBy("bundle").parquet(path)
+    """Pack raw mail into one folder with a file per task. An existing path is an error and stays.
+
+    The files are sorted by bundle, so a reader of one bundle skips the others by their statistics.
+    """
+    assign_bundles(raw, max_bytes).sortWithinPartitions("bundle", "filename").write.parquet(path)
 
 
 def read_bundles(spark: SparkSession, path: str) -> DataFrame:

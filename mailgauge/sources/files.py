@@ -1,7 +1,11 @@
 """Folders of many small files: raw mail and plain text."""
 
+import re
 from collections.abc import Sequence
+from os.path import commonprefix
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,8 @@ from mailgauge.session import default_settings
 
 Paths = str | Sequence[str]
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # Left to itself, Spark starts a task per folder to list and a task per 32 small files to read.
@@ -31,15 +37,35 @@ def read_mail_files(
 
     The columns are ``filename``, ``raw_text``, ``n_bytes`` and ``modified_at``. Files of other
     kinds are dropped while listing and never opened. ``filename`` is the unescaped path, without
-    the folder ``relative_to`` if one is given. Bytes that are not UTF-8 become U+FFFD.
+    the folder ``relative_to`` if one is given. Bytes that are not UTF-8 become U+FFFD. A path that
+    exists as written is never taken for a glob.
     """
-    n_tasks = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}
-    with default_settings(spark, listing):
-        files = spark.read.load(_as_list(paths), "binaryFile", **_listing_options(suffix))
-    if spark.conf.get("spark.sql.files.openCostInBytes", None) is None:
-        files = files.coalesce(max(n_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
-    return _as_raw_mail(files, relative_to)
+    return _as_raw_mail(_scan(spark, paths, suffix), relative_to)
+
+
+def read_whole_files(
+    spark: SparkSession, paths: Paths, suffix: str, relative_to: str | None = None
+) -> DataFrame:
+    """The ``filename`` and ``content`` of every file with the suffix, the empty ones too."""
+    files = _scan(spark, paths, suffix)
+    # Spark lists empty files but gives them no row. They are what a scan of the names lacks.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    everything = files.select("path", "content").union(empty)
+    return everything.select(_filename(spark, relative_to).alias("filename"), "content")
+
+
+def common_folder(spark: SparkSession, paths: Paths) -> str:
+    """The innermost folder that holds all the paths, and whatever those that are globs match."""
+
+    def steps_to_folder(path: str) -> list[str]:
+        location = Location(spark, path)
+        while not location.is_folder():
+            location = location.parent()
+        return location.qualified().split("/")
+
+    return "/".join(commonprefix([steps_to_folder(path) for path in _as_list(paths)])) + "/"
 
 
 def watch_mail_files(
@@ -56,7 +82,18 @@ def watch_mail_files(
 
 def read_text(spark: SparkSession, paths: Paths, whole: bool = False) -> DataFrame:
     """Plain text as the column ``text``: one row per line, or per ``whole`` file."""
-    return spark.read.text(_as_list(paths), wholetext=whole, recursiveFileLookup=True).toDF("text")
+    globs = _as_globs(spark, paths)
+    return spark.read.text(globs, wholetext=whole, recursiveFileLookup=True).toDF("text")
+
+
+def _scan(spark: SparkSession, paths: Paths, suffix: str) -> DataFrame:
+    n_tasks = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}
+    with default_settings(spark, listing):
+        files = spark.read.load(_as_globs(spark, paths), "binaryFile", **_listing_options(suffix))
+    if spark.conf.get("spark.sql.files.openCostInBytes", None) is None:
+        files = files.coalesce(max(n_tasks, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+    return files
 
 
 def _as_raw_mail(files: DataFrame, relative_to: str | None) -> DataFrame:
@@ -80,5 +117,15 @@ def _listing_options(suffix: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}", **_NO_LOCAL_CHECKSUMS}
 
 
+def _as_globs(spark: SparkSession, paths: Paths) -> list[str]:
+    """Spark takes every path for a glob, so those that exist as written are escaped."""
+    return [
+        _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+        if _GLOB_CHARACTER.search(path) and Location(spark, path).exists()
+        else path
+        for path in _as_list(paths)
+    ]
+
+
 def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from mailgauge import schemas
+from mailgauge import cli, schemas
 from mailgauge.operators.parse import parse_messages
 from mailgauge.plans import ingest, text
 from mailgauge.sources import archives, bundles, tables
@@ -49,6 +49,12 @@ def test_globs_and_lists_of_paths_give_each_file_once(spark, tmp_path):
     assert tuples(files, "filename") == [("a/1.txt",), ("b/latin.txt",)]
 
 
+def test_a_path_that_exists_as_written_is_no_glob(spark, tmp_path):
+    root = write_files(tmp_path, {"[Gmail]/2.txt": "x", "G/2.txt": "x", "{a,b}*/3.txt": "x"})
+    files = read_mail_files(spark, [f"{root}/[Gmail]/2.txt", f"{root}/{{a,b}}*"], relative_to=root)
+    assert tuples(files, "filename") == [("[Gmail]/2.txt",), ("{a,b}*/3.txt",)]
+
+
 def test_text_files_by_line_and_whole(spark, tmp_path):
     root = write_files(tmp_path, {"one": "I saw\r\nthe  sea I\nsaw", "deep/two": "I\nsaw the sea,"})
     counts = [("I", 3), ("saw", 3), ("sea", 1), ("sea,", 1), ("the", 2)]
@@ -75,6 +81,13 @@ def test_a_taken_output_path_is_an_error_and_stays(spark, small_tables, tmp_path
     assert [path.read_text() for path in tmp_path.iterdir()] == ["me"]
 
 
+def sparse_archive(extents: str, size: int) -> bytes:
+    """An archive whose one member has three bytes, and claims to be a sparse file."""
+    member = tarfile.TarInfo("a.txt")
+    member.size, member.pax_headers = 3, {"GNU.sparse.map": extents, "GNU.sparse.size": str(size)}
+    return gzip.compress((member.tobuf(tarfile.PAX_FORMAT) + b"abc").ljust(10_240, b"\0"))
+
+
 def test_damaged_archives_are_set_aside_whole(spark, tmp_path):
     members = [
         ("d.txt", None),
@@ -87,6 +100,7 @@ def test_damaged_archives_are_set_aside_whole(spark, tmp_path):
     ]
     plain = tar_bytes(members)
     sound = gzip.compress(plain)
+    long_name_header = tarfile.TarInfo("n" * 200).tobuf(tarfile.GNU_FORMAT)[:1024]
     damaged = {
         "empty": b"",
         "no gzip": plain,
@@ -96,6 +110,9 @@ def test_damaged_archives_are_set_aside_whole(spark, tmp_path):
         "checksum wrong": sound[:-8] + bytes(8),
         "cut between members": gzip.compress(plain[:1536]),
         "header overwritten": gzip.compress(plain[:1536] + b"x" * 512 + plain[2048:]),
+        "sparse beyond its data": sparse_archive("0,999999", 999_999),
+        "sparse and enormous": sparse_archive("0,3", 1 << 40),
+        "endless long names": gzip.compress(long_name_header * 2000 + plain),
     }
     uploads = spark.createDataFrame([("sound", sound), *damaged.items()], schemas.ARCHIVES)
     mail, unreadable = archives.unpack_archives(uploads, f"{tmp_path}/unpacked")
@@ -150,6 +167,7 @@ def test_bundles_are_bounded_and_few_and_lose_nothing(spark, tmp_path, sizes):
         contents[row.bundle].append(len(row.raw_text.encode()))
     assert all(sum(held) <= limit or len(held) == 1 for held in contents.values())
     assert len(contents) <= 2 * math.ceil(sum(sizes) / limit)
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 8
 
 
 def test_the_manifest_describes_every_mail_file(spark, awkward_tables):
@@ -157,3 +175,38 @@ def test_the_manifest_describes_every_mail_file(spark, awkward_tables):
     assert tuples(ingest.pack_mail_files(spark, awkward_tables).drop("bundle")) == [
         (name, len(raw.encode()), hashlib.sha256(raw.encode()).hexdigest()) for name, raw in texts
     ]
+
+
+def test_a_folder_of_uploads_is_loaded_and_accounted_for(spark, tmp_path):
+    whole = b"From: a\nTo: b\nSubject: s\nDate: 1 Jan 2024 10:00 +0000"
+    sound = gzip.compress(tar_bytes([("1.txt", whole), ("d/2.txt", b"a note")]))
+    no_mail = gzip.compress(tar_bytes([("1.cat", whole)]))
+    uploads = {"a": sound, "b": sound, "c": sound[:40], "d": sound[:40], "é %41+": b"", "f": no_mail}
+    root = write_files(tmp_path / "in box", {f"{name}.tar.gz": data for name, data in uploads.items()})
+    cli.main(["load-archives", root, "--output", f"{tmp_path}/out"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/load_record.parquet")) == [
+        ("a.tar.gz", len(sound), "loaded", None, 2, 1),
+        ("b.tar.gz", len(sound), "repeat", "a.tar.gz", 0, 0),
+        ("c.tar.gz", 40, "damaged", None, 0, 0),
+        ("d.tar.gz", 40, "damaged", None, 0, 0),
+        ("f.tar.gz", len(no_mail), "loaded", None, 0, 0),
+        ("é %41+.tar.gz", 0, "damaged", None, 0, 0),
+    ]
+    saved = tables.read_records(spark, f"{tmp_path}/out")
+    assert tuples(saved, "filename") == [("a.tar.gz/1.txt",), ("a.tar.gz/d/2.txt",)]
+    with pytest.raises(FileExistsError):
+        ingest.load_archives_from_paths(spark, f"{root}/[ab]*", f"{tmp_path}/out")
+
+
+def test_a_folder_tree_is_packed_loaded_and_reconciled(spark, tmp_path):
+    root = write_files(tmp_path / "tree", TREE | {"top.txt": "To: a, b"})
+    outputs = f"{tmp_path}/bundles", f"{tmp_path}/messages"
+    assert tuples(ingest.load_packed_from_paths(spark, f"{root}/*", *outputs, max_bytes=10)) == [
+        ("", 1, 8, 1, 2, 1),
+        ("a", 1, 15, 1, 1, 1),
+        ("a/100% done/q1+q2", 1, 4, 1, 0, 1),
+        ("b", 2, 10, 2, 0, 2),
+    ]
+    cli.main(["pack", f"{root}/b", "--bundles", f"{tmp_path}/b2", "--output", f"{tmp_path}/m2"])
+    saved = tables.read_messages(spark, f"{tmp_path}/m2")
+    assert tuples(saved, "filename") == [("%41.txt",), ("latin.txt",)]
