@@ -21,12 +21,13 @@ from mailgauge.functions.headers import first_header_value, header_fields
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by, flow_counts
 from mailgauge.operators.ordering import first_per_group
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 # Groups: the initial, and the surname with the domain.
 _FULL_FORM = r"\A(\p{L})[\p{L}'-]+\.([\p{L}'-]+@[^@]+)\z"
 
 
+@releases_steps
 def resolve_aliases(messages: DataFrame, raw: DataFrame, min_familiar: float = 0.5) -> DataFrame:
     """Every ``address`` of the messages with its ``person`` and the rule it was ``matched_by``.
 
@@ -69,13 +70,16 @@ def person_totals(messages: DataFrame, aliases: DataFrame, *within: str) -> Data
 
     A message that lists several aliases of one person counts once.
     """
-    # Only a broadcast can list someone twice, so all other rows are summed up before the shuffle.
+    # Only a broadcast can list someone twice, so all other rows are summed up before the join.
     broadcast = F.when(audience.is_broadcast(), F.col("filename")).alias("broadcast")
     listed_in = F.when(~F.col("is_sender"), F.col("broadcast")).alias("listed_in")
-    roles = audience.per_participant(messages, broadcast, *within).join(aliases, "address")
+    roles = audience.per_participant(messages, broadcast, *within)
     n_messages = F.when(F.isnull("listed_in"), F.col("n")).otherwise(1)
     return (
-        count_by(roles, "person", *within, "is_sender", listed_in)
+        count_by(roles, "address", *within, "is_sender", listed_in)
+        .join(aliases, "address")
+        .groupBy("person", *within, "is_sender", "listed_in")
+        .agg(F.sum("n").alias("n"))
         .groupBy("person", *within)
         .agg(
             F.sum(F.when(F.col("is_sender"), n_messages).otherwise(0)).alias("person_n_sent"),

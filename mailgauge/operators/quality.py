@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from mailgauge import schemas
 from mailgauge.functions.addresses import distinct_entries
 from mailgauge.functions.clock import HOUR_MS, floor_div
+from mailgauge.functions.paths import folder_of
 from mailgauge.operators import audience
 from mailgauge.operators.skew import with_group_totals
+from mailgauge.workspace import materialize
 
 _DEFECT_COUNTS = {
     "n_no_subject": schemas.MISSING_SUBJECT,
@@ -16,8 +18,8 @@ _DEFECT_COUNTS = {
     "n_no_date": schemas.MISSING_DATE,
 }
 
-# Dated messages that agree in these are copies of each other.
-_COPY_KEY = ("sent_ms", "sender", "subject", "audience")
+# A message may have been exported under this many time zones. More times make a series.
+_MAX_TIME_ZONES = 3
 
 
 def defect_rows(messages: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def defective_messages(messages: DataFrame) -> DataFrame:
 
 def defect_rates_by_folder(messages: DataFrame) -> DataFrame:
     """Per folder: the messages, the share that is defective, and a count for each defect."""
-    folder = F.regexp_extract("filename", r"(?s)\A(.*)/", 1).alias("folder")
+    folder = folder_of("filename").alias("folder")
     n_defective = F.count_if(F.size("defects") > 0)
     return messages.groupBy(folder).agg(
         F.count("*").alias("n_messages"),
@@ -56,54 +58,61 @@ def refiled_copies(messages: DataFrame) -> DataFrame:
     A group's filenames make up one row of the result. Where a group may be too large for that,
     use ``surplus_copies``, which says the same in one row per file.
     """
+    keyed = materialize(_with_digest(messages, "sent_ms").drop("sent_ms"))
+    refiled = keyed.groupBy("digest").count().where(F.col("count") > 1)
     groups = (
-        _with_copy_key(messages)
-        .groupBy(*_COPY_KEY)
-        .agg(F.sort_array(F.collect_list("filename")).alias("files"), F.count("*").alias("n_files"))
-        .where(F.col("n_files") > 1)
+        keyed.join(refiled, "digest")
+        .groupBy("digest", "count", "n_recipients")
+        .agg(F.sort_array(F.collect_list("filename")).alias("files"))
     )
     return groups.select(
         F.get("files", 0).alias("first_file"),
         F.slice("files", 2, F.size("files")).alias("other_files"),
-        "n_files",
-        ((F.col("n_files") - 1) * F.size("audience")).alias("surplus_deliveries"),
+        F.col("count").alias("n_files"),
+        ((F.col("count") - 1) * F.col("n_recipients")).alias("surplus_deliveries"),
     )
 
 
 def surplus_copies(messages: DataFrame) -> DataFrame:
     """Every copy but its group's first, with the group's ``first_file`` and ``n_files``."""
-    keyed = _with_copy_key(messages).select("filename", F.struct(*_COPY_KEY).alias("message"))
+    keyed = _with_digest(messages, "sent_ms").select("filename", "digest")
     grouped = with_group_totals(
-        keyed, "message", "filename", first_file=(F.min, "filename"), n_files=(F.sum, F.lit(1))
+        keyed, "digest", "filename", first_file=(F.min, "filename"), n_files=(F.sum, F.lit(1))
     )
-    return grouped.where("n_files > 1 AND filename <> first_file").drop("message")
+    return grouped.where("n_files > 1 AND filename <> first_file").drop("digest")
 
 
 def shifted_copies(messages: DataFrame, max_hours: int = 14) -> DataFrame:
     """Messages that repeat an earlier one a whole number of hours later, to the millisecond.
 
-    That is the trace of one message exported twice under different time zones. Each distinct time
-    gives one row: its least ``filename`` and ``n_files``, and the ``earlier_file`` that it follows
-    by ``shift_hours``.
+    That is the trace of one message exported twice under different time zones. Scheduled mail
+    leaves the same trace, so a message is left out if it recurs at equal steps, or more often than
+    time zones explain. Each distinct time gives one row: its least ``filename`` and ``n_files``,
+    and the ``earlier_file`` that it follows by ``shift_hours``.
     """
-    content = [name for name in _COPY_KEY if name != "sent_ms"]
-    within_hour = F.pmod("sent_ms", F.lit(HOUR_MS))
     # A partition has at most one row per hour, however many copies there are.
-    hourly = Window.partitionBy(within_hour, *content).orderBy("sent_ms")
+    series = Window.partitionBy(F.pmod("sent_ms", F.lit(HOUR_MS)), "digest")
+    hourly = series.orderBy("sent_ms")
     shift_hours = floor_div(F.col("sent_ms") - F.lag("sent_ms").over(hourly), HOUR_MS)
+    n_times = F.count("*").over(series)
+    has_equal_steps = F.min("shift_hours").over(series) == F.max("shift_hours").over(series)
     return (
-        _with_copy_key(messages)
-        .groupBy(*_COPY_KEY)
+        _with_digest(messages)
+        .groupBy("digest", "sent_ms")
         .agg(F.min("filename").alias("filename"), F.count("*").alias("n_files"))
         .withColumns({"earlier_file": F.lag("filename").over(hourly), "shift_hours": shift_hours})
-        .where(F.col("shift_hours") <= max_hours)
-        .drop(*_COPY_KEY)
+        .withColumn("recurs", (n_times > _MAX_TIME_ZONES) | ((n_times > 2) & has_equal_steps))
+        .where((F.col("shift_hours") <= max_hours) & ~F.col("recurs"))
+        .drop("digest", "sent_ms", "recurs")
     )
 
 
-def _with_copy_key(messages: DataFrame) -> DataFrame:
-    return (
-        messages.where(F.isnotnull("sent_ms"))
-        .withColumn("audience", F.sort_array(audience.recipients()))
-        .select("filename", *_COPY_KEY)
+def _with_digest(messages: DataFrame, *also: str) -> DataFrame:
+    """Dated messages, narrowed to a SHA-256 of their sender, subject and set of recipients."""
+    content = F.struct("sender", "subject", F.sort_array(audience.recipients()), *also)
+    return messages.where(F.isnotnull("sent_ms")).select(
+        "filename",
+        "sent_ms",
+        audience.n_recipients().alias("n_recipients"),
+        F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"),
     )

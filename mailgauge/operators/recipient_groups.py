@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 # Lists up to this length are cheap to pair up, and are never skipped.
 _SHORT_LIST = 12
 
 
+@releases_steps
 def frequent_recipient_groups(messages: DataFrame, min_messages: int = 10) -> DataFrame:
     """Every set of two or three addresses that at least ``min_messages`` messages list together."""
     members = F.sort_array(audience.recipients()).alias("members")

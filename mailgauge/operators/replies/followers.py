@@ -46,7 +46,8 @@ class Stretches:
             .withColumn("stretch", F.explode(F.sequence(reaching, own)))
             .withColumn("guest", F.col("stretch") != own)
         )
-        ordinary, crowded = split_crowded(rows, [*DIALOGUE, "stretch"], MAX_STRETCH_ROWS)
+        key = [*DIALOGUE, "stretch"]
+        ordinary, crowded = split_crowded(rows, key, MAX_STRETCH_ROWS, sample_by="filename")
         return cls(ordinary, None if crowded is None else materialize(crowded), reach_ms)
 
     def with_followers(self, *carried: Column) -> DataFrame:

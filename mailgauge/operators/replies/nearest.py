@@ -50,7 +50,7 @@ def with_last_original(deliveries: DataFrame) -> DataFrame:
 
 def split_long_dialogues(deliveries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Deliveries as rows of ordinary dialogues and of those too long for one task, if any."""
-    return split_crowded(to_dialogues(deliveries), DIALOGUE, MAX_DIALOGUE_ROWS)
+    return split_crowded(to_dialogues(deliveries), DIALOGUE, MAX_DIALOGUE_ROWS, "filename")
 
 
 def search_in_slices(rows: DataFrame, later: bool) -> DataFrame:

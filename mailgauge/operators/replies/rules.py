@@ -17,16 +17,17 @@ FASTEST_FIRST = ("lag_ms", *PAIR_KEY)
 
 
 class Rule(NamedTuple):
-    """How a rule pairs messages, and its lag limit where the caller gives none."""
+    """How a rule pairs messages, its default lag limit, and whether a lag may equal the limit."""
 
     match: Callable[[DataFrame, int], DataFrame]
     default_lag_ms: int
+    includes_limit: bool = False
 
 
 RULES = {
     "turn": Rule(turn_replies, TURN_LAG_MS),
     "first": Rule(first_replies, FIRST_LAG_MS),
-    "words": Rule(word_replies, WORDS_LAG_MS),
+    "words": Rule(word_replies, WORDS_LAG_MS, includes_limit=True),
 }
 
 

@@ -26,8 +26,8 @@ def first_answers(messages: DataFrame) -> DataFrame:
 
 
 def answer_lags(messages: DataFrame) -> DataFrame:
-    """Only the ``lag_ms`` of ``first_answers``, for which no filename is read or shuffled."""
-    return first_answers(messages.withColumn("filename", F.lit(0))).select("lag_ms")
+    """Only the ``lag_ms`` of ``first_answers``. A hash is enough to tell the copies apart."""
+    return first_answers(messages.withColumn("filename", F.xxhash64("filename"))).select("lag_ms")
 
 
 def answered_within(limit_ms: int) -> Column:
@@ -125,10 +125,11 @@ def broadcast_response_rates(messages: DataFrame, limit_ms: int = HOUR_MS) -> Da
 
 
 def reply_speed_by_category(messages: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per category: its messages, those that anyone answered, and their exact median wait."""
+    """Per category: its dated messages, those that anyone answered, and their exact median wait."""
     waits = first_answers(messages).where(F.isnotnull("lag_ms")).select("filename", "lag_ms")
+    dated = messages.where(F.isnotnull("sent_ms"))
     per_message = (
-        waits.unionByName(messages.select("filename"), allowMissingColumns=True)
+        waits.unionByName(dated.select("filename"), allowMissingColumns=True)
         .groupBy("filename")
         .agg(F.min("lag_ms").alias("wait_ms"))
     )

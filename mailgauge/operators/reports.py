@@ -15,7 +15,7 @@ from mailgauge.operators.counts import daily_counts, top_direct_and_broadcast
 from mailgauge.operators.ordering import number_rows
 from mailgauge.operators.quality import defect_sample
 from mailgauge.operators.replies.rules import FASTEST_FIRST, fastest_pairs, find_replies
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 # The headings and line layouts of the reports.
 COUNTS_HEADING = "Daily Counts:"
@@ -36,6 +36,7 @@ def count_report(messages: DataFrame) -> DataFrame:
     return _assemble(_count_sections(messages))
 
 
+@releases_steps
 def mail_report(messages: DataFrame) -> DataFrame:
     """The count report, the fastest replies by turn and by first answer, and the first defects."""
     defect_line = F.format_string(DEFECT_LINE, "defect", "filename")
@@ -49,6 +50,7 @@ def mail_report(messages: DataFrame) -> DataFrame:
     )
 
 
+@releases_steps
 def word_rule_report(messages: DataFrame) -> DataFrame:
     """The count report, the fastest replies by subject words, and all malformed files.
 
@@ -66,6 +68,7 @@ def word_rule_report(messages: DataFrame) -> DataFrame:
     )
 
 
+@releases_steps
 def reply_report(messages: DataFrame, rule: str) -> DataFrame:
     """Every pair of one rule as a ``line``, in order of ``rank``, fastest first."""
     # Matching only compares and orders filenames, so a struct that starts with one can stand in for

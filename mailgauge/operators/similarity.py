@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from mailgauge.operators.audience import per_recipient
 from mailgauge.operators.counts import count_by
 from mailgauge.operators.ordering import with_running_count
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 _ROUNDING = 1e-9
 
 
+@releases_steps
 def similar_correspondents(
     messages: DataFrame, min_similarity: float = 0.6, min_audience: int = 5
 ) -> DataFrame:

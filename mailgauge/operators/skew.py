@@ -11,35 +11,40 @@ from mailgauge.workspace import materialize
 # A key is crowded once its sampled rows outnumber this. The sampling rate is set to match.
 _SAMPLED_ROWS_PER_KEY = 32
 
-# Crowded keys are listed as 64-bit hashes, so this many take a few megabytes.
-_MAX_BROADCAST_HASHES = 500_000
+# Up to this many crowded keys become a filter on their hashes. More stay in a table to join.
+MAX_LISTED_KEYS = 1000
 
 # Salts are hashed onto partitions, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 16
 
 
 def split_crowded(
-    rows: DataFrame, key: Sequence[Column | str], max_rows: int
+    rows: DataFrame, key: Sequence[Column | str], max_rows: int, sample_by: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of ordinary keys and those of keys with well over ``max_rows`` rows.
 
     The second frame is None if no key is crowded. Every row lands in exactly one frame, along
     with the rest of its key. Key sizes are estimated from a sample, so the split only chooses
     between two exact methods: a cheap one, and one that spreads a key over many tasks.
+
+    With ``sample_by`` the sample is drawn by a hash of that column. Spark then draws it right at
+    the scan, and computes keys only for the rows in it.
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
     sampled_limit = min(max_rows, _SAMPLED_ROWS_PER_KEY)
-    crowded = materialize(
-        hashed.sample(sampled_limit / max_rows, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > sampled_limit)
-        .select("key_hash")
-    )
-    if crowded.isEmpty():
+    if sample_by is None:
+        sample = hashed.sample(sampled_limit / max_rows, seed=0)
+    else:
+        sample = hashed.where(salt(sample_by, max_rows) < sampled_limit)
+    sizes = sample.groupBy("key_hash").count()
+    crowded = sizes.where(F.col("count") > sampled_limit).select("key_hash")
+    listed = [row.key_hash for row in crowded.take(MAX_LISTED_KEYS + 1)]
+    if not listed:
         return rows, None
-    if crowded.count() <= _MAX_BROADCAST_HASHES:
-        crowded = F.broadcast(crowded)
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_crowded = F.xxhash64(*key).isin(listed)
+        return rows.where(~is_crowded), rows.where(is_crowded)
+    crowded = materialize(crowded)
     return (
         hashed.join(crowded, "key_hash", "left_anti").drop("key_hash"),
         hashed.join(crowded, "key_hash", "left_semi").drop("key_hash"),

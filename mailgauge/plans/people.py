@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailgauge.operators import aliases, recipient_groups, similarity, traffic
 from mailgauge.sources.tables import read_raw_mail, read_records
-from mailgauge.workspace import materialize
+from mailgauge.workspace import materialize, releases_steps
 
 
 def person_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,7 @@ def daily_counts_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.daily_counts_by_person(read_records(spark, data_dir), _people(spark, data_dir))
 
 
+@releases_steps
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, raw = read_records(spark, data_dir), read_raw_mail(spark, data_dir)
     return materialize(aliases.resolve_aliases(messages, raw))

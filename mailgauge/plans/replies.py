@@ -1,9 +1,14 @@
 """Jobs that pair replies with their originals and measure how fast mail is answered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mailgauge.operators.replies import candidates, rules, statistics
-from mailgauge.sources.tables import read_records, read_table
+from mailgauge.operators.replies import candidates, rules, statistics, tuning
+from mailgauge.sources.tables import compact_messages, read_messages, read_records, read_table
+from mailgauge.workspace import new_folder
+
+TRIED_LIMITS_MS = (100, 60_000, 1_200_000, 1_800_000, 3_600_000)
 
 
 def reply_candidates(
@@ -28,19 +33,49 @@ def replies_words(spark: SparkSession, data_dir: str, max_lag_ms: int | None = N
     return rules.find_replies(read_records(spark, data_dir), "words", max_lag_ms)
 
 
-def fastest_replies_turn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def fastest_replies_turn(
+    spark: SparkSession, data_dir: str, k: int = 5, max_lag_ms: int | None = None
+) -> DataFrame:
     """The fastest replies, matched by turns."""
-    return rules.fastest_replies(read_records(spark, data_dir), "turn", k)
+    return rules.fastest_replies(read_records(spark, data_dir), "turn", k, max_lag_ms)
 
 
-def fastest_replies_first(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def fastest_replies_first(
+    spark: SparkSession, data_dir: str, k: int = 5, max_lag_ms: int | None = None
+) -> DataFrame:
     """The fastest replies, matched by first answers."""
-    return rules.fastest_replies(read_records(spark, data_dir), "first", k)
+    return rules.fastest_replies(read_records(spark, data_dir), "first", k, max_lag_ms)
 
 
-def fastest_replies_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def fastest_replies_words(
+    spark: SparkSession, data_dir: str, k: int = 5, max_lag_ms: int | None = None
+) -> DataFrame:
     """The fastest replies, matched by subject words."""
-    return rules.fastest_replies(read_records(spark, data_dir), "words", k)
+    return rules.fastest_replies(read_records(spark, data_dir), "words", k, max_lag_ms)
+
+
+def tune_lag_limit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """``tune_lag_limit_of_table`` for the saved table of a data folder."""
+    return tune_lag_limit_of_table(spark, f"{data_dir}/mail_records.parquet", **options)
+
+
+def tune_lag_limit_of_table(
+    spark: SparkSession,
+    path: str,
+    limits_ms: Sequence[int] = TRIED_LIMITS_MS,
+    cache: bool = True,
+    max_files: int = 20,
+) -> DataFrame:
+    """Which lag limits still find the five fastest replies in a saved table, under each rule.
+
+    The messages are compacted once, and stay cached for all rules unless ``cache`` is off.
+    """
+    compacted = new_folder(spark, "compacted")
+    messages = compact_messages(read_messages(spark, path), compacted, max_files, cache)
+    try:
+        return tuning.try_lag_limits(messages, limits_ms)
+    finally:
+        messages.unpersist()
 
 
 def reply_records(spark: SparkSession, data_dir: str, rule: str = "first") -> DataFrame:

@@ -91,5 +91,6 @@ REPLY_SPEED_BY_CATEGORY = f"""
            count(wait_ms) AS n_answered,
            list(wait_ms ORDER BY wait_ms NULLS LAST)[(n_answered + 1) // 2] AS median_wait_ms
     FROM messages LEFT JOIN labelled USING (filename) LEFT JOIN waits USING (filename)
+    WHERE sent_ms IS NOT NULL
     GROUP BY 1
 """

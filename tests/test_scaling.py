@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailgauge import workspace
 from mailgauge.filesystem import Location
-from mailgauge.functions import encoded_words, mailboxes
+from mailgauge.functions import encoded_words
 from mailgauge.graph import components, reach, trees
 from mailgauge.operators import ordering, skew
 from mailgauge.operators.counts import count_by
@@ -22,6 +22,7 @@ from mailgauge.operators.replies.candidates import reply_candidates
 from mailgauge.operators.replies.dialogues import dated_deliveries
 from mailgauge.operators.replies.first import first_replies
 from mailgauge.operators.replies.nearest import with_first_answer
+from mailgauge.operators.replies.statistics import answer_lags
 from mailgauge.plans import counts, parsing, quality, replies
 from mailgauge.session import default_settings
 from mailgauge.sources import archives
@@ -43,7 +44,9 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_a_crowded_key_is_split_off_whole(spark):
+@pytest.mark.parametrize("max_listed_keys", [0, 1])
+def test_a_crowded_key_is_split_off_whole(spark, monkeypatch, max_listed_keys):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed_keys)
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id div 50) AS key")
     ordinary, crowded = skew.split_crowded(rows, ["key"], max_rows=1000)
     assert tuples(count_by(crowded, "key")) == [(-1, 10_000)]
@@ -70,6 +73,7 @@ def test_one_huge_dialogue_is_answered_by_many_tasks(spark, step_ms):
     answered = with_first_answer(dated_deliveries(messages))
     assert answered.where("reply_file = 'answer'").count() == n_rows
     assert largest_share(answered) < 0.3
+    assert largest_share(answer_lags(messages)) < 0.3
 
 
 @pytest.mark.parametrize("match", [first_replies, reply_candidates])
@@ -118,6 +122,20 @@ def test_a_block_removes_its_own_steps_and_no_others(spark):
     assert (before.exists(), within.exists(), step().exists()) == (True, False, True)
 
 
+def test_a_job_releases_the_steps_that_its_result_does_not_read(spark):
+    steps = [workspace.materialize(spark.range(1))]
+
+    @workspace.releases_steps
+    def job(depth: int) -> DataFrame:
+        source = job(depth - 1) if depth else steps[0]
+        steps.append(workspace.materialize(source))
+        return steps[-1]
+
+    assert job(2).count() == 1
+    remaining = [Location(spark, step.inputFiles()[0]).exists() for step in steps]
+    assert remaining == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -127,9 +145,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_the_code_that_tasks_run_loads_without_the_package():
     task_code = [
         archives._open_batches,
-        components._lowest_within_batches,
+        components._lowest_within_loads,
         encoded_words._decode_batch,
-        mailboxes._parse_batch,
         reach._sweep_batches,
         trees._climb_within_batches,
     ]
