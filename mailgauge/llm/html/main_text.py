@@ -5,7 +5,8 @@ distant ancestors in part. A container's score is its points, less the share of
 in links. The best container is kept along with those siblings that look like more of the same.
 
 An element whose name suggests furniture, such as comments or a sidebar, keeps its points to
-itself. It is taken only where a page has no other prose, as when the name was on a mere wrapper.
+itself. The name may be that of a mere wrapper, so it is disregarded if the element holds a title
+and a story, or the page has no other prose.
 """
 
 from collections import Counter
@@ -23,6 +24,7 @@ ship_with_tasks(__name__)
 _COMMAS = ",،、，"
 _CHARS_PER_POINT = 100
 _MIN_PARAGRAPH_CHARS = 25
+_MIN_STORY_CHARS = 500
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _TITLE_POINTS = 5
 _ARTICLE_POINTS = 25
@@ -85,6 +87,8 @@ def _pass_points_up(page: Outline) -> None:
                 break
             container = container.parent
     for container in reversed(page.containers[1:]):
+        if container.has_title and container.n_chars - container.n_link_chars >= _MIN_STORY_CHARS:
+            container.is_suspect = False
         if not container.is_suspect:
             container.parent.n_chars += container.n_chars
             container.parent.n_link_chars += container.n_link_chars

@@ -49,6 +49,8 @@ _FURNITURE_WORDS = set(
 )
 _ARTICLE_WORDS = set("article body content entry main post story text".split())
 
+# A class such as "tag-social" or "has-sidebar" does not say what the element itself is.
+_TRAIT = re.compile(r"\b(?:tag|category|has|no)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -135,7 +137,7 @@ class Outline(HTMLParser):
         _, container, is_hidden, is_in_article = self._open[-1]
         style_class = attributes.get("class", "")
         names = f"{style_class} {attributes.get('id', '')}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_TRAIT.sub("", names))}
         is_header = (tag == "header" or "header" in words) and not is_in_article
         is_marked = tag in ("article", "main") or attributes.get("role") == "main"
         is_suspect = is_header or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)

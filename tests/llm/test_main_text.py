@@ -37,6 +37,8 @@ LAYOUTS = {
     "all in a form": f"<form><div>{LINKS}</div><div><h1>T</h1>{BODY}</div></form><div>Imprint</div>",
     "misnamed wrapper": f'<div class="with-sidebar"><div><h1>T</h1>{BODY}</div>'
     f'<div class="sidebar">{NOISE * 4}</div></div>',
+    "wrapper and small print": f"<form><div><h1>T</h1>{BODY}</div></form><div>{C[:120]}</div>",
+    "tagged": f'<h1>T</h1><article class="tag-social">{BODY}</article><div>{NOISE}</div>',
     "teasers": f"<article><h1>T</h1>{BODY}</article><div><article><h3><a href=/>More</a></h3>"
     "<p>A short teaser.</article></div>",
     "nameless sidebar": f"<article><h1>T</h1>{BODY}</article><div>{NOISE * 3}</div>",
