@@ -1,7 +1,5 @@
 """Ways to carry a caller's rows through an operator, whatever their columns are called."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +29,3 @@ def document_key() -> dict[str, Column]:
 def utf8(text: Column | str) -> Column:
     """The bytes of a text. Null has none."""
     return F.coalesce(text, F.lit("")).cast("binary")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if a lambda in the body reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -8,7 +8,8 @@ table (Rao, 1961; Sandelius, 1962), which is cut into shards of equal length.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailgauge.llm.rows import let, unboxed
+from mailgauge.functions.arrays import let
+from mailgauge.llm.rows import unboxed
 from mailgauge.llm.scatter import scatter
 from mailgauge.workspace import releases_steps
 
