@@ -153,7 +153,8 @@ def _grid(points: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
 
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
     """Cut each crowded cell into tiles, and copy a tile to its meeting with each other one."""
-    sizes = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("n_tiles"))
+    needed = F.ceil(F.count("*") / tile_rows).cast("int")
+    sizes = placed.groupBy(*_CELL).agg(needed.alias("n_tiles"))
     crowded = materialize(sizes.where(F.col("n_tiles") > 1))
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     return (

@@ -31,7 +31,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(verdicts), "doc_id")
-        .select("doc_id", (F.col("quality") < 0.5).alias("bad"), text_counts("text").alias("counts"))
+        .withColumns({"bad": F.col("quality") < 0.5, "counts": text_counts("text")})
         .orderBy(by_chance, "counts")
         .limit(max_examples)
         .where(~_base_failed(F.col("counts")))

@@ -1,6 +1,6 @@
 """The operators with production settings. Each job takes a session and a folder of tables.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``. A job
+The folder has ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``. A job
 reports on every row of its table, with digests in place of bulky outputs, so that two runs can
 be compared.
 """
@@ -102,7 +102,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return training_pieces(docs, tokenizer_dir).drop("ids")
@@ -124,7 +126,7 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

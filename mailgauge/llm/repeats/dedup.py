@@ -67,9 +67,11 @@ def find_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
     if not 1 <= window <= _MAX_WINDOW:
         raise ValueError(f"the window must have 1 to {_MAX_WINDOW} bytes")
     texts = docs.select("doc_id", "text").withColumns(document_key())
-    texts = texts.select(*DOCUMENT_KEY, utf8("text").alias("text")).where(F.length("text") >= window)
+    texts = texts.where(F.octet_length("text") >= window)
+    texts = texts.select(*DOCUMENT_KEY, utf8("text").alias("text"))
     spans = _merge_sort(texts, window)
-    per_text = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("all"))
+    all_spans = F.collect_set(F.struct("start", "end"))
+    per_text = spans.groupBy(*DOCUMENT_KEY).agg(all_spans.alias("all"))
     found = materialize(per_text.select(*DOCUMENT_KEY, _united(F.col("all")).alias("repeats")))
     joined = boxed(docs, **document_key()).join(found, DOCUMENT_KEY, "left")
     return unboxed(joined, repeats=F.coalesce("repeats", F.array()))
@@ -137,7 +139,7 @@ def _united(spans: Column) -> Column:
 
     def unite(starts: Column, ends: Column) -> Column:
         firsts = F.filter(starts, lambda start, i: (i == 0) | (F.get(ends, i - 1) < start))
-        lasts = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))
+        lasts = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
         return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
     return let(
@@ -156,7 +158,9 @@ def _merge_sort(texts: DataFrame, window: int) -> DataFrame:
     crowded = spark.sparkContext.broadcast(_crowded_routes(texts, window, n_bytes / n_ranges))
 
     # In sorted order copies meet, and a task that is run again makes the very same runs.
-    sort = partial(_sort_locally, window=window, crowded=crowded, fan_out=fan_out, n_ranges=n_ranges)
+    sort = partial(
+        _sort_locally, window=window, crowded=crowded, fan_out=fan_out, n_ranges=n_ranges
+    )
     exchanged = texts.sortWithinPartitions("text_hash", "id_hash").mapInArrow(sort, _RUNS)
     for level in range(1, n_levels):
         lanes = exchanged.withColumn("lane", salt("run", n_ranges // fan_out**level))
@@ -167,7 +171,7 @@ def _merge_sort(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _crowded_routes(texts: DataFrame, window: int, range_bytes: float) -> Set[int]:
-    """Cores to lengthen: about three per range at most, for each length. They never alter results."""
+    """The cores to lengthen, which never alter a result: at most a few per range and length."""
     stretches_per_range = 2 * range_bytes / window
     rate = min(1, _SAMPLED_PER_RANGE / stretches_per_range)
     sample = materialize(texts.where(salt("text_hash", 1 << 30) < rate * (1 << 30)))

@@ -6,7 +6,7 @@ bytes, and the other games start after the known prefix (Bingmann, Eberle and Sa
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -63,11 +63,13 @@ def encode_run(run: Run) -> bytes:
     """A run as compressed columns of numbers, and the bytes that front coding leaves."""
     numbers, parts = [], []
     for shared, (text, before, route, id_hash, text_hash, start, end) in run:
-        numbers += shared, len(before), len(text) - shared, route, id_hash, text_hash, start, end - start
+        numbers += shared, len(before), len(text) - shared
+        numbers += route, id_hash, text_hash, start, end - start
         parts += before, text[shared:]
     byte_planes = np.array(numbers, "<i8").view(np.uint8).reshape(-1, 8 * _N_NUMBERS).T
     header = zstandard.compress(byte_planes.tobytes(), _COMPRESSION_LEVEL)
-    return len(header).to_bytes(4) + header + zstandard.compress(b"".join(parts), _COMPRESSION_LEVEL)
+    body = zstandard.compress(b"".join(parts), _COMPRESSION_LEVEL)
+    return len(header).to_bytes(4) + header + body
 
 
 def decode_run(encoded: bytes) -> Run:

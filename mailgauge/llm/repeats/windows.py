@@ -41,7 +41,7 @@ def repeated_spans(run: Run, window: int) -> Iterator[Span]:
 def _covered(suffixes: list[Suffix], shared_after: np.ndarray, window: int) -> Iterator[Span]:
     backwards = [suffix.before[::-1] for suffix in suffixes]
     order = sorted(range(len(suffixes)), key=backwards.__getitem__)
-    shared_before = np.array([0, *(common_prefix(*(backwards[i] for i in two)) for two in pairwise(order))])
+    shared_before = np.array([0, *(common_prefix(*two) for two in pairwise(sorted(backwards)))])
     backward_rank = np.argsort(order)
 
     most = np.array([len(suffix.before) for suffix in suffixes])

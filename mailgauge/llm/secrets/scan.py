@@ -79,7 +79,8 @@ def _by_start_and_kind(spans: Column) -> Column:
     def fields(span: Column, *names: str) -> list[Column]:
         return [span[name].alias(name) for name in names]
 
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(*fields(s, "start", "rank", "end"))))
+    keyed = F.transform(spans, lambda span: F.struct(*fields(span, "start", "rank", "end")))
+    ordered = F.sort_array(keyed)
     return F.transform(
         ordered, lambda s: F.struct(kinds[s["rank"]].alias("kind"), *fields(s, "start", "end"))
     )

@@ -65,7 +65,7 @@ def write_shards(
 
 
 def fisher_yates(targets: Column) -> Column:
-    """The items 0 to n - 1 after swapping, at each step ``i``, places ``i`` and ``targets[i] <= i``.
+    """The items 0 to n - 1 after swapping, at each step i, the places i and ``targets[i]`` <= i.
 
     Spark's arrays cannot be changed in place, and a copy per swap would be quadratic. So each
     item is followed instead: its own step takes it to its target, and whenever a later step aims

@@ -145,7 +145,8 @@ def _map_boxed(rows: DataFrame, work, outputs: list[str]) -> DataFrame:
 
 
 def _with_results(rows: pa.Array, names: list[str], results: list[pa.Array]) -> pa.RecordBatch:
-    return pa.record_batch([rows, *(result.cast(pa.binary()) for result in results)], ["row", *names])
+    columns = [rows, *(result.cast(pa.binary()) for result in results)]
+    return pa.record_batch(columns, ["row", *names])
 
 
 class _Codec:
@@ -172,7 +173,8 @@ class _Codec:
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes of each packed value. A very long one is decoded in parts."""
         data, bounds = flat_bytes(packed)
-        if (bounds % PACKED_ID.itemsize).any() or not np.isin(data.view(PACKED_ID), self._ids).all():
+        is_whole = not (bounds % PACKED_ID.itemsize).any()
+        if not is_whole or not np.isin(data.view(PACKED_ID), self._ids).all():
             raise ValueError("the ids are not packed ids of this vocabulary")
         ids, bounds = data.view(PACKED_ID).astype(np.int32), bounds // PACKED_ID.itemsize
         query_bounds = [*range(0, len(ids), _IDS_PER_QUERY), len(ids)]
@@ -206,7 +208,8 @@ class _Codec:
     def _database(self) -> duckdb.DuckDBPyConnection:
         database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         database.from_arrow(self._vocabulary.merges).create("merges")
-        database.from_arrow(self._vocabulary.tokens).select("id, hex(token) hex").create("vocabulary")
+        tokens = database.from_arrow(self._vocabulary.tokens)
+        tokens.select("id, hex(token) AS hex").create("vocabulary")
         return database
 
     @cached_property

@@ -72,12 +72,13 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per ``sequence_id``: its packed ``ids``, padded, and the ``lengths`` of its pieces."""
+    """One row per ``sequence_id``: its packed ``ids``, padded, and its pieces' ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array(pad_id, PACKED_ID).tobytes())
     padded = F.call_function("rpad", joined, F.lit(capacity * PACKED_ID.itemsize), padding)
-    return pieces.groupBy("sequence_id").agg(padded.alias("ids"), in_order["length"].alias("lengths"))
+    lengths = in_order["length"]
+    return pieces.groupBy("sequence_id").agg(padded.alias("ids"), lengths.alias("lengths"))
 
 
 def _pieces(
@@ -96,6 +97,6 @@ def _pieces(
     for first in range(0, len(placed), _PIECES_PER_BATCH):
         some = placed[first : first + _PIECES_PER_BATCH]
         documents, *numbers = map(pa.array, zip(*some))
-        cut = [ids[doc][width * start : width * (start + length)] for doc, start, length, *_ in some]
+        cut = [ids[doc][width * start : width * (start + n)] for doc, start, n, *_ in some]
         columns = [pool["doc_id"].take(documents), *numbers, pa.array(cut)]
         yield pa.record_batch(columns, ["doc_id", *_NUMBERS, "ids"])

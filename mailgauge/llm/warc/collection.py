@@ -66,8 +66,15 @@ def write_collection(
         return revisit_record(capture(row, row["copy"]), capture(row["response"], 0), row["size"])
 
     payload = utf8("html")
-    hashed = pages.select("page_id", "url", F.unhex(F.sha1(payload)).alias("sha1"), payload.alias("payload"))
-    hashed = hashed.withColumns({"content": F.unhex(F.sha2("payload", 256)), "size": F.length("payload")})
+    hashed = pages.select(
+        "page_id",
+        "url",
+        payload.alias("payload"),
+        F.length(payload).alias("size"),
+        F.unhex(F.sha1(payload)).alias("sha1"),
+        # The format asks for SHA-1, but pages can be made to collide in it.
+        F.unhex(F.sha2(payload, 256)).alias("content"),
+    )
     with temporary_steps():
         firsts = first_per_group(hashed, ["content"], [F.desc("page_id"), F.desc("url")])
         responses = _write_records(firsts.withColumn("copy", F.lit(0)), collection, render)
@@ -86,7 +93,7 @@ def fetch_urls(urls: DataFrame, path: str) -> DataFrame:
 
 
 def fetch_under(urls: DataFrame, path: str) -> DataFrame:
-    """As ``fetch_urls``, for all URLs on the host of each ``url`` whose path starts like its own."""
+    """As ``fetch_urls``, for all URLs on the host of a ``url`` whose path starts with its own."""
     return _fetch(urls.select(url_key("url").alias("prefix")), path)
 
 

@@ -92,7 +92,8 @@ def search_index(prefixes: DataFrame, collection: str) -> DataFrame:
         [content] = MemberFolder(f"{collection}/index").read([extent])
         lines = content.decode().split("\n")[:-1]
         hits = {i for prefix in asked["prefix"].to_pylist() for i in _starting_with(lines, prefix)}
-        return pa.table({"where": pa.array([lines[i].partition(" ")[2] for i in hits], pa.string())})
+        found = [lines[hit].partition(" ")[2] for hit in hits]
+        return pa.table({"where": pa.array(found, pa.string())})
 
     first, last = F.col("blocks.first"), F.col("blocks.last")
     return (

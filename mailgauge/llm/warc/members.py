@@ -67,7 +67,7 @@ class MemberFolder:
             yield [{**note, "filename": filename} for note in notes]
 
     def read(self, extents: Iterable[Extent]) -> Iterator[bytes]:
-        """The content of each member, by one range read. A file stays open while it is asked for."""
+        """The content of each member, by one range read. A file stays open for its next member."""
         file: pa.NativeFile | None = None
         open_name = None
         try:

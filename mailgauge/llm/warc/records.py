@@ -11,7 +11,9 @@ from mailgauge.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _NO_URL = "about:blank"

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "One two",
     "one two THREE",
     "É É É É é é é é",
-    "a b c\x1cd\x85e f\x00g",
-    "﻿日本語のテキスト 😀😀 👩‍👩‍👧 हिन्दी ٣٤٥",
+    "a\u00a0b\u2003c\x1cd\x85e f\x00g",
+    "\ufeff日本語のテキスト 😀😀 👩\u200d👩\u200d👧 हिन्दी ٣٤٥",
     "it's  they'll\n\n  'd 'S <|endoftext|> 12,345.6  \n",
     "a b c a b c\r\n\n \na b c a b c\r\n \n#*$%&|<>",
 ]

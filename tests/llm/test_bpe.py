@@ -1,8 +1,8 @@
 """Byte-level BPE against tiktoken, and back to the text."""
 
 import base64
-import hashlib
 import random
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -20,20 +20,22 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def tiktoken_ids(ranks: dict[bytes, int], texts: list[str | None]) -> list[bytes]:
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return [np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes() for text in texts]
 
 
 def test_the_job_gives_the_ids_of_tiktoken_and_decodes_them(spark, small_tables, tmp_path):
     rng = random.Random(0)
-    texts = ["".join(rng.choices(" \n\t 'stlé9!語\x7f", k=n % 40)) for n in range(500)]
+    texts = ["".join(rng.choices(" \n\t\u00a0'stlé9!語\x7f", k=n % 40)) for n in range(500)]
     texts += ["a" * 60, "a" * 20_001, " " * 3000 + "x", "".join(corpus.prose(900, 0).split(" "))]
     rows = corpus.sample_rows(small_tables, "documents", "doc_id", "text")
     rows += [*corpus.odd_documents(), *enumerate(texts, 1000)]
     lines = Path(queries.tokenizer_path(queries.MULTILINGUAL_RANKS)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     expected = (
-        (doc_id, len(ids) // 4, *(hashlib.sha256(b).hexdigest() for b in (ids, (text or "").encode())))
+        (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256((text or "").encode()).hexdigest())
         for (doc_id, text), ids in zip(rows, tiktoken_ids(ranks, [text for _, text in rows]))
     )
     data_dir = corpus.saved(tmp_path, documents=corpus.arrow(rows, corpus.DOCUMENTS))

@@ -40,6 +40,7 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     loners += [(40, [1.0, 0.0], None), (41, [1.0, 0.0], None), (42, [1.0, 0.0], 2)]
     loners += [(43, [1.0, 0.0, 0.0], 1), (44, [-1.0, 0.0], 1)]
     group = [(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (None, [1e-200, 0.0], 1), (7, [1e200, 1.0], 1)]
-    rows = corpus.with_clashing_columns(table(spark, [*loners, *group, (None, None, None)], VECTORS))
-    expected = [(5, 3, 5, True)] * 2 + [(None, 3, 5, False), (7, 3, 5, False), (None, 0, None, False)]
+    rows = corpus.with_clashing_columns(table(spark, [*loners, *group, [None] * 3], VECTORS))
+    expected = [(5, 3, 5, True), (5, 3, 5, True), (7, 3, 5, False)]
+    expected += [(None, 3, 5, False), (None, 0, None, False)]
     assert bag(near_copy_groups(rows)) == bag([*expected, *((n, 0, n, True) for n, _, _ in loners)])

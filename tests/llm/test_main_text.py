@@ -19,7 +19,8 @@ NOISE = f"<p>{OTHER}</p>"
 LINKS = "<ul>" + '<li><a href="/x">Some other page of this site, again</a>' * 12 + "</ul>"
 
 LAYOUTS = {
-    "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav><main><article><h1>T</h1>{BODY}</article>"
+    "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav>"
+    f"<main><article><h1>T</h1>{BODY}</article>"
     f"<aside>{NOISE * 5}</aside></main><footer>{NOISE}</footer>",
     "named": f'<div id="cookieNotice">{NOISE}</div><div class="post"><h1>T</h1>{BODY}</div>'
     f'<div class="comments">{f"<div class=text>{NOISE * 4}</div>" * 5}</div>',
@@ -31,10 +32,11 @@ LAYOUTS = {
     "split": f'<div><h1>T</h1><p>{A}</div><div class="ad-slot">{OTHER}</div><div><p>{B}</div>',
     "sections": f"<div>{LINKS}</div><div><h1>T</h1><section><p>{A}</section><section><p>{B}</div>",
     "divs for paragraphs": f"<div>{LINKS}</div><div><h1>T</h1><div>{A}</div><div>{B}</div></div>",
-    "furniture within": f'<article><h1>T</h1><p>{A}<span class="ad">Buy</span><div class="share">Share'
+    "furniture within": f'<article><h1>T</h1><p>{A}<span class="ad">Buy</span>'
+    '<div class="share">Share'
     f"</div><form>{NOISE}<input></form><p hidden>x<p>{B}<script>'</p>'</script>{LINKS}"
     f'<section id="comments"><article>{NOISE * 4}</article></section></article>',
-    "all in a form": f"<form><div>{LINKS}</div><div><h1>T</h1>{BODY}</div></form><div>Imprint</div>",
+    "in a form": f"<form><div>{LINKS}</div><div><h1>T</h1>{BODY}</div></form><div>Imprint</div>",
     "misnamed wrapper": f'<div class="with-sidebar"><div><h1>T</h1>{BODY}</div>'
     f'<div class="sidebar">{NOISE * 4}</div></div>',
     "wrapper and small print": f"<form><div><h1>T</h1>{BODY}</div></form><div>{C[:120]}</div>",
@@ -52,7 +54,8 @@ def main_text(page: str) -> str:
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(layout):
-    page = f"<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style><body>{LAYOUTS[layout]}"
+    head = "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style>"
+    page = f"{head}<body>{LAYOUTS[layout]}"
     assert main_text(page) == f"T\n{A}\n{B}"
 
 
@@ -64,7 +67,7 @@ def test_only_the_article_is_kept(layout):
         ("just  text", "just text"),
         ("<p> a &amp;lt; &#x1F600;&eacute;\n\t<b>b</b>c<br>d<!-- e --> </p>", "a &lt; 😀é bc d"),
         ("<p>1 < 2 <![odd]>and <a href=x title='a>b'>more</a> of it", "1 < 2 and more of it"),
-        (f"<div><p>{A}<ul><li>x<li>y</ul><blockquote>{B}</blockquote>z</div>", f"{A}\nx\ny\n{B}\nz"),
+        (f"<div><p>{A}<ul><li>x<li>y</ul><blockquote>{B}</blockquote>z", f"{A}\nx\ny\n{B}\nz"),
         (f'<div class="ad">{OTHER}</div><article><h1>T</h1><p>Hi.</article>', "T\nHi."),
     ],
 )
@@ -72,7 +75,7 @@ def test_blocks_and_their_text(page, text):
     assert main_text(page) == text
 
 
-FRAGMENTS = "< > </ <p> </p> <div> </div> <a href> <td> <li> <![ <!-- <? &# ; <nav> x 99999999".split()
+FRAGMENTS = "< > </ <p> </p> <div> </div> <a href> <td> <li> <![ <!-- <? &# ; <nav> x 99999".split()
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))

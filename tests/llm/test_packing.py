@@ -15,7 +15,7 @@ from mailgauge.llm.tokens.bin_slack import fill_windows, fullest_multiset
 from mailgauge.llm.tokens.packing import assemble_sequences, pack_documents
 from mailgauge.llm.tokens.tokenizer_file import read_tokenizer
 from tests.llm import corpus
-from tests.llm.corpus import bag, table
+from tests.llm.corpus import table
 
 
 def plain_ids(texts: list[str | None]) -> list[bytes]:
@@ -47,7 +47,8 @@ def test_the_multiset_is_the_fullest_of_all(counts, room):
 @given(st.lists(st.integers(1, 70)), st.sampled_from([0, 2, 32]))
 def test_windows_hold_every_token_once(lengths, max_slack):
     windows = list(fill_windows(lengths, 32, max_slack))
-    tokens = [(p.document, p.start + i) for window in windows for p in window for i in range(p.length)]
+    pieces = [piece for window in windows for piece in window]
+    tokens = [(document, start + i) for document, start, length in pieces for i in range(length)]
     assert sorted(tokens) == [(n, i) for n, length in enumerate(lengths) for i in range(length)]
     fills = [sum(piece.length for piece in window) for window in windows]
     assert all(fill <= 32 for fill in fills) and all(fill >= 32 - max_slack for fill in fills[:-1])
@@ -58,7 +59,7 @@ def test_windows_hold_every_token_once(lengths, max_slack):
 def test_pieces_spell_the_documents_and_fill_the_sequences(spark, medium_tables):
     rng = random.Random(0)
     texts = [text for [text] in corpus.sample_rows(medium_tables, "documents", "text")]
-    texts += ["".join(rng.choices(" \n\t \xad'stlé9!語\x7f", k=n % 40)) for n in range(300)]
+    texts += ["".join(rng.choices(" \n\t\u00a0\xad'stlé9!語\x7f", k=n % 40)) for n in range(300)]
     texts += [*corpus.ODD_TEXTS, corpus.prose(60_000, 0), " a" * 2047, "a" * 20_000]
     docs = corpus.with_clashing_columns(table(spark, enumerate(texts)), "ids", "draw")
     pieces, expected = queries.training_pieces(docs).collect(), plain_ids(texts)

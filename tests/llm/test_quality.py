@@ -37,7 +37,8 @@ def test_counts_follow_their_definitions(spark, tmp_path):
     rng = random.Random(0)
     half_repeated = " ".join(map(str, [*range(15), *range(100, 130), *range(15)]))
     texts = ["".join(rng.choices("ab é\n\t|", k=rng.randrange(400))) for _ in range(200)]
-    texts += [half_repeated, half_repeated.replace("100 ", ""), corpus.prose(49, 0), corpus.prose(50, 0)]
+    texts += [half_repeated, half_repeated.replace("100 ", "")]
+    texts += [corpus.prose(49, 0), corpus.prose(50, 0)]
     rows = [*corpus.odd_documents(), *enumerate(texts, 1000)]
     data_dir = corpus.saved(
         tmp_path, documents=corpus.arrow(rows, corpus.DOCUMENTS), labels=corpus.arrow([], LABELS)
@@ -48,7 +49,8 @@ def test_counts_follow_their_definitions(spark, tmp_path):
 
 
 def test_rules_learned_from_half_the_labels_judge_the_other_half(spark, medium_tables):
-    docs, labels = (queries.read_corpus_table(spark, medium_tables, n) for n in ("documents", "labels"))
+    docs = queries.read_corpus_table(spark, medium_tables, "documents")
+    labels = queries.read_corpus_table(spark, medium_tables, "labels")
     rules = learn_rules(docs, labels.where("doc_id % 2 = 0"))
     judged = judge_documents(docs, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
     outcomes = bag(judged.where("NOT base_failed").select("quality", "kept"))

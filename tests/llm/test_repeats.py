@@ -101,7 +101,8 @@ def test_sorted_suffixes_show_exactly_the_repeated_windows(window, crowded):
         for number, text in enumerate(texts)
         for start, anchor, end, route in stretches(text, window, crowded)
     ]
-    spans = [s for run in runs.sorted_runs(suffixes, 7).values() for s in repeated_spans(run, window)]
+    by_range = runs.sorted_runs(suffixes, 7)
+    spans = [span for run in by_range.values() for span in repeated_spans(run, window)]
     found = [united(span[2:] for span in spans if span[0] == n) for n in range(len(texts))]
     assert found == plain_repeats(texts, window)
 
@@ -134,7 +135,8 @@ def test_several_levels_and_a_passage_in_most_texts_change_nothing(spark, monkey
 
 def test_a_line_in_every_text_does_not_crowd_one_range(spark):
     line = corpus.prose(60, 7)
-    texts = [f"{corpus.prose(70, n)} {line} {corpus.prose(70, ~n - 999)}".encode() for n in range(600)]
+    texts = [f"{corpus.prose(70, n)} {line} {corpus.prose(70, n + 1000)}" for n in range(600)]
+    texts = [text.encode() for text in texts]
     rows = table(spark, enumerate(texts), "text_hash LONG, text BINARY")
 
     def most_on_one_route(crowded) -> int:

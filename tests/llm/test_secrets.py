@@ -19,14 +19,19 @@ from mailgauge.llm.secrets.scan import find_secrets, mask_secrets
 from tests.llm import corpus
 from tests.llm.corpus import bag, table
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+KEYWORD = "(?ai)(password|passwd|secret|token|api_?key)"
+SHAPES = [
+    ("assign", KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 RANDOM_KEY = "q7Zx9KpL2vWm8RtY4bNc6HdJ"
 
 
 @pytest.fixture(scope="module")
 def model(spark, small_tables):
-    return train_model(labelled_samples(queries.read_corpus_table(spark, small_tables, "documents")))
+    docs = queries.read_corpus_table(spark, small_tables, "documents")
+    return train_model(labelled_samples(docs))
 
 
 def plain_findings(text: str) -> tuple:
@@ -51,7 +56,8 @@ def test_known_shapes_are_found_as_python_finds_them(spark, tmp_path):
     parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "x", "abc"]
     parts += ["AKIA", "AKIA" + "Z9" * 7, "0123456789ab", "token=", RANDOM_KEY]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)]
-    texts += ["token=token:abcdefg", "é token=" + "a" * 24, "é token=abcdef " * 20_000, "f" * 300_000]
+    texts += ["token=token:abcdefg", "é token=" + "a" * 24]
+    texts += ["é token=abcdef " * 20_000, "f" * 300_000]
     rows = [*corpus.odd_documents(), *enumerate(texts, 1000)]
     data_dir = corpus.saved(tmp_path, documents=corpus.arrow(rows, corpus.DOCUMENTS))
     findings = queries.secret_findings(spark, data_dir)
@@ -66,7 +72,8 @@ def test_known_shapes_are_found_as_python_finds_them(spark, tmp_path):
 def test_the_model_finds_random_keys_of_other_generators(spark, model):
     rng = random.Random(0)
     letters, digits = string.ascii_letters, string.digits
-    alphabets = [letters + digits, letters + digits + "+/", digits + "ABCDEF", letters[26:] + "234567"]
+    alphabets = [letters + digits, letters + digits + "+/"]
+    alphabets += [digits + "ABCDEF", letters[26:] + "234567"]
     keys = ["".join(rng.choices(alphabet, k=rng.randint(24, 48))) for alphabet in alphabets * 200]
     assert flagged_share(spark, model, keys) > 0.97
 
@@ -84,7 +91,7 @@ def test_masking_merges_overlaps_and_leaves_the_rest(spark, model):
         None: None,
         "": "",
         "plain é text": "plain é text",
-        f'😀 token = "{"ab12" * 8}" and {RANDOM_KEY}﻿.': '😀 token = "[SECRET]" and [SECRET]﻿.',
+        f'😀 token = "{"ab12" * 8}" and {RANDOM_KEY}\ufeff.': '😀 token = "[SECRET]" and [SECRET]\ufeff.',
         RANDOM_KEY: "[SECRET]",
         f"secret=v1.{'0f' * 12}.{'1e' * 12}.tail end": "secret=[SECRET] end",
         "é passwd:hunter2 " * 20_000: "é passwd:[SECRET] " * 20_000,

@@ -37,7 +37,8 @@ def test_written_shards_hold_every_row_once(spark, tmp_path):
     data_dir = corpus.saved(tmp_path, documents=corpus.arrow(rows, corpus.DOCUMENTS))
     listed = queries.shuffled_shards(spark, data_dir, str(tmp_path / "out")).collect()
     payloads = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert bag(row[:3] for row in listed) == bag((i, len(b) + 16, zlib.crc32(b)) for i, b in payloads)
+    expected = ((doc_id, len(data) + 16, zlib.crc32(data)) for doc_id, data in payloads)
+    assert bag(row[:3] for row in listed) == bag(expected)
     assert_even_and_gapless([(row.shard, row.slot) for row in listed], 40)
     assert len(list(tmp_path.glob("out/shard=*"))) == 40
 

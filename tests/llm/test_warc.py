@@ -41,7 +41,7 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path):
         ((9, "http://a.test/", tricky), "response", None),
         ((9, "http://a.test/", tricky), "revisit", 9),
         ((9, None, tricky), "revisit", 9),
-        ((None, "not a url\r\nWARC-Type: x  ", tricky), "revisit", 9),
+        ((None, "not a url\r\nWARC-Type: x \u2028", tricky), "revisit", 9),
         ((2, None, None), "revisit", 3),
         ((3, "", ""), "response", None),
         ((3, "http://[::1]:8080/#x", long), "response", None),
@@ -94,7 +94,8 @@ def test_the_archives_are_plain_warc_files(collection):
     assert len(by_id) == len(SITE) and len(revisits) == 150
     assert {head["WARC-Date"] for head in heads} == {"2024-05-06T00:00:00Z"}
     for revisit in revisits:
-        assert by_id[revisit["WARC-Refers-To"]]["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"]
+        response = by_id[revisit["WARC-Refers-To"]]
+        assert response["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"]
 
 
 def test_an_existing_collection_is_left_alone(spark, collection):
@@ -108,7 +109,8 @@ def test_keys_put_the_host_backwards(spark):
         "http://www.example.com:8080": "com,example:8080)/",
         None: ")/",
     }
-    assert dict(table(spark, zip(keys), "url STRING").select("url", url_key("url")).collect()) == keys
+    urls = table(spark, zip(keys), "url STRING")
+    assert dict(urls.select("url", url_key("url")).collect()) == keys
 
 
 def test_a_task_that_runs_twice_writes_the_same_files(tmp_path, monkeypatch):
