@@ -34,7 +34,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every occurrence of a long repeated passage, and drop a text if that was all of it."""
+    """Cut out every occurrence of a long repeated passage. A text that has nothing else goes."""
 
     def is_long(passage: Column) -> Column:
         n_words = F.regexp_count(passage.cast("string"), F.lit(r"\S+"))
