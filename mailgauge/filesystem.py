@@ -33,7 +33,8 @@ class Location:
 
     def parent(self) -> "Location":
         """The folder above this path."""
-        return Location(self._spark, self._filesystem.makeQualified(self._path).getParent().toString())
+        above = self._filesystem.makeQualified(self._path).getParent()
+        return Location(self._spark, above.toString())
 
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a regular expression; none if there is no folder."""

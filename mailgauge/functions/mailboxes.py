@@ -84,7 +84,8 @@ def _read_item(item: Column) -> Column:
 def _in_their_groups(items: Column) -> Column:
     def entries(group: Column, index: Column) -> Column:
         item, following = items[index], F.get(items, index + 1)
-        is_empty_group = (item["group"] != "") & (following.isNull() | following["group"].isNotNull())
+        no_member_follows = following.isNull() | following["group"].isNotNull()
+        is_empty_group = (item["group"] != "") & no_member_follows
         addresses = F.when(is_empty_group, F.array(F.lit(None))).otherwise(item["addresses"])
         names = [F.when(name != "", name) for name in (group, item["name"])]
         return F.transform(addresses, lambda address: _mailbox(*names, address, item["salvaged"]))
@@ -109,4 +110,5 @@ def _without_padding(address: Column) -> Column:
 def _unquoted(phrase: Column) -> Column:
     """A name without its comments, quotes and escapes, and with single spaces."""
     uncommented = F.regexp_replace(phrase, f"(?s)({_QUOTED})|{_COMMENT}", "$1")
-    return F.trim(F.regexp_replace(F.regexp_replace(uncommented, r'(?s)\\(.)|"', "$1"), r"\s+", " "))
+    unescaped = F.regexp_replace(uncommented, r'(?s)\\(.)|"', "$1")
+    return F.trim(F.regexp_replace(unescaped, r"\s+", " "))

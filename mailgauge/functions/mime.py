@@ -67,11 +67,13 @@ def _children_or_self(part: Column) -> Column:
     def between_lines(boundary: Column) -> Column:
         def line(ending: str) -> Column:
             literal = F.regexp_replace(boundary, r"\p{Punct}", r"\\$0")
-            return F.concat(F.lit(r"(?:\A|\r?\n)--"), literal, F.lit(rf"{ending}[ \t]*+(?=\r?\n|\z)"))
+            rest_of_line = F.lit(rf"{ending}[ \t]*+(?=\r?\n|\z)")
+            return F.concat(F.lit(r"(?:\A|\r?\n)--"), literal, rest_of_line)
 
         sections = F.split(F.split(part["body"], line("--"), F.lit(2))[0], line(""), F.lit(-1))
         after_preamble = F.filter(sections, lambda _, index: index > 0)
-        return F.transform(after_preamble, lambda text: _part(F.regexp_replace(text, r"\A\r?\n", "")))
+        texts = F.transform(after_preamble, lambda text: F.regexp_replace(text, r"\A\r?\n", ""))
+        return F.transform(texts, _part)
 
     is_multipart = content_type(part).startswith("multipart/")
     children = F.when(is_multipart, let(_parameter(part["type"], "boundary"), between_lines))

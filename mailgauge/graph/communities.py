@@ -35,13 +35,15 @@ def contact_communities(messages: DataFrame, max_steps: int = 500) -> DataFrame:
     both_ways = F.stack(F.lit(2), "address_a", "address_b", "address_b", "address_a")
     links = materialize(two_way_links(messages).select(both_ways.alias("address", "contact")))
     n_link_ends = links.count()
-    alone = links.groupBy("address").agg(F.count("*").alias("n_links"), F.col("address").alias("group"))
+    degrees = links.groupBy("address").agg(F.count("*").alias("n_links"))
+    alone = degrees.withColumn("group", F.col("address"))
     best, share, step = _assess(materialize(alone), links, n_link_ends), _MOVING_SHARE, 0
     while best.n_restless:
         if (step := step + 1) > max_steps:
-            raise RuntimeError(f"{best.n_restless} people still want to move after {max_steps} steps")
+            raise RuntimeError(f"{best.n_restless} still want to move after {max_steps} steps")
         moves = salt(F.xxhash64("address", F.lit(step)), _N_TURNS) < share * _N_TURNS
-        moved = best.people.withColumn("group", F.when(moves, F.col("option")).otherwise(F.col("group")))
+        group = F.when(moves, F.col("option")).otherwise(F.col("group"))
+        moved = best.people.withColumn("group", group)
         tried = _assess(moved.select(*alone.columns), links, n_link_ends)
         if tried.modularity > best.modularity:
             best, share = tried, min(_MOVING_SHARE, 2 * share)
@@ -82,9 +84,11 @@ def _assess(people: DataFrame, links: DataFrame, n_link_ends: int) -> _Grouping:
 def _named(people: DataFrame, links: DataFrame) -> DataFrame:
     """Split any group that departures have left in pieces, which only raises modularity."""
     groups = people.select("address", "group")
-    inside = links.join(groups, "address").join(groups.toDF("contact", "group"), ["contact", "group"])
+    of_contacts = groups.toDF("contact", "group")
+    inside = links.join(groups, "address").join(of_contacts, ["contact", "group"])
     pieces = component_names(inside.select("address", "contact")).toDF("address", "piece")
-    placed = people.join(pieces, "address", "left").withColumn("piece", F.coalesce("piece", "address"))
+    piece = F.coalesce("piece", "address")
+    placed = people.join(pieces, "address", "left").withColumn("piece", piece)
     named = with_group_totals(placed, "piece", "address", community=(F.min, "address"))
     return named.select("address", "community", "n_links")
 

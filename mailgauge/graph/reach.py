@@ -92,7 +92,9 @@ def _sweep_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield heard.filter(heard_ms < _NEVER)
 
 
-def _jumps_back(senders: np.ndarray, recipients: np.ndarray, sent_ms: np.ndarray) -> list[np.ndarray]:
+def _jumps_back(
+    senders: np.ndarray, recipients: np.ndarray, sent_ms: np.ndarray
+) -> list[np.ndarray]:
     """For deliveries in time order, those 1, 2, 4 and so on steps back along a chain.
 
     A step leads to the last one that the sender received strictly earlier, or stays if none did.

@@ -44,7 +44,7 @@ def classify_messages(messages: DataFrame, categories: DataFrame, held_out: Colu
     weights = _clue_weights(training, {label: n_clues for label, _, n_clues in totals})
     verdicts = (
         F.struct(
-            (F.zeroifnull(F.sum(F.col("weights")[n])) + round(_WHOLE * log(n_files))).alias("score"),
+            F.zeroifnull(F.sum(F.col("weights")[n])) + round(_WHOLE * log(n_files)),
             F.lit(label).alias("label"),
         )
         for n, (label, n_files, _) in enumerate(totals)

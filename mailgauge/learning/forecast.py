@@ -23,7 +23,8 @@ def forecast_daily_counts(
     """
     age = F.date_diff(F.lit(first_day), "sent_day")
     # Days are saved as numbers, because Parquet refuses the ancient dates of some wrong clocks.
-    numbered = daily_counts(messages.where(age > -n_days)).withColumn("sent_day", F.unix_date("sent_day"))
+    by_day = daily_counts(messages.where(age > -n_days))
+    numbered = by_day.withColumn("sent_day", F.unix_date("sent_day"))
     counts = materialize(numbered).withColumn("sent_day", F.date_from_unix_date("sent_day"))
     past = counts.where(age > 0).withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS))
     volume = F.sum(F.col("n") * F.col("weight")).alias("volume")

@@ -79,7 +79,8 @@ def _score(
         *(link(_mean_of_others(F.col(record), mean)) for record in _TRACK_RECORDS),
     ]
     cases = cases.join(_track_records(cases), ["sender", "recipient"])
-    known = materialize(cases.where(F.isnotnull("label")).select("label", F.array(*inputs).alias("x")))
+    labelled = cases.where(F.isnotnull("label"))
+    known = materialize(labelled.select("label", F.array(*inputs).alias("x")))
     fitted = model.fit(known.select("label", array_to_vector("x").alias("features")))
     terms = (value * weight for value, weight in zip(inputs, fitted.coefficients, strict=True))
     return cases.where(is_new).withColumn("score", sum(terms, F.lit(fitted.intercept)))

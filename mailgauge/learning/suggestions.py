@@ -48,8 +48,11 @@ def suggest_recipients(messages: DataFrame, cutoff_ms: int, k: int = 5) -> DataF
 
     # Enough of each list to leave k candidates besides the sender and those it already knows.
     senders = materialize(count_by(written, "sender").join(circles, "sender"))
-    lists = favourites.groupBy("circle").agg(F.min("place").alias("first"), F.max("place").alias("end"))
-    in_circle = senders.join(lists, "circle").withColumn("last", F.expr(f"least(end, first + n + {k})"))
+    lists = favourites.groupBy("circle").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    needed = F.least("last", F.col("first") + F.col("n") + k)
+    in_circle = senders.join(lists, "circle").withColumn("last", needed)
     overall = senders.withColumns({"first": F.lit(1), "last": F.col("n") + k + 1})
     candidates = [
         ties.join(senders, "sender").join(favourites, ["circle", "suggested"]),

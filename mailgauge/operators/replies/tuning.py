@@ -47,4 +47,5 @@ def try_lag_limits(messages: DataFrame, limits_ms: Sequence[int], k: int = 5) ->
         .groupBy(*trial)
         .agg(F.slice(F.sort_array(all_lags), 1, k).alias("fastest_lags_ms"))
     )
-    return counts.join(fastest, trial, "right").fillna(0).withColumn("enough", F.col("n_pairs") >= k)
+    every_trial = counts.join(fastest, trial, "right").fillna(0)
+    return every_trial.withColumn("enough", F.col("n_pairs") >= k)

@@ -88,7 +88,8 @@ def test_unconnected_people_share_no_community(spark):
 def test_communities_settle_where_no_move_raises_modularity(spark):
     chance = random.Random(0)
     pairs = [(a, b) for a in range(40) for b in range(a)]
-    links = [(f"{a}", f"{b}") for a, b in pairs if chance.random() < (0.6 if a % 4 == b % 4 else 0.05)]
+    teams = [(a, b) for a, b in pairs if chance.random() < (0.6 if a % 4 == b % 4 else 0.05)]
+    links = [(f"{a}", f"{b}") for a, b in teams]
     group = dict(tuples(contact_communities(both_ways(spark, links)), "address", "community"))
 
     def modularity(groups: dict[str, str]) -> int:

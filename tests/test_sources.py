@@ -181,8 +181,10 @@ def test_a_folder_of_uploads_is_loaded_and_accounted_for(spark, tmp_path):
     whole = b"From: a\nTo: b\nSubject: s\nDate: 1 Jan 2024 10:00 +0000"
     sound = gzip.compress(tar_bytes([("1.txt", whole), ("d/2.txt", b"a note")]))
     no_mail = gzip.compress(tar_bytes([("1.cat", whole)]))
-    uploads = {"a": sound, "b": sound, "c": sound[:40], "d": sound[:40], "é %41+": b"", "f": no_mail}
-    root = write_files(tmp_path / "in box", {f"{name}.tar.gz": data for name, data in uploads.items()})
+    cut = sound[:40]
+    uploads = {"a": sound, "b": sound, "c": cut, "d": cut, "é %41+": b"", "f": no_mail}
+    files = {f"{name}.tar.gz": data for name, data in uploads.items()}
+    root = write_files(tmp_path / "in box", files)
     cli.main(["load-archives", root, "--output", f"{tmp_path}/out"])
     assert tuples(spark.read.parquet(f"{tmp_path}/out/load_record.parquet")) == [
         ("a.tar.gz", len(sound), "loaded", None, 2, 1),

@@ -130,7 +130,8 @@ def test_reply_records_hold_both_messages_unchanged(spark, example):
 
 @pytest.mark.parametrize("cache", [True, False])
 def test_only_the_word_rule_includes_its_limit(spark, example, cache):
-    assert tuples(replies.tune_lag_limit(spark, example, limits_ms=[60 * M, 2 * M], cache=cache)) == [
+    trials = replies.tune_lag_limit(spark, example, limits_ms=[60 * M, 2 * M], cache=cache)
+    assert tuples(trials) == [
         ("first", 2 * M, 0, 0, [], False),
         ("first", 60 * M, 4, 2, [2 * M, 2 * M, 45 * M, 45 * M], False),
         ("turn", 2 * M, 0, 0, [], False),
@@ -141,7 +142,7 @@ def test_only_the_word_rule_includes_its_limit(spark, example, cache):
 
 
 def test_tuning_gives_what_each_limit_gives_by_itself(spark, awkward_tables):
-    jobs = {"turn": replies.replies_turn, "first": replies.replies_first, "words": replies.replies_words}
+    jobs = {rule: getattr(replies, f"replies_{rule}") for rule in ("turn", "first", "words")}
     trials = replies.tune_lag_limit(spark, awkward_tables, limits_ms=[20 * M, 90 * M])
     for rule, limit_ms, *found in trials.where(f"max_lag_ms = {20 * M}").collect():
         pairs = tuples(jobs[rule](spark, awkward_tables, limit_ms), "lag_ms", "reply_file")
@@ -170,7 +171,8 @@ def test_trends_count_calendar_days(spark, tmp_path):
         for day, n_messages in zip(days.values(), (50, 1, 2, 5, 5), strict=True)
         for n in range(n_messages)
     ]
-    assert tuples(counts.daily_count_trends(spark, write_tables(tmp_path, {"mail_records": rows}))) == [
+    data_dir = write_tables(tmp_path, {"mail_records": rows})
+    assert tuples(counts.daily_count_trends(spark, data_dir)) == [
         (B, days[0], 50, 50, 0, True),
         (B, days[6], 1, 51, 50, False),
         (B, days[7], 2, 3, 51, False),
@@ -202,7 +204,8 @@ def test_planted_shifts_are_found_and_scheduled_mail_is_not(spark, tmp_path):
         for subject, times in hours.items()
         for hour in times
     ]
-    assert tuples(quality.shifted_copies(spark, write_tables(tmp_path, {"mail_records": rows}))) == [
+    data_dir = write_tables(tmp_path, {"mail_records": rows})
+    assert tuples(quality.shifted_copies(spark, data_dir)) == [
         ("moved 7", 1, "moved 0", 7),
         ("moved twice 10", 1, "moved twice 3", 7),
         ("moved twice 3", 1, "moved twice 0", 3),
