@@ -91,7 +91,9 @@ def test_masking_merges_overlaps_and_leaves_the_rest(spark, model):
         None: None,
         "": "",
         "plain é text": "plain é text",
-        f'😀 token = "{"ab12" * 8}" and {RANDOM_KEY}\ufeff.': '😀 token = "[SECRET]" and [SECRET]\ufeff.',
+        f'😀 token = "{"ab12" * 8}" and {RANDOM_KEY}\ufeff.': (
+            '😀 token = "[SECRET]" and [SECRET]\ufeff.'
+        ),
         RANDOM_KEY: "[SECRET]",
         f"secret=v1.{'0f' * 12}.{'1e' * 12}.tail end": "secret=[SECRET] end",
         "é passwd:hunter2 " * 20_000: "é passwd:[SECRET] " * 20_000,
