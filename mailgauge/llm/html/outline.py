@@ -104,7 +104,8 @@ class Outline(HTMLParser):
         self._n_link_chars, self._link_depth, self._after_break = 0, 0, False
         # The standard parser refuses endless numbers, and a "<![" that browsers read as a comment.
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!_[")))
-        self.close()
+        # This ends the last block. Closing the parser would turn an unfinished comment into text.
+        self.feed("<p>")
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -31,7 +31,7 @@ from mailgauge.llm.repeats.runs import (
     sorted_runs,
     split_run,
 )
-from mailgauge.llm.repeats.windows import repeated_spans
+from mailgauge.llm.repeats.windows import Span, repeated_spans
 from mailgauge.llm.rows import DOCUMENT_KEY, boxed, document_key, unboxed, utf8
 from mailgauge.operators.skew import salt
 from mailgauge.session import ship_with_tasks, shuffle_partitions
@@ -221,23 +221,30 @@ class _Load:
 
     def __init__(self, n_ranges: int):
         self._n_ranges = n_ranges
-        self._first_places: dict[tuple[bytes, bytes, int], tuple] = {}
-        self._repeated: set[tuple] = set()
+        self._first_places: dict[tuple[bytes, bytes, int], Span] = {}
+        self._repeated_firsts: set[Span] = set()
+        self._repeats: list[Span] = []
         self.n_bytes = 0
 
-    def add(self, text: bytes, before: bytes, route: int, place: tuple[int, int, int, int]) -> None:
+    def add(self, text: bytes, before: bytes, route: int, place: Span) -> None:
+        """Take a stretch. Repeats that overlap are joined, as periodic text has one per period."""
         first = self._first_places.setdefault((text, before, route % self._n_ranges), place)
         if first is place:
-            self.n_bytes += len(text) + len(before)
+            self.n_bytes += len(text) + len(before) + self._OVERHEAD_BYTES
+            return
+        self._repeated_firsts.add(first)
+        last = self._repeats[-1] if self._repeats else None
+        if last and last[:2] == place[:2] and last[2] <= place[2] <= last[3] <= place[3]:
+            self._repeats[-1] = (*last[:3], place[3])
         else:
-            self._repeated.update((first, place))
-        self.n_bytes += self._OVERHEAD_BYTES
+            self._repeats.append(place)
+            self.n_bytes += self._OVERHEAD_BYTES
 
     def suffixes(self) -> Iterator[Suffix]:
         """The different stretches, and reports of the equal ones, which go to any range."""
         for content, place in self._first_places.items():
             yield Suffix(*content, *place)
-        for place in self._repeated:
+        for place in (*self._repeated_firsts, *self._repeats):
             yield Suffix(b"", b"", sum(place) % self._n_ranges, *place)
 
 

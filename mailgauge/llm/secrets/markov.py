@@ -21,6 +21,9 @@ ALPHABET = "".join(_CLASSES)
 # letters that no sample had side by side do not make a word look random.
 _CLASS_WEIGHT = 0.3
 
+# A very long string is scored in pieces that overlap by one character, to keep the arrays small.
+_PIECE = "(?=(.{2,4097})).{1,4096}"
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -31,13 +34,16 @@ class RandomnessModel:
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio, in nats, of a string over the alphabet. Positive is random."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "ARRAY<DOUBLE>")
-        codes = F.transform(F.split(token, ""), lambda letter: F.instr(F.lit(ALPHABET), letter) - 1)
 
         def total(codes: Column) -> Column:
             steps = F.transform(codes, lambda code, i: F.get(codes, i - 1) * len(ALPHABET) + code)
             return F.aggregate(F.array_compact(steps), F.lit(0.0), lambda sum_, i: sum_ + table[i])
 
-        return let(codes, total)
+        def add(score: Column, piece: Column) -> Column:
+            codes = F.transform(F.split(piece, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+            return score + let(codes, total)
+
+        return F.aggregate(F.regexp_extract_all(token, F.lit(_PIECE), 1), F.lit(0.0), add)
 
 
 def train_model(samples: DataFrame) -> RandomnessModel:

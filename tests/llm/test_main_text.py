@@ -64,7 +64,9 @@ def test_only_the_article_is_kept(layout):
     [
         ("", ""),
         (f"<nav>{NOISE}</nav><div>{LINKS}</div>", ""),
-        ("just  text", "just text"),
+        ("just  text &amp", "just text &"),
+        ("<p>cut short <a href=", "cut short"),
+        pytest.param("<p>open" + "<!--x " * 200_000, "open", id="unfinished comments"),
         ("<p> a &amp;lt; &#x1F600;&eacute;\n\t<b>b</b>c<br>d<!-- e --> </p>", "a &lt; 😀é bc d"),
         ("<p>1 < 2 <![odd]>and <a href=x title='a>b'>more</a> of it", "1 < 2 and more of it"),
         (f"<div><p>{A}<ul><li>x<li>y</ul><blockquote>{B}</blockquote>z", f"{A}\nx\ny\n{B}\nz"),

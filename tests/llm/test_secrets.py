@@ -7,13 +7,14 @@ import hashlib
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailgauge.llm import queries
-from mailgauge.llm.secrets.markov import train_model
+from mailgauge.llm.secrets.markov import ALPHABET, train_model
 from mailgauge.llm.secrets.samples import labelled_samples
 from mailgauge.llm.secrets.scan import find_secrets, mask_secrets
 from tests.llm import corpus
@@ -86,6 +87,14 @@ def test_the_model_leaves_real_identifiers_and_numbers_alone(spark, model):
     assert flagged_share(spark, model, others) == 0
 
 
+def test_a_score_sums_every_transition_of_a_string_of_any_length(spark, model):
+    tokens = ["".join(random.Random(n).choices(ALPHABET, k=n)) for n in (0, 1, 2, 4097, 4098, 9000)]
+    scored = table(spark, enumerate(tokens)).select("text", model.score(F.col("text")))
+    for token, score in scored.collect():
+        steps = (a * len(ALPHABET) + b for a, b in pairwise(map(ALPHABET.index, token)))
+        assert score == pytest.approx(sum(model.log_ratios[step] for step in steps))
+
+
 def test_masking_merges_overlaps_and_leaves_the_rest(spark, model):
     cases = {
         None: None,
