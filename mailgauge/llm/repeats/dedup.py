@@ -15,7 +15,7 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -163,11 +163,18 @@ def _merge_sort(texts: DataFrame, window: int) -> DataFrame:
     )
     exchanged = texts.sortWithinPartitions("text_hash", "id_hash").mapInArrow(sort, _RUNS)
     for level in range(1, n_levels):
-        lanes = exchanged.withColumn("lane", salt("run", n_ranges // fan_out**level))
+        lane = salt("run", n_ranges // fan_out**level)
         refine = per_group(_merge_and_split, n_ranges=fan_out ** (level + 1))
-        exchanged = lanes.groupBy("range", "lane").applyInArrow(refine, _RUNS)
+        exchanged = _merges(exchanged, lane * fan_out**level, n_ranges).applyInArrow(refine, _RUNS)
     finish = per_group(_merge_and_report, window=window)
-    return exchanged.groupBy("range").applyInArrow(finish, ", ".join(f"{n} LONG" for n in _SPANS))
+    schema = ", ".join(f"{name} LONG" for name in _SPANS)
+    return _merges(exchanged, F.lit(0), n_ranges).applyInArrow(finish, schema)
+
+
+def _merges(runs: DataFrame, lane_start: Column, n_merges: int) -> GroupedData:
+    """The runs of each range and lane in a task of their own. Hashing would give some several."""
+    numbered = runs.withColumn("merge", F.col("range") + lane_start)
+    return numbered.repartitionById(n_merges, "merge").groupBy("merge")
 
 
 def _crowded_routes(texts: DataFrame, window: int, range_bytes: float) -> Set[int]:

@@ -36,19 +36,24 @@ Run = Iterable[tuple[int, Suffix]]
 
 _N_NUMBERS = 8
 _COMPRESSION_LEVEL = 3
+_BYTEWISE_STEPS = 16
 _EXHAUSTED = (-1, None)
 
 
 def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
     """The length of the longest common prefix, of which ``known`` bytes are not looked at."""
-    end = min(len(one), len(other))
-    if known == end or one[known] != other[known]:
-        return known
-    for stop in (min(known + 8, end), end):
-        if difference := int.from_bytes(one[known:stop]) ^ int.from_bytes(other[known:stop]):
-            return stop - (difference.bit_length() + 7) // 8
-        known = stop
-    return end
+    # Most prefixes end within a few bytes. The end of a long one is found in a single step.
+    stop = known + _BYTEWISE_STEPS
+    try:
+        while one[known] == other[known]:
+            known += 1
+            if known == stop:
+                end = min(len(one), len(other))
+                difference = int.from_bytes(one[stop:end]) ^ int.from_bytes(other[stop:end])
+                return end - (difference.bit_length() + 7) // 8
+    except IndexError:
+        return min(len(one), len(other))
+    return known
 
 
 def sorted_runs(suffixes: Iterable[Suffix], n_ranges: int) -> dict[int, Run]:
