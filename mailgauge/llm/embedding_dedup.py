@@ -23,7 +23,7 @@ from mailgauge.graph.components import connect
 from mailgauge.llm.batches import per_group
 from mailgauge.llm.groups import least_reachable
 from mailgauge.operators.skew import look_up, salt
-from mailgauge.session import ship_with_tasks
+from mailgauge.session import ship_with_tasks, shuffle_partitions
 from mailgauge.workspace import materialize, releases_steps
 
 ship_with_tasks(__name__)
@@ -37,6 +37,7 @@ _SCALE = 1 << 14
 
 _STRIP_ROWS = 256
 _CELL = ["space", "block", "cell"]
+_MEETING = [*_CELL, "low_tile", "high_tile"]
 
 
 @releases_steps
@@ -57,7 +58,7 @@ def near_copy_groups(
     points = _distinct_points(keyed.where(F.col("key").isNotNull()), seed)
     tiled = _tiles(_grid(points, min_cosine, tile_rows), tile_rows)
     found = materialize(
-        tiled.groupBy(*_CELL, "low_tile", "high_tile").applyInArrow(
+        tiled.groupBy(*_MEETING).applyInArrow(
             per_group(_join_tiles, min_cosine=min_cosine), "node LONG, n_near LONG, root LONG"
         )
     )
@@ -143,7 +144,7 @@ def _grid(points: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     axes = F.slice("rotated", F.col("block") * BLOCK_SIZE + 1, n_axes)
     home = F.expr("array(named_struct('cell', '', 'moved', 0, 'spent', 0L))")
     return (
-        points.join(points.groupBy("space").count(), "space")
+        look_up(points, points.groupBy("space").count(), "space", "node")
         .withColumn("radius", radius)
         .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select("*", F.inline(F.aggregate(axes, home, along_axis)))
@@ -164,6 +165,8 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
         .withColumn("low_tile", F.least("tile", "partner"))
         .withColumn("high_tile", F.greatest("tile", "partner"))
         .drop("n_tiles", "partner")
+        # Spark would otherwise keep the join's partitions, and with them a whole cell in one task.
+        .repartition(shuffle_partitions(placed.sparkSession), *_MEETING)
     )
 
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.graph.components import component_names
-from mailgauge.operators.skew import with_group_totals
+from mailgauge.operators.skew import look_up
+from mailgauge.workspace import materialize
 
 
 def least_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` and its ``value``, with the ``least`` value that its links lead to."""
     named = nodes.select("node", "value").join(component_names(links), "node", "left")
-    grouped = named.withColumn("name", F.coalesce("name", "node"))
-    return with_group_totals(grouped, "name", "node", least=(F.min, "value")).drop("name")
+    grouped = materialize(named.withColumn("name", F.coalesce("name", "node")))
+    least = grouped.groupBy("name").agg(F.min("value").alias("least"))
+    return look_up(grouped, least, "name", "node").drop("name")

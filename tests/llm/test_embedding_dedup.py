@@ -1,9 +1,14 @@
 """Groups of embeddings against the cosines of all pairs."""
 
+import re
+
 import numpy as np
 import pytest
 
+from mailgauge.llm import embedding_dedup
 from mailgauge.llm.embedding_dedup import TILE_ROWS, near_copy_groups
+from mailgauge.session import default_settings
+from mailgauge.workspace import materialize
 from tests.llm import corpus
 from tests.llm.corpus import bag, table
 
@@ -44,3 +49,17 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     expected = [(5, 3, 5, True), (5, 3, 5, True), (7, 3, 5, False)]
     expected += [(None, 3, 5, False), (None, 0, None, False)]
     assert bag(near_copy_groups(rows)) == bag([*expected, *((n, 0, n, True) for n, _, _ in loners)])
+
+
+def test_the_tiles_of_one_label_are_dealt_out_whatever_the_joins_before(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(corpus.plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(embedding_dedup, "materialize", recording)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        near_copy_groups(table(spark, [(1, [1.0], 1)], VECTORS))
+    exchange = re.search(r"(?s)FlatMapGroupsInArrow.*?(Exchange [^\n]*)", "".join(plans))[1]
+    assert "high_tile" in exchange
