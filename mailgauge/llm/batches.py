@@ -1,6 +1,6 @@
 """Arrow helpers that keep the working memory of a task small."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +21,19 @@ def per_group(work: Callable[..., pa.Table], **settings) -> Callable[[pa.Table],
     return apply
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
+    """The batches in tables that, but for the last, are just as large as asked."""
+    load, n_bytes = [], 0
+    for batch in batches:
+        load.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= min_bytes:
+            yield pa.Table.from_batches(load)
+            load, n_bytes = [], 0
+    if load:
+        yield pa.Table.from_batches(load)
+
+
 def slices_by_size(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive slices of texts or bytes that exceed ``max_bytes`` by one value at most."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
@@ -29,8 +42,10 @@ def slices_by_size(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts, len(values)]))
 
 
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the bounds of the values within them."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.chunk(0) if values.num_chunks == 1 else values.combine_chunks()
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)

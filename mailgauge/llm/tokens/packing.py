@@ -55,10 +55,10 @@ def pack_documents(
 
     def pack_pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            pool = pa.concat_batches(batches).sort_by("draw")
-            batches.clear()
+            pool = pa.Table.from_batches(batches)
             encoded = encode_with(shared.value, pool["text"])
             ids = [text_ids + end for some in encoded for text_ids in some.to_pylist()]
+            pa.default_memory_pool().release_unused()
             yield from _pieces(pool, ids, capacity, max_slack)
 
     scattered = scatter(docs.select("doc_id", "text"), seed, pool_bytes)
@@ -82,8 +82,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 
 def _pieces(
-    pool: pa.RecordBatch, ids: list[bytes], capacity: int, max_slack: int
+    pool: pa.Table, ids: list[bytes], capacity: int, max_slack: int
 ) -> Iterator[pa.RecordBatch]:
+    # Documents arrive in any order, but a task that is run again has to pack them alike.
+    order = np.argsort(pool["draw"].to_numpy())
+    doc_ids, ids = pool["doc_id"].take(order).combine_chunks(), [ids[place] for place in order]
     width = PACKED_ID.itemsize
     n_tokens = [len(packed) // width for packed in ids]
     windows = fill_windows(n_tokens, capacity, max_slack)
@@ -98,5 +101,5 @@ def _pieces(
         some = placed[first : first + _PIECES_PER_BATCH]
         documents, *numbers = map(pa.array, zip(*some))
         cut = [ids[doc][width * start : width * (start + n)] for doc, start, n, *_ in some]
-        columns = [pool["doc_id"].take(documents), *numbers, pa.array(cut)]
+        columns = [doc_ids.take(documents), *numbers, pa.array(cut)]
         yield pa.record_batch(columns, ["doc_id", *_NUMBERS, "ids"])

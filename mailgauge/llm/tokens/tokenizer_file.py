@@ -30,7 +30,7 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
-def encode_with(definition: str, texts: pa.Array) -> Iterator[pa.Array]:
+def encode_with(definition: str, texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     """The packed ids of UTF-8 texts, a few at a time. Names of special tokens are plain text."""
     tokenize = Tokenizer.from_str(definition).model.tokenize
     letters = _letters_for_bytes()

@@ -1,14 +1,15 @@
 """Tokenising many texts at the cost of their distinct words.
 
-A word is a match of the split pattern. None runs from a visible character on into white space, so
-the texts are first cut into chunks at such places. The pattern then sees each distinct chunk once,
-and the encoder each distinct word.
+A word is a match of the split pattern. None runs from a visible character on into white space, or
+from a letter on into punctuation, so the texts are first cut into chunks at such places. Most
+chunks are one word. The pattern sees each other distinct chunk once, and the encoder each word.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from mailgauge.llm.batches import cut_bytes, flat_bytes, join_runs, slices_by_size
@@ -22,12 +23,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PACKED_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 1 << 19
+_ONE_WORD = r"^ ?\pL+$"
 
 Encoder = Callable[[pa.Array], pa.Array]
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 
-def encode_by_words(texts: pa.Array, encode_words: Encoder) -> Iterator[pa.Array]:
+def encode_by_words(texts: pa.Array | pa.ChunkedArray, encode_words: Encoder) -> Iterator[pa.Array]:
     """The packed ids of UTF-8 texts, a few texts at a time, given a way to get those of words."""
 
     def of_words(words: pa.Array) -> pa.Array:
@@ -57,27 +59,38 @@ def _sliced(values: pa.Array) -> list[pa.Array]:
 def _by_distinct_parts(values: pa.Array, split: Splitter, encode: Encoder) -> Iterator[pa.Array]:
     parts, bounds = zip(*map(split, _sliced(values)))
     parts = pa.chunked_array(parts).dictionary_encode().chunks
+    pa.default_memory_pool().release_unused()
     ids = encode(parts[0].dictionary)
     for numbered, value_bounds in zip(parts, bounds, strict=True):
         yield join_runs(ids.take(numbered.indices), value_bounds)
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The chunks of all texts, then an empty one, and the bounds of the texts among them."""
     data, bounds = flat_bytes(texts)
     before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (before > 0x20) & (before < 0x80) & ((after == 0x20) | (after == 0x0A))
-    is_cut[bounds] = True
-    cuts = np.append(np.flatnonzero(is_cut), len(data))
-    return cut_bytes(data, cuts).cast(pa.binary()), cuts.searchsorted(bounds)
+    is_cut[1:-1] = _within(before, "!~") & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] |= _within(before, "az") & _within(after, "!/")
+    return _cut(data, bounds, is_cut)
 
 
 def _words(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all chunks, then an empty one, and the bounds of the chunks among them."""
-    split = regex.compile(SPLIT_PATTERN).findall
-    words, bounds = [], [0]
-    for chunk in chunks.to_numpy(zero_copy_only=False):
-        words += split(chunk.decode(errors="replace"))
-        bounds.append(len(words))
-    return pa.array([*words, ""]).cast(pa.binary()), np.array(bounds)
+    data, bounds = flat_bytes(chunks)
+    split, is_cut = regex.compile(SPLIT_PATTERN).findall, np.zeros(len(data) + 1, bool)
+    mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(chunks.view(pa.string()), _ONE_WORD)))
+    for place, chunk in zip(bounds[mixed].tolist(), chunks.take(mixed).to_pylist(), strict=True):
+        for word in split(chunk.decode(errors="surrogateescape")):
+            place += len(word.encode(errors="surrogateescape"))
+            is_cut[place] = True
+    return _cut(data, bounds, is_cut)
+
+
+def _within(data: np.ndarray, ends: str) -> np.ndarray:
+    return (data >= ord(ends[0])) & (data <= ord(ends[1]))
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray, is_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all values, then an empty one, and the bounds of the values among them."""
+    is_cut[bounds] = True
+    cuts = np.append(np.flatnonzero(is_cut), len(data))
+    return cut_bytes(data, cuts).cast(pa.binary()), cuts.searchsorted(bounds)
