@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailgauge.llm.batches import flat_bytes, join_runs, slices_by_size
+from mailgauge.llm.batches import flat_bytes, gathered, join_runs, slices_by_size
 from mailgauge.llm.rows import boxed, unboxed, utf8
 from mailgauge.llm.tokens.words import PACKED_ID, encode_by_words, pack_ids, pack_lists
 from mailgauge.session import ship_with_tasks
@@ -32,6 +32,9 @@ ship_with_tasks(__name__)
 # Longer words, such as a page of one letter, follow the same rule with a heap.
 MAX_QUERY_WORD_BYTES = 512
 
+# Rows are encoded in loads of this size, within which each distinct word is merged only once.
+_LOAD_BYTES = 32 << 20
+
 _IDS_PER_QUERY = 1 << 18
 
 # A pair is ordered by one number: its rank, and below that its position. The contracted token
@@ -109,11 +112,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False)
 
     def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(Vocabulary(**shared.value))
-        for batch in batches:
+        for load in gathered(batches, _LOAD_BYTES):
             n_done = 0
-            for ids in encode_by_words(batch["source"], codec.encode_words):
-                results = [ids, codec.decode(ids)] if decode else [ids]
-                yield _with_results(batch["row"].slice(n_done, len(ids)), outputs, results)
+            for ids in encode_by_words(load["source"], codec.encode_words):
+                rows = load["row"].slice(n_done, len(ids)).combine_chunks()
+                yield _with_results(rows, outputs, [ids, codec.decode(ids)] if decode else [ids])
                 n_done += len(ids)
 
     return _map_boxed(boxed(docs, source=utf8("text")), encode_partition, outputs)
