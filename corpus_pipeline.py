@@ -22,9 +22,12 @@ PASSAGE_BYTES = 400
 PASSAGE_WORDS = 50
 SEARCH_WINDOW_BYTES = 200
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the fixed rules, or those learned from ``labels``, reject. Null texts go too."""
+    _prefer_small_batches(spark)
     return drop_poor_documents(docs, learn_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
@@ -71,6 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session that made no choice hand texts to Python 4 MB at a time, from now on.
+
+    At Spark's 64 MB the buffers take hundreds of megabytes outside an executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
