@@ -15,7 +15,7 @@ def ingest_mail_files(
     spark: SparkSession, data_dir: str, output: str | None = None, day_zone: str | None = None
 ) -> DataFrame:
     """Parse the raw mail table into the typed message table, save it and read it back."""
-    messages = parse_messages(tables.read_raw_mail(spark, data_dir), day_zone)
+    messages = parse_messages(tables.read_mail_heads(spark, data_dir), day_zone)
     return tables.save_messages(messages, output or new_folder(spark, "messages"))
 
 

@@ -8,7 +8,7 @@ from mailgauge.functions.headers import structural_faults
 from mailgauge.operators import reports
 from mailgauge.operators.parse import parse_messages
 from mailgauge.sources.files import Paths, read_mail_files
-from mailgauge.sources.tables import read_raw_mail, read_records, save_messages, write_lines
+from mailgauge.sources.tables import read_mail_heads, read_records, save_messages, write_lines
 from mailgauge.workspace import materialize, new_folder
 
 
@@ -19,7 +19,7 @@ def mail_report(
 
     The mail is parsed once. With ``messages_path`` the parsed table is kept there as Parquet.
     """
-    return _mail_report(parse_messages(read_raw_mail(spark, data_dir)), output, messages_path)
+    return _mail_report(parse_messages(read_mail_heads(spark, data_dir)), output, messages_path)
 
 
 def mail_report_from_paths(
@@ -36,7 +36,7 @@ def mail_report_from_paths(
 
 def word_rule_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw mail to a report that finds replies by subject words and lists malformed files."""
-    return _word_rule_report(read_raw_mail(spark, data_dir), output, day_zone=None)
+    return _word_rule_report(read_mail_heads(spark, data_dir), output, day_zone=None)
 
 
 def word_rule_report_from_paths(

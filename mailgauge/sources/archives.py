@@ -130,7 +130,9 @@ def _proven(archive: tarfile.TarFile, member: tarfile.TarInfo) -> tarfile.TarInf
     if _is_mail(member):
         if member.size > MAX_MEMBER_BYTES:
             raise tarfile.ReadError(f"a mail file has {member.size} bytes")
-        archive.extractfile(member).read()
+        # Reaching the next header proves any member whose bytes simply lie before it.
+        if member.issparse() or member.offset_data + member.size > archive.offset:
+            archive.extractfile(member).read()
     return member
 
 

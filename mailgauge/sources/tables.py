@@ -1,9 +1,12 @@
 """Parquet tables with fixed schemas, and ordered text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailgauge import schemas
+from mailgauge.functions.headers import without_body
 from mailgauge.operators.parse import only_mail
+from mailgauge.operators.skew import spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +37,12 @@ def read_raw_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_mail(read_table(spark, data_dir, "mail_files"))
 
 
+def read_mail_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_raw_mail`` without the bodies, in enough partitions for all cores to parse them."""
+    head = without_body(F.col("raw_text")).alias("raw_text")
+    return spread(read_raw_mail(spark, data_dir).select("filename", head))
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """A saved message table, to be questioned without parsing again."""
     return spark.read.schema(schemas.MESSAGES).parquet(path)
