@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from mailgauge.functions.arrays import let
 from mailgauge.llm.batches import per_group, slices_by_size
+from mailgauge.llm.exchange import group_by_number
 from mailgauge.llm.repeats.anchors import stretches
 from mailgauge.llm.repeats.runs import (
     Run,
@@ -172,9 +173,9 @@ def _merge_sort(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _merges(runs: DataFrame, lane_start: Column, n_merges: int) -> GroupedData:
-    """The runs of each range and lane in a task of their own. Hashing would give some several."""
+    """The runs of each range and lane as a group."""
     numbered = runs.withColumn("merge", F.col("range") + lane_start)
-    return numbered.repartitionById(n_merges, "merge").groupBy("merge")
+    return group_by_number(numbered, "merge", n_merges)
 
 
 def _crowded_routes(texts: DataFrame, window: int, range_bytes: float) -> Set[int]:

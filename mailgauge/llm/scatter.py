@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from mailgauge.llm.exchange import group_by_number
 from mailgauge.llm.rows import boxed
 from mailgauge.session import shuffle_partitions
 from mailgauge.workspace import materialize
@@ -28,9 +29,9 @@ class Scattered:
     n_rows: int
     n_buckets: int
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows that have a ``bucket`` so that each bucket is a partition of its own."""
-        return rows.repartitionById(self.n_buckets, "bucket")
+    def deal(self, rows: DataFrame) -> GroupedData:
+        """Shuffle rows that have a ``bucket`` into one group per bucket."""
+        return group_by_number(rows, "bucket", self.n_buckets)
 
 
 def scatter(rows: DataFrame, seed: int, bucket_bytes: int) -> Scattered:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mailgauge.functions.arrays import let
 from mailgauge.llm.rows import unboxed
 from mailgauge.llm.scatter import scatter
+from mailgauge.session import default_settings
 from mailgauge.workspace import releases_steps
 
 BUCKET_BYTES = 16 << 20
@@ -21,6 +22,9 @@ _MAX_DISPLACEMENTS = 96
 
 _BUCKETS_PER_BAND = 4096
 
+# Grouping by a sort holds one of a task's buckets at a time. Grouping by a hash holds up to 128.
+ONE_BUCKET_AT_A_TIME = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 def assign_shards(
     rows: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
@@ -29,7 +33,8 @@ def assign_shards(
 
     The shards' row counts are at most one apart. The outcome depends only on the arguments and on
     the values of the rows, which may be null or repeated. With fewer rows than shards, some shards
-    stay empty.
+    stay empty. From half a terabyte on, tasks have several buckets each: compute the result under
+    the settings ``ONE_BUCKET_AT_A_TIME`` then, as ``write_shards`` always does.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -38,7 +43,7 @@ def assign_shards(
     positions = _first_positions(scattered.bucket_sizes)
     dealt = scattered.deal(scattered.rows.unionByName(positions, allowMissingColumns=True))
     member = F.when(F.col("draw").isNotNull(), F.struct("draw", "row"))
-    buckets = dealt.groupBy("bucket").agg(
+    buckets = dealt.agg(
         F.max("first_position").alias("first_position"), F.collect_list(member).alias("members")
     )
     shuffled = let(F.col("members"), lambda members: _shuffled(members, seed))
@@ -60,7 +65,8 @@ def write_shards(
     """
     sharded = assign_shards(rows, n_shards, seed, bucket_bytes)
     writer = sharded.sortWithinPartitions("shard", "slot").write.mode("errorifexists")
-    writer.partitionBy("shard").parquet(path)
+    with default_settings(rows.sparkSession, ONE_BUCKET_AT_A_TIME):
+        writer.partitionBy("shard").parquet(path)
     return rows.sparkSession.read.schema(sharded.schema).parquet(path)
 
 

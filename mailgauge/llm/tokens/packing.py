@@ -1,10 +1,10 @@
 """Documents packed into training sequences with little padding and few cuts.
 
 The documents are scattered at random into pools that fit in memory. That is the only shuffle of
-their text. One task tokenises a pool and fills its sequences by minimum bin slack.
+their text. A task tokenises one pool at a time and fills its sequences by minimum bin slack.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,22 +53,19 @@ def pack_documents(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = np.array(end_id, PACKED_ID).tobytes()
 
-    def pack_pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            pool = pa.Table.from_batches(batches)
-            encoded = encode_with(shared.value, pool["text"])
-            ids = [text_ids + end for some in encoded for text_ids in some.to_pylist()]
-            pa.default_memory_pool().release_unused()
-            yield from _pieces(pool, ids, capacity, max_slack)
+    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.Table.from_batches(batches)
+        encoded = encode_with(shared.value, pool["text"])
+        ids = [text_ids + end for some in encoded for text_ids in some.to_pylist()]
+        pa.default_memory_pool().release_unused()
+        yield from _pieces(pool, ids, capacity, max_slack)
 
     scattered = scatter(docs.select("doc_id", "text"), seed, pool_bytes)
-    pools = scattered.deal(
-        scattered.rows.select("row.doc_id", utf8("row.text").alias("text"), "draw", "bucket")
-    )
-    schema = StructType([pools.schema["doc_id"]])
+    texts = scattered.rows.select("row.doc_id", utf8("row.text").alias("text"), "draw", "bucket")
+    schema = StructType([texts.schema["doc_id"]])
     for name in _NUMBERS:
         schema.add(name, "long")
-    return pools.mapInArrow(pack_pool, schema.add("ids", "binary"))
+    return scattered.deal(texts).applyInArrow(pack_pool, schema.add("ids", "binary"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
