@@ -14,6 +14,7 @@ from mailgauge.llm.secrets.markov import train_model
 from mailgauge.llm.secrets.samples import labelled_samples
 from mailgauge.llm.secrets.scan import mask_secrets
 from mailgauge.llm.simhash import drop_near_copies
+from mailgauge.session import default_settings
 from mailgauge.workspace import materialize, releases_steps
 
 # A repeated passage goes if it has this many bytes or more than this many words. Fifty words can
@@ -22,7 +23,8 @@ PASSAGE_BYTES = 400
 PASSAGE_WORDS = 50
 SEARCH_WINDOW_BYTES = 200
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# At Spark's 64 MB, the buffers for Python take hundreds of megabytes outside an executor's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,18 +71,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is saved as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with default_settings(spark, _SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
-    """Have a session that made no choice hand texts to Python 4 MB at a time, from now on.
-
-    At Spark's 64 MB the buffers take hundreds of megabytes outside an executor's heap.
-    """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+    """For stages that are called one by one. Only ``run`` can tell when to undo the setting."""
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
