@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.graph.links import two_way_links
-from mailgauge.operators.skew import with_group_totals
+from mailgauge.operators.skew import join_evenly, with_group_totals
 from mailgauge.session import ship_with_tasks
 from mailgauge.workspace import materialize, releases_steps
 
@@ -48,7 +48,7 @@ def component_names(links: DataFrame) -> DataFrame:
 
     names = materialize(_offers(links.coalesce(1), len(renamings)).drop("draw"))
     for renaming in reversed(renamings):
-        onward = renaming.join(names.toDF("name", "final_name"), "name", "left")
+        onward = join_evenly(renaming, names.toDF("name", "final_name"), "name", "node", "left")
         names = materialize(onward.selectExpr("node", "coalesce(final_name, name) AS name"))
     return names
 
@@ -98,9 +98,9 @@ def _lowest_draws(links: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
+    half_named = join_evenly(links, renaming.toDF("node_a", "name_a"), "node_a", "node_b")
     return (
-        links.join(renaming.toDF("node_a", "name_a"), "node_a")
-        .join(renaming.toDF("node_b", "name_b"), "node_b")
+        join_evenly(materialize(half_named), renaming.toDF("node_b", "name_b"), "node_b", "node_a")
         .where(F.col("name_a") != F.col("name_b"))
         .select(F.least("name_a", "name_b"), F.greatest("name_a", "name_b"))
         .toDF(*links.columns)

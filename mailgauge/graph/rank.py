@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.operators.counts import flow_counts
-from mailgauge.operators.skew import salt
+from mailgauge.operators.skew import join_evenly, salt
 from mailgauge.session import shuffle_partitions
 from mailgauge.workspace import checkpoint, materialize, releases_steps
 
@@ -63,11 +63,11 @@ def _people(weights: DataFrame) -> DataFrame:
 
 def _edges(weights: DataFrame, people: DataFrame, pool: Column, even_share: float) -> DataFrame:
     targets = people.select(F.col("address").alias("recipient"), _person().alias("target"))
-    written = (
-        weights.where(F.col("sender") != F.col("recipient"))
-        .join(people.withColumnRenamed("address", "sender"), "sender")
-        .join(targets, "recipient")
-        .select(_person(), "target", F.col("n") / F.col("out_weight"))
+    to_others = weights.where(F.col("sender") != F.col("recipient"))
+    aimed = materialize(join_evenly(to_others, targets, "recipient", "sender").drop("recipient"))
+    senders = people.withColumnRenamed("address", "sender")
+    written = join_evenly(aimed, senders, "sender", "target").select(
+        _person(), "target", F.col("n") / F.col("out_weight")
     )
     edges = written.union(targets.select(pool, "target", F.lit(even_share)))
     and_pool = F.array_compact(F.array("target", F.when(F.col("target.n_shards") == 0, pool)))

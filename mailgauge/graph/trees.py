@@ -18,7 +18,7 @@ from mailgauge.functions.clock import HOUR_MS
 from mailgauge.operators.ordering import first_per_group
 from mailgauge.operators.replies.dialogues import dated_deliveries
 from mailgauge.operators.replies.nearest import with_last_original
-from mailgauge.operators.skew import with_group_totals
+from mailgauge.operators.skew import join_evenly, with_group_totals
 from mailgauge.schemas import schema_of
 from mailgauge.session import ship_with_tasks
 from mailgauge.workspace import materialize, releases_steps
@@ -67,10 +67,12 @@ def _climb_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 def _climb_across_batches(paths: DataFrame) -> DataFrame:
     """Go on until every ``ancestor`` is a root. Only replies still climbing are written again."""
     replies = paths.select(F.col("filename").alias("ancestor"), F.lit(False).alias("at_root"))
-    step = paths = materialize(paths.join(replies, "ancestor", "left").fillna({"at_root": True}))
+    marked = join_evenly(paths, replies, "ancestor", "filename", "left")
+    step = paths = materialize(marked.fillna({"at_root": True}))
     while not (climbing := step.where(~F.col("at_root"))).isEmpty():
         onward = paths.select("filename", F.struct("ancestor", "depth", "at_root"))
-        jumped = climbing.join(onward.toDF("ancestor", "onward"), "ancestor").select(
+        onward = onward.toDF("ancestor", "onward")
+        jumped = join_evenly(climbing, onward, "ancestor", "filename").select(
             "filename",
             "parent_file",
             "onward.ancestor",

@@ -20,6 +20,7 @@ from mailgauge.operators import audience
 from mailgauge.operators.replies.dialogues import dated_deliveries
 from mailgauge.operators.replies.nearest import with_first_answer
 from mailgauge.operators.replies.statistics import answered_within
+from mailgauge.operators.skew import join_evenly
 from mailgauge.workspace import materialize, releases_steps
 
 # A track record is drawn towards the overall mean as if by this many average cases.
@@ -78,7 +79,7 @@ def _score(
         F.col("is_reply").cast("double"),
         *(link(_mean_of_others(F.col(record), mean)) for record in _TRACK_RECORDS),
     ]
-    cases = cases.join(_track_records(cases), ["sender", "recipient"])
+    cases = join_evenly(cases, _track_records(cases), ["sender", "recipient"], "filename")
     labelled = cases.where(F.isnotnull("label"))
     known = materialize(labelled.select("label", F.array(*inputs).alias("x")))
     fitted = model.fit(known.select("label", array_to_vector("x").alias("features")))
@@ -92,9 +93,10 @@ def _track_records(cases: DataFrame) -> DataFrame:
     pairs = materialize(cases.groupBy("sender", "recipient").agg(of_pair.alias("of_pair")))
     of_end = F.struct(F.sum("of_pair.total").alias("total"), F.sum("of_pair.n").alias("n"))
     records = pairs
-    for end in ("sender", "recipient"):
-        records = records.join(materialize(pairs.groupBy(end).agg(of_end.alias(f"of_{end}"))), end)
-    return materialize(records)
+    for end, other_end in (("sender", "recipient"), ("recipient", "sender")):
+        totals = pairs.groupBy(end).agg(of_end.alias(f"of_{end}"))
+        records = materialize(join_evenly(records, totals, end, other_end))
+    return records
 
 
 def _mean_of_others(record: Column, overall_mean: float) -> Column:

@@ -21,6 +21,7 @@ from mailgauge.functions.headers import first_header_value, header_fields
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by, flow_counts
 from mailgauge.operators.ordering import first_per_group
+from mailgauge.operators.skew import join_evenly
 from mailgauge.workspace import materialize, releases_steps
 
 # Groups: the initial, and the surname with the domain.
@@ -75,9 +76,9 @@ def person_totals(messages: DataFrame, aliases: DataFrame, *within: str) -> Data
     listed_in = F.when(~F.col("is_sender"), F.col("broadcast")).alias("listed_in")
     roles = audience.per_participant(messages, broadcast, *within)
     n_messages = F.when(F.isnull("listed_in"), F.col("n")).otherwise(1)
+    counted = materialize(count_by(roles, "address", *within, "is_sender", listed_in))
     return (
-        count_by(roles, "address", *within, "is_sender", listed_in)
-        .join(aliases, "address")
+        join_evenly(counted, aliases, "address", "listed_in")
         .groupBy("person", *within, "is_sender", "listed_in")
         .agg(F.sum("n").alias("n"))
         .groupBy("person", *within)
@@ -134,7 +135,7 @@ def _second_addresses(full_forms: DataFrame, traffic: DataFrame, min_familiar: f
     of_mains = traffic.join(mains, "mailbox", "left_semi").select("mailbox", "contact", F.lit(1))
     known = materialize(of_mains.toDF("main_mailbox", "contact", "known")).distinct()
     return (
-        traffic.join(namesakes, "mailbox")
+        join_evenly(traffic, namesakes, "mailbox", "contact")
         .join(known, ["main_mailbox", "contact"], "left")
         .groupBy(F.col("mailbox").alias("full_form"), "main_mailbox")
         .agg((F.sum(F.col("n") * F.col("known")) / F.sum("n")).alias("familiar"))

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by
+from mailgauge.operators.skew import join_evenly, join_widely, salt
 from mailgauge.workspace import materialize, releases_steps
 
 # Lists up to this length are cheap to pair up, and are never skipped.
 _SHORT_LIST = 12
 
+# A long list is paired up in lanes, each with about this many of its members against all of them.
+MEMBERS_PER_LANE = 64
+
 
 @releases_steps
 def frequent_recipient_groups(messages: DataFrame, min_messages: int = 10) -> DataFrame:
@@ -57,14 +61,16 @@ def _frequent(meetings: DataFrame, min_messages: int, *group: str) -> DataFrame:
 
 def _promising_pairs(seats: DataFrame, min_messages: int) -> DataFrame:
     """A superset of the frequent pairs, each with its rarer member as ``address``."""
-    kept = (
-        seats.join(materialize(_skip_limits(seats, min_messages)), "address")
-        .where(F.col("length") <= F.col("longest_kept"))
-        .select("list_id", "n", F.struct("n_total", "address", "n_skipped").alias("one"))
-    )
+    limits = materialize(_skip_limits(seats, min_messages))
+    kept = join_evenly(seats, limits, "address", "list_id").where("length <= longest_kept")
+    member = F.struct("n_total", "address", "n_skipped")
+    n_lanes = F.ceil(F.col("length") / MEMBERS_PER_LANE).cast("int")
+    ones = kept.select("list_id", "n", salt("address", n_lanes).alias("lane"), member.alias("one"))
+    every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
+    others = kept.select("list_id", every_lane, member.alias("other"))
     unseen = F.greatest("one.n_skipped", "other.n_skipped")
     return (
-        kept.join(kept.withColumnRenamed("one", "other"), ["list_id", "n"])
+        join_widely(ones, others, ["list_id", "lane"])
         .where(F.col("one") < F.col("other"))
         .groupBy("one.address", F.col("other.address").alias("partner"))
         .agg((F.sum("n") + F.max(unseen)).alias("at_most"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mailgauge.operators.audience import per_recipient
 from mailgauge.operators.counts import count_by
 from mailgauge.operators.ordering import with_running_count
+from mailgauge.operators.skew import join_evenly
 from mailgauge.workspace import materialize, releases_steps
 
 _ROUNDING = 1e-9
@@ -23,7 +24,7 @@ def similar_correspondents(
     """All pairs of senders whose audiences have at least the given Jaccard ``similarity``."""
     members = materialize(per_recipient(messages, "sender").distinct())
     fame = members.groupBy("recipient").agg(F.count("*").alias("fame"))
-    members = materialize(members.join(materialize(fame), "recipient"))
+    members = materialize(join_evenly(members, materialize(fame), "recipient", "sender"))
 
     candidates = _candidates(members, min_similarity, min_audience)
     of_a, of_b = (members.withColumnRenamed("sender", side) for side in ("sender_a", "sender_b"))
@@ -71,7 +72,7 @@ def _rare_members(members: DataFrame, tally: DataFrame, needed_share: float) ->
         .agg(F.min("fame").alias("max_fame"), F.max(n_famous).alias("n_famous"))
     )
     return (
-        members.join(materialize(cuts), "sender")
+        join_evenly(members, materialize(cuts), "sender", "recipient")
         .where(F.col("fame").between(2, F.col("max_fame")))
         .select("recipient", F.struct(*cuts.columns))
     )

@@ -14,9 +14,14 @@ _SAMPLED_ROWS_PER_KEY = 32
 # Up to this many crowded keys become a filter on their hashes. More stay in a table to join.
 MAX_LISTED_KEYS = 1000
 
+# A key with well over this many rows is looked up in many tasks.
+MAX_LOOKUP_ROWS = 200_000
+
 # Salts are hashed onto partitions, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 16
 
+Key = str | Sequence[str]
+
 
 def split_crowded(
     rows: DataFrame, key: Sequence[Column | str], max_rows: int, sample_by: str | None = None
@@ -74,16 +79,31 @@ def join_widely(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, member: Column | str, how: str = "left"
+    rows: DataFrame, table: DataFrame, key: Key, member: Column | str, how: str = "left"
 ) -> DataFrame:
     """Join rows with the one row that ``table`` has for their key, a hot key in many tasks.
 
     ``member`` tells the rows of a key apart. An entry of the table is copied only for the salts
     that ask for it, so ``rows`` is read twice.
     """
-    salted = with_salt(rows, member)
-    answers = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(answers, [key, "salt"], how).drop("salt")
+    salted, names = with_salt(rows, member), _names(key)
+    answers = salted.select(*names, "salt").distinct().join(table, names)
+    return salted.join(answers, [*names, "salt"], how).drop("salt")
+
+
+def join_evenly(
+    rows: DataFrame, table: DataFrame, key: Key, member: Column | str, how: str = "inner"
+) -> DataFrame:
+    """``look_up`` for the crowded keys, and a plain join for all others.
+
+    That suits many small keys, for which salting would shuffle a second table as long as ``rows``.
+    The keys are sampled first, so ``rows`` should be a saved table.
+    """
+    ordinary, crowded = split_crowded(rows, _names(key), MAX_LOOKUP_ROWS)
+    joined = ordinary.join(table, _names(key), how)
+    if crowded is None:
+        return joined
+    return joined.unionByName(look_up(crowded, table, key, member, how))
 
 
 def with_group_totals(
@@ -111,3 +131,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
+
+
+def _names(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -26,7 +26,7 @@ from mailgauge.operators.replies.statistics import answer_lags
 from mailgauge.plans import counts, parsing, quality, replies
 from mailgauge.session import default_settings
 from mailgauge.sources import archives
-from tests.support import frame, message, tuples
+from tests.support import frame, largest_share, message, tuples
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -38,12 +38,6 @@ def n_shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def largest_share(rows: DataFrame) -> float:
-    """The share of all rows that the fullest partition holds."""
-    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("max_listed_keys", [0, 1])
 def test_a_crowded_key_is_split_off_whole(spark, monkeypatch, max_listed_keys):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed_keys)
