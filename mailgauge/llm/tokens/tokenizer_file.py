@@ -1,14 +1,16 @@
 """Encoding with a byte-level tokenizer that is saved in the JSON of the tokenizers library."""
 
-import codecs
 import json
 from collections.abc import Iterator
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from mailgauge.llm.batches import flat_bytes
 from mailgauge.llm.tokens.words import encode_by_words, pack_ids
 from mailgauge.session import ship_with_tasks
 
@@ -25,6 +27,9 @@ def read_tokenizer(path: str) -> str:
         settings["normalizer"]
         or not _PLAIN_BYTE_LEVEL.items() <= (settings["pre_tokenizer"] or {}).items()
         or not all(token["special"] for token in settings["added_tokens"])
+        or settings["model"].get("continuing_subword_prefix")
+        or settings["model"].get("end_of_word_suffix")
+        or not all(chr(letter) in settings["model"]["vocab"] for letter in _letters_for_bytes())
     ):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
     return definition
@@ -32,20 +37,29 @@ def read_tokenizer(path: str) -> str:
 
 def encode_with(definition: str, texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     """The packed ids of UTF-8 texts, a few at a time. Names of special tokens are plain text."""
-    tokenize = Tokenizer.from_str(definition).model.tokenize
-    letters = _letters_for_bytes()
+    tokenizer, letters = Tokenizer.from_str(definition), _letters_for_bytes()
+    token_bytes = _token_lengths(tokenizer.get_vocab(with_added_tokens=False))
 
     def encode_words(words: pa.Array) -> pa.Array:
-        ids, bounds = [], [0]
-        for word in words.to_numpy(zero_copy_only=False):
-            ids += [token.id for token in tokenize(codecs.charmap_decode(word, None, letters)[0])]
-            bounds.append(len(ids))
-        return pack_ids(np.array(ids), np.array(bounds))
+        data, bounds = flat_bytes(words)
+        # No byte is spelled as a space, so spaces can keep the words apart.
+        spelled = np.insert(letters[data], bounds[1:], ord(" ")).tobytes().decode("utf-16-le")
+        tokens = chain.from_iterable(map(tokenizer.model.tokenize, spelled.split(" ")))
+        ids = np.fromiter(map(attrgetter("id"), tokens), np.int64)
+        return pack_ids(ids, token_bytes[ids].cumsum().searchsorted(bounds, side="right"))
 
     return encode_by_words(texts, encode_words)
 
 
-def _letters_for_bytes() -> str:
+def _token_lengths(vocabulary: dict[str, int]) -> np.ndarray:
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lengths
+
+
+def _letters_for_bytes() -> np.ndarray:
     """Such a vocabulary spells visible Latin-1 bytes as they are, the others from U+0100 on."""
     unseen = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    return "".join(chr(256 + unseen.index(byte) if byte in unseen else byte) for byte in range(256))
+    letters = np.arange(256, dtype="<u2")
+    letters[unseen] = range(256, 256 + len(unseen))
+    return letters

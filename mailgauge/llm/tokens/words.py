@@ -1,8 +1,8 @@
 """Tokenising many texts at the cost of their distinct words.
 
 A word is a match of the split pattern. None runs from a visible character on into white space, or
-from a letter on into punctuation, so the texts are first cut into chunks at such places. Most
-chunks are one word. The pattern sees each other distinct chunk once, and the encoder each word.
+from a letter on into punctuation or digits, so the texts are first cut into chunks at such places.
+Most are one word. The pattern sees each other distinct chunk once, and the encoder each word.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,7 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PACKED_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 1 << 19
-_ONE_WORD = r"^ ?\pL+$"
+
+# These chunks need no pattern: one word of letters, perhaps after a line feed, which is another.
+_PLAIN_CHUNK = r"^[ \n]?\pL+$"
 
 Encoder = Callable[[pa.Array], pa.Array]
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -70,14 +72,16 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = _within(before, "!~") & ((after == ord(" ")) | (after == ord("\n")))
-    is_cut[1:-1] |= _within(before, "az") & _within(after, "!/")
+    is_cut[1:-1] |= _within(before, "az") & _within(after, "!@")
     return _cut(data, bounds, is_cut)
 
 
 def _words(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = flat_bytes(chunks)
     split, is_cut = regex.compile(SPLIT_PATTERN).findall, np.zeros(len(data) + 1, bool)
-    mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(chunks.view(pa.string()), _ONE_WORD)))
+    is_plain = pc.match_substring_regex(chunks.view(pa.string()), _PLAIN_CHUNK)
+    is_cut[bounds[np.flatnonzero(pc.and_(is_plain, pc.starts_with(chunks, "\n")))] + 1] = True
+    mixed = np.flatnonzero(pc.invert(is_plain))
     for place, chunk in zip(bounds[mixed].tolist(), chunks.take(mixed).to_pylist(), strict=True):
         for word in split(chunk.decode(errors="surrogateescape")):
             place += len(word.encode(errors="surrogateescape"))
