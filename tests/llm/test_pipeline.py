@@ -47,7 +47,10 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
 
 
 def test_the_whole_run_packs_most_of_the_sample(spark, small_tables):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    settings = spark.conf.getAll
     pieces = corpus_pipeline.run(spark, small_tables)
+    assert spark.conf.getAll == settings
     assert 120 < pieces.agg(F.count_distinct("doc_id")).first()[0] < 190
 
 
