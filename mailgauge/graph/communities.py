@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailgauge.graph.components import component_names
 from mailgauge.graph.links import two_way_links
-from mailgauge.operators.skew import salt, with_group_totals
+from mailgauge.operators.skew import CrowdedKeys, salt, with_group_totals
 from mailgauge.workspace import materialize, releases_steps
 
 # Of those who want to move, at most this share does so at once, or neighbours would trade places.
@@ -16,6 +16,18 @@ _MOVING_SHARE = 0.75
 _N_TURNS = 1 << 30
 
 
+class _Network(NamedTuple):
+    """Every link from both ends: an ``address``, its ``n_links`` in all, and one ``contact``."""
+
+    ends: DataFrame
+    n_ends: int
+    hubs: CrowdedKeys
+
+    def with_contacts(self, people: DataFrame) -> DataFrame:
+        """Each end with what ``people`` says of its contact. Many tasks share a hub's links."""
+        return self.hubs.join(self.ends, people.withColumnRenamed("address", "contact"), "address")
+
+
 class _Grouping(NamedTuple):
     """People with their ``group`` and best ``option``, and how good the groups are."""
 
@@ -34,59 +46,64 @@ def contact_communities(messages: DataFrame, max_steps: int = 500) -> DataFrame:
     """
     both_ways = F.stack(F.lit(2), "address_a", "address_b", "address_b", "address_a")
     links = materialize(two_way_links(messages).select(both_ways.alias("address", "contact")))
-    n_link_ends = links.count()
-    degrees = links.groupBy("address").agg(F.count("*").alias("n_links"))
+    degrees = materialize(links.groupBy("address").agg(F.count("*").alias("n_links")))
+    hubs = CrowdedKeys.of(links, ["address"])
+    ends = materialize(hubs.join(links, degrees, "contact"))
+    network = _Network(ends, ends.count(), CrowdedKeys(["contact"], hubs.hashes))
     alone = degrees.withColumn("group", F.col("address"))
-    best, share, step = _assess(materialize(alone), links, n_link_ends), _MOVING_SHARE, 0
+    best, share, step = _assess(alone, network), _MOVING_SHARE, 0
     while best.n_restless:
         if (step := step + 1) > max_steps:
             raise RuntimeError(f"{best.n_restless} still want to move after {max_steps} steps")
         moves = salt(F.xxhash64("address", F.lit(step)), _N_TURNS) < share * _N_TURNS
         group = F.when(moves, F.col("option")).otherwise(F.col("group"))
         moved = best.people.withColumn("group", group)
-        tried = _assess(moved.select(*alone.columns), links, n_link_ends)
+        tried = _assess(moved.select(*alone.columns), network)
         if tried.modularity > best.modularity:
             best, share = tried, min(_MOVING_SHARE, 2 * share)
         else:
             share = max(share / 2, 1 / best.n_restless)
-    return _named(best.people, links)
+    return _named(best.people, network)
+
 
+def _assess(people: DataFrame, network: _Network) -> _Grouping:
+    """Modularity and gains are scaled to whole numbers, so that rounding never decides a step.
 
-def _assess(people: DataFrame, links: DataFrame, n_link_ends: int) -> _Grouping:
-    """Modularity and gains are scaled to whole numbers, so that rounding never decides a step."""
-    volumes = materialize(people.groupBy("group").agg(F.sum("n_links")).toDF("option", "volume"))
-    offers = people.select("address", "group").toDF("contact", "option")
+    A group's volume travels with its members' offers, so the links are joined only once.
+    """
+    members = with_group_totals(people, "group", "address", volume=(F.sum, "n_links"))
+    offers = materialize(members.withColumnRenamed("group", "option"))
     pulls = (
-        links.join(offers, "contact")
-        .select("address", "option", F.lit(1).alias("n_inside"))
-        .union(offers.withColumn("n_inside", F.lit(0)))
-        .groupBy("address", "option")
-        .agg(F.sum("n_inside").alias("n_inside"))
+        network.with_contacts(offers.drop("n_links"))
+        .drop("contact")
+        .withColumn("is_own", F.lit(False))
+        .unionByName(offers.withColumn("is_own", F.lit(True)))
+        .groupBy("address", "n_links", "option", "volume")
+        .agg(F.count_if(~F.col("is_own")).alias("n_inside"), F.bool_or("is_own").alias("stays"))
     )
 
     def worth(volume: Column) -> Column:
-        return _exact("n_inside") * n_link_ends - _exact("n_links") * volume
+        return _exact("n_inside") * network.n_ends - _exact("n_links") * volume
 
-    stays = F.col("option") == F.col("group")
+    stays = F.col("stays")
     gain = worth(F.col("volume") - F.when(stays, F.col("n_links")).otherwise(0))
     assessed = materialize(
-        pulls.join(volumes, "option")
-        .join(people, "address")
-        .groupBy("address", "n_links", "group")
-        .agg(
+        pulls.groupBy("address", "n_links").agg(
+            F.max(F.when(stays, F.col("option"))).alias("group"),
             F.max(F.struct(gain, stays, F.xxhash64("option"), "option"))["option"].alias("option"),
             F.max(F.when(stays, worth(F.col("volume")))).alias("worth"),
         )
     )
-    return _Grouping(assessed, *assessed.agg(F.sum("worth"), F.count_if(~stays)).first())
+    n_restless = F.count_if(F.col("option") != F.col("group"))
+    return _Grouping(assessed, *assessed.agg(F.sum("worth"), n_restless).first())
 
 
-def _named(people: DataFrame, links: DataFrame) -> DataFrame:
+def _named(people: DataFrame, network: _Network) -> DataFrame:
     """Split any group that departures have left in pieces, which only raises modularity."""
-    groups = people.select("address", "group")
-    of_contacts = groups.toDF("contact", "group")
-    inside = links.join(groups, "address").join(of_contacts, ["contact", "group"])
-    pieces = component_names(inside.select("address", "contact")).toDF("address", "piece")
+    link = F.least("address", "contact").alias("a"), F.greatest("address", "contact").alias("b")
+    ends = network.with_contacts(people.select("address", "group"))
+    inside = ends.groupBy(*link, "group").count().where(F.col("count") == 2)
+    pieces = component_names(inside.select("a", "b")).toDF("address", "piece")
     piece = F.coalesce("piece", "address")
     placed = people.join(pieces, "address", "left").withColumn("piece", piece)
     named = with_group_totals(placed, "piece", "address", community=(F.min, "address"))

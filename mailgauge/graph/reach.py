@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mailgauge.operators.audience import per_recipient
 from mailgauge.operators.counts import top_broadcaster
+from mailgauge.operators.skew import CrowdedKeys
 from mailgauge.session import ship_with_tasks
 from mailgauge.workspace import materialize, releases_steps
 
@@ -39,35 +40,45 @@ def earliest_reach(messages: DataFrame, start_ms: int, source: str | None = None
     later = messages.where(F.col("sent_ms") > start_ms)
     edges = per_recipient(later, "filename", "sender", "sent_ms")
     deliveries = materialize(edges.hint("rebalance", "sender").sortWithinPartitions("sender"))
+    senders, recipients = (CrowdedKeys.of(deliveries, [end]) for end in ("sender", "recipient"))
     n_steps = 0
     while not (frontier := reached.where("improved")).isEmpty():
         n_steps += 1
         if n_steps % _SWEEP_EVERY:
-            news = _carrying_news(deliveries, frontier)
+            news = _carrying_news(deliveries, senders, frontier)
         else:
-            deliveries = materialize(_not_too_late(deliveries, reached))
-            news = _swept(deliveries, reached)
+            deliveries = materialize(_not_too_late(deliveries, recipients, reached))
+            news = _swept(deliveries, senders, reached)
         reached = materialize(_relax(reached, news))
 
-    arrivals = _carrying_news(_not_too_late(deliveries, reached), reached)
+    in_time = materialize(_not_too_late(deliveries, recipients, reached))
+    arrivals = _carrying_news(in_time, senders, reached)
     via = arrivals.groupBy("recipient").agg(F.min("filename")).toDF("address", "via_file")
     return reached.drop("improved").join(via, "address", "left")
 
 
-def _carrying_news(deliveries: DataFrame, holders: DataFrame) -> DataFrame:
-    knew_before = F.expr("sender = address AND sent_ms > reached_ms")
-    return deliveries.join(holders, knew_before, "left_semi")
+def _with_reached_ms(
+    deliveries: DataFrame, party: CrowdedKeys, reached: DataFrame, how: str
+) -> DataFrame:
+    """Add when one party of each delivery heard. Many tasks share the mail of a busy address."""
+    times = reached.select("address", "reached_ms").toDF(*party.key, "reached_ms")
+    return party.join(deliveries, times, F.struct("filename", "recipient"), how)
 
 
-def _not_too_late(deliveries: DataFrame, reached: DataFrame) -> DataFrame:
-    knew_before = F.expr("recipient = address AND sent_ms > reached_ms")
-    return deliveries.join(reached, knew_before, "left_anti")
+def _carrying_news(deliveries: DataFrame, senders: CrowdedKeys, holders: DataFrame) -> DataFrame:
+    sent_by_holders = _with_reached_ms(deliveries, senders, holders, "inner")
+    return sent_by_holders.where("sent_ms > reached_ms").drop("reached_ms")
 
 
-def _swept(deliveries: DataFrame, reached: DataFrame) -> DataFrame:
+def _not_too_late(deliveries: DataFrame, recipients: CrowdedKeys, reached: DataFrame) -> DataFrame:
+    timed = _with_reached_ms(deliveries, recipients, reached, "left")
+    return timed.where("reached_ms IS NULL OR sent_ms <= reached_ms").drop("reached_ms")
+
+
+def _swept(deliveries: DataFrame, senders: CrowdedKeys, reached: DataFrame) -> DataFrame:
     """The deliveries that bring news, following chains as far as a batch in time order goes."""
     return (
-        deliveries.join(reached.withColumnRenamed("address", "sender"), "sender", "left")
+        _with_reached_ms(deliveries, senders, reached, "left")
         .select("sender", "recipient", "sent_ms", "reached_ms")
         .distinct()
         .orderBy("sent_ms", "sender", "recipient")

@@ -36,8 +36,9 @@ def frequent_recipient_groups(messages: DataFrame, min_messages: int = 10) -> Da
             F.explode("members").alias("address"),
         )
     )
+    promising = materialize(_promising_pairs(seats, min_messages))
     meetings = materialize(
-        seats.join(_promising_pairs(seats, min_messages), "address").join(
+        join_evenly(seats, promising, "address", "list_id").join(
             seats.withColumnRenamed("address", "partner"), ["list_id", "partner"], "left_semi"
         )
     )

@@ -11,7 +11,9 @@ from mailgauge.operators.replies.dialogues import PAIR_KEY
 from mailgauge.operators.replies.first import FIRST_LAG_MS, first_replies
 from mailgauge.operators.replies.turn import TURN_LAG_MS, turn_replies
 from mailgauge.operators.replies.words import WORDS_LAG_MS, word_replies
+from mailgauge.operators.skew import CrowdedKeys
 from mailgauge.schemas import MESSAGE_COLUMNS
+from mailgauge.workspace import materialize
 
 FASTEST_FIRST = ("lag_ms", *PAIR_KEY)
 
@@ -76,13 +78,17 @@ def fastest_replies(
 
 
 def reply_records(messages: DataFrame, rule: str, max_lag_ms: int | None = None) -> DataFrame:
-    """The pairs of one rule with both whole messages, which are joined in after the matching."""
-    pairs = find_replies(messages, rule, max_lag_ms)
-    records = messages.select("filename", F.struct(*MESSAGE_COLUMNS))
+    """The pairs of one rule with both whole messages, which are joined in after the matching.
+
+    Many tasks share the pairs of a message that is matched with a mass of others.
+    """
+    pairs = materialize(find_replies(messages, rule, max_lag_ms).select(*PAIR_KEY, "lag_ms"))
+    described, records = pairs, messages.select("filename", F.struct(*MESSAGE_COLUMNS))
     # Originals come last, as a broadcast's long list would be shuffled once per reply to it.
     for side in ("reply", "original"):
-        pairs = pairs.join(records.toDF(f"{side}_file", side), f"{side}_file")
-    return pairs.select(*PAIR_KEY, "original", "reply", "lag_ms")
+        busiest = CrowdedKeys.of(pairs, [f"{side}_file"])
+        described = busiest.join(described, records.toDF(f"{side}_file", side), F.struct(*PAIR_KEY))
+    return described.select(*PAIR_KEY, "original", "reply", "lag_ms")
 
 
 def _lag_limit(rule: str, max_lag_ms: int | None) -> int:

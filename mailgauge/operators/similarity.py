@@ -26,10 +26,10 @@ def similar_correspondents(
     fame = members.groupBy("recipient").agg(F.count("*").alias("fame"))
     members = materialize(join_evenly(members, materialize(fame), "recipient", "sender"))
 
-    candidates = _candidates(members, min_similarity, min_audience)
+    candidates = materialize(_candidates(members, min_similarity, min_audience))
     of_a, of_b = (members.withColumnRenamed("sender", side) for side in ("sender_a", "sender_b"))
     return (
-        candidates.join(of_a, "sender_a")
+        join_evenly(of_a, candidates, "sender_a", "recipient")
         .join(of_b, ["sender_b", "recipient"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(_jaccard(F.count("*")).alias("similarity"))

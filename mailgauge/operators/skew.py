@@ -1,6 +1,7 @@
 """Tools for inputs in which a single key may hold a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,37 +24,78 @@ _SALTS_PER_PARTITION = 16
 Key = str | Sequence[str]
 
 
+@dataclass(frozen=True)
+class CrowdedKeys:
+    """The hashes of the keys that hold too many rows for one task, as a short list or a table.
+
+    Key sizes are estimated from a sample, so they only choose between two exact methods: a cheap
+    one, and one that spreads a key over many tasks. An iterative job samples once for all steps.
+    """
+
+    key: Sequence[Column | str]
+    hashes: list[int] | DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[Column | str],
+        max_rows: int | None = None,
+        sample_by: str | None = None,
+    ) -> "CrowdedKeys":
+        """Find the keys with well over ``max_rows`` rows, by default ``MAX_LOOKUP_ROWS``.
+
+        With ``sample_by`` the sample is drawn by a hash of that column. Spark then draws it right
+        at the scan, and computes keys only for the rows in it.
+        """
+        max_rows = max_rows or MAX_LOOKUP_ROWS
+        hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+        sampled_limit = min(max_rows, _SAMPLED_ROWS_PER_KEY)
+        if sample_by is None:
+            sample = hashed.sample(sampled_limit / max_rows, seed=0)
+        else:
+            sample = hashed.where(salt(sample_by, max_rows) < sampled_limit)
+        sizes = sample.groupBy("key_hash").count()
+        crowded = sizes.where(F.col("count") > sampled_limit).select("key_hash")
+        listed = [row.key_hash for row in crowded.take(MAX_LISTED_KEYS + 1)]
+        return cls(key, listed if len(listed) <= MAX_LISTED_KEYS else materialize(crowded))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of crowded ones or None if no key is crowded."""
+        if isinstance(self.hashes, DataFrame):
+            hashed = rows.withColumn("key_hash", F.xxhash64(*self.key))
+            return (
+                hashed.join(self.hashes, "key_hash", "left_anti").drop("key_hash"),
+                hashed.join(self.hashes, "key_hash", "left_semi").drop("key_hash"),
+            )
+        if not self.hashes:
+            return rows, None
+        is_crowded = F.xxhash64(*self.key).isin(self.hashes)
+        return rows.where(~is_crowded), rows.where(is_crowded)
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, member: Column | str, how: str = "inner"
+    ) -> DataFrame:
+        """``look_up`` for the crowded keys, and a plain join for all others.
+
+        Crowded rows that an inner join would only discard are not shuffled at all.
+        """
+        ordinary, crowded = self.split(rows)
+        joined = ordinary.join(table, list(self.key), how)
+        if crowded is None or (how == "inner" and self.split(table)[1].isEmpty()):
+            return joined
+        return joined.unionByName(look_up(crowded, table, self.key, member, how))
+
+
 def split_crowded(
     rows: DataFrame, key: Sequence[Column | str], max_rows: int, sample_by: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into those of ordinary keys and those of keys with well over ``max_rows`` rows.
 
     The second frame is None if no key is crowded. Every row lands in exactly one frame, along
-    with the rest of its key. Key sizes are estimated from a sample, so the split only chooses
-    between two exact methods: a cheap one, and one that spreads a key over many tasks.
-
-    With ``sample_by`` the sample is drawn by a hash of that column. Spark then draws it right at
-    the scan, and computes keys only for the rows in it.
+    with the rest of its key.
     """
-    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
-    sampled_limit = min(max_rows, _SAMPLED_ROWS_PER_KEY)
-    if sample_by is None:
-        sample = hashed.sample(sampled_limit / max_rows, seed=0)
-    else:
-        sample = hashed.where(salt(sample_by, max_rows) < sampled_limit)
-    sizes = sample.groupBy("key_hash").count()
-    crowded = sizes.where(F.col("count") > sampled_limit).select("key_hash")
-    listed = [row.key_hash for row in crowded.take(MAX_LISTED_KEYS + 1)]
-    if not listed:
-        return rows, None
-    if len(listed) <= MAX_LISTED_KEYS:
-        is_crowded = F.xxhash64(*key).isin(listed)
-        return rows.where(~is_crowded), rows.where(is_crowded)
-    crowded = materialize(crowded)
-    return (
-        hashed.join(crowded, "key_hash", "left_anti").drop("key_hash"),
-        hashed.join(crowded, "key_hash", "left_semi").drop("key_hash"),
-    )
+    return CrowdedKeys.of(rows, key, max_rows, sample_by).split(rows)
 
 
 def salt(value: Column | str, n_salts: Column | int) -> Column:
@@ -94,16 +136,12 @@ def look_up(
 def join_evenly(
     rows: DataFrame, table: DataFrame, key: Key, member: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """``look_up`` for the crowded keys, and a plain join for all others.
+    """A join that salts the crowded keys only.
 
     That suits many small keys, for which salting would shuffle a second table as long as ``rows``.
     The keys are sampled first, so ``rows`` should be a saved table.
     """
-    ordinary, crowded = split_crowded(rows, _names(key), MAX_LOOKUP_ROWS)
-    joined = ordinary.join(table, _names(key), how)
-    if crowded is None:
-        return joined
-    return joined.unionByName(look_up(crowded, table, key, member, how))
+    return CrowdedKeys.of(rows, _names(key)).join(rows, table, member, how)
 
 
 def with_group_totals(

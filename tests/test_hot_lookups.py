@@ -4,11 +4,12 @@ from itertools import pairwise
 
 import pytest
 
-from mailgauge.graph import components
+from mailgauge.graph import communities, components
 from mailgauge.operators import recipient_groups, skew
-from mailgauge.plans import graphs, graphs_sql, models, people, people_sql
+from mailgauge.operators.replies.rules import reply_records
+from mailgauge.plans import graphs, graphs_sql, models, people, people_sql, replies, replies_sql
 from mailgauge.session import default_settings
-from tests.support import assert_matches_sql, largest_share, tuples
+from tests.support import assert_matches_sql, frame, largest_share, message, tuples
 
 NO_HELP_FROM_SPARK = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,8 +37,10 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, monkeypatch, how):
         (graphs.address_rank, graphs_sql.ADDRESS_RANK),
         (people.frequent_recipient_groups, people_sql.FREQUENT_RECIPIENT_GROUPS),
         (people.similar_correspondents, people_sql.SIMILAR_CORRESPONDENTS),
+        (graphs.earliest_reach, graphs_sql.EARLIEST_REACH),
+        (replies.reply_records, replies_sql.REPLY_RECORDS),
     ],
-    ids=["trees", "rank", "recipient groups", "similar correspondents"],
+    ids=["trees", "rank", "recipient groups", "similar correspondents", "reach", "reply records"],
 )
 def test_jobs_match_their_sql_with_hot_keys(spark, small_tables, monkeypatch, job, sql):
     monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 3)
@@ -56,6 +59,38 @@ def test_a_hub_and_a_chain_keep_their_components(spark, monkeypatch):
     assert sorted(members.values(), key=min) == [set(range(60)), set(range(100, 120))]
 
 
+@pytest.mark.parametrize("max_listed_keys", [0, 1])
+def test_hot_rows_without_a_partner_are_not_salted(spark, monkeypatch, capsys, max_listed_keys):
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 500)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed_keys)
+    rows = spark.range(9000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    joined = skew.join_evenly(rows, spark.range(1, 6).toDF("key"), "key", "id")
+    assert tuples(joined, "id") == [(1,), (3,), (5,)]
+    joined.explain()
+    assert "salt" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("copies_ms", [-1, 1], ids=["of the original", "of the reply"])
+def test_the_records_of_a_mass_of_copies_are_joined_by_many_tasks(spark, monkeypatch, copies_ms):
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 100)
+    copies = [message(f"{n}", "a", ["b"], copies_ms) for n in range(600)]
+    messages = frame(spark, [message("single", "b", ["a"], 0), *copies])
+    with default_settings(spark, NO_HELP_FROM_SPARK):
+        records = reply_records(messages, "first")
+        assert largest_share(records) < 0.3
+    files = [sorted([row.original.filename, row.reply.filename]) for row in records.collect()]
+    assert sorted(files) == sorted([f"{n}", "single"] for n in range(600))
+
+
+def test_two_teams_around_hubs_are_two_communities(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 3)
+    spokes = [(hub, f"{hub}{n}") for hub in "ab" for n in range(6)]
+    ends = [end for link in [("a", "b"), *spokes] for end in (link, link[::-1])]
+    messages = frame(spark, [message(f"{one}-{other}", one, [other], 0) for one, other in ends])
+    expected = [("a", "a", 7), ("b", "b", 7), *((member, hub, 1) for hub, member in spokes)]
+    assert tuples(communities.contact_communities(messages)) == sorted(expected)
+
+
 def test_people_keep_their_counts(spark, small_tables, monkeypatch):
     plain = tuples(people.daily_counts_by_person(spark, small_tables))
     monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 3)
