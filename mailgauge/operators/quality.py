@@ -18,9 +18,6 @@ _DEFECT_COUNTS = {
     "n_no_date": schemas.MISSING_DATE,
 }
 
-# A message may have been exported under this many time zones. More times make a series.
-_MAX_TIME_ZONES = 3
-
 
 def defect_rows(messages: DataFrame) -> DataFrame:
     """One row per message and distinct ``defect``."""
@@ -86,24 +83,23 @@ def shifted_copies(messages: DataFrame, max_hours: int = 14) -> DataFrame:
     """Messages that repeat an earlier one a whole number of hours later, to the millisecond.
 
     That is the trace of one message exported twice under different time zones. Scheduled mail
-    leaves the same trace, so a message is left out if it recurs at equal steps, or more often than
-    time zones explain. Each distinct time gives one row: its least ``filename`` and ``n_files``,
-    and the ``earlier_file`` that it follows by ``shift_hours``.
+    leaves the same trace, so ``recurs`` marks a message whose repeats at whole hours span more than
+    the ``max_hours`` that time zones explain. Each distinct time gives one row: its least
+    ``filename`` and ``n_files``, and the ``earlier_file`` that it follows by ``shift_hours``.
     """
     # A partition has at most one row per hour, however many copies there are.
     series = Window.partitionBy(F.pmod("sent_ms", F.lit(HOUR_MS)), "digest")
     hourly = series.orderBy("sent_ms")
     shift_hours = floor_div(F.col("sent_ms") - F.lag("sent_ms").over(hourly), HOUR_MS)
-    n_times = F.count("*").over(series)
-    has_equal_steps = F.min("shift_hours").over(series) == F.max("shift_hours").over(series)
+    span_ms = F.max("sent_ms").over(series) - F.min("sent_ms").over(series)
     return (
         _with_digest(messages)
         .groupBy("digest", "sent_ms")
         .agg(F.min("filename").alias("filename"), F.count("*").alias("n_files"))
         .withColumns({"earlier_file": F.lag("filename").over(hourly), "shift_hours": shift_hours})
-        .withColumn("recurs", (n_times > _MAX_TIME_ZONES) | ((n_times > 2) & has_equal_steps))
-        .where((F.col("shift_hours") <= max_hours) & ~F.col("recurs"))
-        .drop("digest", "sent_ms", "recurs")
+        .withColumn("recurs", span_ms > max_hours * HOUR_MS)
+        .where(F.col("shift_hours") <= max_hours)
+        .drop("digest", "sent_ms")
     )
 
 

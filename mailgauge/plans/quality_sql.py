@@ -38,18 +38,18 @@ SHIFTED_COPIES = """
                min(filename) AS filename, count(*) AS n_files
         FROM mail_records GROUP BY ALL
     ),
-    unscheduled AS (
+    recurring AS (
         SELECT unnest(files) AS filename FROM (
             SELECT list(filename) AS files, list_sort(list(sent_ms)) AS times FROM filed
             GROUP BY sender, subject, audience, (sent_ms % 3600000 + 3600000) % 3600000
         )
-        WHERE len(times) = 2 OR len(times) = 3 AND times[1] + times[3] <> 2 * times[2]
+        WHERE times[-1] - times[1] > 14 * 3600000
     )
     SELECT later.filename, later.n_files, max_by(earlier.filename, earlier.sent_ms) AS earlier_file,
-           min(later.sent_ms - earlier.sent_ms) // 3600000 AS shift_hours
+           min(later.sent_ms - earlier.sent_ms) // 3600000 AS shift_hours,
+           bool_or(later.filename IN (FROM recurring)) AS recurs
     FROM filed later JOIN filed earlier USING (sender, subject, audience)
     WHERE later.sent_ms - earlier.sent_ms BETWEEN 1 AND 14 * 3600000
       AND (later.sent_ms - earlier.sent_ms) % 3600000 = 0
-      AND later.filename IN (FROM unscheduled)
     GROUP BY ALL
 """

@@ -7,9 +7,9 @@ import pytest
 from mailgauge import schemas
 from mailgauge.functions.clock import HOUR_MS
 from mailgauge.functions.clock import MINUTE_MS as M
-from mailgauge.plans import counts, people, quality, replies, threads
+from mailgauge.plans import counts, people, quality, quality_sql, replies, threads
 from tests.awkward_mail import write_tables
-from tests.support import message, tuples
+from tests.support import assert_matches_sql, message, tuples
 
 A, B, C, NOBODY = "a@x", "b@x", "C <c@Y>", schemas.NO_SENDER
 THURSDAY, WEDNESDAY = date(1970, 1, 1), date(1969, 12, 31)
@@ -189,7 +189,17 @@ def test_threads_are_sampled_whole_by_their_digest(spark, tmp_path):
         assert tuples(threads.sample_threads(spark, data_dir, below=below), "filename") == chosen
 
 
-def test_planted_shifts_are_found_and_scheduled_mail_is_not(spark, tmp_path):
+def sent_at_hours(folder, hours: dict) -> str:
+    """A data folder in which each subject is sent at each of its hours."""
+    rows = [
+        message(f"{subject} {hour}", A, [B], int(hour * HOUR_MS), subject)
+        for subject, times in hours.items()
+        for hour in times
+    ]
+    return write_tables(folder, {"mail_records": rows})
+
+
+def test_planted_shifts_are_found_and_scheduled_mail_is_marked(spark, tmp_path):
     hours = {
         "moved": [0, 7],
         "moved twice": [0, 3, 10],
@@ -199,14 +209,28 @@ def test_planted_shifts_are_found_and_scheduled_mail_is_not(spark, tmp_path):
         "three shifts": [0, 8, 16],
         "twice a day": [9, 12, 33, 36],
     }
-    rows = [
-        message(f"{subject} {hour}", A, [B], int(hour * HOUR_MS), subject)
-        for subject, times in hours.items()
-        for hour in times
-    ]
-    data_dir = write_tables(tmp_path, {"mail_records": rows})
-    assert tuples(quality.shifted_copies(spark, data_dir)) == [
+    data_dir = sent_at_hours(tmp_path, hours)
+    found = quality.shifted_copies(spark, data_dir)
+    assert tuples(found.where("NOT recurs").drop("recurs")) == [
         ("moved 7", 1, "moved 0", 7),
         ("moved twice 10", 1, "moved twice 3", 7),
         ("moved twice 3", 1, "moved twice 0", 3),
     ]
+    scheduled = [(f"hourly {hour}", 1) for hour in range(1, 240)]
+    scheduled += [("three shifts 8", 8), ("three shifts 16", 8)]
+    scheduled += [("twice a day 12", 3), ("twice a day 36", 3)]
+    assert tuples(found.where("recurs"), "filename", "shift_hours") == sorted(scheduled)
+    assert_matches_sql(found, quality_sql.SHIFTED_COPIES, data_dir)
+
+
+def test_copies_at_equal_steps_or_under_many_zones_are_all_found(spark, tmp_path):
+    data_dir = sent_at_hours(tmp_path, {"equal": [0, 7, 14], "many": [0, 3, 7, 10]})
+    found = quality.shifted_copies(spark, data_dir)
+    assert tuples(found) == [
+        ("equal 14", 1, "equal 7", 7, False),
+        ("equal 7", 1, "equal 0", 7, False),
+        ("many 10", 1, "many 7", 3, False),
+        ("many 3", 1, "many 0", 3, False),
+        ("many 7", 1, "many 3", 4, False),
+    ]
+    assert_matches_sql(found, quality_sql.SHIFTED_COPIES, data_dir)
