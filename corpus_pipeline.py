@@ -17,11 +17,11 @@ from mailgauge.llm.simhash import drop_near_copies
 from mailgauge.session import default_settings
 from mailgauge.workspace import materialize, releases_steps
 
-# A repeated passage goes if it has this many bytes or more than this many words. Fifty words can
-# be much shorter than that, so repeats are sought with a shorter window.
+# A repeated passage goes if it has this many bytes or more than this many words. Repeats are sought
+# with a window as short as such a passage can be: words of one byte, with one byte between them.
 PASSAGE_BYTES = 400
 PASSAGE_WORDS = 50
-SEARCH_WINDOW_BYTES = 200
+SEARCH_WINDOW_BYTES = min(PASSAGE_BYTES, 2 * PASSAGE_WORDS + 1)
 
 # At Spark's 64 MB, the buffers for Python take hundreds of megabytes outside an executor's heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}

@@ -46,6 +46,16 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
     assert packed == dict(zip(after_secrets, plain_ids(list(after_secrets.values()))))
 
 
+def test_a_passage_of_the_shortest_words_goes_once_it_has_over_fifty(spark):
+    over_fifty = " ".join(str(n % 10) for n in range(51))
+    fifty = " ".join(str(n) for n in range(10, 60))
+    assert len(over_fifty) == 101 < len(fifty)
+    passages = [over_fifty, over_fifty, fifty, fifty]
+    rows = [(n, f"{prose(99, n)} {n}{passage}{n}") for n, passage in enumerate(passages)]
+    kept = corpus_pipeline.remove_repeated_passages(spark, corpus.table(spark, rows), "")
+    assert corpus.bag(kept) == corpus.bag((n, text.replace(over_fifty, "")) for n, text in rows)
+
+
 def test_the_whole_run_packs_most_of_the_sample(spark, small_tables):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     settings = spark.conf.getAll
