@@ -1,7 +1,8 @@
 """The two-level capture index: sorted lines in compressed blocks, and a sparse directory of them.
 
 A line holds a URL's key and, as JSON, where its record lies. A lookup is a binary search in the
-directory, one range read per block, and a binary search among the block's lines.
+directory, one range read per block, and a binary search among the block's lines. Keys too long and
+too alike for that first search are sorted together with the blocks' whole boundary lines.
 """
 
 from bisect import bisect_left, bisect_right
@@ -16,19 +17,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailgauge.llm.warc.members import EXTENT_COLUMNS, Extent, MemberFolder
+from mailgauge.operators.ordering import number_rows
 from mailgauge.session import ship_with_tasks
+from mailgauge.workspace import materialize
 
 ship_with_tasks(__name__)
 
 BLOCK_LINES = 1000
 
 # Tasks get the whole directory, so its size is bounded: blocks grow once there would be more than
-# this many, beyond one per file, and it keeps only the start of each block's first and last key.
+# this many, beyond one per file, and tasks get only the start of each block's first and last line.
 MAX_BLOCKS = 1 << 19
 _DIRECTORY_KEY_CHARS = 80
 
 _CAPTURE = f"{EXTENT_COLUMNS}, original STRUCT<{EXTENT_COLUMNS}>"
 _DIRECTORY = f"first_key STRING, last_key STRING, {EXTENT_COLUMNS}"
+_SAVED_DIRECTORY = f"{_DIRECTORY}, first_line STRING, last_line STRING"
 
 # Scheme, user and "www." are not part of a key. The groups are the host, the port and the rest.
 _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^:/?#]*)(:\d+)?([^#]*)"
@@ -52,13 +56,14 @@ def url_key(url: Column | str) -> Column:
 def write_index(captures: DataFrame, collection: str, block_lines: int = BLOCK_LINES) -> None:
     """Index saved rows of ``url``, the extent of its record, and that of its ``original``."""
     block_lines = max(block_lines, ceil(captures.count() / MAX_BLOCKS))
-    schema = to_arrow_schema(StructType.fromDDL(_DIRECTORY))
+    schema = to_arrow_schema(StructType.fromDDL(_SAVED_DIRECTORY))
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, dict]]:
         lines = (line for batch in batches for line in batch["line"].to_pylist())
         while block := list(islice(lines, block_lines)):
             first, last = (line[:_DIRECTORY_KEY_CHARS] for line in (block[0], block[-1]))
-            yield "\n".join([*block, ""]).encode(), {"first_key": first, "last_key": last}
+            whole = {"first_line": block[0], "last_line": block[-1]}
+            yield "\n".join([*block, ""]).encode(), {"first_key": first, "last_key": last, **whole}
 
     def write_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in MemberFolder(f"{collection}/index").write(blocks(batches), ".cdxj.gz"):
@@ -66,7 +71,7 @@ def write_index(captures: DataFrame, collection: str, block_lines: int = BLOCK_L
 
     where = F.to_json(F.struct(*Extent._fields, "original"))
     lines = captures.select(F.concat_ws(" ", url_key("url"), where).alias("line"))
-    directory = lines.orderBy("line").mapInArrow(write_blocks, _DIRECTORY)
+    directory = lines.orderBy("line").mapInArrow(write_blocks, _SAVED_DIRECTORY)
     directory.write.mode("errorifexists").parquet(f"{collection}/directory")
 
 
@@ -76,7 +81,8 @@ def search_index(prefixes: DataFrame, collection: str) -> DataFrame:
     A key and a space find one URL. The start of a key finds a folder, a host or a domain.
     """
     spark = prefixes.sparkSession
-    blocks = spark.read.schema(_DIRECTORY).parquet(f"{collection}/directory").toArrow()
+    saved = spark.read.schema(_SAVED_DIRECTORY).parquet(f"{collection}/directory")
+    blocks = saved.drop("first_line", "last_line").toArrow()
     directory = spark.sparkContext.broadcast(
         blocks.sort_by([("first_key", "ascending"), ("last_key", "ascending")]).to_pydict()
     )
@@ -95,12 +101,15 @@ def search_index(prefixes: DataFrame, collection: str) -> DataFrame:
         found = [lines[hit].partition(" ")[2] for hit in hits]
         return pa.table({"where": pa.array(found, pa.string())})
 
-    first, last = F.col("blocks.first"), F.col("blocks.last")
+    first, last = F.col("first"), F.col("last")
+    ranges = prefixes.select("prefix").distinct().withColumn("blocks", block_range("prefix"))
+    ranges = ranges.select("prefix", "blocks.*")
+    if _shares_cut_keys(directory.value):
+        ranges = materialize(ranges)
+        is_vague = (F.length("prefix") > _DIRECTORY_KEY_CHARS) & (first < last)
+        ranges = ranges.where(~is_vague).unionByName(_exact_ranges(ranges.where(is_vague), saved))
     return (
-        prefixes.select("prefix")
-        .distinct()
-        .withColumn("blocks", block_range("prefix"))
-        .withColumn("block", F.explode(F.when(first <= last, F.sequence(first, last))))
+        ranges.withColumn("block", F.explode(F.when(first <= last, F.sequence(first, last))))
         .groupBy("block")
         .applyInArrow(search_block, "where STRING")
         .select(F.inline(F.array(F.from_json("where", _CAPTURE))))
@@ -114,6 +123,39 @@ def _block_range(directory: dict[str, list], prefix: str) -> tuple[int, int]:
     return first, _starting_with(directory["first_key"], prefix).stop - 1
 
 
+def _shares_cut_keys(directory: dict[str, list]) -> bool:
+    """Whether some block ends, and the next starts, with the same unfinished key."""
+    seams = zip(directory["last_key"], directory["first_key"][1:])
+    return any(last == first and " " not in last for last, first in seams)
+
+
+def _exact_ranges(prefixes: DataFrame, directory: DataFrame) -> DataFrame:
+    """``_block_range`` by whole lines, at two sorted rows per prefix and two per block.
+
+    A range starts after the blocks that end below the prefix, and stops with the last block that
+    starts below the end of all texts with the prefix.
+    """
+
+    def past(start: str) -> Column:
+        # UTF-8 never holds this byte, so it sorts after any continuation.
+        return F.concat(F.col(start).cast("binary"), F.lit(b"\xff"))
+
+    def n_blocks_below(point: Column, boundary: Column) -> DataFrame:
+        marks = prefixes.select("prefix", point.alias("at")).unionByName(
+            directory.select(boundary.alias("at")), allowMissingColumns=True
+        )
+        placed = number_rows(marks, ["at", F.asc_nulls_last("prefix")], "place")
+        ranked = number_rows(placed.where(F.isnotnull("prefix")).drop("at"), ["place"], "rank")
+        return ranked.select("prefix", (F.col("place") - F.col("rank")).cast("int").alias("n"))
+
+    # A directory saved without whole lines is bounded by the widest reading of its cut keys.
+    starts = F.coalesce("first_line", "first_key").cast("binary")
+    ends = F.coalesce(F.col("last_line").cast("binary"), past("last_key"))
+    firsts = n_blocks_below(F.col("prefix").cast("binary"), ends).withColumnRenamed("n", "first")
+    lasts = n_blocks_below(past("prefix"), starts).select("prefix", (F.col("n") - 1).alias("last"))
+    return firsts.join(lasts, "prefix")
+
+
 def _starting_with(texts: list[str], prefix: str) -> range:
     """The places of the sorted texts that have a prefix, or the empty range where they would be."""
     first = bisect_left(texts, prefix)

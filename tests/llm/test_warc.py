@@ -71,6 +71,39 @@ def test_a_host_is_one_range_of_the_index(spark, collection):
     assert bag(fetch_under(urls, str(collection)).select("page_id")) == bag(zip(range(2, 200, 7)))
 
 
+def long_paths(spark, folder) -> str:
+    """A collection of many blocks whose keys differ only after their first 200 characters."""
+    pages = [(n, f"{LONG_URL}/{n:02d}é", None) for n in range(60)]
+    pages += [(n, f"{LONG_URL}/30é", None) for n in range(100, 110)]
+    write_collection(table(spark, pages, PAGES), str(folder), WHEN, block_lines=4)
+    return str(folder)
+
+
+def test_long_urls_that_start_alike_go_only_to_their_own_blocks(spark, tmp_path):
+    folder = tmp_path / "collection"
+    path = long_paths(spark, folder)
+    # The damage is made up for the test: reading a block without a wanted capture now fails.
+    for block in pq.read_table(folder / "directory").to_pylist():
+        with (folder / "index" / block["filename"]).open("r+b") as file:
+            file.seek(block["offset"])
+            if not re.search(rb"x/(00|3\d|59)", gzip.decompress(file.read(block["length"]))):
+                file.seek(block["offset"])
+                file.write(b"broken")
+
+    urls = table(spark, [(f"{LONG_URL}/{n:02d}é",) for n in (0, 30, 59, 99)], "url STRING")
+    assert bag(fetch_urls(urls, path).select("page_id")) == bag(zip([0, 30, 59, *range(100, 110)]))
+    under = fetch_under(table(spark, [(f"{LONG_URL}/3",)], "url STRING"), path)
+    assert bag(under.select("page_id")) == bag(zip([*range(30, 40), *range(100, 110)]))
+
+
+def test_a_directory_without_whole_lines_still_finds_long_urls(spark, tmp_path):
+    path = long_paths(spark, tmp_path / "collection")
+    directory = spark.read.parquet(f"{path}/directory").drop("first_line", "last_line").toArrow()
+    spark.createDataFrame(directory).write.mode("overwrite").parquet(f"{path}/directory")
+    urls = table(spark, [(f"{LONG_URL}/{n:02d}é",) for n in (0, 17, 59)], "url STRING")
+    assert bag(fetch_urls(urls, path).select("page_id")) == bag(zip([0, 17, 59]))
+
+
 def test_the_directory_lists_sorted_blocks_that_can_be_read_alone(collection):
     blocks = pq.read_table(collection / "directory").to_pylist()
     lines = []
