@@ -45,14 +45,13 @@ def ingest_mail_archives(
 def load_archives_from_paths(spark: SparkSession, paths: Paths, output: str) -> DataFrame:
     """Load real ``.tar.gz`` files, and account for each as loaded, repeated or damaged.
 
-    ``<output>`` becomes a data folder with ``mail_records`` and the returned ``load_record``.
-    Archives are named from the innermost folder that holds all the paths.
+    ``<output>`` becomes a data folder with ``mail_records``, the returned ``load_record`` and
+    ``oversized_members``. Archives are named from the innermost folder that holds all the paths.
     """
     require_new(spark, output)
     uploads = archives.read_archive_files(spark, paths, common_folder(spark, paths))
-    return loads.load_archives(
-        uploads, f"{output}/mail_records.parquet", f"{output}/load_record.parquet"
-    )
+    names = ("mail_records", "load_record", "oversized_members")
+    return loads.load_archives(uploads, *(f"{output}/{name}.parquet" for name in names))
 
 
 def load_packed_from_paths(

@@ -4,7 +4,8 @@ import gzip
 import io
 import tarfile
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from functools import partial
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,12 @@ _OPENED = pa.schema(
         "problem": pa.string(),
     }
 )
+_PROBLEM_COLUMNS = ("archive_name", "member_name", "problem")
 _BATCH_BYTES = 16 << 20
 
 ARCHIVE_SUFFIX = ".tar.gz"
 
-# A mail file becomes one row. An archive that claims a larger one is set aside as unreadable.
+# A text becomes one row, and a longer one than this could exhaust a task's memory and stop the job.
 MAX_MEMBER_BYTES = 256 << 20
 
 
@@ -50,18 +52,21 @@ def read_archive_files(
     return files.toDF("archive_name", "archive_bytes")
 
 
-def open_archives(archives: DataFrame) -> DataFrame:
+def open_archives(archives: DataFrame, need_bodies: bool = True) -> DataFrame:
     """One row per mail file of each sound archive, and one naming the ``problem`` of each other.
 
     Where a name recurs within an archive, its last member counts. A damaged archive yields no
     mail at all, not even the members before the damage.
+
+    A mail file of over ``MAX_MEMBER_BYTES`` has a ``problem`` of its own in place of its text.
+    Without ``need_bodies`` it has its header block for a text, unless that alone is too long.
     """
     columns = archives.select("archive_name", "archive_bytes")
-    return columns.mapInArrow(_open_batches, from_arrow_schema(_OPENED))
+    return columns.mapInArrow(partial(_open_batches, need_bodies), from_arrow_schema(_OPENED))
 
 
 def unpack_archives(archives: DataFrame, path: str) -> Unpacked:
-    """Save the archives' mail files as a table, with the damaged archives listed beside it."""
+    """Save the archives' mail files as a table, and list beside it what could not be read."""
     columns = ("archive_name", "member_name", "n_bytes", "raw_text")
     return _save(open_archives(archives), columns, path)
 
@@ -74,8 +79,8 @@ def ingest_archives(archives: DataFrame, path: str) -> Unpacked:
 def parse_archives(archives: DataFrame) -> DataFrame:
     """``open_archives`` with parsed messages in place of the mail files."""
     filename = F.concat_ws("/", "archive_name", "member_name")
-    raw = open_archives(archives).withColumn("filename", filename)
-    return parse_messages(raw, keep=("archive_name", "problem"))
+    raw = open_archives(archives, need_bodies=False).withColumn("filename", filename)
+    return parse_messages(raw, keep=_PROBLEM_COLUMNS)
 
 
 def _save(opened: DataFrame, mail_columns: Sequence[str], path: str) -> Unpacked:
@@ -86,16 +91,16 @@ def _save(opened: DataFrame, mail_columns: Sequence[str], path: str) -> Unpacked
     saved = opened.sparkSession.read.schema(marked.schema).parquet(path)
     return Unpacked(
         mail=saved.where("output = 'mail'").select(*mail_columns),
-        unreadable=saved.where("output = 'unreadable'").select("archive_name", "problem"),
+        unreadable=saved.where("output = 'unreadable'").select(*_PROBLEM_COLUMNS),
     )
 
 
-def _open_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_batches(need_bodies: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass the members on in batches of bounded size, however far an archive expands."""
     rows, n_bytes = [], 0
     for batch in batches:
         for name, content in zip(*batch.columns, strict=True):
-            for row in _open_archive(content.as_py()):
+            for row in _open_archive(content.as_py(), need_bodies):
                 rows.append({"archive_name": name.as_py(), **row})
                 n_bytes += row.get("n_bytes", 0)
                 if n_bytes >= _BATCH_BYTES:
@@ -104,7 +109,7 @@ def _open_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_pylist(rows, _OPENED)
 
 
-def _open_archive(content: bytes) -> Iterator[dict]:
+def _open_archive(content: bytes, need_bodies: bool) -> Iterator[dict]:
     """Prove the archive and all its mail readable, then go through it again for the texts."""
     with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
         try:
@@ -116,8 +121,26 @@ def _open_archive(content: bytes) -> Iterator[dict]:
             yield {"problem": f"{type(error).__name__}: {error}"}
             return
         for member in sorted(filter(_is_mail, latest.values()), key=lambda member: member.offset):
-            text = archive.extractfile(member).read().decode(errors="replace")
-            yield {"member_name": member.name, "n_bytes": member.size, "raw_text": text}
+            yield {"member_name": member.name, **_read_mail(archive, member, need_bodies)}
+
+
+def _read_mail(archive: tarfile.TarFile, member: tarfile.TarInfo, need_bodies: bool) -> dict:
+    file = archive.extractfile(member)
+    if member.size <= MAX_MEMBER_BYTES:
+        return {"n_bytes": member.size, "raw_text": file.read().decode(errors="replace")}
+    if not need_bodies and (head := _head(file)):
+        return {"n_bytes": len(head), "raw_text": head.decode(errors="replace")}
+    return {"problem": f"too large: {member.size} bytes"}
+
+
+def _head(file: IO[bytes]) -> bytearray | None:
+    """The lines up to the first empty one, or None if they have over ``MAX_MEMBER_BYTES``."""
+    head = bytearray()
+    while line := file.readline(MAX_MEMBER_BYTES - len(head)):
+        head += line
+        if line in (b"\n", b"\r\n"):
+            return head
+    return None
 
 
 def _is_mail(member: tarfile.TarInfo) -> bool:
@@ -127,12 +150,17 @@ def _is_mail(member: tarfile.TarInfo) -> bool:
 def _proven(archive: tarfile.TarFile, member: tarfile.TarInfo) -> tarfile.TarInfo:
     if member.size < 0 or archive.offset < member.offset_data:
         raise tarfile.ReadError("a member has a negative size")
-    if _is_mail(member):
-        if member.size > MAX_MEMBER_BYTES:
-            raise tarfile.ReadError(f"a mail file has {member.size} bytes")
-        # Reaching the next header proves any member whose bytes simply lie before it.
-        if member.issparse() or member.offset_data + member.size > archive.offset:
-            archive.extractfile(member).read()
+    # Reaching the next header proves any member whose bytes simply lie before it.
+    is_plain = not member.issparse() and member.offset_data + member.size <= archive.offset
+    if _is_mail(member) and not is_plain:
+        file = archive.extractfile(member)
+        n_stored = sum(size for _, size in member.sparse) if member.issparse() else member.size
+        if member.size <= MAX_MEMBER_BYTES:
+            file.read()
+        elif member.offset_data + n_stored > archive.offset:
+            raise tarfile.ReadError("a member claims more bytes than it holds")
+        else:
+            _head(file)
     return member
 
 

@@ -14,12 +14,15 @@ from mailgauge.workspace import materialize, releases_steps, temporary_steps
 
 
 @releases_steps
-def load_archives(archives: DataFrame, messages_path: str, record_path: str) -> DataFrame:
+def load_archives(
+    archives: DataFrame, messages_path: str, record_path: str, oversized_path: str
+) -> DataFrame:
     """Save the archives' messages, and a record with each archive's ``status`` and counts.
 
     An archive is ``damaged`` if it cannot be read to its end, a ``repeat`` if one with a lesser
     name has the same bytes, and otherwise ``loaded``. Only those add messages, which are saved with
-    their ``archive_name`` and counted as read back.
+    their ``archive_name`` and counted as read back. Mail files whose headers alone are too large to
+    parse are listed at ``oversized_path``.
     """
     opened = materialize(parse_archives(archives))
     digests = materialize(
@@ -29,17 +32,19 @@ def load_archives(archives: DataFrame, messages_path: str, record_path: str) ->
             F.sha2("archive_bytes", 256).alias("digest"),
         )
     )
-    problems = opened.where(F.isnotnull("problem")).select("archive_name", "problem")
+    problems = opened.where(F.isnotnull("problem")).select("archive_name", "member_name", "problem")
     is_repeat = F.isnull("problem") & (F.col("archive_name") != F.col("first_name"))
     status = F.when(F.isnotnull("problem"), "damaged").when(is_repeat, "repeat").otherwise("loaded")
     uploads = materialize(
         with_group_totals(digests, "digest", "archive_name", first_name=(F.min, "archive_name"))
-        .join(problems, "archive_name", "left")
+        .join(problems.where(F.isnull("member_name")), "archive_name", "left")
         .withColumns({"status": status, "repeat_of": F.when(is_repeat, F.col("first_name"))})
         .select("archive_name", "n_bytes", "status", "repeat_of")
     )
-    mail = opened.join(uploads.where("status <> 'loaded'"), "archive_name", "left_anti")
+    parsed = opened.where(F.isnull("problem"))
+    mail = parsed.join(uploads.where("status <> 'loaded'"), "archive_name", "left_anti")
     saved = save_table(mail.select(*MESSAGE_COLUMNS, "archive_name"), messages_path)
+    save_table(problems.where(F.isnotnull("member_name")), oversized_path)
     counts = _message_counts(saved, F.col("archive_name")).drop("n_deliveries")
     return save_table(uploads.join(counts, "archive_name", "left").fillna(0), record_path)
 

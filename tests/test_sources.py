@@ -112,6 +112,7 @@ def test_damaged_archives_are_set_aside_whole(spark, tmp_path):
         "header overwritten": gzip.compress(plain[:1536] + b"x" * 512 + plain[2048:]),
         "sparse beyond its data": sparse_archive("0,999999", 999_999),
         "sparse and enormous": sparse_archive("0,3", 1 << 40),
+        "enormous beyond its data": sparse_archive(f"0,{1 << 40}", 1 << 40),
         "endless long names": gzip.compress(long_name_header * 2000 + plain),
     }
     uploads = spark.createDataFrame([("sound", sound), *damaged.items()], schemas.ARCHIVES)
@@ -123,6 +124,32 @@ def test_damaged_archives_are_set_aside_whole(spark, tmp_path):
     assert tuples(unreadable, "archive_name") == [(name,) for name in sorted(damaged)]
 
 
+def test_an_oversized_member_costs_an_archive_none_of_its_other_mail(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "MAX_MEMBER_BYTES", 100)
+    members = [
+        ("1.txt", b"Subject: first"),
+        ("body.txt", b"Subject: long\r\n\r\n" + b"x" * 100),
+        ("head.txt", b"Subject: " + b"x" * 100),
+        ("2.txt", b"Subject: last"),
+    ]
+    root = write_files(tmp_path / "in", {"a.tar.gz": gzip.compress(tar_bytes(members))})
+    uploads = archives.read_archive_files(spark, root, root)
+
+    mail, unreadable = archives.unpack_archives(uploads, f"{tmp_path}/unpacked")
+    assert tuples(mail, "raw_text") == [("Subject: first",), ("Subject: last",)]
+    assert tuples(unreadable, "member_name") == [("body.txt",), ("head.txt",)]
+
+    subjects = [("first",), ("last",), ("long",)]
+    oversized = [("a.tar.gz", "head.txt", "too large: 109 bytes")]
+    mail, unreadable = archives.ingest_archives(uploads, f"{tmp_path}/ingested")
+    assert (tuples(mail, "subject"), tuples(unreadable)) == (subjects, oversized)
+
+    record = ingest.load_archives_from_paths(spark, root, f"{tmp_path}/out")
+    assert tuples(record, "status", "n_messages") == [("loaded", 3)]
+    assert tuples(tables.read_records(spark, f"{tmp_path}/out"), "subject") == subjects
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/oversized_members.parquet")) == oversized
+
+
 def test_an_archive_file_larger_than_a_batch(spark, tmp_path):
     members = [(f"{number}.txt", b"x" * (6 << 20)) for number in range(7)]
     write_files(tmp_path, {"big.tar.gz": gzip.compress(tar_bytes(members), 1), "other.zip": b"x"})
