@@ -1,31 +1,72 @@
 """Informal mailing lists: pairs and triples of people who are often addressed together.
 
-Enumerating the subsets of every recipient list would drown in the few very long ones. Instead:
-
-1. Each address skips its longest lists, as many as fall just short of the threshold. A frequent
-   pair cannot have met in skipped lists alone, so the lists that remain name every such pair.
-2. The pairs that could still reach the threshold are counted exactly, over all lists.
-3. Triples are grown from frequent pairs only, around their rarest member.
+Shuffling the subsets of every recipient list would drown in the few very long ones. Instead:
+
+1. Addresses are numbered from the rarest, and a group belongs to its rarest member, the ``owner``.
+   A list reaches each owner as one row, with the numbers of its later members as the ``tail``.
+2. An owner's task forms and counts the pairs, and passes on only those that may be frequent.
+3. Where that is cheaper, an owner skips its longest lists, fewer than the threshold. A frequent
+   pair cannot have met in those alone, so only the partners met elsewhere are looked up in them.
+4. The tails are narrowed to the owner's frequent partners, and its task counts and names the
+   triples. So those are not shuffled even when they are frequent.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgauge.operators import audience
 from mailgauge.operators.counts import count_by
-from mailgauge.operators.skew import join_evenly, join_widely, salt
+from mailgauge.operators.ordering import first_per_group, number_rows
+from mailgauge.operators.skew import CrowdedKeys, join_evenly, look_up
+from mailgauge.session import shuffle_partitions
 from mailgauge.workspace import materialize, releases_steps
 
 # Lists up to this length are cheap to pair up, and are never skipped.
 _SHORT_LIST = 12
 
-# A long list is paired up in lanes, each with about this many of its members against all of them.
+# Looking for one partner in one skipped list costs about as much as this many members of a tail.
+LOOKUP_COST = 8
+
+# A long list is paired up in lanes, each with this many of its members against all later ones.
 MEMBERS_PER_LANE = 64
 
+# A task forms about this many pairs or triples, so that their counts fit into its memory.
+_GROUPS_PER_TASK = 2_000_000
+
 
 @releases_steps
 def frequent_recipient_groups(messages: DataFrame, min_messages: int = 10) -> DataFrame:
     """Every set of two or three addresses that at least ``min_messages`` messages list together."""
+    people, seats = _people_and_seats(messages, min_messages)
+    hubs = CrowdedKeys.of(seats, ["owner"])
+    tails = _kept_tails(seats)
+
+    promising = materialize(_promising_pairs(tails, hubs, min_messages))
+    sought = hubs.join(seats.where("NOT is_kept"), promising.drop("n"), "list_id")
+    partners = seats.select("list_id", F.col("owner").alias("partner"))
+    unseen = materialize(sought.join(partners, partners.columns, "left_semi"))
+    meetings = promising.unionByName(unseen.select(*promising.columns))
+    pairs = _summed(meetings, "owner", "partner").where(F.col("n") >= min_messages)
+    circles = materialize(_circles(materialize(pairs), people))
+
+    skipped = unseen.groupBy("list_id", "n", "owner").agg(F.collect_list("partner").alias("tail"))
+    regular = materialize(_narrowed(tails.drop("n_skipped").unionByName(skipped), circles, hubs))
+    named_pairs = circles.select("address", F.inline(F.arrays_zip("names", "counts")))
+    groups = _frequent_triples(regular, circles, hubs, min_messages).unionByName(
+        named_pairs.toDF("address", "partner", "n"), allowMissingColumns=True
+    )
+    in_order = F.sort_array(F.array("address", "partner", "third"))
+    n_absent = F.isnull("third").cast("int")
+    return groups.select(
+        *(F.get(in_order, n_absent + index).alias(f"address_{index + 1}") for index in range(3)),
+        F.col("n").alias("n_messages"),
+    )
+
+
+def _people_and_seats(messages: DataFrame, min_messages: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent addresses with their numbers, and their seats in lists of ``n`` messages."""
     members = F.sort_array(audience.recipients()).alias("members")
     lists = count_by(audience.broadcasts(messages), members)
     seats = materialize(
@@ -36,58 +77,128 @@ def frequent_recipient_groups(messages: DataFrame, min_messages: int = 10) -> Da
             F.explode("members").alias("address"),
         )
     )
-    promising = materialize(_promising_pairs(seats, min_messages))
-    meetings = materialize(
-        join_evenly(seats, promising, "address", "list_id").join(
-            seats.withColumnRenamed("address", "partner"), ["list_id", "partner"], "left_semi"
+    people = number_rows(_skip_limits(seats, min_messages), ["n_total", "address"], "owner")
+    is_kept = (F.col("length") <= F.col("longest_kept")).alias("is_kept")
+    seats = join_evenly(seats, people.hint("shuffle_hash"), "address", "list_id")
+    seats = materialize(seats.select("list_id", "n", "owner", "n_skipped", is_kept))
+    return people.select("owner", "address"), seats
+
+
+def _skip_limits(seats: DataFrame, min_messages: int) -> DataFrame:
+    """For each frequent address, the longest list it keeps and the messages that it skips."""
+    own = Window.partitionBy("address")
+    from_longest = own.orderBy(F.desc("longest_kept"))
+    n_members = F.col("n_lists") * F.col("longest_kept")
+    members_kept = F.sum(n_members).over(own) - F.sum(n_members).over(from_longest) + n_members
+    lists_skipped = F.sum("n_lists").over(from_longest) - F.col("n_lists")
+    choices = (
+        seats.groupBy("address", F.col("length").alias("longest_kept"))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_lists"))
+        .select(
+            "address",
+            "longest_kept",
+            (F.sum("n").over(from_longest) - F.col("n")).alias("n_skipped"),
+            F.sum("n").over(own).alias("n_total"),
+            (members_kept * (1 + LOOKUP_COST * lists_skipped)).alias("cost"),
         )
+        .where((F.col("n_skipped") < min_messages) & (F.col("n_total") >= min_messages))
+    )
+    return first_per_group(choices, ["address"], ["cost", "n_skipped"]).drop("cost")
+
+
+def _kept_tails(seats: DataFrame) -> DataFrame:
+    """For each list and each ``owner`` who keeps it, the later members as the ``tail``."""
+    members = F.sort_array(F.collect_list(F.struct("owner", "n_skipped", "is_kept")))
+    lists = seats.groupBy("list_id", "n").agg(members.alias("members")).where("size(members) > 1")
+    length = F.size("members")
+    lanes = materialize(
+        lists.withColumn("lane", F.explode(F.sequence(F.lit(1), length, F.lit(MEMBERS_PER_LANE))))
+        .withColumn("owners", F.slice("members", "lane", MEMBERS_PER_LANE))
+        .withColumn("members", F.slice("members.owner", "lane", length))
+        .repartition(shuffle_partitions(seats.sparkSession), "list_id", "lane")
+    )
+    tail = F.slice("members", F.col("place") + 2, length).alias("tail")
+    return (
+        lanes.select("list_id", "n", "members", F.posexplode("owners").alias("place", "seat"))
+        .where(F.col("seat.is_kept") & (F.col("place") + 1 < length))
+        .select("list_id", "n", "seat.owner", "seat.n_skipped", tail)
     )
-    pairs = materialize(_frequent(meetings, min_messages, "address", "partner"))
 
-    regular = meetings.join(pairs, ["address", "partner"], "left_semi")
-    thirds = regular.select("list_id", "address", F.col("partner").alias("third"))
-    trios = regular.join(thirds, ["list_id", "address"]).where(F.col("partner") < F.col("third"))
-    triples = _frequent(trios, min_messages, "address", "partner", "third")
 
-    in_order = F.array_sort(F.array("address", "partner", "third"))
-    return triples.unionByName(pairs, allowMissingColumns=True).select(
-        *(in_order[index].alias(f"address_{index + 1}") for index in range(3)), "n_messages"
-    )
+def _promising_pairs(tails: DataFrame, hubs: CrowdedKeys, min_messages: int) -> DataFrame:
+    """A superset of the frequent pairs, with the ``n`` messages of lists that the owner keeps."""
 
+    def promising(some: DataFrame) -> DataFrame:
+        pairs = some.withColumn("partner", F.explode("tail"))
+        counted = _summed(pairs, "owner", "partner", "n_skipped")
+        return counted.where(F.col("n") + F.col("n_skipped") >= min_messages).drop("n_skipped")
 
-def _frequent(meetings: DataFrame, min_messages: int, *group: str) -> DataFrame:
-    counted = meetings.groupBy(*group).agg(F.sum("n").alias("n_messages"))
-    return counted.where(F.col("n_messages") >= min_messages)
+    ordinary, crowded = _per_owner(tails, hubs, _n_tasks(tails, F.size("tail")), promising)
+    return ordinary if crowded is None else ordinary.unionByName(crowded)
 
 
-def _promising_pairs(seats: DataFrame, min_messages: int) -> DataFrame:
-    """A superset of the frequent pairs, each with its rarer member as ``address``."""
-    limits = materialize(_skip_limits(seats, min_messages))
-    kept = join_evenly(seats, limits, "address", "list_id").where("length <= longest_kept")
-    member = F.struct("n_total", "address", "n_skipped")
-    n_lanes = F.ceil(F.col("length") / MEMBERS_PER_LANE).cast("int")
-    ones = kept.select("list_id", "n", salt("address", n_lanes).alias("lane"), member.alias("one"))
-    every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
-    others = kept.select("list_id", every_lane, member.alias("other"))
-    unseen = F.greatest("one.n_skipped", "other.n_skipped")
+def _circles(pairs: DataFrame, people: DataFrame) -> DataFrame:
+    """Each owner's ``address``, and its frequent ``partners`` with ``names`` and ``counts``."""
+    people = people.hint("shuffle_hash")
     return (
-        join_widely(ones, others, ["list_id", "lane"])
-        .where(F.col("one") < F.col("other"))
-        .groupBy("one.address", F.col("other.address").alias("partner"))
-        .agg((F.sum("n") + F.max(unseen)).alias("at_most"))
-        .where(F.col("at_most") >= min_messages)
-        .drop("at_most")
+        join_evenly(pairs, people.toDF("partner", "name"), "partner", "owner")
+        .groupBy("owner")
+        .agg(F.sort_array(F.collect_list(F.struct("partner", "name", "n"))).alias("circle"))
+        .join(people, "owner")
+        .select("owner", "address", "circle.partner", "circle.name", "circle.n")
+        .toDF("owner", "address", "partners", "names", "counts")
     )
 
 
-def _skip_limits(seats: DataFrame, min_messages: int) -> DataFrame:
-    """For each frequent address, the longest list it keeps and the messages that it skips."""
-    own = Window.partitionBy("address")
-    from_longest = F.sum("n").over(own.orderBy(F.desc("longest_kept")))
+def _narrowed(tails: DataFrame, circles: DataFrame, hubs: CrowdedKeys) -> DataFrame:
+    """The tails with frequent partners only, each given by its place in the owner's circle."""
+    partners = circles.where("size(partners) > 1").select("owner", "partners")
+    joined = hubs.join(tails.where("size(tail) > 1"), partners.hint("shuffle_hash"), "list_id")
+    places = F.transform("tail", lambda member: F.array_position("partners", member).cast("int"))
     return (
-        seats.groupBy("address", F.col("length").alias("longest_kept"))
-        .agg(F.sum("n").alias("n"))
-        .withColumns({"n_skipped": from_longest - F.col("n"), "n_total": F.sum("n").over(own)})
-        .where(F.col("n_skipped").between(min_messages - F.col("n"), min_messages - 1))
-        .drop("n")
+        joined.withColumn("tail", F.array_intersect("tail", "partners"))
+        .where("size(tail) > 1")
+        .select("list_id", "n", "owner", F.sort_array(places).alias("tail"))
     )
+
+
+def _frequent_triples(
+    tails: DataFrame, circles: DataFrame, hubs: CrowdedKeys, min_messages: int
+) -> DataFrame:
+    """The triples of narrowed tails, as ``address``, ``partner``, ``third`` and their count."""
+    length = F.size("tail")
+
+    def frequent(some: DataFrame) -> DataFrame:
+        pairs = some.select("*", F.posexplode("tail").alias("place", "partner"))
+        trios = pairs.withColumn("third", F.explode(F.slice("tail", F.col("place") + 2, length)))
+        return _summed(trios, "owner", "partner", "third").where(F.col("n") >= min_messages)
+
+    n_tasks = _n_tasks(tails, length / 2 * length)
+    ordinary, crowded = _per_owner(tails, hubs, n_tasks, frequent)
+    names = circles.select("owner", "address", "names")
+    named = [F.element_at("names", F.col(member)).alias(member) for member in ("partner", "third")]
+    triples = ordinary.join(names.repartition(n_tasks, "owner").hint("shuffle_hash"), "owner")
+    triples = triples.select("address", *named, "n")
+    if crowded is None:
+        return triples
+    of_hubs = look_up(materialize(crowded), names, "owner", "partner", "inner")
+    return triples.unionByName(of_hubs.select("address", *named, "n"))
+
+
+def _per_owner(
+    tails: DataFrame, hubs: CrowdedKeys, n_tasks: int, count: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Count for an ordinary owner within one task, and for a hub, if there is any, in many."""
+    ordinary, crowded = hubs.split(tails)
+    of_hubs = None if crowded is None else count(crowded.repartition(n_tasks, "list_id", "owner"))
+    return count(ordinary.repartition(n_tasks, "owner")), of_hubs
+
+
+def _n_tasks(tails: DataFrame, n_groups: Column) -> int:
+    """Tasks go by the groups that the tails will yield, which their bytes do not show."""
+    total = tails.agg(F.sum(n_groups)).first()[0] or 0
+    return max(shuffle_partitions(tails.sparkSession), int(total // _GROUPS_PER_TASK))
+
+
+def _summed(meetings: DataFrame, *group: str) -> DataFrame:
+    return meetings.groupBy(*group).agg(F.sum("n").alias("n"))

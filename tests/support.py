@@ -12,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +39,22 @@ def stopped_at_commit(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def saved_frames() -> Iterator[list[DataFrame]]:
+    """The frames that jobs write within a block. Their steps stay, so each can be run again."""
+    frames, create = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        frames.append(rows)
+        create(writer, rows)
+
+    with (
+        mock.patch.object(DataFrameWriter, "__init__", record),
+        mock.patch.object(Location, "remove"),
+    ):
+        yield frames
+
+
 def message(filename, sender, recipients, sent_ms, subject="x", **others) -> dict:
     """A row of the message table."""
     return {

@@ -6,12 +6,12 @@ from itertools import combinations
 
 import pytest
 
-from mailgauge.operators import aliases, audience, counts
+from mailgauge.operators import aliases, audience, counts, recipient_groups, skew
 from mailgauge.operators.recipient_groups import frequent_recipient_groups
 from mailgauge.operators.similarity import similar_correspondents
 from mailgauge.plans import people
 from mailgauge.sources.tables import read_records
-from tests.support import frame, message, raw_mail, tuples
+from tests.support import frame, message, raw_mail, saved_frames, tuples
 
 
 def test_direct_mail_and_broadcasts_as_tables_with_their_leaders(spark):
@@ -51,6 +51,32 @@ def test_a_list_of_everyone_counts_without_being_paired_up(spark):
     ]
 
 
+def test_a_frequent_pair_is_not_saved_once_for_each_of_its_lists(spark):
+    team = [f"p{number}" for number in range(30)]
+    messages = frame(spark, [message(f"{n}", "s", [*team, f"guest{n}"], None) for n in range(10)])
+    with saved_frames() as steps:
+        groups = frequent_recipient_groups(messages)
+    n_pairs, n_triples = 435, 4060
+    assert tuples(groups.groupBy("n_messages").count()) == [(10, n_pairs + n_triples)]
+    assert max(step.count() for step in steps) == n_pairs
+
+
+def test_skipped_lists_count_for_ordinary_addresses_and_hubs(spark, monkeypatch):
+    monkeypatch.setattr(recipient_groups, "LOOKUP_COST", 0)
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 8)
+    chance = random.Random(0)
+    everyone = [f"p{number:02d}" for number in range(30)]
+    lists = [chance.sample(everyone, chance.choice([2, 3, 4, 13, 17, 26])) for _ in range(22)]
+    lists += lists[:4]
+    met = Counter(group for to in lists for k in (2, 3) for group in combinations(sorted(to), k))
+
+    messages = frame(spark, [message(f"{n}", "s", to, None) for n, to in enumerate(lists)])
+    found = frequent_recipient_groups(messages, 4).collect()
+    assert sorted((tuple(filter(None, row[:3])), row.n_messages) for row in found) == sorted(
+        (group, n) for group, n in met.items() if n >= 4
+    )
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_similar_senders_equal_those_of_comparing_all(spark, threshold):
     chance = random.Random(0)
