@@ -1,4 +1,8 @@
-"""Working groups, found by the local moves of the Louvain method (Blondel et al., 2008)."""
+"""Working groups, found by the local moves of the Louvain method (Blondel et al., 2008).
+
+Every join asks for a merge. The people compress so well that Spark would otherwise gather and
+broadcast all of them in each step. Links hold numbers for addresses, to keep the shuffles narrow.
+"""
 
 from typing import NamedTuple
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailgauge.graph.components import component_names
 from mailgauge.graph.links import two_way_links
+from mailgauge.operators.ordering import number_rows
 from mailgauge.operators.skew import CrowdedKeys, salt, with_group_totals
 from mailgauge.workspace import materialize, releases_steps
 
@@ -17,7 +22,7 @@ _N_TURNS = 1 << 30
 
 
 class _Network(NamedTuple):
-    """Every link from both ends: an ``address``, its ``n_links`` in all, and one ``contact``."""
+    """Every link from both ends: a ``person``, their ``n_links`` in all, and one ``contact``."""
 
     ends: DataFrame
     n_ends: int
@@ -25,7 +30,8 @@ class _Network(NamedTuple):
 
     def with_contacts(self, people: DataFrame) -> DataFrame:
         """Each end with what ``people`` says of its contact. Many tasks share a hub's links."""
-        return self.hubs.join(self.ends, people.withColumnRenamed("address", "contact"), "address")
+        contacts = people.withColumnRenamed("person", "contact")
+        return self.hubs.join(self.ends, contacts.hint("merge"), "person")
 
 
 class _Grouping(NamedTuple):
@@ -44,13 +50,8 @@ def contact_communities(messages: DataFrame, max_steps: int = 500) -> DataFrame:
     it. A step that does not raise it is undone, and tried again with fewer people moving at once.
     Not to have settled after ``max_steps`` is an error. Every community is connected.
     """
-    both_ways = F.stack(F.lit(2), "address_a", "address_b", "address_b", "address_a")
-    links = materialize(two_way_links(messages).select(both_ways.alias("address", "contact")))
-    degrees = materialize(links.groupBy("address").agg(F.count("*").alias("n_links")))
-    hubs = CrowdedKeys.of(links, ["address"])
-    ends = materialize(hubs.join(links, degrees, "contact"))
-    network = _Network(ends, ends.count(), CrowdedKeys(["contact"], hubs.hashes))
-    alone = degrees.withColumn("group", F.col("address"))
+    people, network = _numbered(two_way_links(messages))
+    alone = people.withColumn("group", F.col("person"))
     best, share, step = _assess(alone, network), _MOVING_SHARE, 0
     while best.n_restless:
         if (step := step + 1) > max_steps:
@@ -66,20 +67,38 @@ def contact_communities(messages: DataFrame, max_steps: int = 500) -> DataFrame:
     return _named(best.people, network)
 
 
+def _numbered(links: DataFrame) -> tuple[DataFrame, _Network]:
+    """Each ``address`` with its ``n_links`` and its number as a ``person``, and their network.
+
+    The numbers follow a hash of the address, so that ties between groups favour no kind of name.
+    """
+    both_ways = F.stack(F.lit(2), "address_a", "address_b", "address_b", "address_a")
+    links = materialize(links.select(both_ways.alias("address", "other")))
+    degrees = links.groupBy("address").agg(F.count("*").alias("n_links"))
+    people = number_rows(degrees, [F.xxhash64("address"), "address"], "person")
+    hubs = CrowdedKeys.of(links, ["address"])
+    one_end = hubs.join(links, people.hint("merge"), "other")
+    one_end = materialize(one_end.select("person", "n_links", F.col("other").alias("address")))
+    contacts = people.select("address", F.col("person").alias("contact"))
+    ends = materialize(hubs.join(one_end, contacts.hint("merge"), "person").drop("address"))
+    return people, _Network(ends, ends.count(), CrowdedKeys.of(ends, ["contact"]))
+
+
 def _assess(people: DataFrame, network: _Network) -> _Grouping:
     """Modularity and gains are scaled to whole numbers, so that rounding never decides a step.
 
     A group's volume travels with its members' offers, so the links are joined only once.
     """
-    members = with_group_totals(people, "group", "address", volume=(F.sum, "n_links"))
+    members = with_group_totals(people.hint("merge"), "group", "person", volume=(F.sum, "n_links"))
     offers = materialize(members.withColumnRenamed("group", "option"))
     pulls = (
-        network.with_contacts(offers.drop("n_links"))
+        network.with_contacts(offers.drop("address", "n_links"))
         .drop("contact")
         .withColumn("is_own", F.lit(False))
-        .unionByName(offers.withColumn("is_own", F.lit(True)))
-        .groupBy("address", "n_links", "option", "volume")
+        .unionByName(offers.drop("address").withColumn("is_own", F.lit(True)))
+        .groupBy("person", "n_links", "option", "volume")
         .agg(F.count_if(~F.col("is_own")).alias("n_inside"), F.bool_or("is_own").alias("stays"))
+        .unionByName(offers.select("person", "n_links", "address"), allowMissingColumns=True)
     )
 
     def worth(volume: Column) -> Column:
@@ -88,9 +107,10 @@ def _assess(people: DataFrame, network: _Network) -> _Grouping:
     stays = F.col("stays")
     gain = worth(F.col("volume") - F.when(stays, F.col("n_links")).otherwise(0))
     assessed = materialize(
-        pulls.groupBy("address", "n_links").agg(
+        pulls.groupBy("person", "n_links").agg(
+            F.max("address").alias("address"),
             F.max(F.when(stays, F.col("option"))).alias("group"),
-            F.max(F.struct(gain, stays, F.xxhash64("option"), "option"))["option"].alias("option"),
+            F.max(F.struct(gain, stays, "option"))["option"].alias("option"),
             F.max(F.when(stays, worth(F.col("volume")))).alias("worth"),
         )
     )
@@ -100,13 +120,13 @@ def _assess(people: DataFrame, network: _Network) -> _Grouping:
 
 def _named(people: DataFrame, network: _Network) -> DataFrame:
     """Split any group that departures have left in pieces, which only raises modularity."""
-    link = F.least("address", "contact").alias("a"), F.greatest("address", "contact").alias("b")
-    ends = network.with_contacts(people.select("address", "group"))
+    link = F.least("person", "contact").alias("a"), F.greatest("person", "contact").alias("b")
+    ends = network.with_contacts(people.select("person", "group"))
     inside = ends.groupBy(*link, "group").count().where(F.col("count") == 2)
-    pieces = component_names(inside.select("a", "b")).toDF("address", "piece")
-    piece = F.coalesce("piece", "address")
-    placed = people.join(pieces, "address", "left").withColumn("piece", piece)
-    named = with_group_totals(placed, "piece", "address", community=(F.min, "address"))
+    pieces = component_names(inside.select("a", "b")).toDF("person", "piece")
+    piece = F.coalesce("piece", "person")
+    placed = people.join(pieces.hint("merge"), "person", "left").withColumn("piece", piece)
+    named = with_group_totals(placed.hint("merge"), "piece", "person", community=(F.min, "address"))
     return named.select("address", "community", "n_links")
 
 

@@ -12,7 +12,7 @@ from mailgauge.graph.components import contact_components
 from mailgauge.graph.reach import earliest_reach
 from mailgauge.graph.trees import reply_trees
 from mailgauge.plans import graphs, graphs_sql, scores_sql
-from tests.support import assert_matches_sql, frame, message, score, tuples
+from tests.support import assert_matches_sql, frame, message, saved_frames, score, tuples
 
 
 def both_ways(spark, links):
@@ -85,6 +85,16 @@ def test_unconnected_people_share_no_community(spark):
     assert communities == list(zip("abcxy", "aaaxx", strict=True))
 
 
+def test_no_step_of_the_communities_broadcasts_the_people(spark, capsys):
+    with saved_frames() as steps:
+        communities = contact_communities(both_ways(spark, [("a", "b"), ("b", "c")]))
+    for rows in [*steps, communities]:
+        rows.collect()
+        rows.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_communities_settle_where_no_move_raises_modularity(spark):
     chance = random.Random(0)
     pairs = [(a, b) for a in range(40) for b in range(a)]
