@@ -1,6 +1,5 @@
 """Folders of many small files: raw mail and plain text."""
 
-import re
 from collections.abc import Sequence
 from os.path import commonprefix
 from urllib.parse import unquote
@@ -12,11 +11,10 @@ from pyspark.sql import functions as F
 from mailgauge.filesystem import Location
 from mailgauge.operators.parse import MAIL_SUFFIX
 from mailgauge.session import default_settings
+from mailgauge.sources.trees import GLOB_CHARACTER, read_trees, starts_of, tasks_can_open
 
 Paths = str | Sequence[str]
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 # Left to itself, Spark starts a task per folder to list and a task per 32 small files to read.
@@ -39,21 +37,27 @@ def read_mail_files(
     kinds are dropped while listing and never opened. ``filename`` is the unescaped path, without
     the folder ``relative_to`` if one is given. Bytes that are not UTF-8 become U+FFFD. A path that
     exists as written is never taken for a glob.
+
+    Tasks list and read the files. Only a store that they cannot open is listed centrally, by Spark.
     """
-    return _as_raw_mail(_scan(spark, paths, suffix), relative_to)
+    starts = starts_of(spark, _as_list(paths))
+    if tasks_can_open(spark, starts):
+        files = read_trees(spark, starts, suffix)
+    else:
+        files = _scan(spark, paths, suffix)
+    return _as_raw_mail(files, relative_to)
 
 
 def read_whole_files(
     spark: SparkSession, paths: Paths, suffix: str, relative_to: str | None = None
 ) -> DataFrame:
     """The ``filename`` and ``content`` of every file with the suffix, the empty ones too."""
-    files = _scan(spark, paths, suffix)
-    # Spark lists empty files but gives them no row. They are what a scan of the names lacks.
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    everything = files.select("path", "content").union(empty)
-    return everything.select(_filename(spark, relative_to).alias("filename"), "content")
+    starts = starts_of(spark, _as_list(paths))
+    if tasks_can_open(spark, starts):
+        files = read_trees(spark, starts, suffix)
+    else:
+        files = _with_empty_files(_scan(spark, paths, suffix))
+    return files.select(_filename(spark, relative_to).alias("filename"), "content")
 
 
 def common_folder(spark: SparkSession, paths: Paths) -> str:
@@ -96,6 +100,14 @@ def _scan(spark: SparkSession, paths: Paths, suffix: str) -> DataFrame:
     return files
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists empty files but gives them no row. They are what a scan of the names lacks."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return files.select("path", "content").union(empty)
+
+
 def _as_raw_mail(files: DataFrame, relative_to: str | None) -> DataFrame:
     return files.where(F.col("length") > 0).select(
         _filename(files.sparkSession, relative_to).alias("filename"),
@@ -120,8 +132,8 @@ def _listing_options(suffix: str) -> dict[str, str]:
 def _as_globs(spark: SparkSession, paths: Paths) -> list[str]:
     """Spark takes every path for a glob, so those that exist as written are escaped."""
     return [
-        _GLOB_CHARACTER.sub(r"\\\g<0>", path)
-        if _GLOB_CHARACTER.search(path) and Location(spark, path).exists()
+        GLOB_CHARACTER.sub(r"\\\g<0>", path)
+        if GLOB_CHARACTER.search(path) and Location(spark, path).exists()
         else path
         for path in _as_list(paths)
     ]
