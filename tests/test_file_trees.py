@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from mailgauge.plans.ingest import load_packed_from_paths
 from mailgauge.sources import files, stores, trees
 from mailgauge.sources.files import read_mail_files
-from tests.support import largest_share, tuples, write_files
+from tests.support import largest_share, saved_frames, tuples, write_files
 
 NAMES = ["1.txt", "a/2.txt", "a/b/c/3.txt", "a/é 1+%41/4.txt", "b/5.txt", "b/6.cat", "c/[7].txt"]
 NAMES += ["a/.8.txt", "a/_9.txt", "_d/10.txt", "a/.e/11.txt", "a/_f=1/12.txt", "g.txt/13.txt"]
@@ -23,6 +24,14 @@ def test_a_plan_holds_no_entry_per_file(spark, tmp_path):
     assert largest_share(mail) < 0.6
 
 
+def test_no_step_of_a_packed_load_holds_an_entry_per_file(spark, tmp_path):
+    root = write_files(tmp_path / "in", {f"{n % 2}/{n}.txt": "To: a" for n in range(6)})
+    with saved_frames() as steps:
+        folders = load_packed_from_paths(spark, root, f"{tmp_path}/bundles", f"{tmp_path}/out")
+    assert not [path for step in steps for path in step.inputFiles() if path.endswith(".txt")]
+    assert tuples(folders) == [("0", 3, 15, 3, 3, 3), ("1", 3, 15, 3, 3, 3)]
+
+
 @pytest.mark.parametrize(
     "ends", [[""], ["*"], ["{a/b,b}", "?/[^2-4]*", "a/../1.txt"], [r"c/\[7\].*", "*/*/*/3.txt"]]
 )
