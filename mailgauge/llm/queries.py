@@ -126,7 +126,10 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds.
+
+    A span is the whole match, so that of an assignment begins at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -137,7 +140,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = read_corpus_table(spark, data_dir, "documents")
     known = [shape.kind for shape in KNOWN_SHAPES]
-    return find_secrets(docs, train_model(labelled_samples(docs))).select(
+    return find_secrets(docs, train_model(labelled_samples(docs)), whole=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

@@ -25,10 +25,10 @@ MIN_SCORE = 8.0
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_score: float = MIN_SCORE
+    docs: DataFrame, model: RandomnessModel, min_score: float = MIN_SCORE, whole: bool = False
 ) -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of each ``text``, without a shuffle."""
-    return docs.withColumn("secrets", secret_spans(F.col("text"), model, min_score))
+    return docs.withColumn("secrets", secret_spans(F.col("text"), model, min_score, whole))
 
 
 def mask_secrets(
@@ -40,12 +40,16 @@ def mask_secrets(
     return docs.withColumn("text", let(spans, lambda found: masked(text, found, mask)))
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_score: float = MIN_SCORE) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, min_score: float = MIN_SCORE, whole: bool = False
+) -> Column:
     """An array of (``kind``, ``start``, ``end``) in code points, by start and then by kind.
 
     It holds every match of the ``KNOWN_SHAPES``, which may overlap each other. The kind ``random``
     follows them: a run of 16 or more characters with a letter, which the model scores at least
     ``min_score`` and which is not such a match already. A null or empty text has no spans.
+
+    The span of an assignment is its value, or with ``whole`` all of it, from the keyword on.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -55,11 +59,18 @@ def secret_spans(text: Column, model: RandomnessModel, min_score: float = MIN_SC
     found = [shape.matches(text) for shape in KNOWN_SHAPES]
     found.append(F.filter(_CANDIDATE.matches(text), looks_random))
     ranked = F.concat(*(_ranked(spans, rank) for rank, spans in enumerate(found)))
-    return _by_start_and_kind(let(F.sort_array(ranked), _without_rediscoveries))
+    spans = let(F.sort_array(ranked), _without_rediscoveries)
+    if whole:
+        spans = F.transform(spans, lambda span: span.withField("start", span["match_start"]))
+    return _by_start_and_kind(spans)
 
 
 def _ranked(spans: Column, rank: int) -> Column:
-    return F.transform(spans, lambda span: span.dropFields("value").withField("rank", F.lit(rank)))
+    def with_rank(span: Column) -> Column:
+        ranked = span.dropFields("value", "match_start").withField("rank", F.lit(rank))
+        return ranked.withField("match_start", span["match_start"])
+
+    return F.transform(spans, with_rank)
 
 
 def _without_rediscoveries(spans: Column) -> Column:

@@ -28,17 +28,24 @@ class Pattern:
         return F.regexp_extract_all(text, F.lit(self.regex), self.group)
 
     def matches(self, text: Column) -> Column:
-        """The spans (``start``, ``end``, ``value``) of the values that are long enough."""
+        """The spans (``start``, ``end``, ``value``) of the values that are long enough.
+
+        ``match_start`` is where the whole match begins, with whatever leads up to its value.
+        """
 
         def span(value: Column, end: Column) -> Column:
             start = end - F.length(value)
             return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
+        def with_match_start(span: Column, whole: Column) -> Column:
+            return span.withField("match_start", span["end"] - F.length(whole))
+
         def located(values: Column) -> Column:
             wholes = F.regexp_extract_all(text, F.lit(self.regex), 0) if self.group else values
             gaps = F.slice(F.split(text, self.regex), 1, F.size(values))
             strides = F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole))
             spans = F.zip_with(values, running(strides, add), span)
+            spans = F.zip_with(spans, wholes, with_match_start)
             return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
         spans = let(self.values(text), located)

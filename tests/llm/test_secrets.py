@@ -37,7 +37,7 @@ def model(spark, small_tables):
 
 def plain_findings(text: str) -> tuple:
     spans = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, length) in enumerate(SHAPES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -70,6 +70,15 @@ def test_known_shapes_are_found_as_python_finds_them(spark, tmp_path):
     assert not re.search("Python|Arrow|Exchange", corpus.plan(findings))
 
 
+def test_a_reported_assignment_begins_at_its_keyword(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"a" * 24}"'), (2, "password=short passwd:hunter2")]
+    data_dir = corpus.saved(tmp_path, documents=corpus.arrow(rows, corpus.DOCUMENTS))
+    findings = queries.secret_findings(spark, data_dir)
+    assert bag(findings["doc_id", "spans"]) == bag(
+        [(1, "assign:2:35,hex:11:35"), (2, "assign:15:29")]
+    )
+
+
 def test_the_model_finds_random_keys_of_other_generators(spark, model):
     rng = random.Random(0)
     letters, digits = string.ascii_letters, string.digits
