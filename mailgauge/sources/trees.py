@@ -134,7 +134,9 @@ def _list_files(
         n_unlisted = unlisted.count()
 
     listing = reduce(lambda some, more: some.union(more), steps)
-    if missing := asked.join(listing.where("kind = 'match'"), "given", "left_anti").first():
+    matches = listing.where("kind = 'match'").select("given").distinct()
+    matched = {row.given for row in matches.collect()}
+    if missing := next((start for start in starts if start.given not in matched), None):
         raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {missing.given}.")
     files = listing.where("kind = 'file'").select("store", "path", "length", "modified_ms")
     return files.dropDuplicates(["store", "path"])

@@ -60,10 +60,13 @@ def load_through_bundles(
     messages = save_messages(parse_messages(packed), messages_path)
 
     folder = folder_of("filename").alias("folder")
-    files = packed.groupBy(folder).agg(
-        F.count("*").alias("n_files"), F.sum(F.octet_length("raw_text")).alias("n_bytes")
+    files = packed.select(
+        folder, F.lit(1).alias("n_files"), F.octet_length("raw_text").alias("n_bytes")
     )
-    return files.join(_message_counts(messages, folder), "folder", "left").fillna(0)
+    # For a join Spark would broadcast a row per folder wherever the saved messages look small.
+    counts = files.unionByName(_message_counts(messages, folder), allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in counts.columns if name != "folder")
+    return counts.groupBy("folder").agg(*totals).fillna(0)
 
 
 def _message_counts(messages: DataFrame, by: Column) -> DataFrame:

@@ -6,15 +6,24 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from mailgauge.plans.ingest import load_packed_from_paths
+from mailgauge.session import default_settings
 from mailgauge.sources import files, stores, trees
 from mailgauge.sources.files import read_mail_files
-from tests.support import largest_share, saved_frames, tuples, write_files
+from mailgauge.upkeep.loads import load_through_bundles
+from tests.support import largest_share, raw_mail, saved_frames, tuples, write_files
 
 NAMES = ["1.txt", "a/2.txt", "a/b/c/3.txt", "a/é 1+%41/4.txt", "b/5.txt", "b/6.cat", "c/[7].txt"]
 NAMES += ["a/.8.txt", "a/_9.txt", "_d/10.txt", "a/.e/11.txt", "a/_f=1/12.txt", "g.txt/13.txt"]
 TREE = {name: name for name in NAMES} | {"b/empty.txt": ""}
 
 
+@pytest.fixture
+def no_room_for_broadcasts(spark):
+    """Leave Spark free to choose a broadcast, but fail the job that it chooses one for."""
+    with default_settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        yield
+
+
 def test_a_plan_holds_no_entry_per_file(spark, tmp_path):
     texts = {f"flat/{number}.txt": f"{number}" for number in range(200)}
     root = write_files(tmp_path, texts)
@@ -32,6 +41,20 @@ def test_no_step_of_a_packed_load_holds_an_entry_per_file(spark, tmp_path):
     assert tuples(folders) == [("0", 3, 15, 3, 3, 3), ("1", 3, 15, 3, 3, 3)]
 
 
+def test_folders_are_reconciled_without_a_broadcast(spark, tmp_path, no_room_for_broadcasts):
+    # This mail is made up for the test.
+    sound = "From: a@x\nTo: b@x, c@x\nSubject: é\nDate: 1 Jan 2024 10:00 +0000"
+    raw = raw_mail(spark, {"1.txt": "To: a", "a/2.txt": sound, "a/3.txt": sound, "A/4.txt": "x"})
+    folders = load_through_bundles(raw, f"{tmp_path}/bundles", f"{tmp_path}/out")
+    assert tuples(folders) == [("", 1, 5, 1, 1, 1), ("A", 1, 1, 1, 0, 1), ("a", 2, 126, 2, 4, 0)]
+
+
+def test_a_tree_is_loaded_without_a_broadcast(spark, tmp_path, no_room_for_broadcasts):
+    root = write_files(tmp_path / "in", {f"{n}/1.txt": "To: a" for n in range(6)})
+    folders = load_packed_from_paths(spark, root, f"{tmp_path}/bundles", f"{tmp_path}/out")
+    assert tuples(folders) == [(f"{n}", 1, 5, 1, 1, 1) for n in range(6)]
+
+
 @pytest.mark.parametrize(
     "ends", [[""], ["*"], ["{a/b,b}", "?/[^2-4]*", "a/../1.txt"], [r"c/\[7\].*", "*/*/*/3.txt"]]
 )
