@@ -29,6 +29,7 @@ from mailgauge.workspace import new_folder
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PASSAGE_WORDS = 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,17 +89,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of the rest."""
+    """How much of each document lies in repeated passages, and a digest of the rest.
+
+    Passages of 400 bytes or more are removed. One of over 50 words can be shorter and stay, so
+    ``n_passage_words`` counts the words in all repeated passages of over 50 words.
+    """
+
+    def covered(runs: str) -> Column:
+        return F.aggregate(
+            runs, F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]
+        )
+
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    n_removed = F.aggregate(
-        "repeats", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]
-    )
-    return find_repeats(docs).select(
+    return find_repeats(docs, word_window=PASSAGE_WORDS + 1).select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        covered("repeats").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(kept_bytes("text", "repeats"), 256).alias("kept_sha256"),
+        covered("word_repeats").alias("n_passage_words"),
     )
 
 

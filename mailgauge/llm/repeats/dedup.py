@@ -11,6 +11,7 @@ once. And a core that many different stretches share is noticed in a sample, and
 from collections.abc import Callable, Iterable, Iterator, Set
 from functools import partial
 from math import ceil, log
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from mailgauge.llm.repeats.runs import (
 from mailgauge.llm.repeats.windows import Span, repeated_spans
 from mailgauge.llm.rows import DOCUMENT_KEY, boxed, document_key, unboxed, utf8
 from mailgauge.operators.skew import salt
-from mailgauge.session import ship_with_tasks, shuffle_partitions
+from mailgauge.session import default_settings, ship_with_tasks, shuffle_partitions
 from mailgauge.workspace import materialize, releases_steps
 
 ship_with_tasks(__name__)
@@ -47,35 +48,47 @@ RANGE_TEXT_BYTES = 8 << 20
 MAX_FAN_OUT = 256
 
 _MAX_WINDOW = 1 << 16
+_WORD_BYTES = 4
 
 # A core is crowded if it has more different stretches than this in a sample. The sample is drawn
 # so that an average range would have several times as many.
 _SAMPLED_PER_CROWDED_CORE = 12
 _SAMPLED_PER_RANGE = 36
 
+# At Spark's 64 MB, the buffers for Python take hundreds of megabytes outside an executor's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _RUNS = "range INT, run BINARY"
 _SPANS = ["id_hash", "text_hash", "start", "end"]
 
+_Coding = Callable[[bytes], bytes]
+
 
 @releases_steps
-def find_repeats(docs: DataFrame, window: int = 400) -> DataFrame:
+def find_repeats(docs: DataFrame, window: int = 400, word_window: int | None = None) -> DataFrame:
     """Add ``repeats``: the maximal runs (``start``, ``end``) of repeated bytes in each ``text``.
 
     A byte is repeated if it lies in ``window`` bytes of UTF-8 that also start anywhere else, in
     the same text or another. Every occurrence counts, the first too, and so do repeated rows. A
     null text or one shorter than the window has no runs.
+
+    With ``word_window``, also add ``word_repeats``: the runs, counted in words, that repeated
+    windows of so many words cover, however few bytes they have and whatever ASCII white space
+    parts them. Words are compared by their CRC-32, so no repeat is missed, but two different words
+    pass for equal about once in four billion times.
     """
     if not 1 <= window <= _MAX_WINDOW:
         raise ValueError(f"the window must have 1 to {_MAX_WINDOW} bytes")
-    texts = docs.select("doc_id", "text").withColumns(document_key())
-    texts = texts.where(F.octet_length("text") >= window)
-    texts = texts.select(*DOCUMENT_KEY, utf8("text").alias("text"))
-    spans = _merge_sort(texts, window)
-    all_spans = F.collect_set(F.struct("start", "end"))
-    per_text = spans.groupBy(*DOCUMENT_KEY).agg(all_spans.alias("all"))
-    found = materialize(per_text.select(*DOCUMENT_KEY, _united(F.col("all")).alias("repeats")))
-    joined = boxed(docs, **document_key()).join(found, DOCUMENT_KEY, "left")
-    return unboxed(joined, repeats=F.coalesce("repeats", F.array()))
+    if word_window is not None and not 1 <= word_window <= _MAX_WINDOW // _WORD_BYTES:
+        raise ValueError(f"the word window must have 1 to {_MAX_WINDOW // _WORD_BYTES} words")
+    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+        found = {"repeats": _saved_runs(_merge_sort(_texts(docs, window), window))}
+        if word_window is not None:
+            found["word_repeats"] = _saved_runs(_word_spans(docs, word_window))
+    joined = boxed(docs, **document_key())
+    for name, runs in found.items():
+        joined = joined.join(runs.withColumnRenamed("runs", name), DOCUMENT_KEY, "left")
+    return unboxed(joined, **{name: F.coalesce(name, F.array()) for name in found})
 
 
 def remove_repeats(
@@ -135,6 +148,30 @@ def _gaps(texts: pa.Array, bounds: pa.Array) -> Iterator[list[bytes]]:
         yield [data[start:end] for start, end in zip(ends[::2], ends[1::2])]
 
 
+def _texts(docs: DataFrame, min_bytes: int) -> DataFrame:
+    texts = docs.select("doc_id", "text").withColumns(document_key())
+    texts = texts.where(F.octet_length("text") >= min_bytes)
+    return texts.select(*DOCUMENT_KEY, utf8("text").alias("text"))
+
+
+def _word_spans(docs: DataFrame, n_words: int) -> DataFrame:
+    """Spans of whole words. A match may reach into the codes of the unequal words beside it."""
+    spans = _merge_sort(_texts(docs, 2 * n_words - 1), n_words * _WORD_BYTES, _word_codes)
+    start, end = F.col("start") / _WORD_BYTES, F.col("end") / _WORD_BYTES
+    whole = spans.withColumns({"start": F.ceil(start), "end": F.floor(end)})
+    return whole.where(F.col("end") - F.col("start") >= n_words)
+
+
+def _word_codes(text: bytes) -> bytes:
+    return np.fromiter(map(crc32, text.split()), f"<u{_WORD_BYTES}").tobytes()
+
+
+def _saved_runs(spans: DataFrame) -> DataFrame:
+    all_spans = F.collect_set(F.struct("start", "end"))
+    per_text = spans.groupBy(*DOCUMENT_KEY).agg(all_spans.alias("all"))
+    return materialize(per_text.select(*DOCUMENT_KEY, _united(F.col("all")).alias("runs")))
+
+
 def _united(spans: Column) -> Column:
     """Maximal runs. With starts and ends sorted apart, one ends where the next start is later."""
 
@@ -149,18 +186,25 @@ def _united(spans: Column) -> Column:
     )
 
 
-def _merge_sort(texts: DataFrame, window: int) -> DataFrame:
+def _merge_sort(texts: DataFrame, window: int, coding: _Coding = bytes) -> DataFrame:
+    """The spans that repeated windows cover in what ``coding`` makes of each text."""
     spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     n_wanted = max(ceil(n_bytes / RANGE_TEXT_BYTES), min(shuffle_partitions(spark), MAX_FAN_OUT))
     n_levels = max(1, ceil(log(n_wanted, MAX_FAN_OUT)))
     fan_out = ceil(n_wanted ** (1 / n_levels))
     n_ranges = fan_out**n_levels
-    crowded = spark.sparkContext.broadcast(_crowded_routes(texts, window, n_bytes / n_ranges))
+    routes = _crowded_routes(texts, window, n_bytes / n_ranges, coding)
+    crowded = spark.sparkContext.broadcast(routes)
 
     # In sorted order copies meet, and a task that is run again makes the very same runs.
     sort = partial(
-        _sort_locally, window=window, crowded=crowded, fan_out=fan_out, n_ranges=n_ranges
+        _sort_locally,
+        window=window,
+        coding=coding,
+        crowded=crowded,
+        fan_out=fan_out,
+        n_ranges=n_ranges,
     )
     exchanged = texts.sortWithinPartitions("text_hash", "id_hash").mapInArrow(sort, _RUNS)
     for level in range(1, n_levels):
@@ -178,7 +222,9 @@ def _merges(runs: DataFrame, lane_start: Column, n_merges: int) -> GroupedData:
     return group_by_number(numbered, "merge", n_merges)
 
 
-def _crowded_routes(texts: DataFrame, window: int, range_bytes: float) -> Set[int]:
+def _crowded_routes(
+    texts: DataFrame, window: int, range_bytes: float, coding: _Coding = bytes
+) -> Set[int]:
     """The cores to lengthen, which never alter a result: at most a few per range and length."""
     stretches_per_range = 2 * range_bytes / window
     rate = min(1, _SAMPLED_PER_RANGE / stretches_per_range)
@@ -186,7 +232,8 @@ def _crowded_routes(texts: DataFrame, window: int, range_bytes: float) -> Set[in
     sample = sample.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     crowded = frozenset()
     while True:
-        routed = sample.mapInArrow(partial(_routes, window, crowded), "route LONG, content LONG")
+        routes = partial(_routes, window, coding, crowded)
+        routed = sample.mapInArrow(routes, "route LONG, content LONG")
         sizes = routed.groupBy("route").agg(F.approx_count_distinct("content").alias("n"))
         found = {row.route for row in sizes.where(F.col("n") > _SAMPLED_PER_CROWDED_CORE).collect()}
         if found <= crowded:
@@ -195,24 +242,31 @@ def _crowded_routes(texts: DataFrame, window: int, range_bytes: float) -> Set[in
 
 
 def _routes(
-    window: int, crowded: Set[int], batches: Iterable[pa.RecordBatch]
+    window: int, coding: _Coding, crowded: Set[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         distinct = {
             (route, xxh3_64_intdigest(text[start:end]) >> 1)
-            for text in batch["text"].to_pylist()
+            for text in map(coding, batch["text"].to_pylist())
             for start, _, end, route in stretches(text, window, crowded)
         }
-        yield pa.record_batch(list(np.array(list(distinct)).T), ["route", "content"])
+        if distinct:
+            yield pa.record_batch(list(np.array(list(distinct)).T), ["route", "content"])
 
 
 def _sort_locally(
-    batches: Iterable[pa.RecordBatch], window: int, crowded: Broadcast, fan_out: int, n_ranges: int
+    batches: Iterable[pa.RecordBatch],
+    window: int,
+    coding: _Coding,
+    crowded: Broadcast,
+    fan_out: int,
+    n_ranges: int,
 ) -> Iterator[pa.RecordBatch]:
     load = _Load(n_ranges)
     for batch in batches:
         for some in slices_by_size(batch["text"], 1 << 20):
             for id_hash, text_hash, text in zip(*batch[some].to_pydict().values()):
+                text = coding(text)
                 for start, anchor, end, route in stretches(text, window, crowded.value):
                     place = id_hash, text_hash, start, end
                     load.add(text[anchor:end], text[start:anchor], route, place)

@@ -30,6 +30,11 @@ def plain_repeats(texts: list[bytes], window: int) -> list[list[tuple[int, int]]
     ]
 
 
+def plain_passage_words(texts: list[bytes]) -> list[int]:
+    found = plain_repeats([tuple(text.split()) for text in texts], 51)
+    return [sum(end - start for start, end in spans) for spans in found]
+
+
 def united(spans) -> list[tuple[int, int]]:
     spans = list(spans)
     covered = bytearray(max((end for _, end in spans), default=0))
@@ -119,10 +124,31 @@ def test_the_job_reports_what_a_count_of_all_windows_does(spark, small_tables, t
         kept = b"".join(data[a[1] : b[0]] for a, b in pairwise([(0, 0), *spans, (None, None)]))
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(data), len(data) - len(kept), len(spans), digest))
+    expected = [(*row, n_words) for row, n_words in zip(expected, plain_passage_words(payloads))]
     data_dir = corpus.saved(tmp_path, documents=corpus.arrow(rows, corpus.DOCUMENTS))
     assert bag(queries.repeated_passages(spark, data_dir)) == bag(expected)
 
 
+def test_a_passage_of_over_50_words_is_counted_even_if_too_short_to_be_removed(spark, tmp_path):
+    digits = " ".join(random.Random(0).choices("0123456789", k=51))
+    words, too_few = corpus.prose(55, 1), corpus.prose(50, 2)
+    texts = [digits, f"a {digits} b", f"c {words} d", "\t\r\n".join(words.split())]
+    texts += [f"e {too_few} f", f"g {too_few} h", corpus.prose(300, 3), None]
+    data_dir = corpus.saved(tmp_path, documents=corpus.arrow(enumerate(texts), corpus.DOCUMENTS))
+    found = queries.repeated_passages(spark, data_dir)["doc_id", "n_passage_words", "n_removed"]
+    assert bag(found) == bag((*row, 0) for row in enumerate([51, 51, 55, 55, 0, 0, 0, 0]))
+
+
+@pytest.mark.parametrize("word_window", [3, 20, 1000])
+def test_runs_of_words_are_those_of_a_count_of_all_word_windows(spark, word_window):
+    line = corpus.prose(20, 7)
+    texts = [f"a{n} {line} b{n} {text}" for n, text in enumerate(patchwork(300, 200, 1))]
+    texts += ["ha " * 40]
+    found = dedup.find_repeats(table(spark, enumerate(texts)), word_window=word_window)
+    expected = plain_repeats([tuple(text.encode().split()) for text in texts], word_window)
+    assert bag(found["doc_id", "word_repeats"]) == bag(enumerate(expected))
+
+
 def test_several_levels_and_a_passage_in_most_texts_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(dedup, "RANGE_TEXT_BYTES", 8000)
     monkeypatch.setattr(dedup, "MAX_FAN_OUT", 3)
