reply_rule_agreement: shuffle the mail once for all three rules

Symptom: Comparing the reply rules shuffled about 19 times the size of the message table.
Evidence: On 1.3 million messages each rule probed and scanned the table and shuffled over 2 million deliveries by itself; two of those shuffles alone wrote 249 and 238 MB.
Fix: shared_mail shuffles the deliveries once by address pair and stretch of time, leaves out stretches whose mail all goes one way, and keeps the rest partitioned on disk until the result is saved. Each rule runs its own window on that, with no broadcast.
Effect: at 1 GB of input CPU 1098 -> 695 s, shuffle 8.42 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.44 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 436 -> 118 MB; at 6 GB of input CPU 5219 -> 3100 s, shuffle 50.58 -> 17.27 GB, spill 0.00 -> 0.00 GB, read 18.70 -> 16.97 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1021 -> 798 s, shuffle 8.36 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.06 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 436 -> 84 MB.

@@ -11,7 +11,8 @@ from mailgauge.operators.audience import per_recipient
 from mailgauge.schemas import REPLY_PAIRS
 from mailgauge.workspace import materialize
 
-DIALOGUE = ("thread_key", "party_a", "party_b")
+PARTIES = ("party_a", "party_b")
+DIALOGUE = ("thread_key", *PARTIES)
 PAIR_COLUMNS = tuple(REPLY_PAIRS.names)
 PAIR_KEY = ("original_file", "reply_file")
 
@@ -28,6 +29,11 @@ def dated_deliveries(messages: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def deliveries_across_threads(messages: DataFrame) -> DataFrame:
+    """``dated_deliveries`` with their subjects, and all mail between two addresses as a thread."""
+    return dated_deliveries(messages, "subject").withColumn("thread_key", F.lit(""))
+
+
 def to_dialogues(deliveries: DataFrame) -> DataFrame:
     """Replace sender and recipient by the two parties in order and the direction ``from_a``."""
     parties = {

@@ -18,14 +18,17 @@ FIRST_LAG_MS = HOUR_MS
 
 
 def first_replies(
-    messages: DataFrame, max_lag_ms: int = FIRST_LAG_MS, fastest: int | None = None
+    messages: DataFrame | Stretches, max_lag_ms: int = FIRST_LAG_MS, fastest: int | None = None
 ) -> DataFrame:
     """The pairs with a lag under the limit. One reply may serve several originals.
 
     A caller that wants only the ``fastest`` few, with ties broken by filename, can say so. It
     still gets exactly those, but is spared pairing up whole masses of copies.
     """
-    stretches = Stretches.of(dated_deliveries(messages), max_lag_ms)
+    if isinstance(messages, Stretches):
+        stretches = messages.within(max_lag_ms)
+    else:
+        stretches = Stretches.of(dated_deliveries(messages), max_lag_ms)
     quickest = stretches.with_followers().where("reply_ms = first_reply_ms")
     pairs = as_pairs(quickest).where(F.col("lag_ms") < max_lag_ms)
     crowded = stretches.crowded

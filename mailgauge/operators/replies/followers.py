@@ -5,22 +5,28 @@ followers of its own messages. A sliding window then finds them in one shuffle,
 That costs too much in the rare stretch that is crowded, which each rule settles in its own way.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import floor_div
+from mailgauge.functions.subjects import thread_key
 from mailgauge.operators.replies.dialogues import (
     DIALOGUE,
     from_dialogues,
     from_other_party,
+    is_monologue,
     time_slice,
-    to_dialogues,
 )
-from mailgauge.operators.skew import split_crowded
+from mailgauge.operators.replies.nearest import split_long_dialogues
 from mailgauge.workspace import materialize
 
+STRETCH = (*DIALOGUE, "stretch")
+
 # Stretches with many more messages than this are crowded.
 MAX_STRETCH_ROWS = 1024
 
@@ -41,14 +47,50 @@ class Stretches:
         """Cut dated deliveries for followers up to and including ``reach_ms`` later."""
         width_ms = _LIMITS_PER_STRETCH * reach_ms
         own, reaching = time_slice(width_ms), floor_div(F.col("sent_ms") - reach_ms, width_ms)
+        rows = deliveries.withColumn("stretch", F.explode(F.sequence(reaching, own)))
+        rows = rows.withColumn("guest", F.col("stretch") != own)
+        ordinary, crowded = split_long_dialogues(rows, STRETCH, MAX_STRETCH_ROWS)
+        return cls(ordinary, None if crowded is None else materialize(crowded), reach_ms)
+
+    @contextmanager
+    def shared(self, dialogue: Sequence[str]) -> Iterator["Stretches"]:
+        """Shuffle the ordinary stretches once for all the rules that search them within a block.
+
+        Those whose mail all goes one way hold no reply and are left out. The others stay on the
+        executors' disks, partitioned by ``dialogue`` and stretch. Unlike a saved table they keep
+        that partitioning, so a window over these or more columns needs no shuffle of its own.
+        """
+        key = [*dialogue, "stretch"]
+        whole = Window.partitionBy(F.hash(*key), *key)
+        both_ways = F.min("from_a").over(whole) != F.max("from_a").over(whole)
         rows = (
-            to_dialogues(deliveries)
-            .withColumn("stretch", F.explode(F.sequence(reaching, own)))
-            .withColumn("guest", F.col("stretch") != own)
+            self.ordinary.repartition(*key)
+            .withColumn("both_ways", both_ways | is_monologue())
+            .where("both_ways")
+            .drop("both_ways")
+            .persist(StorageLevel.DISK_ONLY)
         )
-        key = [*DIALOGUE, "stretch"]
-        ordinary, crowded = split_crowded(rows, key, MAX_STRETCH_ROWS, sample_by="filename")
-        return cls(ordinary, None if crowded is None else materialize(crowded), reach_ms)
+        try:
+            # Stored up front, or rules that start side by side would each compute the rows.
+            rows.count()
+            yield replace(self, ordinary=rows)
+        finally:
+            rows.unpersist()
+
+    def by_thread(self) -> "Stretches":
+        """Stretches of ``deliveries_across_threads``, with a dialogue for each thread again."""
+
+        def threaded(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("thread_key", thread_key("subject")).drop("subject")
+
+        crowded = None if self.crowded is None else threaded(self.crowded)
+        return replace(self, ordinary=threaded(self.ordinary), crowded=crowded)
+
+    def within(self, reach_ms: int) -> "Stretches":
+        """The same stretches for followers up to ``reach_ms`` later, which they must reach."""
+        if reach_ms > self.reach_ms:
+            raise ValueError(f"the stretches reach {self.reach_ms} ms, not {reach_ms}")
+        return replace(self, reach_ms=reach_ms)
 
     def with_followers(self, *carried: Column) -> DataFrame:
         """One row per delivery of an ordinary stretch and follower of it.
@@ -56,10 +98,9 @@ class Stretches:
         A follower brings ``reply_file``, ``reply_ms`` and the ``carried`` columns.
         ``first_reply_ms`` is the time of the delivery's earliest follower.
         """
-        stretch = [*DIALOGUE, "stretch"]
         # Leading with a hash lets the sort tell stretches apart without comparing their strings.
         soon_after = (
-            Window.partitionBy(F.hash(*stretch), *stretch)
+            Window.partitionBy(F.hash(*STRETCH), *STRETCH)
             .orderBy("sent_ms")
             .rangeBetween(1, self.reach_ms)
         )

@@ -5,6 +5,8 @@ two robots answering each other for a year, is reduced to one row per instant an
 of time. A task then sorts only the instants of one slice, or one row per slice and direction.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +50,14 @@ def with_last_original(deliveries: DataFrame) -> DataFrame:
     return _with_nearest(deliveries, later=False).withColumns(original).drop("nearest")
 
 
-def split_long_dialogues(deliveries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Deliveries as rows of ordinary dialogues and of those too long for one task, if any."""
-    return split_crowded(to_dialogues(deliveries), DIALOGUE, MAX_DIALOGUE_ROWS, "filename")
+def split_long_dialogues(
+    deliveries: DataFrame, key: Sequence[str] = DIALOGUE, max_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Deliveries as rows of ordinary dialogues and of those too long for one task, if any.
+
+    With a finer ``key``, each part of a dialogue is judged on its own.
+    """
+    return split_crowded(to_dialogues(deliveries), key, max_rows or MAX_DIALOGUE_ROWS, "filename")
 
 
 def search_in_slices(rows: DataFrame, later: bool) -> DataFrame:

@@ -1,14 +1,22 @@
 """The three reply rules behind one interface, and the fastest replies under each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailgauge.operators.ordering import top_k
-from mailgauge.operators.replies.dialogues import PAIR_KEY
+from mailgauge.operators.replies.dialogues import (
+    DIALOGUE,
+    PAIR_KEY,
+    PARTIES,
+    dated_deliveries,
+    deliveries_across_threads,
+)
 from mailgauge.operators.replies.first import FIRST_LAG_MS, first_replies
+from mailgauge.operators.replies.followers import Stretches
 from mailgauge.operators.replies.turn import TURN_LAG_MS, turn_replies
 from mailgauge.operators.replies.words import WORDS_LAG_MS, word_replies
 from mailgauge.operators.skew import CrowdedKeys
@@ -21,24 +29,48 @@ FASTEST_FIRST = ("lag_ms", *PAIR_KEY)
 class Rule(NamedTuple):
     """How a rule pairs messages, its default lag limit, and whether a lag may equal the limit."""
 
-    match: Callable[[DataFrame, int], DataFrame]
+    match: Callable[[DataFrame | Stretches, int], DataFrame]
     default_lag_ms: int
     includes_limit: bool = False
+    same_thread: bool = True
 
 
 RULES = {
     "turn": Rule(turn_replies, TURN_LAG_MS),
     "first": Rule(first_replies, FIRST_LAG_MS),
-    "words": Rule(word_replies, WORDS_LAG_MS, includes_limit=True),
+    "words": Rule(word_replies, WORDS_LAG_MS, includes_limit=True, same_thread=False),
 }
 
 
-def find_replies(messages: DataFrame, rule: str, max_lag_ms: int | None = None) -> DataFrame:
-    """The pairs of one rule: both filenames, both senders and ``lag_ms``."""
+def find_replies(
+    messages: DataFrame | Stretches, rule: str, max_lag_ms: int | None = None
+) -> DataFrame:
+    """The pairs of one rule: both filenames, both senders and ``lag_ms``.
+
+    It takes a message table, or what ``shared_mail`` made of one for that rule.
+    """
     limit = _lag_limit(rule, max_lag_ms)
     return RULES[rule].match(messages, limit)
 
 
+@contextmanager
+def shared_mail(
+    messages: DataFrame, rules: Iterable[str], max_lag_ms: int | None = None
+) -> Iterator[dict[str, Stretches]]:
+    """For each of several rules its input to ``find_replies``, from one probe, scan and shuffle.
+
+    Compute what you need of the pairs within the block: after it, each use repeats that work.
+    """
+    limits = {rule: _lag_limit(rule, max_lag_ms) for rule in rules}
+    reach_ms = max(limits.values())
+    if all(RULES[rule].same_thread for rule in limits):
+        with Stretches.of(dated_deliveries(messages), reach_ms).shared(DIALOGUE) as mail:
+            yield dict.fromkeys(limits, mail)
+    else:
+        with Stretches.of(deliveries_across_threads(messages), reach_ms).shared(PARTIES) as mail:
+            yield {rule: mail.by_thread() if RULES[rule].same_thread else mail for rule in limits}
+
+
 def fastest_pairs(
     messages: DataFrame, rule: str, k: int = 5, max_lag_ms: int | None = None
 ) -> DataFrame:

@@ -12,8 +12,8 @@ from mailgauge.operators.counts import count_by
 from mailgauge.operators.ordering import exact_quantile, value_at_percent, with_running_count
 from mailgauge.operators.replies.dialogues import dated_deliveries
 from mailgauge.operators.replies.nearest import with_first_answer
-from mailgauge.operators.replies.rules import RULES, find_replies
-from mailgauge.workspace import materialize
+from mailgauge.operators.replies.rules import RULES, find_replies, shared_mail
+from mailgauge.workspace import materialize, releases_steps
 
 LAG_BANDS_MINUTES = (0, 1, 5, 20, 30, 60, 1440, 10080)
 UNLABELLED = "(unlabelled)"
@@ -40,20 +40,22 @@ def expects_answer() -> Column:
     return audience.is_direct() & (audience.sole_recipient() != F.col("sender"))
 
 
+@releases_steps
 def rule_agreement(messages: DataFrame) -> DataFrame:
     """For each combination of rules, the pairs that exactly those rules find."""
-    found = [find_replies(messages, rule).withColumn("rule", F.lit(rule)) for rule in RULES]
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("original_file", "reply_file", "lag_ms")
-        .agg(*(F.bool_or(F.col("rule") == rule).alias(f"in_{rule}") for rule in RULES))
-        .groupBy(*(f"in_{rule}" for rule in RULES))
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.min("lag_ms").alias("min_lag_ms"),
-            F.max("lag_ms").alias("max_lag_ms"),
+    with shared_mail(messages, RULES) as mail:
+        found = [find_replies(mail[rule], rule).withColumn("rule", F.lit(rule)) for rule in RULES]
+        return materialize(
+            reduce(DataFrame.unionByName, found)
+            .groupBy("original_file", "reply_file", "lag_ms")
+            .agg(*(F.bool_or(F.col("rule") == rule).alias(f"in_{rule}") for rule in RULES))
+            .groupBy(*(f"in_{rule}" for rule in RULES))
+            .agg(
+                F.count("*").alias("n_pairs"),
+                F.min("lag_ms").alias("min_lag_ms"),
+                F.max("lag_ms").alias("max_lag_ms"),
+            )
         )
-    )
 
 
 def lag_histogram(messages: DataFrame, bands: Sequence[int] = LAG_BANDS_MINUTES) -> DataFrame:

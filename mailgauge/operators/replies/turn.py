@@ -1,42 +1,56 @@
 """The ``turn`` rule: a message answers the one just before it, if that went the other way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailgauge.functions.clock import MINUTE_MS
 from mailgauge.operators.replies import dialogues
 from mailgauge.operators.replies.dialogues import DIALOGUE, PAIR_COLUMNS
+from mailgauge.operators.replies.followers import STRETCH, Stretches
 from mailgauge.operators.replies.nearest import split_long_dialogues
 
 TURN_LAG_MS = 20 * MINUTE_MS
 
 
-def turn_replies(messages: DataFrame, max_lag_ms: int = TURN_LAG_MS) -> DataFrame:
+def turn_replies(messages: DataFrame | Stretches, max_lag_ms: int = TURN_LAG_MS) -> DataFrame:
     """Pairs of neighbours in a dialogue, by time and then filename, with a lag under the limit.
 
     A message that comes too late, or at the very same instant, still uses up the one before it.
     """
+    if isinstance(messages, Stretches):
+        return turns_among(messages.within(max_lag_ms), max_lag_ms)
     return turns_among(dialogues.dated_deliveries(messages), max_lag_ms)
 
 
-def turns_among(deliveries: DataFrame, max_lag_ms: int) -> DataFrame:
-    """``turn_replies`` for dated deliveries."""
-    ordinary, crowded = split_long_dialogues(deliveries)
-    in_order = Window.partitionBy(*DIALOGUE).orderBy("sent_ms", "filename")
-    pairs = _pairs(_with_previous(ordinary, _message(), in_order), max_lag_ms)
+def turns_among(deliveries: DataFrame | Stretches, max_lag_ms: int) -> DataFrame:
+    """``turn_replies`` for dated deliveries, or for stretches of them that reach the limit."""
+    if isinstance(deliveries, Stretches):
+        ordinary, crowded = deliveries.ordinary, deliveries.crowded
+        # Stretches overlap, so a pair counts only in its original's own.
+        key, message, counts = STRETCH, _message("guest"), ~F.col("previous.guest")
+    else:
+        ordinary, crowded = split_long_dialogues(deliveries)
+        key, message, counts = DIALOGUE, _message(), F.lit(True)
+    in_order = Window.partitionBy(*key).orderBy("sent_ms", "filename")
+    pairs = _pairs(_with_previous(ordinary, message, in_order).where(counts), max_lag_ms)
     if crowded is None:
         return pairs
-    return pairs.unionByName(_pairs(_with_previous_in_slices(crowded, max_lag_ms), max_lag_ms))
+    sliced = _with_previous_in_slices(crowded, key, message, max_lag_ms)
+    return pairs.unionByName(_pairs(sliced.where(counts), max_lag_ms))
 
 
-def _with_previous_in_slices(rows: DataFrame, max_lag_ms: int) -> DataFrame:
+def _with_previous_in_slices(
+    rows: DataFrame, key: Sequence[str], message: Column, max_lag_ms: int
+) -> DataFrame:
     """Only an instant's first message can be a reply, and only its last can be an original."""
     instants = (
-        rows.groupBy(*DIALOGUE, "sent_ms")
-        .agg(F.min(_message()).alias("first"), F.max(_message()).alias("last"))
-        .select(*DIALOGUE, "sent_ms", "first.*", "last")
+        rows.groupBy(*key, "sent_ms")
+        .agg(F.min(message).alias("first"), F.max(message).alias("last"))
+        .select(*key, "sent_ms", "first.*", "last")
     )
-    in_order = Window.partitionBy(*DIALOGUE, "slice").orderBy("sent_ms")
+    in_order = Window.partitionBy(*key, "slice").orderBy("sent_ms")
     overlapping = dialogues.in_slices(instants, max_lag_ms, 0, 1)
     in_own_slice = F.col("slice") == dialogues.time_slice(max_lag_ms)
     return _with_previous(overlapping, F.col("last"), in_order).where(in_own_slice)
@@ -57,5 +71,5 @@ def _pairs(rows: DataFrame, max_lag_ms: int) -> DataFrame:
     )
 
 
-def _message() -> Column:
-    return F.struct("filename", "from_a")
+def _message(*carried: str) -> Column:
+    return F.struct("filename", "from_a", *carried)

@@ -9,7 +9,7 @@ from mailgauge.operators.ordering import first_per_group
 from mailgauge.operators.replies.dialogues import (
     PAIR_COLUMNS,
     as_pairs,
-    dated_deliveries,
+    deliveries_across_threads,
     from_dialogues,
     to_dialogues,
 )
@@ -24,15 +24,17 @@ WORDS_LAG_MS = 30 * MINUTE_MS
 _FLOW = ("stretch", "sender", "recipient")
 
 
-def word_replies(messages: DataFrame, max_lag_ms: int = WORDS_LAG_MS) -> DataFrame:
+def word_replies(messages: DataFrame | Stretches, max_lag_ms: int = WORDS_LAG_MS) -> DataFrame:
     """At most one pair per reply, with a lag up to and including the limit.
 
     Ties between originals go to the greatest filename. Containment cannot be a key, so all mail
     between two addresses is one dialogue. Where too many messages would be compared there,
     subjects are matched through an index of their words instead.
     """
-    deliveries = dated_deliveries(messages, "subject").withColumn("thread_key", F.lit(""))
-    stretches = Stretches.of(deliveries, max_lag_ms)
+    if isinstance(messages, Stretches):
+        stretches = messages.within(max_lag_ms)
+    else:
+        stretches = Stretches.of(deliveries_across_threads(messages), max_lag_ms)
     qualifying = as_pairs(stretches.with_followers(_reply_subject()).where(_repeats_words()))
     if stretches.crowded is not None:
         found = _search_by_index(from_dialogues(stretches.crowded))
