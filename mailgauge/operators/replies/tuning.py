tune_lag_limit: match all rules in one pass and keep one row per lag

Symptom: Trying the lag limits went through the cached messages six times, then read every rule's pairs twice.
Evidence: On 1.3 million messages the plan had a probe, a scan and a shuffle per rule, and 2.5 million of the 5.1 million rows read came from saved pairs, once for the counts and once for the fastest lags.
Fix: The rules now share one probe, scan and shuffle. One pass over their pairs leaves a row per rule and lag, with its pairs and the replies that are quickest at that lag; every limit is answered from that table, whose size the highest limit bounds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 1125 s, shuffle 8.65 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 18.06 -> 7.61 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 403 MB; at 6 GB of input CPU 7477 -> 3713 s, shuffle 51.47 -> 19.04 GB, spill 3.64 -> 0.00 GB, read 100.03 -> 49.17 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 1334 -> 824 s, shuffle 8.44 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 17.97 -> 7.22 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 269 -> 302 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailgauge.operators.counts import count_by
 from mailgauge.operators.ordering import top_k_per_group
-from mailgauge.operators.replies.rules import RULES, find_replies
+from mailgauge.operators.replies.rules import RULES, find_replies, shared_mail
 from mailgauge.workspace import materialize, releases_steps
 
 
@@ -17,35 +17,54 @@ def try_lag_limits(messages: DataFrame, limits_ms: Sequence[int], k: int = 5) ->
     """Per rule and limit: the pairs, their distinct replies, and the ``k`` least lags.
 
     Under every rule a lower limit only removes the pairs beyond it. So each rule is matched once,
-    at the highest limit. The messages are no longer needed once this returns.
+    at the highest limit, and all in one pass. The messages are no longer needed once this returns.
     """
     limits_ms = sorted(set(limits_ms))
     if not limits_ms or limits_ms[0] <= 0:
         raise ValueError(f"give one or more positive lag limits, not {limits_ms}")
 
-    def trials(rule: str) -> DataFrame:
-        lags = count_by(find_replies(messages, rule, limits_ms[-1]), "reply_file", "lag_ms")
-        least_limit = F.col("lag_ms") + int(not RULES[rule].includes_limit)
-        return (
-            materialize(lags)
-            .select("*", F.lit(rule).alias("rule"), each_limit)
-            .where(F.col("max_lag_ms") >= least_limit)
-        )
+    highest = limits_ms[-1]
+    with shared_mail(messages, RULES, highest) as mail:
+        found = [
+            find_replies(mail[rule], rule, highest).withColumn("rule", F.lit(rule))
+            for rule in RULES
+        ]
+        lags = materialize(_per_lag(reduce(DataFrame.union, found)))
 
     each_limit = F.explode(F.lit(limits_ms).cast("array<long>")).alias("max_lag_ms")
+    excludes_limit = F.col("rule").isin([rule for rule in RULES if not RULES[rule].includes_limit])
+    least_limit = F.col("lag_ms") + excludes_limit.cast("int")
     trial = ["rule", "max_lag_ms"]
-    pairs = reduce(DataFrame.union, map(trials, RULES))
-    counts = pairs.groupBy(*trial).agg(
-        F.sum("n").alias("n_pairs"), F.count_distinct("reply_file").alias("n_replies")
+    admitted = lags.select("*", each_limit).where(F.col("max_lag_ms") >= least_limit)
+    counts = admitted.groupBy(*trial).agg(
+        F.sum("n").alias("n_pairs"), F.sum("n_replies").alias("n_replies")
     )
     repeated_lag = F.array_repeat("lag_ms", F.least("n", F.lit(k)).cast("int"))
     all_lags = F.array_compact(F.flatten(F.collect_list(repeated_lag)))
     rules = messages.sparkSession.tvf.explode(F.lit(list(RULES))).toDF("rule")
     fastest = (
-        top_k_per_group(pairs, trial, ["lag_ms"], k)
+        top_k_per_group(admitted, trial, ["lag_ms"], k)
         .unionByName(rules.select("rule", each_limit), allowMissingColumns=True)
         .groupBy(*trial)
         .agg(F.slice(F.sort_array(all_lags), 1, k).alias("fastest_lags_ms"))
     )
     every_trial = counts.join(fastest, trial, "right").fillna(0)
     return every_trial.withColumn("enough", F.col("n_pairs") >= k)
+
+
+def _per_lag(pairs: DataFrame) -> DataFrame:
+    """Per rule and lag: its ``n`` pairs, and the ``n_replies`` whose quickest pair is among them.
+
+    A limit admits a reply once it admits its quickest pair, so both add up over the lags. There is
+    at most one row per rule and millisecond of the limit, however much mail there is.
+    """
+    by_lag, by_reply = ["rule", "lag_ms"], ["rule", "reply_file"]
+    totals = (
+        count_by(pairs, "rule", "reply_file", "lag_ms")
+        .groupingSets([by_lag, by_reply], "rule", "reply_file", "lag_ms")
+        .agg(F.min("lag_ms").alias("least_ms"), F.sum("n").alias("n"))
+    )
+    is_by_lag = F.isnotnull("lag_ms")
+    return totals.groupBy("rule", F.col("least_ms").alias("lag_ms")).agg(
+        F.sum(F.when(is_by_lag, F.col("n"))).alias("n"), F.count("reply_file").alias("n_replies")
+    )

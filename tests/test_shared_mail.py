@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from mailgauge.functions.clock import HOUR_MS, MINUTE_MS
 from mailgauge.operators.replies.rules import RULES, find_replies, shared_mail
 from mailgauge.operators.replies.statistics import rule_agreement
+from mailgauge.operators.replies.tuning import try_lag_limits
 from tests.support import frame, message, tuples
 
 RULE_SETS = [["turn", "first", "words"], ["turn", "first"]]
@@ -99,3 +100,29 @@ def test_agreement_probes_and_scans_the_messages_once_for_all_rules(spark):
         (True, True, True, 1, 1000, 1000),
     ]
     assert n_read.value == 2 * len(EXCHANGE)
+
+
+def test_tuning_probes_and_scans_the_messages_once_and_keeps_a_row_per_lag(spark):
+    copies = [message(f"copy {number}", "b", ["a"], 1000, "Re: x") for number in range(20)]
+    messages, n_read = counting_reads(frame(spark, EXCHANGE + copies))
+    trials = try_lag_limits(messages, [1000, 3000], k=2)
+    assert tuples(trials) == [
+        ("first", 1000, 0, 0, [], False),
+        ("first", 3000, 21, 21, [1000, 1000], True),
+        ("turn", 1000, 0, 0, [], False),
+        ("turn", 3000, 1, 1, [1000], False),
+        ("words", 1000, 21, 21, [1000, 1000], True),
+        ("words", 3000, 22, 22, [1000, 1000], True),
+    ]
+    assert n_read.value == 2 * len(EXCHANGE + copies)
+    assert spark.read.parquet(*trials.inputFiles()).count() == 4
+
+
+def test_tuning_counts_nulls_and_repeats_as_each_limit_does_by_itself(spark):
+    nameless = [message("asked", "e", ["f"], 0), message(None, "f", ["e"], 5)]
+    messages = frame(spark, odd_mail(["a", "b", "c", None]) + nameless)
+    trials = try_lag_limits(messages, [20 * MINUTE_MS, HOUR_MS])
+    for rule, limit_ms, *found in tuples(trials):
+        pairs = tuples(find_replies(messages, rule, limit_ms), "lag_ms", "reply_file")
+        lags, files = zip(*pairs, strict=True)
+        assert found == [len(pairs), len(set(files) - {None}), list(lags[:5]), len(pairs) >= 5]
