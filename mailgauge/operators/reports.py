reply_report_lines: read the messages once for both reports

Symptom: Printing the turn and the first-answer reports scanned the message table four times.
Evidence: On 1.3 million messages each rule ran its own probe and its own scan, 5.2 million of the 6.8 million rows read, and shuffled nearly the same deliveries, 219 and 295 MB.
Fix: reply_reports gives both rules one probe, scan and shuffle by dialogue and stretch of time. Each report is then matched, ranked and written as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1143 -> 965 s, shuffle 6.62 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.84 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 252 -> 151 MB; at 6 GB of input CPU 4967 -> 3968 s, shuffle 39.73 -> 20.16 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 25.15 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 1072 -> 859 s, shuffle 6.52 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 3.12 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 252 -> 109 MB.

@@ -14,8 +14,14 @@ from mailgauge.operators import audience
 from mailgauge.operators.counts import daily_counts, top_direct_and_broadcast
 from mailgauge.operators.ordering import number_rows
 from mailgauge.operators.quality import defect_sample
-from mailgauge.operators.replies.rules import FASTEST_FIRST, fastest_pairs, find_replies
-from mailgauge.workspace import materialize, releases_steps
+from mailgauge.operators.replies.followers import Stretches
+from mailgauge.operators.replies.rules import (
+    FASTEST_FIRST,
+    fastest_pairs,
+    find_replies,
+    shared_mail,
+)
+from mailgauge.workspace import materialize, releases_steps, temporary_steps
 
 # The headings and line layouts of the reports.
 COUNTS_HEADING = "Daily Counts:"
@@ -69,16 +75,29 @@ def word_rule_report(messages: DataFrame) -> DataFrame:
 
 
 @releases_steps
-def reply_report(messages: DataFrame, rule: str) -> DataFrame:
-    """Every pair of one rule as a ``line``, in order of ``rank``, fastest first."""
-    # Matching only compares and orders filenames, so a struct that starts with one can stand in for
-    # it. That brings along what the line needs, and spares two joins back to the messages.
-    described = messages.withColumn("filename", F.struct("filename", "subject", "sent_ms"))
+def reply_report(messages: DataFrame | Stretches, rule: str) -> DataFrame:
+    """Every pair of one rule as a ``line``, in order of ``rank``, fastest first.
+
+    It takes a message table, or the mail that ``reply_reports`` shares between its rules.
+    """
+    described = messages if isinstance(messages, Stretches) else _described(messages)
     pairs = find_replies(described, rule).select(*FASTEST_FIRST).toDF("lag_ms", "original", "reply")
     ranked = number_rows(materialize(pairs), pairs.columns, "rank")
     return ranked.select("rank", _reply_line().alias("line"))
 
 
+def reply_reports(messages: DataFrame, rules: Sequence[str]) -> dict[str, DataFrame]:
+    """The ``reply_report`` of each of several rules, from one pass over the messages."""
+    with temporary_steps(), shared_mail(_described(messages), rules) as mail:
+        return {rule: reply_report(mail[rule], rule) for rule in rules}
+
+
+def _described(messages: DataFrame) -> DataFrame:
+    # Matching only compares and orders filenames, so a struct that starts with one can stand in for
+    # it. That brings along what the line needs, and spares two joins back to the messages.
+    return messages.withColumn("filename", F.struct("filename", "subject", "sent_ms"))
+
+
 def _count_sections(messages: DataFrame) -> list[tuple[str | None, DataFrame]]:
     day = F.coalesce(F.col("sent_day").cast("string"), F.lit("null"))
     count_line = F.format_string(COUNT_LINE, "n", day, "recipient")

@@ -56,9 +56,10 @@ def reply_report_lines(spark: SparkSession, data_dir: str, output: str | None =
     """All reply pairs as text, fastest first, in ``<output>/turn`` and ``<output>/first``."""
     output = output or new_folder(spark, "report")
     messages = read_records(spark, data_dir)
+    by_rule = reports.reply_reports(messages, ["turn", "first"])
 
     def report(rule: str) -> DataFrame:
-        lines = write_lines(reports.reply_report(messages, rule), f"{output}/{rule}")
+        lines = write_lines(by_rule[rule], f"{output}/{rule}")
         return lines.select(F.lit(rule).alias("rule"), "rank", "line")
 
     return report("turn").unionByName(report("first"))

@@ -10,7 +10,9 @@ from mailgauge.functions.clock import HOUR_MS, MINUTE_MS
 from mailgauge.operators.replies.rules import RULES, find_replies, shared_mail
 from mailgauge.operators.replies.statistics import rule_agreement
 from mailgauge.operators.replies.tuning import try_lag_limits
-from tests.support import frame, message, tuples
+from mailgauge.operators.reports import reply_report, reply_reports
+from mailgauge.plans import reports
+from tests.support import frame, message, tuples, written_text
 
 RULE_SETS = [["turn", "first", "words"], ["turn", "first"]]
 
@@ -126,3 +128,19 @@ def test_tuning_counts_nulls_and_repeats_as_each_limit_does_by_itself(spark):
         pairs = tuples(find_replies(messages, rule, limit_ms), "lag_ms", "reply_file")
         lags, files = zip(*pairs, strict=True)
         assert found == [len(pairs), len(set(files) - {None}), list(lags[:5]), len(pairs) >= 5]
+
+
+def test_reply_reports_probe_and_scan_the_messages_once(spark, monkeypatch, tmp_path):
+    messages, n_read = counting_reads(frame(spark, EXCHANGE))
+    monkeypatch.setattr(reports, "read_records", lambda *_: messages)
+    lines = reports.reply_report_lines(spark, "tables", str(tmp_path))
+    line = "1: 1970-01-01T00:00:00Z [PT1S] - x [question] <= Re: x [1970-01-01T00:00:01Z - answer]"
+    assert tuples(lines) == [("first", 1, line), ("turn", 1, line)]
+    assert written_text(tmp_path / "first") == written_text(tmp_path / "turn") == f"{line}\n"
+    assert n_read.value == 2 * len(EXCHANGE)
+
+
+def test_reply_reports_print_nulls_and_repeats_as_each_does_by_itself(spark):
+    messages = frame(spark, odd_mail(["a", "b", "c", None]))
+    for rule, lines in reply_reports(messages, ["turn", "first"]).items():
+        assert lines.collect() == reply_report(messages, rule).collect() != []
